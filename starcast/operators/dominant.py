@@ -1,0 +1,86 @@
+"""An exact shortcut for a user who has rated far more than anyone else, such as a crawler or a shared account.
+
+Pairing up that user's items would be most of all the work, and nearly all of those pairs have no other
+rater. Such a pair needs no table: its similarity is the product of the user's two unit deviations. So
+the user is left out of the pairing, and their history is looked up or read in sorted order instead.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starcast.functions.numeric import SIMILARITY_DECIMALS, rounded
+from starcast.operators.joins import lookup, lookup_each
+from starcast.operators.ordering import number_rows
+from starcast.schema import ITEM_PAIR
+from starcast.sources.storage import materialize
+
+# The shortcut pays from this length of history and this share of all pairs.
+MIN_HISTORY = 2_000
+MIN_PAIR_SHARE = 0.25
+
+# The history is read in four orders. Three follow the sign of an item's own deviation; this is the fourth.
+FLAT_ORDER = 2
+RUN_LENGTH = 4_096
+
+
+@dataclass(frozen=True)
+class DominantRater:
+    """A user and their stored ``history``: their rows of the rating matrix, one per item."""
+
+    user_id: int
+    history: DataFrame
+
+    def values_on(self, pairs: DataFrame, value: str) -> DataFrame:
+        """Add the user's ``value`` of each pair's item, and ``neighbor_<value>``; null where not rated."""
+        tables = {
+            "item_id": self.history.select("item_id", value),
+            "neighbor_id": self.history.selectExpr("item_id AS neighbor_id", f"{value} AS neighbor_{value}"),
+        }
+        return lookup_each(pairs, tables)
+
+    def contenders(self, items: DataFrame, linked: DataFrame, k: int) -> DataFrame:
+        """For each of ``items``, a part of the history that is sure to hold its ``k`` best neighbors there.
+
+        ``linked`` lists the pairs (``item_id``, ``neighbor_id``) that other users connect, both ways round.
+        These all contend. The remaining neighbors rank by this user's deviation alone, so the first
+        ``k`` in that order are enough, after allowing for the linked ones and the item itself. Flat
+        neighbors all weigh the same, so the lowest ``k`` ids are enough.
+        """
+        rated = self.history.selectExpr("item_id AS neighbor_id")
+        linked = materialize(lookup_each(linked, {"item_id": items, "neighbor_id": rated}, "left_semi"))
+        history = self.history.select("item_id", rounded(F.col("unit"), SIMILARITY_DECIMALS).alias("unit"))
+        orders = history.selectExpr(
+            "item_id AS neighbor_id",
+            "unit",
+            f"explode(if(unit IS NULL, array({FLAT_ORDER}), array(-1, 0, 1))) AS direction",
+        )
+        ranked = number_rows(orders, ["direction"], [F.expr("-direction * unit"), "neighbor_id"])
+        places = (
+            items.join(history, "item_id", "left")
+            .join(linked.groupBy("item_id").count(), "item_id", "left")
+            .fillna(0, ["unit", "count"])
+            .selectExpr(
+                "item_id",
+                f"stack(2, int(sign(unit)), count + {k + 1}, {FLAT_ORDER}, {k + 1}L) AS (direction, depth)",
+            )
+            .withColumn("start", F.expr(f"explode(sequence(1, depth, {RUN_LENGTH}))"))
+            .repartition("item_id", "start")
+            .withColumn("position", F.expr(f"explode(sequence(start, least(start + {RUN_LENGTH - 1}, depth)))"))
+        )
+        leading = lookup(places, ranked, ["direction", "position"], "inner")
+        return leading.select(ITEM_PAIR).union(linked.select(ITEM_PAIR)).where("item_id != neighbor_id").distinct()
+
+
+def set_aside_dominant(ratings: DataFrame, users: DataFrame) -> tuple[DataFrame, DominantRater | None]:
+    """The ratings of all ordinary users, and the dominant rater if ``users`` (with ``n_ratings``) shows one."""
+    user_id, longest, all_pairs = users.selectExpr(
+        "max_by(user_id, n_ratings)", "coalesce(max(n_ratings), 0)", "sum(pow(n_ratings, 2))"
+    ).first()
+    if longest < MIN_HISTORY or longest**2 < MIN_PAIR_SHARE * all_pairs:
+        return ratings, None
+    theirs = F.col("user_id") == user_id
+    return ratings.where(~theirs), DominantRater(user_id, materialize(ratings.where(theirs)))
