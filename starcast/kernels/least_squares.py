@@ -12,14 +12,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from starcast.kernels.arrays import to_lists, to_matrix
+from starcast.kernels.rating_block import Block
 
-IDS_PER_CHUNK = 4_096
-
-# The arrays of a packed block that only this module reads. They cross Spark as plain bytes.
-PACKED_ARRAYS = {"ids": "<i8", "counts": "<i8", "split": "?", "partners": "<i4", "ratings": "<f8", "folds": "<i2"}
-BLOCK_SCHEMA = "block int, partner_ids array<long>, " + ", ".join(f"{name} binary" for name in PACKED_ARRAYS)
+IDS_PER_CHUNK = 2_048
 
 # One row per id. With several models, each array holds one model's values after the other's.
 SOLUTION_SCHEMA = (
@@ -33,26 +31,6 @@ class Regression(NamedTuple):
     skipped_fold: int | None
 
 
-def pack_block(ratings: pa.Table) -> pa.Table:
-    """Lay out a block's ratings as one row, id after id, with ids of equal count next to each other."""
-    ids, first, owner, counts = np.unique(
-        ratings["id"].to_numpy(), return_index=True, return_inverse=True, return_counts=True
-    )
-    partner_ids, partners = np.unique(ratings["partner_id"].to_numpy(), return_inverse=True)
-    id_order = np.argsort(counts, kind="stable")
-    row_order = np.lexsort((partners, owner, counts[owner]))
-    arrays = {
-        "ids": ids[id_order],
-        "counts": counts[id_order],
-        "split": ratings["split"].to_numpy()[first[id_order]],
-        "partners": partners[row_order],
-        "ratings": ratings["rating"].to_numpy()[row_order],
-        "folds": ratings["fold"].to_numpy()[row_order],
-    }
-    packed = {name: [arrays[name].astype(dtype).tobytes()] for name, dtype in PACKED_ARRAYS.items()}
-    return pa.table({"block": ratings["block"][:1], "partner_ids": to_lists(partner_ids[None]), **packed})
-
-
 def _moments(rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Sum the outer products of each id's rows. Ids of equal count share one batched product."""
     width = rows.shape[1]
@@ -60,7 +38,7 @@ def _moments(rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
     start = 0
     for count, first, n_ids in zip(*np.unique(counts, return_index=True, return_counts=True)):
         stack = rows[start : start + count * n_ids].reshape(n_ids, count, width)
-        np.matmul(stack.transpose(0, 2, 1), stack, out=moments[first : first + n_ids])
+        np.matmul(stack.transpose(0, 2, 1).copy(), stack, out=moments[first : first + n_ids])
         start += count * n_ids
     return moments
 
@@ -89,31 +67,30 @@ def _solutions(
     )
 
 
-def solve_block(block: pa.Table, vectors: pa.Table, models: Sequence[Regression], keep_moments: bool) -> pa.Table:
-    """Solve all ids of a packed block. A partner that ``vectors`` lacks counts as zeros.
+def solve_block(block: Block, parcels: pa.Table, models: Sequence[Regression], keep_moments: bool = False) -> pa.Table:
+    """Solve a block's ids, in its order, from parcels of partner ``ids`` and ``factors``. Missing ones are zeros.
 
     Ids that are split over several blocks keep their moments, for ``merge_moments`` to finish.
     """
-    ids, counts, split, partners, ratings, folds = (
-        np.frombuffer(block[name][0].as_buffer(), dtype) for name, dtype in PACKED_ARRAYS.items()
-    )
     ends = np.cumsum([model.rank for model in models])
-    partner_ids = block["partner_ids"][0].values.to_numpy()
-    known = np.zeros((len(partner_ids), ends[-1]))
-    known[np.searchsorted(partner_ids, vectors["id"].to_numpy())] = to_matrix(vectors["factors"], ends[-1])
-
-    bounds = np.concatenate([[0], np.cumsum(counts)])
+    received = np.vstack([to_matrix(parcels["factors"], ends[-1]), np.zeros(ends[-1])])
+    places = pc.index_in(block.partner_ids, pc.list_flatten(parcels["ids"]).combine_chunks()).fill_null(-1).to_numpy()
+    partner_rows = [
+        np.column_stack([vectors[places], np.ones((len(places), 2))]) for vectors in np.split(received, ends[:-1], 1)
+    ]
+    bounds = np.concatenate([[0], np.cumsum(block.counts)])
     batches = []
-    for first in range(0, len(ids), IDS_PER_CHUNK):
-        chunk = slice(first, min(first + IDS_PER_CHUNK, len(ids)))
+    for first in range(0, len(block.ids), IDS_PER_CHUNK):
+        chunk = slice(first, min(first + IDS_PER_CHUNK, len(block.ids)))
         span = slice(bounds[chunk.start], bounds[chunk.stop])
         moments = []
-        for model, own_vectors in zip(models, np.split(known, ends[:-1], axis=1)):
-            rows = np.column_stack([own_vectors[partners[span]], ratings[span], np.ones_like(ratings[span])])
+        for model, known in zip(models, partner_rows):
+            rows = known.take(block.partners[span], axis=0)
+            rows[:, -2] = block.ratings[span]
             if model.skipped_fold is not None:
-                rows[folds[span] == model.skipped_fold] = 0
-            moments.append(_moments(rows, counts[chunk]))
-        batches.append(_solutions(ids[chunk], moments, models, split[chunk] | keep_moments))
+                rows[block.folds[span] == model.skipped_fold] = 0
+            moments.append(_moments(rows, block.counts[chunk]))
+        batches.append(_solutions(block.ids[chunk], moments, models, block.split[chunk] | keep_moments))
     return pa.Table.from_batches(batches)
 
 
@@ -122,10 +99,10 @@ def merge_moments(batches: Iterator[pa.RecordBatch], models: Sequence[Regression
     widths = [model.rank + 2 for model in models]
     ends = np.cumsum(np.square(widths))
 
-    def solved(ids: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-        parts = np.split(sums, ends[:-1], axis=1)
-        moments = [part.reshape(-1, width, width) for part, width in zip(parts, widths)]
-        return _solutions(ids, moments, models, np.ones(len(ids), bool))
+    def solved(ids: np.ndarray, sums: np.ndarray, schema: pa.Schema) -> list[pa.RecordBatch]:
+        moments = [part.reshape(-1, width, width) for part, width in zip(np.split(sums, ends[:-1], 1), widths)]
+        solutions = pa.table(_solutions(ids, moments, models, np.ones(len(ids), bool)))
+        return pa.concat_tables([schema.empty_table(), solutions], promote_options="permissive").to_batches()
 
     # The last id of a batch stays open, since the next batch may hold more of it.
     open_ids, open_sums = np.empty(0, np.int64), np.empty((0, ends[-1]))
@@ -135,6 +112,7 @@ def merge_moments(batches: Iterator[pa.RecordBatch], models: Sequence[Regression
         if parts.num_rows:
             ids, starts = np.unique(np.concatenate([open_ids, parts["id"].to_numpy()]), return_index=True)
             sums = np.add.reduceat(np.vstack([open_sums, to_matrix(parts["moments"], ends[-1])]), starts)
-            yield solved(ids[:-1], sums[:-1])
+            yield from solved(ids[:-1], sums[:-1], parts.schema)
             open_ids, open_sums = ids[-1:], sums[-1:]
-    yield solved(open_ids, open_sums)
+    if len(open_ids):
+        yield from solved(open_ids, open_sums, parts.schema)

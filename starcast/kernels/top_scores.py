@@ -10,15 +10,17 @@ import pyarrow.compute as pc
 
 from starcast.kernels.arrays import to_lists, to_matrix
 
-QUERIES_PER_CHUNK = 2_048
-FIRST_STEP, LONGEST_STEP = 256, 2_048
+QUERIES_PER_CHUNK = 1_024
+FIRST_STEP, LONGEST_STEP = 128, 512
 SCORES_PER_CHUNK = QUERIES_PER_CHUNK * LONGEST_STEP
 
 # A dot product never exceeds the product of the two lengths, but a computed one may by a few bits.
 BOUND_SLACK = 1 + 1e-9
 
 
-def _merge(best: np.ndarray, best_ids: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _merge(
+    best: np.ndarray, best_ids: np.ndarray, scores: np.ndarray, ids: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Each row's best scores so far, in order, after seeing more. Ties go to the lower id."""
     n_rows, n = best.shape
     pooled = np.hstack([best, scores])
@@ -65,9 +67,9 @@ def best_in_tile(requests: pa.Table, candidates: pa.Table, rank: int, n: int) ->
     queries = requests.filter(requests["factors"].is_valid())
     query_ids, floors = queries["id"].to_numpy(), queries["floor"].to_numpy()
     query_vectors = to_matrix(queries["factors"], rank)
-    vectors = to_matrix(candidates["factors"], rank)
+    vectors = to_matrix(candidates["candidate_factors"], rank)
     longest_first = np.argsort(-np.linalg.norm(vectors, axis=1))
-    vectors, ids = vectors[longest_first], candidates["id"].to_numpy()[longest_first]
+    vectors, ids = vectors[longest_first], candidates["candidate_id"].to_numpy()[longest_first]
 
     positions = [pc.index_in(requests["id"], pa.array(query_ids)), pc.index_in(requests["match_id"], pa.array(ids))]
     barred = np.column_stack(pa.table(positions, ["query", "candidate"]).drop_null().sort_by("query").columns)

@@ -20,7 +20,7 @@ from starcast.kernels.least_squares import Regression
 from starcast.operators.factors import FactorModel
 from starcast.operators.joins import lookup
 from starcast.operators.metrics import rmse
-from starcast.operators.regression import RatingBlocks
+from starcast.operators.regression import Placement, RatingBlocks
 from starcast.session import concurrently
 from starcast.sources.storage import Folder, materialize
 
@@ -28,7 +28,7 @@ from starcast.sources.storage import Folder, materialize
 START_PRIMES = (11, 13, 17, 19, 23, 29, 31, 37, 41, 43)
 
 # How often the lineage is cut, which bounds the work that a lost executor can cost.
-ITERATIONS_PER_CUT = 3
+ITERATIONS_PER_CUT = 5
 
 
 @dataclass(frozen=True)
@@ -50,24 +50,27 @@ class AlsParams:
 class Factorization:
     """Training ratings, packed for solving either side, and the models that are fitted on them together."""
 
-    train: DataFrame
     by_user: RatingBlocks
     by_item: RatingBlocks
     models: Sequence[Regression]
 
     @classmethod
     def prepare(cls, train: DataFrame, models: Sequence[Regression]) -> Factorization:
-        width = sum(model.rank for model in models)
+        spark, width = train.sparkSession, sum(model.rank for model in models)
+        users, items = concurrently(
+            spark, lambda: Placement.plan(train, "user", width), lambda: Placement.plan(train, "item", width)
+        )
         by_user, by_item = concurrently(
-            train.sparkSession,
-            lambda: RatingBlocks.pack(train, "user", width),
-            lambda: RatingBlocks.pack(train, "item", width),
+            spark,
+            lambda: RatingBlocks.pack(train, models, users, readers=items),
+            lambda: RatingBlocks.pack(train, models, items, readers=users),
         )
-        return cls(train, by_user, by_item, models)
+        return cls(by_user, by_item, models)
 
     def _start(self, components: Sequence[str]) -> DataFrame:
-        users = self.train.selectExpr("user_id AS id").distinct()
-        return users.selectExpr("id", f"array({', '.join(components)}) AS factors")
+        """Parcels of user vectors, each component a function of the user's ``id``."""
+        factors = f"array({', '.join(components)}) AS factors"
+        return self.by_item.wanted().selectExpr("reader", "array(id) AS ids", factors)
 
     def seeded_start(self, seed: int) -> DataFrame:
         """User vectors of 1 followed by slight noise.
@@ -85,20 +88,20 @@ class Factorization:
         primes = [prime for model in self.models for prime in START_PRIMES[: model.rank]]
         return self._start([f"(1 + pmod(id, {prime})) / {prime}" for prime in primes])
 
-    def solve_items(self, users: DataFrame) -> DataFrame:
-        return self.by_item.solve(users, self.models)
+    def solve_items(self, users: DataFrame | None) -> DataFrame:
+        """The items, from a table of users or, without one, from the fixed start."""
+        return self.by_item.solve(self.fixed_start() if users is None else self.by_item.parcels_of(users))
 
     def solve_users(self, items: DataFrame) -> DataFrame:
-        return self.by_user.solve(items, self.models)
+        return self.by_user.solve(self.by_user.parcels_of(items))
 
     def run(self, users: DataFrame, iterations: int) -> tuple[DataFrame, DataFrame]:
-        """Solve the items, then the users, ``iterations`` times. Returns the stored users and items."""
-        for remaining in reversed(range(iterations)):
-            items = self.solve_items(users)
-            if remaining % ITERATIONS_PER_CUT == 0:
-                items = materialize(items)
-            users = self.solve_users(items)
-        return materialize(users), items
+        """From parcels of users, solve the items, then the users, ``iterations`` times. Stores and returns both."""
+        for iteration in range(1, iterations):
+            items = self.by_item.pass_on(users)
+            users = self.by_user.pass_on(items if iteration % ITERATIONS_PER_CUT else materialize(items))
+        items = materialize(self.by_item.solve(users))
+        return materialize(self.solve_users(items)), items
 
     def offset(self, index: int) -> int:
         """Where one model's numbers begin in the ``factors`` that all the models share."""
@@ -126,7 +129,7 @@ def fit_resumable(train: DataFrame, folder: Folder, params: AlsParams = AlsParam
     # The users are written last, so they mark an iteration as finished.
     finished = [int(name.removeprefix("users-")) for name in folder.finished("users-*")]
     done = min(max(finished, default=0), params.iterations)
-    users = folder.read(f"users-{done}") if done else problem.fixed_start()
+    users = folder.read(f"users-{done}") if done else None
     for iteration in range(done + 1, params.iterations + 1):
         items = folder.write(f"items-{iteration}", problem.solve_items(users))
         users = folder.write(f"users-{iteration}", problem.solve_users(items))
@@ -143,7 +146,7 @@ def fit_until_converged(
     """
     problem = Factorization.prepare(train, [params.regression()])
     penalty = F.sum(dot("factors", "factors", params.rank) * F.expr("n_ratings[0]") * params.regularization)
-    users, previous_loss, progress = problem.fixed_start(), math.inf, []
+    users, previous_loss, progress = None, math.inf, []
     for iteration in range(1, params.iterations + 1):
         items = materialize(problem.solve_items(users))
         users = materialize(problem.solve_users(items))
@@ -168,8 +171,11 @@ def retrain(
 ) -> FactorModel:
     """Go on from a model's item vectors (zeros for new items), solving all users, then all items, each time."""
     problem = Factorization.prepare(ratings, [AlsParams(model.rank, iterations, regularization).regression()])
-    users = problem.solve_users(model.items)
-    users = problem.run(users, iterations - 1)[0] if iterations > 1 else materialize(users)
+    items = problem.by_user.parcels_of(model.items)
+    if iterations > 1:
+        users, _ = problem.run(problem.by_user.pass_on(items), iterations - 1)
+    else:
+        users = materialize(problem.by_user.solve(items))
     return problem.model(users, materialize(problem.solve_items(users)))
 
 
@@ -177,6 +183,5 @@ def fold_in(model: FactorModel, ratings: DataFrame, regularization: float = AlsP
     """Vectors for the users that the model lacks, from their ratings of the items that it has."""
     of_new_users = lookup(ratings, model.users.selectExpr("id AS user_id"), "user_id", "left_anti")
     usable = materialize(lookup(of_new_users, model.items.selectExpr("id AS item_id"), "item_id", "left_semi"))
-    regression = AlsParams(model.rank, regularization=regularization).regression()
-    solutions = RatingBlocks.pack(usable, "user", model.rank).solve(model.items, [regression])
-    return solutions.selectExpr("id", "n_ratings[0] AS n_ratings", "factors")
+    blocks = RatingBlocks.for_side(usable, "user", AlsParams(model.rank, regularization=regularization).regression())
+    return blocks.solve(blocks.parcels_of(model.items)).selectExpr("id", "n_ratings[0] AS n_ratings", "factors")

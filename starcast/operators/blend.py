@@ -67,8 +67,8 @@ class Blend:
             weights = F.when(digit_count("user_count") == band, F.lit(list(learned))).otherwise(weights)
         warm = F.expr(IS_WARM)
         weighted = scored.withColumns({"als_weight": F.when(warm, weights[0]), "knn_weight": F.when(warm, weights[1])})
-        mix = F.expr("item_mean + als_weight * (als_prediction - item_mean) + knn_weight * (knn_prediction - item_mean)")
-        on_scale = F.greatest(F.least(mix, F.lit(scale.high)), F.lit(scale.low))
+        shift = F.expr("als_weight * (als_prediction - item_mean) + knn_weight * (knn_prediction - item_mean)")
+        on_scale = F.greatest(F.least(F.col("item_mean") + shift, F.lit(scale.high)), F.lit(scale.low))
         return weighted.withColumns(
             {
                 "prediction": F.when(warm, on_scale).otherwise(mean_prediction(scale)),

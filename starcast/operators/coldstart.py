@@ -66,7 +66,8 @@ class MeanModel:
 
     def narrowed_to(self, pairs: DataFrame) -> MeanModel:
         """The part of the model that a small batch of pairs needs."""
-        return MeanModel(prune(self.users, pairs.select("user_id")), prune(self.items, pairs.select("item_id")), self.scale)
+        users = prune(self.users, pairs.select("user_id"))
+        return MeanModel(users, prune(self.items, pairs.select("item_id")), self.scale)
 
     def describe(self, pairs: DataFrame) -> DataFrame:
         """Add ``user_count``, ``user_mean``, ``item_count``, ``item_mean`` and ``norm``; null where cold."""

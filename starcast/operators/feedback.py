@@ -45,4 +45,6 @@ def first_answers(rows: DataFrame, patience: timedelta = PATIENCE) -> DataFrame:
     )
     delay = "timestampdiff(MICROSECOND, at, answer.at)"
     in_time = answered.where(f"request_id IS NOT NULL AND {delay} <= {patience // timedelta(microseconds=1)}")
-    return in_time.selectExpr("request_id", *PAIR, "answer.event_id", "answer.rating", f"{delay} DIV 1000000 AS delay_seconds")
+    return in_time.selectExpr(
+        "request_id", *PAIR, "answer.event_id", "answer.rating", f"{delay} DIV 1000000 AS delay_seconds"
+    )

@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starcast.session import shuffle_partitions
-from starcast.sources.storage import materialize
 
 ROWS_PER_SALT = 10_000
-MAX_HOT_KEYS = 1_000
-TILE_SIDE = 512
+TILE_SIDE = 1_024
+
+# Only the largest keys are split. Any other then holds under 1 / MAX_HOT_KEYS of the work.
+MAX_HOT_KEYS = 10_000
+
+# The most stored bytes of a table that one task may load into a hash table.
+HASHED_BYTES_PER_TASK = 32 << 20
+
+
+def _size_in_bytes(table: DataFrame) -> int:
+    """The size of a stored table's files, and Spark's estimate for anything derived from them."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return _size_in_bytes(table) <= limit
 
 
 def one_share(rows: DataFrame, n_shares: str) -> Column:
@@ -38,50 +47,56 @@ def every_share(n_shares: str) -> Column:
     return F.expr(f"explode(sequence(0, int(coalesce({n_shares}, 1)) - 1))")
 
 
-def hottest(counts: DataFrame, keys: list[str], count: str) -> DataFrame:
-    """At most ``MAX_HOT_KEYS`` keys with many rows, and how many salts (``n_salts``) each deserves."""
-    most_salts = 4 * shuffle_partitions(counts.sparkSession)
-    return (
-        counts.where(f"{count} > {ROWS_PER_SALT}")
-        .orderBy(F.desc(count), *keys)
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(*keys, f"least(ceil({count} / {ROWS_PER_SALT}), {most_salts}) AS n_salts")
-    )
+def _largest(keys: DataFrame, size: str) -> DataFrame | None:
+    """The ``MAX_HOT_KEYS`` largest keys, fixed once so that both sides of a join see the same. None if empty."""
+    largest = keys.orderBy(F.expr(size).desc()).limit(MAX_HOT_KEYS).toArrow()
+    return F.broadcast(keys.sparkSession.createDataFrame(largest)) if largest.num_rows else None
+
+
+def _hot_keys(counts: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The keys whose ``count`` is too much for one task, each with its number of salts."""
+    n_salts = f"least(ceil(count / {ROWS_PER_SALT}), {4 * shuffle_partitions(counts.sparkSession)}) AS n_salts"
+    hot = counts.where(f"count > {ROWS_PER_SALT}").selectExpr(*[f"{key} AS hot_{key}" for key in keys], n_salts)
+    return _largest(hot, "n_salts")
+
+
+def _salted(rows: DataFrame, hot_keys: DataFrame, keys: list[str], salt: Column) -> DataFrame:
+    is_hot = F.expr(" AND ".join(f"{key} <=> hot_{key}" for key in keys))
+    return rows.join(hot_keys, is_hot, "left").select(*rows.columns, salt.alias("salt"))
 
 
 @dataclass(frozen=True)
 class Lookup:
     """A many-to-one join, decided once and usable for any table with the same keys.
 
-    A small table is broadcast. Otherwise the most frequent keys of the rows are salted over many
-    tasks; any other key holds under ``1 / MAX_HOT_KEYS`` of the rows.
+    A small table is broadcast. Otherwise the rows of each hot key, null included, are salted over many tasks.
+    These hash their part of the table if it is small enough, and sort it if not.
     """
 
     keys: list[str]
-    hot_keys: DataFrame | None
+    strategy: Literal["broadcast", "shuffle_hash"] | None
+    hot_keys: DataFrame | None = None
 
     @classmethod
     def prepare(cls, rows: DataFrame, table: DataFrame, on: str | list[str]) -> Lookup:
         keys = [on] if isinstance(on, str) else on
-        if fits_broadcast(table):
-            return cls(keys, None)
-        return cls(keys, materialize(hottest(rows.groupBy(keys).count(), keys, "count")))
+        return cls.from_counts(rows.groupBy(keys).count(), table, keys)
 
     @classmethod
-    def prepare_by(cls, table: DataFrame, keys: list[str], demand: str) -> Lookup:
-        """For rows too costly to count: the table's column ``demand`` tells how often a key will be asked for."""
-        return cls(keys, None if fits_broadcast(table) else hottest(table, keys, demand))
+    def from_counts(cls, counts: DataFrame, table: DataFrame, keys: list[str]) -> Lookup:
+        """Decide from each key's ``count`` of rows, which may be an estimate. It is read only if needed."""
+        if fits_broadcast(table):
+            return cls(keys, "broadcast")
+        hashable = _size_in_bytes(table) <= shuffle_partitions(table.sparkSession) * HASHED_BYTES_PER_TASK
+        return cls(keys, "shuffle_hash" if hashable else None, _hot_keys(counts, keys))
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
-        if self.hot_keys is None:
-            return rows.join(F.broadcast(table), self.keys, how)
-        hot_keys = F.broadcast(self.hot_keys)
-        # A null key matches nothing, so its rows may go anywhere.
-        keyless = reduce(or_, [F.isnull(key) for key in self.keys])
-        salt = F.when(keyless, one_share(rows, str(2**30))).otherwise(one_share(rows, "n_salts"))
-        salted = rows.join(hot_keys, self.keys, "left").withColumn("salt", salt)
-        copied = table.join(hot_keys, self.keys, "left").withColumn("salt", every_share("n_salts"))
-        return salted.drop("n_salts").join(copied.drop("n_salts"), [*self.keys, "salt"], how).drop("salt")
+        keys = self.keys
+        if self.hot_keys is not None:
+            rows = _salted(rows, self.hot_keys, keys, one_share(rows, "n_salts"))
+            table = _salted(table, self.hot_keys, keys, every_share("n_salts"))
+            keys = [*keys, "salt"]
+        return rows.join(table.hint(self.strategy) if self.strategy else table, keys, how).drop("salt")
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
@@ -97,6 +112,20 @@ def lookup_each(rows: DataFrame, tables: dict[str, DataFrame], how: str = "left"
     return joined
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Bring the rows of each key together, but for hot keys, which are dealt over many tasks."""
+    hot_keys = _hot_keys(rows.groupBy(key).count(), [key])
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    if hot_keys is None:
+        return rows.repartition(n_tasks, key)
+    return _salted(rows, hot_keys, [key], one_share(rows, "n_salts")).repartition(n_tasks, key, "salt").drop("salt")
+
+
+def group_in_turn(rows: DataFrame, number: str, n_groups: float = math.inf) -> GroupedData:
+    """Group by a ``number`` from 0 and deal the groups to the tasks in turn. Few groups would not hash evenly."""
+    return rows.repartitionById(min(n_groups, shuffle_partitions(rows.sparkSession)), number).groupBy(number)
+
+
 def prune(table: DataFrame, keys: DataFrame) -> DataFrame:
     """Before a join with few ``keys``, drop the rows of a large table that cannot match, so they are not shuffled."""
     if fits_broadcast(table) or not fits_broadcast(keys):
@@ -104,33 +133,27 @@ def prune(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Many-to-many inner join that never matches more than about ``TILE_SIDE`` rows a side in one place.
+def tiled_join(left: DataFrame, right: DataFrame, key: str, sizes: DataFrame | None = None) -> DataFrame:
+    """Many-to-many inner join that matches only about ``TILE_SIDE`` rows a side in any one place.
 
-    Both sides of a larger key are cut into shares, and each combination of two shares is a join key
-    of its own. Both inputs are read twice, so they should be stored tables.
+    Both sides of a larger key are cut into shares, and each combination of two shares is a join key of
+    its own. ``sizes`` bounds each key's rows as ``n_left`` and ``n_right``; without it, they are counted.
     """
-    sides = left.selectExpr(key, "true AS on_left").union(right.selectExpr(key, "false"))
-    grids = materialize(
-        sides.groupBy(key)
-        .agg(
-            F.expr(f"ceil(count_if(on_left) / {TILE_SIDE}) AS n_tile_rows"),
-            F.expr(f"ceil(count_if(NOT on_left) / {TILE_SIDE}) AS n_tile_columns"),
-        )
-        .where("n_tile_rows > 1 OR n_tile_columns > 1")
+    if sizes is None:
+        sides = left.selectExpr(key, "true AS on_left").union(right.selectExpr(key, "false"))
+        sizes = sides.groupBy(key).agg(F.expr("count_if(on_left) AS n_left"), F.expr("count_if(!on_left) AS n_right"))
+    grids = sizes.selectExpr(
+        key, f"ceil(n_left / {TILE_SIDE}) AS n_tile_rows", f"ceil(n_right / {TILE_SIDE}) AS n_tile_columns"
     )
-    tile = [key, "tile_row", "tile_column"]
+    grids = _largest(grids.where("n_tile_rows * n_tile_columns > 1"), "n_tile_rows * n_tile_columns")
+    tile = [key] if grids is None else [key, "tile_row", "tile_column"]
 
     def place(rows: DataFrame, own: str, other: str) -> DataFrame:
+        if grids is not None:
+            shares = one_share(rows, f"n_{own}s").alias(own), every_share(f"n_{other}s").alias(other)
+            rows = rows.join(grids, key, "left").select(*rows.columns, *shares)
         # The partition count is fixed because the work follows the output, which Spark cannot foresee.
-        return (
-            lookup(rows, grids, key)
-            .withColumn(own, one_share(rows, f"greatest(n_{own}s, 1)"))
-            .withColumn(other, every_share(f"greatest(n_{other}s, 1)"))
-            .drop("n_tile_rows", "n_tile_columns")
-            .repartition(shuffle_partitions(rows.sparkSession), *tile)
-        )
-
-    placed_left = place(left, "tile_row", "tile_column")
-    placed_right = place(right, "tile_column", "tile_row")
+        return rows.repartition(shuffle_partitions(rows.sparkSession), *tile)
+
+    placed_left, placed_right = place(left, "tile_row", "tile_column"), place(right, "tile_column", "tile_row")
     return placed_left.join(placed_right.hint("merge"), tile).drop("tile_row", "tile_column")

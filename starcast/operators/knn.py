@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numeric import RATING_DECIMALS, rounded
 from starcast.operators.coldstart import MeanModel, mean_prediction, mean_source
-from starcast.operators.joins import fits_broadcast, lookup, prune, tiled_join
+from starcast.operators.joins import fits_broadcast, lookup, prune, spread, tiled_join
 from starcast.operators.metrics import report_rows, rmse
 from starcast.operators.ordering import top_k
 from starcast.operators.similarity import RHO, ZERO_NORM_WEIGHT, ItemSimilarity, both_ways, weight
@@ -83,7 +83,8 @@ class ItemKnn:
         items = pairs.selectExpr("item_id AS target_id")
         if fits_broadcast(items):
             links = links.where(F.col("item_id").isin(items) | F.col("neighbor_id").isin(items))
-        return ItemKnn(self.means.narrowed_to(pairs), replace(self.similarity, ratings=ratings, links=links), self.params)
+        similarity = replace(self.similarity, ratings=ratings, links=links)
+        return ItemKnn(self.means.narrowed_to(pairs), similarity, self.params)
 
     def _candidates(self, pairs: DataFrame, k: int) -> DataFrame:
         """For each warm pair, other items of the user that include its best ``k``, with their ``similarity``."""
@@ -168,7 +169,7 @@ def recommend(ratings: DataFrame, nearest: DataFrame, n: int = 10, rho: float =
     lists = materialize(nearest.groupBy("item_id").agg(F.collect_list(entry).alias("listed")))
     # Each rating also names its own item, without a weight. That marks the item as rated, with no second join.
     itself = "named_struct('item_id', item_id, 'weight', double(NULL))"
-    votes = lookup(ratings, lists, "item_id").selectExpr(
+    votes = spread(lookup(ratings, lists, "item_id"), "user_id").selectExpr(
         "user_id", "rating", f"inline(array_append(coalesce(listed, array()), {itself}))"
     )
     candidates = votes.groupBy(PAIR).agg(

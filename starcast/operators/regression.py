@@ -1,28 +1,24 @@
 """One half of an alternating least squares iteration: all vectors of one side, given those of the other.
 
-The ratings are hashed into blocks of even size, once. Each half-step then sends a block the vectors of
-its partners, each at most once, and solves the block's ids together.
+The ratings are hashed into blocks of even size, once. A half-step sends each block the vectors of its
+partners, each at most once, and solves the block's ids together. The vectors travel in *parcels*: rows
+that hold the block they go to (``reader``), some ``ids`` and their ``factors``, end to end.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.kernels.least_squares import (
-    BLOCK_SCHEMA,
-    SOLUTION_SCHEMA,
-    Regression,
-    merge_moments,
-    pack_block,
-    solve_block,
-)
-from starcast.operators.joins import lookup
+from starcast.kernels.least_squares import SOLUTION_SCHEMA, Regression, merge_moments, solve_block
+from starcast.kernels.rating_block import BLOCK_SCHEMA, Block, pack_block, unpack_block
+from starcast.operators.joins import group_in_turn, lookup
 from starcast.sources.storage import materialize
 
 # A task holds at most one partner vector per rating, so the longer the vectors, the smaller the block.
@@ -34,62 +30,105 @@ OTHER_SIDE = {"user": "item", "item": "user"}
 
 
 @dataclass(frozen=True)
-class RatingBlocks:
-    """A rating matrix, stored in blocks for solving one of its sides."""
+class Placement:
+    """How one side's ratings are dealt into blocks. The ``oversized`` ids, if any, are split into ``n_parts``."""
 
-    blocks: DataFrame
+    side: Side
     n_blocks: int
-    has_split_ids: bool
+    oversized: DataFrame | None
 
     @classmethod
-    def pack(cls, ratings: DataFrame, side: Side, width: int) -> RatingBlocks:
-        """Pack stored ratings, and their ``fold`` if they have one, for vectors of ``width`` numbers.
-
-        An id with more ratings than fit a block is split over many blocks.
-        """
-        rows = ratings.selectExpr(
-            f"{side}_id AS id",
-            f"{OTHER_SIDE[side]}_id AS partner_id",
-            "rating",
-            "fold" if "fold" in ratings.columns else "0 AS fold",
-        )
-        counts = rows.groupBy("id").count()
+    def plan(cls, ratings: DataFrame, side: Side, width: int) -> Placement:
+        """Size the blocks for vectors of ``width`` numbers."""
+        counts = ratings.groupBy(f"{side}_id").count()
         total, largest = counts.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
         per_core = math.ceil(total / ratings.sparkSession.sparkContext.defaultParallelism)
         size = min(max(per_core, MIN_BLOCK_RATINGS), MAX_BLOCK_NUMBERS // width)
-        n_blocks = max(math.ceil(total / size), 1)
-
-        if largest > size:
-            oversized = counts.where(f"count > {size}").selectExpr("id", f"ceil(4 * count / {size}) AS n_parts")
-            rows = lookup(rows, materialize(oversized), "id").fillna(1, "n_parts")
-        else:
-            rows = rows.withColumn("n_parts", F.lit(1))
-        block = f"int(pmod(hash(id) + pmod(xxhash64(partner_id), n_parts), {n_blocks})) AS block"
-        placed = rows.selectExpr(block, "id", "partner_id", "rating", "fold", "n_parts > 1 AS split")
-        blocks = placed.repartitionById(n_blocks, "block").groupBy("block").applyInArrow(pack_block, BLOCK_SCHEMA)
-        return cls(materialize(blocks), n_blocks, largest > size)
-
-    def solve(self, partners: DataFrame, models: Sequence[Regression]) -> DataFrame:
-        """Every id's best vector, given the (``id``, ``factors``) of the other side. Missing ones count as zeros."""
-        solutions = self._solve_blocks(partners, models, keep_moments=False)
-        return solve_moments(solutions, models) if self.has_split_ids else solutions
-
-    def moments(self, partners: DataFrame, models: Sequence[Regression]) -> DataFrame:
-        """Rows for ``solve_moments``, at least one per id, to which others can be added first."""
-        return self._solve_blocks(partners, models, keep_moments=True)
-
-    def _solve_blocks(self, partners: DataFrame, models: Sequence[Regression], keep_moments: bool) -> DataFrame:
-        wanted = self.blocks.selectExpr("block AS reader", "explode(partner_ids) AS id")
-        sent = wanted.join(partners.select("id", "factors"), "id").repartitionById(self.n_blocks, "reader")
-        return (
-            self.blocks.repartitionById(self.n_blocks, "block")
-            .groupBy("block")
-            .cogroup(sent.groupBy("reader"))
-            .applyInArrow(lambda block, vectors: solve_block(block, vectors, models, keep_moments), SOLUTION_SCHEMA)
+        oversized = counts.where(f"count > {size}").selectExpr(f"{side}_id", f"ceil(4 * count / {size}) AS n_parts")
+        return cls(side, max(math.ceil(total / size), 1), materialize(oversized) if largest > size else None)
+
+    def assign(self, ratings: DataFrame, name: str) -> DataFrame:
+        """Add each rating's block as ``name``, and whether its id is ``split``."""
+        key, partner = f"{self.side}_id", f"{OTHER_SIDE[self.side]}_id"
+        n_parts = "1" if self.oversized is None else "coalesce(n_parts, 1)"
+        sized = ratings if self.oversized is None else lookup(ratings, self.oversized, key)
+        block = f"int(pmod(hash({key}) + pmod(xxhash64({partner}), {n_parts}), {self.n_blocks}))"
+        return sized.withColumns({name: F.expr(block), "split": F.expr(f"{n_parts} > 1")}).drop("n_parts")
+
+
+@dataclass(frozen=True)
+class RatingBlocks:
+    """A rating matrix, stored in blocks for solving one of its sides for some ``models``."""
+
+    blocks: DataFrame
+    models: Sequence[Regression]
+    placement: Placement
+    readers: Placement | None
+
+    @classmethod
+    def pack(
+        cls, ratings: DataFrame, models: Sequence[Regression], placement: Placement, readers: Placement | None = None
+    ) -> RatingBlocks:
+        """Pack stored ratings, with their ``fold`` if they have one. ``readers`` is needed for ``pass_on``."""
+        rows = readers.assign(ratings, "reader") if readers else ratings.withColumn("reader", F.lit(0))
+        rows = placement.assign(rows, "block").selectExpr(
+            *("block", "reader", "split", "rating"),
+            f"{placement.side}_id AS id",
+            f"{OTHER_SIDE[placement.side]}_id AS partner_id",
+            "fold" if "fold" in ratings.columns else "0 AS fold",
         )
+        blocks = group_in_turn(rows, "block", placement.n_blocks).applyInArrow(pack_block, BLOCK_SCHEMA)
+        return cls(materialize(blocks), models, placement, readers)
+
+    @classmethod
+    def for_side(cls, ratings: DataFrame, side: Side, model: Regression) -> RatingBlocks:
+        """Blocks for solving one side of one model, without iterating."""
+        return cls.pack(ratings, [model], Placement.plan(ratings, side, model.rank))
+
+    def wanted(self) -> DataFrame:
+        """Each partner ``id`` with the blocks (``reader``) that need its vector."""
+        return self.blocks.selectExpr("block AS reader", "explode(partner_ids) AS id")
+
+    def parcels_of(self, partners: DataFrame) -> DataFrame:
+        """Parcels for these blocks from a table of the other side's ``id`` and ``factors``."""
+        return self.wanted().join(partners, "id").selectExpr("reader", "array(id) AS ids", "factors")
+
+    def solve(self, parcels: DataFrame) -> DataFrame:
+        """Every id's best vector, in rows of ``SOLUTION_SCHEMA``. A partner without a vector counts as zeros."""
+        models = self.models
+        return self._finish(self._apply(parcels, lambda block, sent: solve_block(block, sent, models)))
+
+    def moments(self, parcels: DataFrame) -> DataFrame:
+        """Rows for ``solve_moments``, at least one per id, to which others can be added first."""
+        models = self.models
+        return self._apply(parcels, lambda block, sent: solve_block(block, sent, models, keep_moments=True))
+
+    def pass_on(self, parcels: DataFrame) -> DataFrame:
+        """Like ``solve``, but the vectors come as parcels for the other side, which saves a join per half-step."""
+        models = self.models
+        schema = f"{SOLUTION_SCHEMA}, reader int, ids array<long>"
+        outgoing = self._apply(parcels, lambda block, sent: block.parcels(solve_block(block, sent, models)), schema)
+        if self.placement.oversized is None:
+            return outgoing.select("reader", "ids", "factors")
+        # An id with more ratings than a block holds has partners in about every block.
+        reader = f"explode(if(reader IS NULL, sequence(0, {self.readers.n_blocks - 1}), array(reader))) AS reader"
+        return self._finish(outgoing).selectExpr(reader, "coalesce(ids, array(id)) AS ids", "factors")
+
+    def _apply(
+        self, parcels: DataFrame, step: Callable[[Block, pa.Table], pa.Table], schema: str = SOLUTION_SCHEMA
+    ) -> DataFrame:
+        n_blocks = self.placement.n_blocks
+        # The columns are named anew because the parcels may derive from the same table.
+        blocks = self.blocks.selectExpr("block AS own_block", "arrays AS arrays")
+        both = group_in_turn(blocks, "own_block", n_blocks).cogroup(group_in_turn(parcels, "reader", n_blocks))
+        return both.applyInArrow(lambda packed, sent: step(unpack_block(packed), sent), schema)
+
+    def _finish(self, solutions: DataFrame) -> DataFrame:
+        return solutions if self.placement.oversized is None else solve_moments(solutions, self.models)
 
 
 def solve_moments(parts: DataFrame, models: Sequence[Regression]) -> DataFrame:
-    """Solve each id from the sum of its rows' ``moments``. Rows without moments are already final."""
-    by_id = parts.repartition("id").sortWithinPartitions("id")
-    return by_id.mapInArrow(lambda batches: merge_moments(batches, models), SOLUTION_SCHEMA)
+    """Solve each id from the sum of its rows' ``moments``. Other rows, parcels included, pass unchanged."""
+    keys = [name for name in ("id", "reader") if name in parts.columns]
+    by_id = parts.repartition(*keys).sortWithinPartitions("id")
+    return by_id.mapInArrow(lambda batches: merge_moments(batches, models), parts.schema)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numeric import dot
 from starcast.kernels.top_scores import BOUND_SLACK, best_in_tile, closest_centers
-from starcast.operators.joins import every_share, lookup
+from starcast.operators.joins import every_share, group_in_turn, lookup
 from starcast.operators.ordering import top_k
 from starcast.session import shuffle_partitions
 from starcast.sources.storage import materialize
@@ -38,30 +38,31 @@ MAX_CELLS = 65_536
 PROBES = 16
 
 
-def _match_in_cells(requests: DataFrame, candidates: DataFrame, rank: int, n: int) -> DataFrame:
+def _match_in_tiles(requests: DataFrame, candidates: DataFrame, rank: int, n: int) -> DataFrame:
     """The best ``n`` matches of each query in each tile of its cell.
 
-    Both inputs name their ``cell`` and its grid of ``n_rows`` by ``n_columns`` tiles. A query goes to
-    one row of tiles, a candidate to one column, and a ruled-out match to the tile where the two meet.
+    Rows of both inputs describe their cell: a grid of ``n_rows`` by ``n_columns`` tiles, numbered from
+    ``first_tile``. A query goes to one row of tiles, a candidate to one column, and a ruled-out match to
+    the tile where the two meet.
     """
     column_of = "int(pmod(xxhash64({}), n_columns))".format
+    tile = "int(first_tile + tile_row * n_columns + tile_column) AS tile"
     placed_requests = requests.selectExpr(
         "*",
         "pmod(hash(id), n_rows) AS tile_row",
         f"explode(if(match_id IS NULL, sequence(0, n_columns - 1), array({column_of('match_id')}))) AS tile_column",
+    ).selectExpr(tile, "id", "factors", "floor", "match_id")
+    placed_candidates = (
+        candidates.withColumn("tile_column", F.expr(column_of("id")))
+        .withColumn("tile_row", every_share("n_rows"))
+        .selectExpr(tile, "id AS candidate_id", "factors AS candidate_factors")
     )
-    placed_candidates = candidates.withColumn("tile_column", F.expr(column_of("id"))).withColumn(
-        "tile_row", every_share("n_rows")
+    return (
+        group_in_turn(placed_requests, "tile")
+        .cogroup(group_in_turn(placed_candidates, "tile"))
+        .applyInArrow(lambda left, right: best_in_tile(left, right, rank, n), "id long, match_id long, score double")
     )
 
-    def by_tile(rows: DataFrame, *columns: str):
-        tile = "cell + 0 AS tile_cell", "bigint(tile_row) * n_columns + tile_column AS tile"
-        keyed = rows.selectExpr(*tile, *[f"{name} AS {name}" for name in columns])
-        return keyed.repartition(shuffle_partitions(rows.sparkSession), "tile_cell", "tile").groupBy("tile_cell", "tile")
-
-    tiles = by_tile(placed_requests, "id", "factors", "floor", "match_id").cogroup(by_tile(placed_candidates, "id", "factors"))
-    return tiles.applyInArrow(lambda left, right: best_in_tile(left, right, rank, n), "id long, match_id long, score double")
-
 
 def _best(matches: DataFrame, n: int) -> DataFrame:
     return top_k(matches, ["id"], [F.desc("score"), "match_id"], n, "place").select("id", "place", "match_id", "score")
@@ -127,12 +128,12 @@ def _search_tier(
 ) -> DataFrame:
     members = materialize(members.select("id", "factors"))
     n_columns = max(math.ceil(n_members / TILE_SIDE), 1)
-    to_fill_cores = min(2 * shuffle_partitions(queries.sparkSession) // n_columns, n_queries // MIN_TILE_QUERIES)
+    to_fill_cores = min(shuffle_partitions(queries.sparkSession) // n_columns, n_queries // MIN_TILE_QUERIES)
     n_rows = max(math.ceil(n_queries / TILE_SIDE), to_fill_cores, 1)
-    grid = "0 AS cell", f"{n_rows} AS n_rows", f"{n_columns} AS n_columns"
+    grid = "0 AS first_tile", f"{n_rows} AS n_rows", f"{n_columns} AS n_columns"
     ruled_out = lookup(excluded, members.selectExpr("id AS match_id"), "match_id", "left_semi")
-    requests = queries.unionByName(ruled_out, allowMissingColumns=True)
-    return _match_in_cells(requests.selectExpr("*", *grid), members.selectExpr("*", *grid), rank, n)
+    requests = queries.unionByName(ruled_out, allowMissingColumns=True).selectExpr("*", *grid)
+    return _match_in_tiles(requests, members.selectExpr("*", *grid), rank, n)
 
 
 def nearest_by_cosine(vectors: DataFrame, rank: int, n: int, probes: int = PROBES, seed: int = 42) -> DataFrame:
@@ -165,12 +166,12 @@ def nearest_by_cosine(vectors: DataFrame, rank: int, n: int, probes: int = PROBE
 
     members, visitors = in_cells(eligible, 1), in_cells(directions, n_probes)
     sides = members.selectExpr("cell", "true AS member").union(visitors.selectExpr("cell", "false"))
-    grids = materialize(
-        sides.groupBy("cell").agg(
-            F.expr(f"int(count_if(NOT member) DIV {TILE_SIDE} + 1) AS n_rows"),
-            F.expr(f"int(count_if(member) DIV {TILE_SIDE} + 1) AS n_columns"),
-        )
+    shapes = sides.groupBy("cell").agg(
+        F.expr(f"int(count_if(NOT member) DIV {TILE_SIDE} + 1) AS n_rows"),
+        F.expr(f"int(count_if(member) DIV {TILE_SIDE} + 1) AS n_columns"),
     )
-    requests = visitors.selectExpr("*", "double('-inf') AS floor", "bigint(NULL) AS match_id")
-    matches = _match_in_cells(lookup(requests, grids, "cell"), lookup(members, grids, "cell"), rank, n + 1)
+    first_tile = "sum(n_rows * n_columns) OVER (ORDER BY cell) - n_rows * n_columns AS first_tile"
+    grids = materialize(shapes.selectExpr("*", first_tile))
+    requests = lookup(visitors, grids, "cell").selectExpr("*", "double('-inf') AS floor", "bigint(NULL) AS match_id")
+    matches = _match_in_tiles(requests, lookup(members, grids, "cell"), rank, n + 1)
     return _best(matches.where("id != match_id").withColumn("score", F.expr("greatest(least(score, 1), -1)")), n)

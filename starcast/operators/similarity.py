@@ -38,22 +38,27 @@ def unit_ratings(ratings: DataFrame, items: DataFrame) -> DataFrame:
     return described.selectExpr(*RATING_COLUMNS, "try_divide(rating - item_mean, norm) AS unit")
 
 
-def co_ratings(ratings: DataFrame, values: Sequence[str], touching: str | None = None) -> DataFrame:
-    """The terms of a sum over shared raters, for pairs with ``item_id < neighbor_id``.
+def co_ratings(
+    ratings: DataFrame, values: Sequence[str], touching: str | None = None, users: DataFrame | None = None
+) -> DataFrame:
+    """The terms of a sum over shared raters, for pairs with ``item_id < neighbor_id``: a sparse matrix product.
 
     A row holds one user's ``values`` for the item and, as ``neighbor_<value>``, for the neighbor. Group
-    the result by pair at once: the terms are then added up inside their tile and never shuffled as such.
-    ``touching`` names a boolean column; only pairs with at least one such rating are formed.
+    the result by pair at once, so that each task adds up its terms as it forms them. ``touching`` names a
+    boolean column; only pairs with at least one such rating are formed. ``users`` are the
+    ``user_statistics``, if they are at hand.
     """
+    counts = ratings.groupBy("user_id").agg(F.count("*").alias("n_ratings")) if users is None else users
+    sizes = counts.selectExpr("user_id", "n_ratings AS n_left", "n_ratings AS n_right")
     columns = {"item_id": "neighbor_id", **{value: f"neighbor_{value}" for value in values}}
     renamed = [f"{own} AS {other}" for own, other in columns.items()]
     if touching is None:
-        joined = tiled_join(ratings.select("user_id", *columns), ratings.selectExpr("user_id", *renamed), "user_id")
-        return joined.where("item_id < neighbor_id").drop("user_id")
+        left, right = ratings.select("user_id", *columns), ratings.selectExpr("user_id", *renamed)
+        return tiled_join(left, right, "user_id", sizes).where("item_id < neighbor_id").drop("user_id")
 
     marked = ratings.where(touching).select("user_id", *columns)
     partners = ratings.selectExpr("user_id", *renamed, f"{touching} AS also_marked")
-    joined = tiled_join(marked, partners, "user_id").where("item_id < neighbor_id OR NOT also_marked")
+    joined = tiled_join(marked, partners, "user_id", sizes).where("item_id < neighbor_id OR NOT also_marked")
     swaps = [*columns.items(), *[(other, own) for own, other in columns.items()]]
     return joined.selectExpr(*[f"if(item_id < neighbor_id, {own}, {other}) AS {own}" for own, other in swaps])
 
@@ -64,8 +69,8 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("stack(2, item_id, neighbor_id, neighbor_id, item_id) AS (item_id, neighbor_id)", *rest)
 
 
-def _dot_products(units: DataFrame, touching: str | None = None) -> DataFrame:
-    terms = co_ratings(units, ["unit"], touching)
+def _dot_products(units: DataFrame, touching: str | None = None, users: DataFrame | None = None) -> DataFrame:
+    terms = co_ratings(units, ["unit"], touching, users)
     return terms.groupBy(ITEM_PAIR).agg(F.expr("count(*) AS n_coraters"), F.expr("sum(unit * neighbor_unit) AS dot"))
 
 
@@ -106,7 +111,7 @@ class ItemSimilarity:
             wanted = targets.selectExpr("item_id", "true AS wanted").distinct()
             units = Lookup.prepare(train, wanted, "item_id").join(units, wanted).fillna(False, "wanted")
         ordinary, dominant = set_aside_dominant(materialize(units), means.users)
-        dots = _dot_products(ordinary.where("unit IS NOT NULL"), None if targets is None else "wanted")
+        dots = _dot_products(ordinary.where("unit IS NOT NULL"), None if targets is None else "wanted", means.users)
         if dominant:
             dots = dominant.values_on(materialize(dots), "unit").selectExpr(
                 *ITEM_PAIR,
@@ -117,14 +122,14 @@ class ItemSimilarity:
 
     def between(self, pairs: DataFrame) -> DataFrame:
         """Add ``n_coraters`` and ``similarity`` to any rows of two items. Without a shared rater both are 0."""
-        keys = ["low_id", "high_id"]
-        links = self.links.withColumnsRenamed(dict(zip(ITEM_PAIR, keys)))
-        keyed = pairs.withColumns(dict(zip(keys, [F.least(*ITEM_PAIR), F.greatest(*ITEM_PAIR)])))
+        key = {"low_id": F.least(*ITEM_PAIR), "high_id": F.greatest(*ITEM_PAIR)}
+        links, keyed = self.links.withColumnsRenamed(dict(zip(ITEM_PAIR, key))), pairs.withColumns(key)
         sole_term = F.lit(None).cast("double")
         if self.dominant:
             keyed = self.dominant.values_on(keyed, "unit")
             sole_term = as_correlation(F.expr("unit * neighbor_unit"))
-        found = Lookup.prepare_by(links, keys, "n_coraters").join(keyed, links)
+        # A pair that many users have rated is also one that many predictions need.
+        found = Lookup.from_counts(links.withColumnRenamed("n_coraters", "count"), links, list(key)).join(keyed, links)
         return found.select(
             *pairs.columns,
             F.coalesce("n_coraters", sole_term.isNotNull().cast("long")).alias("n_coraters"),

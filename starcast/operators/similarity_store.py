@@ -47,7 +47,8 @@ def _with_similarity(sums: DataFrame, items: DataFrame) -> DataFrame:
         for side in ("item", "neighbor")
     }
     cosine = F.expr(f"if(n_coraters > 0, try_divide({DOT}, item.norm * neighbor.norm), NULL)")
-    return lookup_each(sums, tables).withColumn("cosine", cosine).withColumn("similarity", as_correlation(F.col("cosine")))
+    measured = lookup_each(sums, tables).withColumn("similarity", cosine)
+    return measured.withColumn("similarity", as_correlation(F.col("similarity")))
 
 
 class SimilarityStore:

@@ -12,7 +12,7 @@ from starcast.schema import PAIR, STARS, RatingScale
 from starcast.sources.storage import materialize
 
 # Sketches are merged in two steps, so that no task receives one from every task of the scan.
-TASKS_PER_MERGE = 256
+MERGE_GROUP = "spark_partition_id() DIV 256 AS merge_group"
 
 
 def matrix_growth(ratings: DataFrame, log_sketch_size: int = 14, scale: RatingScale = STARS) -> DataFrame:
@@ -23,10 +23,7 @@ def matrix_growth(ratings: DataFrame, log_sketch_size: int = 14, scale: RatingSc
     """
     counted = {"approx_users": "user_id", "approx_items": "item_id", "approx_pairs": "array(user_id, item_id)"}
     timed = ratings.where(scale.holds() & F.isnotnull("rated_at")).selectExpr(
-        "user_id",
-        "item_id",
-        "trunc(date(rated_at), 'month') AS month_start",
-        f"spark_partition_id() DIV {TASKS_PER_MERGE} AS merge_group",
+        *PAIR, "trunc(date(rated_at), 'month') AS month_start", MERGE_GROUP
     )
     sketches = [F.theta_sketch_agg(F.expr(value), log_sketch_size).alias(name) for name, value in counted.items()]
     unions = {name: F.theta_union_agg(name, log_sketch_size) for name in counted}
@@ -50,12 +47,12 @@ def popular_items(
     of ``n_total``, which is set to half the tolerance.
     """
     tracked, most = math.ceil(7 / tolerance), math.ceil(1 / (min_share - tolerance))
+    items = ratings.where(scale.holds()).selectExpr("item_id", MERGE_GROUP)
+    summary = F.expr(f"approx_top_k_accumulate(item_id, {tracked}) AS sketch"), F.expr("count(*) AS n")
+    # Spark cannot combine no sketches at all, so an empty one is always there.
+    sketches = items.groupBy("merge_group").agg(*summary).drop("merge_group").union(items.limit(0).agg(*summary))
     return (
-        ratings.where(scale.holds())
-        .selectExpr("item_id", f"spark_partition_id() DIV {TASKS_PER_MERGE} AS merge_group")
-        .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(item_id, {tracked}) AS sketch"), F.expr("count(*) AS n"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS n_total")
+        sketches.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS n_total")
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most})) AS (item_id, approx_ratings)", "n_total")
         .where(F.col("approx_ratings") >= F.col("n_total") * (min_share - tolerance / 2))
     )

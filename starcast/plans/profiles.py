@@ -13,7 +13,8 @@ from starcast.sources.tables import read_table
 
 def item_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's training raters by ascending id, in pages of 1,000 so that a popular item stays readable."""
-    return rating_pages(read_holdout(spark, data_dir).train, "item_id", "user_id").withColumnRenamed("entries", "raters")
+    train = read_holdout(spark, data_dir).train
+    return rating_pages(train, "item_id", "user_id").withColumnRenamed("entries", "raters")
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +24,8 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_profile_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's training history in pages of 1,000, for data in which a history can be too long for a row."""
-    return rating_pages(read_holdout(spark, data_dir).train, "user_id", "item_id").withColumnRenamed("entries", "history")
+    train = read_holdout(spark, data_dir).train
+    return rating_pages(train, "user_id", "item_id").withColumnRenamed("entries", "history")
 
 
 def item_means_and_norms(spark: SparkSession, data_dir: str) -> DataFrame:

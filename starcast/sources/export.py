@@ -49,4 +49,5 @@ def read_predictions(output: Folder) -> DataFrame:
         )
     )
     place = ["file_uri", "split"]
-    return lookup(rows, slice_offsets(rows, place), place).selectExpr(*PAIR, "sequence + offset AS row_no", "prediction")
+    placed = lookup(rows, slice_offsets(rows, place), place)
+    return placed.selectExpr(*PAIR, "sequence + offset AS row_no", "prediction")

@@ -32,7 +32,7 @@ class OnlineFactors(StreamJob):
     def __init__(self, output: Folder, ratings: DataFrame, params: AlsParams = AlsParams(), scale: RatingScale = STARS):
         super().__init__(output, scale)
         self.rank = params.rank
-        self.models = [params.regression()]
+        self.regression = params.regression()
         schema = "id long, n_ratings long, factors array<double>"
         self.ratings = RatingTable(output / "ratings", scale)
         self.users = KeyedTable(output / "users", schema, ["id"], alive="n_ratings > 0")
@@ -47,10 +47,11 @@ class OnlineFactors(StreamJob):
         self.average_item = list(self.items.read(before=1).selectExpr(*averages).first())
 
     def _item_moments(self, ratings: DataFrame, users: DataFrame) -> DataFrame:
-        return RatingBlocks.pack(ratings, "item", self.rank).moments(users, self.models)
+        blocks = RatingBlocks.for_side(ratings, "item", self.regression)
+        return blocks.moments(blocks.parcels_of(users))
 
     def _solve_items(self, moments: DataFrame) -> DataFrame:
-        return _with_plain_count(solve_moments(moments, self.models))
+        return _with_plain_count(solve_moments(moments, [self.regression]))
 
     def write_batch(self, rows: DataFrame, version: int) -> None:
         changes = self.ratings.changes(rows, version)
@@ -63,8 +64,8 @@ class OnlineFactors(StreamJob):
         def update_users() -> DataFrame:
             factors = F.coalesce("factors", F.lit(self.average_item))
             items = item_ids.join(old_items, "id", "left").withColumn("factors", factors)
-            solved = _with_plain_count(RatingBlocks.pack(new, "user", self.rank).solve(items, self.models))
-            users = materialize(solved)
+            blocks = RatingBlocks.for_side(new, "user", self.regression)
+            users = materialize(_with_plain_count(blocks.solve(blocks.parcels_of(items))))
             self.users.write(version, user_ids.join(users, "id", "left").fillna(0, "n_ratings"))
             return users
 

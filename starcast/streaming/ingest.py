@@ -9,7 +9,14 @@ from starcast.operators.joins import lookup
 from starcast.session import concurrently
 from starcast.sources.storage import Folder, materialize
 from starcast.sources.tables import BYTES_PER_BATCH
-from starcast.sources.text import RATING_FIELDS, in_sequence, parse_lines, rejected_with_place, store_parsed, with_origin
+from starcast.sources.text import (
+    RATING_FIELDS,
+    in_sequence,
+    parse_lines,
+    rejected_with_place,
+    store_parsed,
+    with_origin,
+)
 from starcast.sources.versioned import AppendTable
 from starcast.streaming.job import StreamJob
 
@@ -18,7 +25,8 @@ def landing_files(
     spark: SparkSession, path: str, line_separator: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """The lines of the files that appear under ``path``. A file must be complete, and newly named, when it does."""
-    return with_origin(spark.readStream.option("maxBytesPerTrigger", bytes_per_batch).text(path, lineSep=line_separator))
+    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
+    return with_origin(reader.text(path, lineSep=line_separator))
 
 
 class RatingFileIngest(StreamJob):
@@ -31,7 +39,9 @@ class RatingFileIngest(StreamJob):
         super().__init__(output)
         counts = "n_lines long, n_skipped long, n_loaded long, n_rejected long"
         self.ratings = AppendTable(output / "ratings", "user_id long, item_id long, rating double, file_uri string")
-        self.quarantine = AppendTable(output / "quarantine", "file_name string, line_no long, line string, reason string")
+        self.quarantine = AppendTable(
+            output / "quarantine", "file_name string, line_no long, line string, reason string"
+        )
         self.files = AppendTable(output / "files", f"file_uri string, {counts}, mean_rating double")
 
     def capture(self, batch: DataFrame) -> DataFrame:

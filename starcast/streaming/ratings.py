@@ -103,7 +103,7 @@ class ColdStartExits(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         seen = by_side(rated_once(stream, self.scale)).groupBy(SIDE_AND_ID)
         firsts = seen.agg(F.expr("min(struct(rated_at, event_id)) AS first"), F.expr("count(*) AS n_events"))
-        return firsts.selectExpr(*SIDE_AND_ID, "first.event_id AS first_event_id", "first.rated_at AS warm_at", "n_events")
+        return firsts.selectExpr("* EXCEPT (first)", "first.event_id AS first_event_id", "first.rated_at AS warm_at")
 
     def write_batch(self, rows: DataFrame, version: int) -> None:
         known = self.known.join(rows, SIDE_AND_ID, "left_semi")
