@@ -1,21 +1,33 @@
-"""Strict readers for the fields of a text line. Each gives null for a malformed or missing field."""
+"""The leading comma-separated fields of a text line, read strictly."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain cast would also take tabs, "NaN", "Infinity", "1d" and hexadecimal numbers.
-INTEGER = r"\A *[+-]?[0-9]+ *\z"
-DECIMAL = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+# The forms of an id and of a rating. A cast alone would also take tabs, "NaN", "1d" and hexadecimal numbers.
+INTEGER = r"[+-]?[0-9]+"
+DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+
+
+@dataclass(frozen=True)
+class Field:
+    name: str
+    form: str
+    type: str
 
+    def value(self, line: Column, position: int) -> Column:
+        """The number at a position from 0, or null. It counts only if the line ``begins_with`` the field."""
+        return F.substring_index(F.substring_index(line, ",", position + 1), ",", -1).try_cast(self.type)
 
-def parse_id(field: Column) -> Column:
-    """An optional sign and ASCII digits, within 64 bits."""
-    return F.when(field.rlike(INTEGER), field.try_cast("bigint"))
+    def in_range(self) -> Column:
+        """Whether the column of this name holds a finite number, which an overlong field does not give."""
+        return F.expr(f"coalesce(abs(double({self.name})) < double('inf'), false)")
 
 
-def parse_rating(field: Column) -> Column:
-    """A finite decimal number. Whether it is on the rating scale is decided later."""
-    number = F.when(field.rlike(DECIMAL), field.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+def begins_with(line: Column, fields: Sequence[Field]) -> Column:
+    """Whether the line's first fields have these forms. Spaces around a field do not count."""
+    return line.rlike(r"\A" + ",".join(f" *{field.form} *" for field in fields) + r"(?:,|\z)")

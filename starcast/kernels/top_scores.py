@@ -10,25 +10,22 @@ import pyarrow.compute as pc
 
 from starcast.kernels.arrays import to_lists, to_matrix
 
-QUERIES_PER_CHUNK = 1_024
-FIRST_STEP, LONGEST_STEP = 128, 512
-SCORES_PER_CHUNK = QUERIES_PER_CHUNK * LONGEST_STEP
+QUERIES_PER_CHUNK = 256
+CANDIDATES_PER_STEP = 1_024
+SCORES_PER_CHUNK = QUERIES_PER_CHUNK * CANDIDATES_PER_STEP
 
 # A dot product never exceeds the product of the two lengths, but a computed one may by a few bits.
 BOUND_SLACK = 1 + 1e-9
 
 
-def _merge(
-    best: np.ndarray, best_ids: np.ndarray, scores: np.ndarray, ids: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's best scores so far, in order, after seeing more. Ties go to the lower id."""
-    n_rows, n = best.shape
-    pooled = np.hstack([best, scores])
-    rows, columns = np.nonzero(pooled >= np.partition(pooled, -n, axis=1)[:, [-n]])
-    values = pooled[rows, columns]
-    owners = np.where(columns < n, best_ids[rows, np.minimum(columns, n - 1)], ids[np.maximum(columns - n, 0)])
-    kept = np.lexsort((owners, -values, rows))[np.searchsorted(rows, np.arange(n_rows))[:, None] + np.arange(n)]
-    return values[kept], owners[kept]
+def _admit(best: np.ndarray, best_ids: np.ndarray, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+    """Merge single scores into the sorted lists of their rows, in place. Ties go to the lower id."""
+    n, gaining = best.shape[1], np.unique(rows)
+    rows = np.concatenate([np.repeat(gaining, n), rows])
+    scores, ids = np.concatenate([best[gaining].ravel(), scores]), np.concatenate([best_ids[gaining].ravel(), ids])
+    order = np.lexsort((ids, -scores, rows))
+    kept = order[np.searchsorted(rows[order], gaining)[:, None] + np.arange(n)]
+    best[gaining], best_ids[gaining] = scores[kept], ids[kept]
 
 
 def _scan(
@@ -41,9 +38,8 @@ def _scan(
     best = np.full((len(queries), n), -np.inf)
     best_ids = np.zeros((len(queries), n), np.int64)
     lengths = np.linalg.norm(queries, axis=1) * BOUND_SLACK
-    start, step = 0, FIRST_STEP
-    while start < len(candidates):
-        stop = start + step
+    for start in range(0, len(candidates), CANDIDATES_PER_STEP):
+        stop = start + CANDIDATES_PER_STEP
         to_beat = np.maximum(floors, best[:, -1])
         is_open = lengths * np.linalg.norm(candidates[start]) >= to_beat
         active = np.flatnonzero(is_open)
@@ -52,10 +48,11 @@ def _scan(
         scores = queries[active] @ candidates[start:stop].T
         rows, columns = barred[is_open[barred[:, 0]] & (barred[:, 1] >= start) & (barred[:, 1] < stop)].T
         scores[np.searchsorted(active, rows), columns - start] = -np.inf
-        gaining = scores.max(axis=1) >= to_beat[active]
-        rows = active[gaining]
-        best[rows], best_ids[rows] = _merge(best[rows], best_ids[rows], scores[gaining], ids[start:stop])
-        start, step = stop, min(2 * step, LONGEST_STEP)
+        cut = to_beat[active, None]
+        if start == 0 and scores.shape[1] > n:
+            cut = np.maximum(cut, np.partition(scores, -n, axis=1)[:, [-n]])
+        rows, columns = np.divmod(np.flatnonzero(scores >= cut), scores.shape[1])
+        _admit(best, best_ids, active[rows], scores[rows, columns], ids[start + columns])
     return best, best_ids
 
 
@@ -79,7 +76,7 @@ def best_in_tile(requests: pa.Table, candidates: pa.Table, rank: int, n: int) ->
         chunk = slice(first, first + QUERIES_PER_CHUNK)
         own_barred = barred[slice(*np.searchsorted(barred[:, 0], [chunk.start, chunk.stop]))] - [first, 0]
         scores[chunk], matches[chunk] = _scan(query_vectors[chunk], floors[chunk], own_barred, vectors, ids, n)
-    found = np.isfinite(scores) & (scores >= floors[:, None])
+    found = np.isfinite(scores)
     return pa.table({"id": query_ids[np.nonzero(found)[0]], "match_id": matches[found], "score": scores[found]})
 
 

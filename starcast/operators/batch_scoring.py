@@ -11,7 +11,7 @@ from starcast.schema import PAIR
 from starcast.sources.storage import Folder, materialize, scratch_scope
 from starcast.sources.versioned import AppendTable
 
-PAIRS_PER_INSTALLMENT = 500_000_000
+PAIRS_PER_INSTALLMENT = 50_000_000
 
 # Every installment reads the model again, so their number is limited and their size gives way.
 MAX_INSTALLMENTS = 16

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.schema import PAIR, RATING_COLUMNS, STARS, RatingScale
-from starcast.session import concurrently
 from starcast.sources.storage import Folder, materialize
 
 
@@ -54,10 +53,7 @@ class Holdout:
 
     def save(self, folder: Folder) -> Holdout:
         """Write the tables ``train`` and ``test``, and return them as read back."""
-        train, test = concurrently(
-            folder.spark, lambda: folder.write("train", self.train), lambda: folder.write("test", self.test)
-        )
-        return Holdout(train, test)
+        return Holdout(*folder.write_all(train=self.train, test=self.test))
 
     def labeled(self) -> DataFrame:
         """Both sets in one table, told apart by ``subset``."""

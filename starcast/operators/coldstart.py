@@ -59,10 +59,10 @@ class MeanModel:
 
     @staticmethod
     def is_saved(folder: Folder) -> bool:
-        return len(folder.finished("{user,item}_means")) == 2
+        return folder.has("user_means", "item_means")
 
     def save(self, folder: Folder) -> MeanModel:
-        return MeanModel(folder.write("user_means", self.users), folder.write("item_means", self.items), self.scale)
+        return MeanModel(*folder.write_all(user_means=self.users, item_means=self.items), self.scale)
 
     def narrowed_to(self, pairs: DataFrame) -> MeanModel:
         """The part of the model that a small batch of pairs needs."""

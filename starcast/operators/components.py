@@ -17,17 +17,12 @@ from starcast.sources.storage import materialize
 EDGES_PER_BATCH = 2_000_000
 
 
-def _contract(edges: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
-    """One step: the ``label`` that each ``node`` merges into, and the edges that remain between labels."""
+def _stars(edges: DataFrame, step: int) -> DataFrame:
+    """Edges from ``node`` to ``root`` that connect the same nodes, after merging what each task can by itself."""
     max_edges = EDGES_PER_BATCH
     # For a fixed seed this hash is a permutation of the 64-bit integers, so priorities never tie.
     ranked = edges.selectExpr("a", "b", f"xxhash64({step}, a) AS a_priority", f"xxhash64({step}, b) AS b_priority")
-    stars = materialize(
-        ranked.mapInArrow(lambda batches: local_stars(batches, max_edges), "node long, root long, priority long")
-    )
-    labels = materialize(stars.groupBy("node").agg(F.min_by("root", "priority").alias("label")))
-    ends = {"node": labels.selectExpr("node", "label AS a"), "root": labels.selectExpr("node AS root", "label AS b")}
-    return labels, _distinct_edges(lookup_each(stars, ends))
+    return ranked.mapInArrow(lambda batches: local_stars(batches, max_edges), "node long, root long, priority long")
 
 
 def _distinct_edges(links: DataFrame) -> DataFrame:
@@ -42,10 +37,14 @@ def _relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _component_labels(edges: DataFrame, step: int = 0) -> DataFrame:
     """For each ``node`` of the edges, a ``label`` that it shares with exactly its component."""
-    labels, remaining = _contract(edges, step)
-    if remaining.isEmpty():
+    stars = materialize(_stars(edges, step))
+    labels = stars.groupBy("node").agg(F.min_by("root", "priority").alias("label"), F.count("*").alias("n_stars"))
+    labels = materialize(labels)
+    if labels.where("n_stars > 1").isEmpty():
         return labels
-    return materialize(_relabel(labels, _component_labels(remaining, step + 1)))
+    ends = {"node": labels.selectExpr("node", "label AS a"), "root": labels.selectExpr("node AS root", "label AS b")}
+    contracted = _distinct_edges(lookup_each(stars, ends))
+    return materialize(_relabel(labels, _component_labels(contracted, step + 1)))
 
 
 def rating_components(ratings: DataFrame) -> DataFrame:

@@ -16,11 +16,12 @@ from starcast.functions.numeric import SIMILARITY_DECIMALS, rounded
 from starcast.operators.joins import lookup, lookup_each
 from starcast.operators.ordering import number_rows
 from starcast.schema import ITEM_PAIR
+from starcast.session import concurrently, shuffle_partitions
 from starcast.sources.storage import materialize
 
 # The shortcut pays from this length of history and this share of all pairs.
-MIN_HISTORY = 2_000
-MIN_PAIR_SHARE = 0.25
+MIN_HISTORY = 4_000
+MIN_PAIR_SHARE = 0.5
 
 # The history is read in four orders. Three follow the sign of an item's own deviation; this is the fourth.
 FLAT_ORDER = 2
@@ -42,16 +43,13 @@ class DominantRater:
         }
         return lookup_each(pairs, tables)
 
-    def contenders(self, items: DataFrame, linked: DataFrame, k: int) -> DataFrame:
-        """For each of ``items``, a part of the history that is sure to hold its ``k`` best neighbors there.
+    def leading_unlinked(self, items: DataFrame, linked: DataFrame, k: int) -> DataFrame:
+        """For each of ``items``, pairs that include its ``k`` best neighbors in the history that are not ``linked``.
 
-        ``linked`` lists the pairs (``item_id``, ``neighbor_id``) that other users connect, both ways round.
-        These all contend. The remaining neighbors rank by this user's deviation alone, so the first
-        ``k`` in that order are enough, after allowing for the linked ones and the item itself. Flat
-        neighbors all weigh the same, so the lowest ``k`` ids are enough.
+        ``linked`` lists the pairs (``item_id``, ``neighbor_id``) that other users connect. All other neighbors
+        rank by this user's deviation alone, so the first ``k`` in that order are enough, after allowing for
+        the linked ones and the item itself. Flat neighbors all weigh the same, so the lowest ids are enough.
         """
-        rated = self.history.selectExpr("item_id AS neighbor_id")
-        linked = materialize(lookup_each(linked, {"item_id": items, "neighbor_id": rated}, "left_semi"))
         history = self.history.select("item_id", rounded(F.col("unit"), SIMILARITY_DECIMALS).alias("unit"))
         orders = history.selectExpr(
             "item_id AS neighbor_id",
@@ -59,7 +57,7 @@ class DominantRater:
             f"explode(if(unit IS NULL, array({FLAT_ORDER}), array(-1, 0, 1))) AS direction",
         )
         ranked = number_rows(orders, ["direction"], [F.expr("-direction * unit"), "neighbor_id"])
-        places = (
+        runs = (
             items.join(history, "item_id", "left")
             .join(linked.groupBy("item_id").count(), "item_id", "left")
             .fillna(0, ["unit", "count"])
@@ -68,11 +66,12 @@ class DominantRater:
                 f"stack(2, int(sign(unit)), count + {k + 1}, {FLAT_ORDER}, {k + 1}L) AS (direction, depth)",
             )
             .withColumn("start", F.expr(f"explode(sequence(1, depth, {RUN_LENGTH}))"))
-            .repartition("item_id", "start")
-            .withColumn("position", F.expr(f"explode(sequence(start, least(start + {RUN_LENGTH - 1}, depth)))"))
+            .repartition(shuffle_partitions(items.sparkSession), "item_id", "start")
         )
-        leading = lookup(places, ranked, ["direction", "position"], "inner")
-        return leading.select(ITEM_PAIR).union(linked.select(ITEM_PAIR)).where("item_id != neighbor_id").distinct()
+        ranked, runs = concurrently(items.sparkSession, lambda: materialize(ranked), lambda: materialize(runs))
+        places = runs.selectExpr("*", f"explode(sequence(start, least(start + {RUN_LENGTH - 1}, depth))) AS position")
+        leading = lookup(places, ranked, ["direction", "position"], "inner").select(ITEM_PAIR)
+        return leading.where("item_id != neighbor_id").join(linked, ITEM_PAIR, "left_anti")
 
 
 def set_aside_dominant(ratings: DataFrame, users: DataFrame) -> tuple[DataFrame, DominantRater | None]:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from starcast.functions.numeric import dot
 from starcast.operators.joins import lookup, lookup_each, prune
 from starcast.operators.retrieval import highest_products, nearest_by_cosine
-from starcast.session import concurrently
 from starcast.sources.storage import Folder, materialize
 
 
@@ -38,12 +37,13 @@ class FactorModel:
         users.write.mode("append").parquet((folder / "users").path)
         return cls.load(folder)
 
+    @staticmethod
+    def is_saved(folder: Folder) -> bool:
+        return folder.has("users", "items")
+
     def save(self, folder: Folder) -> FactorModel:
         """Write the tables ``users`` and ``items``, and return the model as read back."""
-        users, items = concurrently(
-            folder.spark, lambda: folder.write("users", self.users), lambda: folder.write("items", self.items)
-        )
-        return FactorModel(users, items, self.rank)
+        return FactorModel(*folder.write_all(users=self.users, items=self.items), self.rank)
 
     def narrowed_to(self, pairs: DataFrame) -> FactorModel:
         """The part of the model that a small batch of pairs needs."""

@@ -13,6 +13,7 @@ from starcast.session import shuffle_partitions
 
 ROWS_PER_SALT = 10_000
 TILE_SIDE = 1_024
+SAMPLED_ROWS_PER_HOT_KEY = 64
 
 # Only the largest keys are split. Any other then holds under 1 / MAX_HOT_KEYS of the work.
 MAX_HOT_KEYS = 10_000
@@ -21,7 +22,7 @@ MAX_HOT_KEYS = 10_000
 HASHED_BYTES_PER_TASK = 32 << 20
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+def size_in_bytes(table: DataFrame) -> int:
     """The size of a stored table's files, and Spark's estimate for anything derived from them."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
@@ -29,7 +30,7 @@ def _size_in_bytes(table: DataFrame) -> int:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _size_in_bytes(table) <= limit
+    return size_in_bytes(table) <= limit
 
 
 def one_share(rows: DataFrame, n_shares: str) -> Column:
@@ -47,6 +48,15 @@ def every_share(n_shares: str) -> Column:
     return F.expr(f"explode(sequence(0, int(coalesce({n_shares}, 1)) - 1))")
 
 
+def _rough_counts(rows: DataFrame, keys: list[str], resolution: int) -> DataFrame:
+    """Each key's ``count``, estimated from a sample that is fine enough to notice ``resolution`` rows.
+
+    The counts only decide how rows are dealt to tasks, so their errors cannot change a result.
+    """
+    fraction = min(SAMPLED_ROWS_PER_HOT_KEY / resolution, 1.0)
+    return rows.select(keys).sample(fraction, seed=0).groupBy(keys).agg((F.count("*") / fraction).alias("count"))
+
+
 def _largest(keys: DataFrame, size: str) -> DataFrame | None:
     """The ``MAX_HOT_KEYS`` largest keys, fixed once so that both sides of a join see the same. None if empty."""
     largest = keys.orderBy(F.expr(size).desc()).limit(MAX_HOT_KEYS).toArrow()
@@ -80,14 +90,14 @@ class Lookup:
     @classmethod
     def prepare(cls, rows: DataFrame, table: DataFrame, on: str | list[str]) -> Lookup:
         keys = [on] if isinstance(on, str) else on
-        return cls.from_counts(rows.groupBy(keys).count(), table, keys)
+        return cls.from_counts(_rough_counts(rows, keys, ROWS_PER_SALT), table, keys)
 
     @classmethod
     def from_counts(cls, counts: DataFrame, table: DataFrame, keys: list[str]) -> Lookup:
         """Decide from each key's ``count`` of rows, which may be an estimate. It is read only if needed."""
         if fits_broadcast(table):
             return cls(keys, "broadcast")
-        hashable = _size_in_bytes(table) <= shuffle_partitions(table.sparkSession) * HASHED_BYTES_PER_TASK
+        hashable = size_in_bytes(table) <= shuffle_partitions(table.sparkSession) * HASHED_BYTES_PER_TASK
         return cls(keys, "shuffle_hash" if hashable else None, _hot_keys(counts, keys))
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
@@ -112,13 +122,17 @@ def lookup_each(rows: DataFrame, tables: dict[str, DataFrame], how: str = "left"
     return joined
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Bring the rows of each key together, but for hot keys, which are dealt over many tasks."""
-    hot_keys = _hot_keys(rows.groupBy(key).count(), [key])
-    n_tasks = shuffle_partitions(rows.sparkSession)
-    if hot_keys is None:
-        return rows.repartition(n_tasks, key)
-    return _salted(rows, hot_keys, [key], one_share(rows, "n_salts")).repartition(n_tasks, key, "salt").drop("salt")
+def spread(rows: DataFrame, key: str, growth: int = 1) -> DataFrame:
+    """Bring the rows of each key together, but for hot keys, which are dealt over many tasks.
+
+    ``growth`` multiplies the number of tasks, for rows that are about to multiply.
+    """
+    hot_keys = _hot_keys(_rough_counts(rows, [key], ROWS_PER_SALT), [key])
+    if hot_keys is not None:
+        rows = _salted(rows, hot_keys, [key], one_share(rows, "n_salts"))
+    keys = [key] if hot_keys is None else [key, "salt"]
+    n_tasks = shuffle_partitions(rows.sparkSession) * growth
+    return rows.repartition(n_tasks, *keys).sortWithinPartitions(key).drop("salt")
 
 
 def group_in_turn(rows: DataFrame, number: str, n_groups: float = math.inf) -> GroupedData:
@@ -137,13 +151,16 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, sizes: DataFrame | N
     """Many-to-many inner join that matches only about ``TILE_SIDE`` rows a side in any one place.
 
     Both sides of a larger key are cut into shares, and each combination of two shares is a join key of
-    its own. ``sizes`` bounds each key's rows as ``n_left`` and ``n_right``; without it, they are counted.
+    its own. ``sizes`` bounds each key's rows as ``n_left`` and ``n_right``; without it, they are estimated.
     """
     if sizes is None:
-        sides = left.selectExpr(key, "true AS on_left").union(right.selectExpr(key, "false"))
-        sizes = sides.groupBy(key).agg(F.expr("count_if(on_left) AS n_left"), F.expr("count_if(!on_left) AS n_right"))
+        sides = left.selectExpr(key, "'n_left' AS side").union(right.selectExpr(key, "'n_right'"))
+        by_side = _rough_counts(sides, [key, "side"], TILE_SIDE).groupBy(key).pivot("side", ["n_left", "n_right"])
+        sizes = by_side.sum("count")
     grids = sizes.selectExpr(
-        key, f"ceil(n_left / {TILE_SIDE}) AS n_tile_rows", f"ceil(n_right / {TILE_SIDE}) AS n_tile_columns"
+        key,
+        f"coalesce(ceil(n_left / {TILE_SIDE}), 1) AS n_tile_rows",
+        f"coalesce(ceil(n_right / {TILE_SIDE}), 1) AS n_tile_columns",
     )
     grids = _largest(grids.where("n_tile_rows * n_tile_columns > 1"), "n_tile_rows * n_tile_columns")
     tile = [key] if grids is None else [key, "tile_row", "tile_column"]

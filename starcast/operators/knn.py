@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numeric import RATING_DECIMALS, rounded
 from starcast.operators.coldstart import MeanModel, mean_prediction, mean_source
-from starcast.operators.joins import fits_broadcast, lookup, prune, spread, tiled_join
+from starcast.operators.joins import fits_broadcast, lookup, lookup_each, prune, spread, tiled_join
 from starcast.operators.metrics import report_rows, rmse
 from starcast.operators.ordering import top_k
 from starcast.operators.similarity import RHO, ZERO_NORM_WEIGHT, ItemSimilarity, both_ways, weight
 from starcast.schema import ITEM_PAIR, PAIR, STARS, RatingScale
-from starcast.sources.storage import materialize
+from starcast.sources.storage import Folder, materialize
+
+AS_NEIGHBOR = ("item_id AS neighbor_id", "rating AS neighbor_rating", "unit IS NULL AS neighbor_flat")
 
 
 @dataclass(frozen=True)
@@ -73,10 +75,24 @@ class ItemKnn:
         scale: RatingScale = STARS,
         targets: DataFrame | None = None,
     ) -> ItemKnn:
-        """Fit on deduplicated ratings. With ``targets``, the model serves only the items named there."""
+        """Fit on deduplicated ratings. With ``targets``, the model serves only those pairs, and costs less."""
         means = MeanModel.fit(train, scale)
         return cls(means, ItemSimilarity.fit(train, means, targets), params)
 
+    @classmethod
+    def load(cls, folder: Folder, params: KnnParams = KnnParams(), scale: RatingScale = STARS) -> ItemKnn:
+        """What is saved does not depend on ``params``, so they can differ from those of the fit."""
+        return cls(MeanModel.load(folder, scale), ItemSimilarity.load(folder), params)
+
+    @staticmethod
+    def is_saved(folder: Folder) -> bool:
+        """The means are written last, so they tell."""
+        return MeanModel.is_saved(folder)
+
+    def save(self, folder: Folder) -> None:
+        self.similarity.save(folder)
+        self.means.save(folder)
+
     def narrowed_to(self, pairs: DataFrame) -> ItemKnn:
         """The part of the model that a small batch of pairs needs, so that the rest is not shuffled for it."""
         ratings, links = prune(self.similarity.ratings, pairs.select("user_id")), self.similarity.links
@@ -90,17 +106,21 @@ class ItemKnn:
         """For each warm pair, other items of the user that include its best ``k``, with their ``similarity``."""
         items = self.means.items.selectExpr("item_id", "norm = 0 AS flat")
         asked = lookup(pairs.select(PAIR).dropna(), items, "item_id", "inner")
-        as_neighbor = ["item_id AS neighbor_id", "rating AS neighbor_rating", "unit IS NULL AS neighbor_flat"]
-        rows = tiled_join(asked, self.similarity.ratings.selectExpr("user_id", *as_neighbor), "user_id")
-        if dominant := self.similarity.dominant:
-            theirs = materialize(asked.where(F.col("user_id") == dominant.user_id))
-            linked = both_ways(self.similarity.links.select(ITEM_PAIR))
-            contenders = materialize(dominant.contenders(theirs.select("item_id"), linked, k))
-            rated = lookup(contenders, dominant.history.selectExpr(*as_neighbor), "neighbor_id")
-            rows = rows.unionByName(lookup(rated, theirs, "item_id"))
+        rows = tiled_join(asked, self.similarity.ratings.selectExpr("user_id", *AS_NEIGHBOR), "user_id")
+        if self.similarity.dominant:
+            rows = rows.unionByName(self._dominant_candidates(asked, k))
         measured = self.similarity.between(rows.where("item_id != neighbor_id"))
         return measured.withColumn("similarity", F.expr("if(flat OR neighbor_flat, NULL, similarity)"))
 
+    def _dominant_candidates(self, asked: DataFrame, k: int) -> DataFrame:
+        """For the dominant rater's own pairs: the items that others link to the target, and the best of the rest."""
+        dominant = self.similarity.dominant
+        theirs = materialize(asked.where(F.col("user_id") == dominant.user_id))
+        linked = lookup(both_ways(self.similarity.links.select(ITEM_PAIR)), theirs, "item_id", "left_semi")
+        unlinked = materialize(dominant.leading_unlinked(theirs.select("item_id"), linked, k))
+        ends = {"item_id": theirs, "neighbor_id": dominant.history.selectExpr(*AS_NEIGHBOR)}
+        return lookup_each(linked.unionByName(unlinked), ends, "inner")
+
     def neighbors(self, pairs: DataFrame) -> DataFrame:
         """The neighbors behind the prediction of each warm pair. Ties go to the lower ``neighbor_id``."""
         params = self.params
@@ -169,7 +189,7 @@ def recommend(ratings: DataFrame, nearest: DataFrame, n: int = 10, rho: float =
     lists = materialize(nearest.groupBy("item_id").agg(F.collect_list(entry).alias("listed")))
     # Each rating also names its own item, without a weight. That marks the item as rated, with no second join.
     itself = "named_struct('item_id', item_id, 'weight', double(NULL))"
-    votes = spread(lookup(ratings, lists, "item_id"), "user_id").selectExpr(
+    votes = spread(lookup(ratings, lists, "item_id"), "user_id", growth=8).selectExpr(
         "user_id", "rating", f"inline(array_append(coalesce(listed, array()), {itself}))"
     )
     candidates = votes.groupBy(PAIR).agg(

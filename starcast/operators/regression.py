@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starcast.kernels.least_squares import SOLUTION_SCHEMA, Regression, merge_moments, solve_block
 from starcast.kernels.rating_block import BLOCK_SCHEMA, Block, pack_block, unpack_block
-from starcast.operators.joins import group_in_turn, lookup
+from starcast.operators.joins import fits_broadcast, group_in_turn, lookup
 from starcast.sources.storage import materialize
 
 # A task holds at most one partner vector per rating, so the longer the vectors, the smaller the block.
@@ -91,7 +91,10 @@ class RatingBlocks:
 
     def parcels_of(self, partners: DataFrame) -> DataFrame:
         """Parcels for these blocks from a table of the other side's ``id`` and ``factors``."""
-        return self.wanted().join(partners, "id").selectExpr("reader", "array(id) AS ids", "factors")
+        vectors = partners.select("id", "factors")
+        # The hint keeps Spark from broadcasting the exploded side, whose size it underestimates.
+        sent = self.wanted().hint("merge").join(F.broadcast(vectors) if fits_broadcast(vectors) else vectors, "id")
+        return sent.selectExpr("reader", "array(id) AS ids", "factors")
 
     def solve(self, parcels: DataFrame) -> DataFrame:
         """Every id's best vector, in rows of ``SOLUTION_SCHEMA``. A partner without a vector counts as zeros."""

@@ -16,26 +16,32 @@ from pyspark.sql import functions as F
 from starcast.functions.numeric import RATING_DECIMALS, amplified, as_correlation, uniform_draw
 from starcast.operators.coldstart import MeanModel
 from starcast.operators.dominant import DominantRater, set_aside_dominant
-from starcast.operators.joins import Lookup, lookup, lookup_each, tiled_join
+from starcast.operators.joins import Lookup, lookup, lookup_each, prune, size_in_bytes, tiled_join
 from starcast.operators.ordering import top_k
 from starcast.operators.statistics import item_statistics, user_statistics
-from starcast.schema import ITEM_PAIR, RATING_COLUMNS
-from starcast.sources.storage import materialize
+from starcast.schema import ITEM_PAIR, PAIR, RATING_COLUMNS
+from starcast.sources.storage import Folder, materialize
 
 # The exponent of case amplification, and the weight of a pair that has no similarity because an item is flat.
 RHO = 2.5
 ZERO_NORM_WEIGHT = 0.000001
 
+# Below this share of the training set, requests are so few that it pays to list the item pairs they need.
+FEW_TARGETS = 0.02
+
 
 def weight(rho: Column | float = RHO, zero_norm_weight: float = ZERO_NORM_WEIGHT) -> Column:
     """How much a neighbor counts, given the column ``similarity``."""
     return F.coalesce(amplified(F.col("similarity"), rho), F.lit(zero_norm_weight))
 
 
-def unit_ratings(ratings: DataFrame, items: DataFrame) -> DataFrame:
-    """The ratings with their ``unit`` deviation, given the ``item_statistics``. It is null for flat items."""
-    described = lookup(ratings, items.select("item_id", "item_mean", "norm"), "item_id")
-    return described.selectExpr(*RATING_COLUMNS, "try_divide(rating - item_mean, norm) AS unit")
+def unit_ratings(ratings: DataFrame, items: DataFrame, *carried: str) -> DataFrame:
+    """The ratings with their ``unit`` deviation (null for flat items), given the ``item_statistics``.
+
+    ``carried`` names further columns of ``items`` to keep.
+    """
+    described = lookup(ratings, items.select("item_id", "item_mean", "norm", *carried), "item_id")
+    return described.selectExpr(*RATING_COLUMNS, "try_divide(rating - item_mean, norm) AS unit", *carried)
 
 
 def co_ratings(
@@ -69,15 +75,30 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("stack(2, item_id, neighbor_id, neighbor_id, item_id) AS (item_id, neighbor_id)", *rest)
 
 
-def _dot_products(units: DataFrame, touching: str | None = None, users: DataFrame | None = None) -> DataFrame:
-    terms = co_ratings(units, ["unit"], touching, users)
+def _add_up(terms: DataFrame) -> DataFrame:
     return terms.groupBy(ITEM_PAIR).agg(F.expr("count(*) AS n_coraters"), F.expr("sum(unit * neighbor_unit) AS dot"))
 
 
+def _dot_products(units: DataFrame) -> DataFrame:
+    return _add_up(co_ratings(units, ["unit"]))
+
+
+def _pairs_needed_by(requests: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The item pairs, lower id first, that join a requested item with another item of the same user."""
+    histories = prune(ratings, requests.select("user_id")).selectExpr("user_id", "item_id AS neighbor_id")
+    joined = tiled_join(requests.select(PAIR), histories, "user_id")
+    return materialize(joined.select(F.least(*ITEM_PAIR), F.greatest(*ITEM_PAIR)).toDF(*ITEM_PAIR).distinct())
+
+
 def _as_similarity(dots: DataFrame) -> DataFrame:
     return dots.select(*ITEM_PAIR, "n_coraters", as_correlation(F.col("dot")).alias("similarity"))
 
 
+def _sole_term() -> Column:
+    """The similarity of two items that have a single rater in common."""
+    return as_correlation(F.expr("unit * neighbor_unit"))
+
+
 def deviation_products(ratings: DataFrame) -> DataFrame:
     """``n_coraters`` and the ``dot_product`` of plain deviations, for every two items that share a rater."""
     described = lookup(ratings, materialize(item_statistics(ratings)), "item_id")
@@ -105,13 +126,18 @@ class ItemSimilarity:
 
     @classmethod
     def fit(cls, train: DataFrame, means: MeanModel, targets: DataFrame | None = None) -> ItemSimilarity:
-        """With ``targets``, only the pairs that include one of its ``item_id`` values are computed."""
-        units = unit_ratings(train, means.items)
-        if targets is not None:
+        """With ``targets``, stored (user, item) pairs, only what their predictions can need is computed."""
+        if targets is None:
+            units = unit_ratings(train, means.items)
+        else:
             wanted = targets.selectExpr("item_id", "true AS wanted").distinct()
-            units = Lookup.prepare(train, wanted, "item_id").join(units, wanted).fillna(False, "wanted")
+            items = materialize(means.items.join(wanted, "item_id", "left").fillna(False, "wanted"))
+            units = unit_ratings(train, items, "wanted")
         ordinary, dominant = set_aside_dominant(materialize(units), means.users)
-        dots = _dot_products(ordinary.where("unit IS NOT NULL"), None if targets is None else "wanted", means.users)
+        terms = co_ratings(ordinary.dropna(), ["unit"], None if targets is None else "wanted", means.users)
+        if targets is not None and not dominant and size_in_bytes(targets) < FEW_TARGETS * size_in_bytes(train):
+            terms = prune(terms, _pairs_needed_by(targets, ordinary))
+        dots = _add_up(terms)
         if dominant:
             dots = dominant.values_on(materialize(dots), "unit").selectExpr(
                 *ITEM_PAIR,
@@ -120,6 +146,17 @@ class ItemSimilarity:
             )
         return cls(ordinary, materialize(_as_similarity(dots)), dominant)
 
+    @classmethod
+    def load(cls, folder: Folder) -> ItemSimilarity:
+        history = folder.read("dominant_history")
+        any_rating = history.first()
+        dominant = DominantRater(any_rating.user_id, history) if any_rating else None
+        return cls(folder.read("unit_ratings"), folder.read("links"), dominant)
+
+    def save(self, folder: Folder) -> None:
+        history = self.dominant.history if self.dominant else self.ratings.limit(0)
+        folder.write_all(unit_ratings=self.ratings, links=self.links, dominant_history=history)
+
     def between(self, pairs: DataFrame) -> DataFrame:
         """Add ``n_coraters`` and ``similarity`` to any rows of two items. Without a shared rater both are 0."""
         key = {"low_id": F.least(*ITEM_PAIR), "high_id": F.greatest(*ITEM_PAIR)}
@@ -127,7 +164,7 @@ class ItemSimilarity:
         sole_term = F.lit(None).cast("double")
         if self.dominant:
             keyed = self.dominant.values_on(keyed, "unit")
-            sole_term = as_correlation(F.expr("unit * neighbor_unit"))
+            sole_term = _sole_term()
         # A pair that many users have rated is also one that many predictions need.
         found = Lookup.from_counts(links.withColumnRenamed("n_coraters", "count"), links, list(key)).join(keyed, links)
         return found.select(
@@ -140,9 +177,9 @@ class ItemSimilarity:
         """Each item's ``k`` most similar items above 0, by ``neighbor_rank``. Ties go to the lower id."""
         pairs = both_ways(self.links)
         if self.dominant:
-            linked = pairs.select(ITEM_PAIR)
-            contenders = self.dominant.contenders(self.dominant.history.select("item_id"), linked, k)
-            pairs = pairs.unionByName(self.between(contenders.join(linked, ITEM_PAIR, "left_anti")))
+            unlinked = self.dominant.leading_unlinked(self.dominant.history.select("item_id"), pairs, k)
+            sole = self.dominant.values_on(unlinked, "unit").select(*ITEM_PAIR, F.lit(1), _sole_term())
+            pairs = pairs.union(sole)
         order = [F.desc("similarity"), "neighbor_id"]
         best = top_k(pairs.where("similarity > 0"), ["item_id"], order, k, "neighbor_rank")
         return best.select("item_id", "neighbor_rank", "neighbor_id", "similarity", "n_coraters")

@@ -43,17 +43,21 @@ def popular_items(
 ) -> DataFrame:
     """Every item with ``min_share`` of all usable rows, and none with less than ``min_share - tolerance``.
 
-    ``approx_ratings`` comes from a frequent-items sketch. Tracking m items, it is off by at most 3.5 / m
-    of ``n_total``, which is set to half the tolerance.
+    ``approx_ratings`` adds up frequent-items sketches of parts of the table. One that tracks m items miscounts
+    or omits an item by at most 7 / m of its rows, which is set to half the tolerance.
     """
-    tracked, most = math.ceil(7 / tolerance), math.ceil(1 / (min_share - tolerance))
-    items = ratings.where(scale.holds()).selectExpr("item_id", MERGE_GROUP)
-    summary = F.expr(f"approx_top_k_accumulate(item_id, {tracked}) AS sketch"), F.expr("count(*) AS n")
-    # Spark cannot combine no sketches at all, so an empty one is always there.
-    sketches = items.groupBy("merge_group").agg(*summary).drop("merge_group").union(items.limit(0).agg(*summary))
+    tracked = math.ceil(14 / tolerance)
+    parts = materialize(
+        ratings.where(scale.holds())
+        .selectExpr("item_id", MERGE_GROUP)
+        .groupBy("merge_group")
+        .agg(F.expr(f"approx_top_k(item_id, {tracked}, {tracked}) AS frequent"), F.expr("count(*) AS n"))
+    )
     return (
-        sketches.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS n_total")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most})) AS (item_id, approx_ratings)", "n_total")
+        parts.selectExpr("inline(frequent) AS (item_id, n)")
+        .groupBy("item_id")
+        .agg(F.sum("n").alias("approx_ratings"))
+        .withColumn("n_total", parts.agg(F.sum("n")).scalar())
         .where(F.col("approx_ratings") >= F.col("n_total") * (min_share - tolerance / 2))
     )
 

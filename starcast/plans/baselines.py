@@ -66,9 +66,11 @@ def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return BiasModel.fit(holdout.train).predict(holdout.test)
 
 
-def export_sorted_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_sorted_predictions(
+    spark: SparkSession, data_dir: str, output: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Export the mean rules' held-out predictions as sorted CSV, and return what the files hold, numbered."""
     means, test = _means_and_test(spark, data_dir)
     folder = output_folder(spark, output, "export")
-    write_predictions(means.predict(test), folder)
+    write_predictions(means.predict(test), folder, single_file)
     return read_predictions(folder)

@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators import als
 from starcast.operators.coldstart import MeanModel
+from starcast.operators.factors import FactorModel
 from starcast.operators.feedback import timeline
 from starcast.operators.knn import ItemKnn
 from starcast.plans.common import output_folder, read_matrix
+from starcast.session import concurrently
+from starcast.sources.storage import Folder, scratch_scope
 from starcast.sources.tables import read_table, stream_table
 from starcast.streaming.factors import OnlineFactors
 from starcast.streaming.feedback import RequestFeedback
@@ -20,6 +23,14 @@ from starcast.streaming.ratings import ColdStartExits, CurrentRatings, DailyItem
 from starcast.streaming.scoring import AlsScoring, ErrorMonitor, KnnScoring
 
 
+def _neighbor_model(data_dir: str, output: Folder) -> ItemKnn:
+    """Fitted and saved on the first run, so that a restart goes on with the same model."""
+    if not ItemKnn.is_saved(output / "model"):
+        with scratch_scope(output.spark):
+            ItemKnn.fit(read_matrix(output.spark, data_dir)).save(output / "model")
+    return ItemKnn.load(output / "model")
+
+
 def stream_current_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep every pair's current rating from the feed, despite late, repeated and withdrawing events."""
     job = CurrentRatings(output_folder(spark, output, "current-ratings"))
@@ -46,7 +57,8 @@ def stream_cold_start_exits(spark: SparkSession, data_dir: str, output: str | No
 
 def stream_knn_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Answer prediction requests with the item-neighbor model and its cold-start rules."""
-    job = KnnScoring(output_folder(spark, output, "knn-answers"), ItemKnn.fit(read_matrix(spark, data_dir)))
+    folder = output_folder(spark, output, "knn-answers")
+    job = KnnScoring(folder, _neighbor_model(data_dir, folder))
     return job.catch_up(stream_table(spark, data_dir, "score_requests"))
 
 
@@ -54,16 +66,18 @@ def stream_als_scoring(spark: SparkSession, data_dir: str, output: str | None =
     """Answer prediction requests from a factor model, fitted and saved on the first run, with mean fallbacks."""
     folder = output_folder(spark, output, "als-answers")
     model = folder / "model"
-    if not MeanModel.is_saved(model):
-        ratings = read_matrix(spark, data_dir)
-        als.fit(ratings).save(model)
-        MeanModel.fit(ratings).save(model)
-    return AlsScoring(folder, model).catch_up(stream_table(spark, data_dir, "score_requests"))
+    if not (FactorModel.is_saved(model) and MeanModel.is_saved(model)):
+        with scratch_scope(spark):
+            ratings = read_matrix(spark, data_dir)
+            concurrently(spark, lambda: als.fit(ratings).save(model), lambda: MeanModel.fit(ratings).save(model))
+    job = AlsScoring(folder, FactorModel.load(model), MeanModel.load(model))
+    return job.catch_up(stream_table(spark, data_dir, "score_requests"))
 
 
 def stream_error_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Watch the item-neighbor model age: its daily RMSE on the ratings that arrive after training."""
-    job = ErrorMonitor(output_folder(spark, output, "error-monitor"), ItemKnn.fit(read_matrix(spark, data_dir)))
+    folder = output_folder(spark, output, "error-monitor")
+    job = ErrorMonitor(folder, _neighbor_model(data_dir, folder))
     return job.catch_up(stream_table(spark, data_dir, "rating_events"))
 
 

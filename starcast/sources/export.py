@@ -32,7 +32,7 @@ def write_predictions(predictions: DataFrame, output: Folder, single_file: bool
     else:
         parts = rows.repartitionByRange(*PAIR)
     writer = parts.sortWithinPartitions(PAIR).toDF(*EXPORT_HEADER).write.options(**MARK_FINISHED)
-    writer.csv((output / EXPORT_NAME).path, mode="overwrite", header=True)
+    writer.csv(output.claim(EXPORT_NAME), mode="overwrite", header=True)
 
 
 def read_predictions(output: Folder) -> DataFrame:

@@ -12,16 +12,19 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starcast.session import concurrently
+
 MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
 class Folder:
-    """A folder of named Parquet tables. Writing replaces one table and leaves the rest alone."""
+    """A folder of named Parquet tables. Writing one again replaces it; nothing else in the folder is touched."""
 
     spark: SparkSession
     path: str
@@ -29,14 +32,30 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def claim(self, name: str) -> str:
+        """The path of an output that may be written and written again.
+
+        A hidden marker records that the name is this library's. Without one, existing data is refused.
+        """
+        file_system, marker = (self / f".{name}.starcast")._locate()
+        if not file_system.exists(marker):
+            if file_system.exists((self / name)._locate()[1]):
+                raise FileExistsError(f"{(self / name).path} exists and is not an output of this library")
+            file_system.createNewFile(marker)
+        return (self / name).path
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table and return it as read back."""
-        rows.write.mode("overwrite").options(**MARK_FINISHED).parquet((self / name).path)
+        rows.write.mode("overwrite").options(**MARK_FINISHED).parquet(self.claim(name))
         return self.read(name, rows.schema)
 
+    def write_all(self, **tables: DataFrame) -> list[DataFrame]:
+        """``write`` several tables at once."""
+        return concurrently(self.spark, *[partial(self.write, name, rows) for name, rows in tables.items()])
+
     def write_once(self, name: str, rows: DataFrame) -> DataFrame:
         """Like ``write``, but a table that an earlier run finished is kept."""
-        return self.read(name, rows.schema) if self.finished(name) else self.write(name, rows)
+        return self.read(name, rows.schema) if self.has(name) else self.write(name, rows)
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
@@ -47,6 +66,10 @@ class Folder:
         file_system, markers = (self / pattern / "_SUCCESS")._locate()
         return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
 
+    def has(self, *names: str) -> bool:
+        """Whether all these tables are completely written."""
+        return all(self.finished(name) for name in names)
+
     def _locate(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -78,13 +101,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     The table lasts until the enclosing ``scratch_scope`` ends or, without one, as long as the application.
     """
     scope = _scratch.get()
-    if scope is not None:
-        return scope.write(uuid.uuid4().hex, rows)
-    folder = new_folder(rows.sparkSession, "scratch")
-    table = folder.write("rows", rows)
-    file_system, path = folder._locate()
-    file_system.deleteOnExit(path)
-    return table
+    table = scope / uuid.uuid4().hex if scope else new_folder(rows.sparkSession, "scratch")
+    rows.write.parquet(table.path)
+    if not scope:
+        file_system, path = table._locate()
+        file_system.deleteOnExit(path)
+    return table.spark.read.schema(rows.schema).parquet(table.path)
 
 
 @contextmanager

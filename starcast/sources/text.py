@@ -7,22 +7,24 @@ because a stray quote in an ignored field would cost the line, and because it ta
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.fields import parse_id, parse_rating
+from starcast.functions.fields import DECIMAL, INTEGER, Field, begins_with
 from starcast.operators.joins import lookup
 from starcast.operators.ordering import slice_offsets
-from starcast.schema import PAIR
+from starcast.schema import PAIR, RATING_COLUMNS, RatingScale
 from starcast.sources.storage import Folder, materialize
 
-Fields = dict[str, Callable[[Column], Column]]
-PAIR_FIELDS: Fields = {"user_id": parse_id, "item_id": parse_id}
-RATING_FIELDS: Fields = {**PAIR_FIELDS, "rating": parse_rating}
+Fields = Sequence[Field]
+PAIR_FIELDS = (Field("user_id", INTEGER, "bigint"), Field("item_id", INTEGER, "bigint"))
+RATING_FIELDS = (*PAIR_FIELDS, Field("rating", DECIMAL, "double"))
 
 
 class MalformedLineError(ValueError):
@@ -62,14 +64,18 @@ def parse_lines(lines: DataFrame, fields: Fields, header: Column) -> DataFrame:
     """Add the ``fields`` of each ``line`` and its ``status``.
 
     The status is ``skipped`` for blank lines and headers, ``loaded``, or the first reason for rejecting it.
+    Only the fields of loaded lines mean anything.
     """
-    split = lines.withColumn("parts", F.split("line", ",", len(fields) + 1))
-    typed = split.withColumns({name: parse(F.get("parts", n)) for n, (name, parse) in enumerate(fields.items())})
-    status = F.when((F.trim("line") == "") | F.col("line").eqNullSafe(header), "skipped")
-    status = status.when(F.size("parts") < len(fields), "too_few_fields")
-    for name in fields:
-        status = status.when(F.isnull(name), f"bad_{name}")
-    return typed.withColumn("status", status.otherwise("loaded")).drop("parts")
+    line = F.col("line")
+    typed = lines.withColumns({field.name: field.value(line, position) for position, field in enumerate(fields)})
+    status = (
+        F.when((F.trim(line) == "") | line.eqNullSafe(header), "skipped")
+        .when(reduce(and_, [field.in_range() for field in fields], begins_with(line, fields)), "loaded")
+        .when(F.size(F.split(line, ",", len(fields))) < len(fields), "too_few_fields")
+    )
+    for count, field in enumerate(fields, 1):
+        status = status.when(~(begins_with(line, fields[:count]) & field.in_range()), f"bad_{field.name}")
+    return typed.withColumn("status", status)
 
 
 def store_parsed(parsed: DataFrame) -> DataFrame:
@@ -102,27 +108,39 @@ def _first_line(text: DataFrame, line_separator: str | None) -> str | None:
     return None
 
 
-def read_fields(
-    spark: SparkSession, path: str, fields: Fields, quarantine: Callable[[DataFrame], DataFrame], options: TextOptions
-) -> DataFrame:
-    """The well-formed lines under ``path`` as typed rows. ``quarantine`` stores the others and returns them."""
+def _parse_files(spark: SparkSession, path: str, fields: Fields, options: TextOptions) -> DataFrame:
     text = spark.read.text(path, lineSep=options.line_separator)
     header = _first_line(text, options.line_separator) if options.header else None
-    parsed = store_parsed(parse_lines(in_sequence(with_origin(text)), fields, F.lit(header)))
-    malformed = quarantine(rejected_with_place(parsed))
-    if options.strict and (bad := malformed.orderBy("file_name", "line_no").first()):
+    return parse_lines(in_sequence(with_origin(text)), fields, F.lit(header))
+
+
+def _quarantine(parsed: DataFrame, output: Folder, name: str, strict: bool) -> DataFrame:
+    """Write the rejected lines to ``quarantine/<name>`` in ``output``, and return the loaded ones."""
+    parsed = store_parsed(parsed)
+    malformed = (output / "quarantine").write(name, rejected_with_place(parsed)).where("reason != 'off_scale'")
+    if strict and (bad := malformed.orderBy("file_name", "line_no").first()):
         raise MalformedLineError(f"{bad.file_name}, line {bad.line_no}: {bad.reason}")
-    return parsed.where("status = 'loaded'").select(*fields)
+    return parsed.where("status = 'loaded'")
 
 
-def read_ratings(path: str, output: Folder, options: TextOptions = TextOptions()) -> DataFrame:
-    """Ratings as the files have them, uncleaned. Malformed lines go to ``quarantine/ratings`` in ``output``."""
-    return read_fields(output.spark, path, RATING_FIELDS, lambda bad: output.write("quarantine/ratings", bad), options)
+def read_ratings(
+    path: str, output: Folder, options: TextOptions = TextOptions(), scale: RatingScale | None = None
+) -> DataFrame:
+    """Ratings as the files have them, with repeats. Malformed lines go to ``quarantine/ratings`` in ``output``.
+
+    Given a ``scale``, so do ratings off that scale, but these do not fail a strict read.
+    """
+    parsed = _parse_files(output.spark, path, RATING_FIELDS, options)
+    if scale:
+        off_scale = (F.col("status") == "loaded") & ~scale.holds()
+        parsed = parsed.withColumn("status", F.when(off_scale, "off_scale").otherwise(F.col("status")))
+    return _quarantine(parsed, output, "ratings", options.strict).select(RATING_COLUMNS)
 
 
 def read_test_pairs(path: str, output: Folder, options: TextOptions = TextOptions()) -> DataFrame:
     """Pairs as the files have them, with repeats. Malformed lines go to ``quarantine/test_pairs`` in ``output``."""
-    return read_fields(output.spark, path, PAIR_FIELDS, lambda bad: output.write("quarantine/test_pairs", bad), options)
+    parsed = _parse_files(output.spark, path, PAIR_FIELDS, options)
+    return _quarantine(parsed, output, "test_pairs", options.strict).select(PAIR)
 
 
 def load_ratings(path: str, output: Folder, options: TextOptions = TextOptions()) -> DataFrame:

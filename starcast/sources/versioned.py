@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starcast.operators.joins import lookup
 from starcast.sources.storage import Folder
@@ -29,15 +30,15 @@ class AppendTable:
         return sorted(number for number in numbers if number < before)
 
     def write(self, version: int, rows: DataFrame) -> None:
-        self.folder.write(f"version={version}", rows.to(self.read_versions([]).drop("version").schema))
+        self.folder.write(f"version={version}", rows.to(StructType.fromDDL(self.schema)))
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
         """The rows of the given versions, with their ``version``."""
-        reader = self.folder.spark.read.schema(f"{self.schema}, version long")
+        spark, schema = self.folder.spark, f"{self.schema}, version long"
         if not versions:
-            return reader.parquet()
+            return spark.createDataFrame([], schema).limit(0)
         paths = [(self.folder / f"version={version}").path for version in versions]
-        return reader.option("basePath", self.folder.path).parquet(*paths)
+        return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
 
     def read(self) -> DataFrame:
         return self.read_versions(self.versions()).drop("version")
@@ -77,7 +78,7 @@ class KeyedTable:
         snapshot, versions = self._parts(before)
         stored, changed = self._snapshots.read_versions(snapshot), self._changes.read_versions(versions)
         if keys is not None:
-            stored, changed = (lookup(rows, keys, keys.columns, "left_semi") for rows in (stored, changed))
+            stored, changed = self._select(stored, keys), self._select(changed, keys)
         if len(versions) > 1:
             values = [name for name in changed.columns if name not in self.key]
             latest = changed.groupBy(self.key).agg(F.max_by(F.struct(*values), "version").alias("row"))
@@ -88,6 +89,11 @@ class KeyedTable:
             rows = stored.join(changed, self.key, "left_anti").unionByName(changed)
         return rows.where("true" if with_deleted else self.alive).drop("version")
 
+    def _select(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """Only a part of the key can be hot."""
+        join = DataFrame.join if set(keys.columns) == set(self.key) else lookup
+        return join(rows, keys, keys.columns, "left_semi")
+
     def _parts(self, before: float) -> tuple[list[int], list[int]]:
         """The last snapshot before a version, if there is one, and the changes since."""
         snapshot = self._snapshots.versions(before)[-1:]

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starcast.operators.coldstart import MeanModel
 from starcast.operators.factors import FactorModel
 from starcast.operators.knn import ItemKnn
-from starcast.schema import STARS, RatingScale
 from starcast.sources.storage import Folder, materialize
 from starcast.sources.versioned import AppendTable, KeyedTable
 from starcast.streaming.job import StreamJob, rated_once
@@ -32,12 +31,12 @@ class KnnScoring(StreamJob):
 
 
 class AlsScoring(StreamJob):
-    """Answers every request from the ``FactorModel`` and ``MeanModel`` that are saved in the folder ``model``."""
+    """Answers every request from a factor model or the cold-start rules. A null user is a cold one."""
 
-    def __init__(self, output: Folder, model: Folder, scale: RatingScale = STARS):
-        super().__init__(output, scale)
-        self.factors = FactorModel.load(model)
-        self.means = MeanModel.load(model, scale)
+    def __init__(self, output: Folder, factors: FactorModel, means: MeanModel):
+        super().__init__(output, means.scale)
+        self.factors = factors
+        self.means = means
         self.answers = AppendTable(output / "answers", ANSWER_SCHEMA)
 
     def write_batch(self, rows: DataFrame, version: int) -> None:

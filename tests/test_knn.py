@@ -3,13 +3,14 @@ import random
 
 import pytest
 
-from starcast.operators import dominant
+from starcast.operators import dominant, similarity
 from starcast.operators.batch_scoring import score_in_installments
 from starcast.operators.knn import ItemKnn, KnnParams
 from starcast.operators.metrics import error_report
+from starcast.plans import knn, knn_sql
 from starcast.schema import RatingScale
 from starcast.sources.storage import materialize
-from tests.support import SMALL_TEST, SMALL_TRAIN, assert_same_rows, pairs_frame, ratings_frame, tuples
+from tests.support import SMALL_TEST, SMALL_TRAIN, assert_same_rows, pairs_frame, ratings_frame, run_sql, tuples
 
 SMALL_PREDICTIONS = {
     (1, 99): (3.333333, "user_mean"),
@@ -92,6 +93,11 @@ def test_setting_a_dominant_rater_aside_changes_no_neighbor_and_saves_their_pair
     assert_same_rows(shortcut.similarity.nearest(k), plain.similarity.nearest(k).toArrow())
 
 
+def test_listing_the_needed_item_pairs_changes_no_neighbor(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(similarity, "FEW_TARGETS", math.inf)
+    assert_same_rows(knn.knn_neighbors(spark, small_dir), run_sql(knn_sql.CHOSEN_NEIGHBORS, small_dir))
+
+
 def test_scoring_resumes_without_scoring_a_finished_pair_again(spark, folder, monkeypatch):
     train, requests = ratings_frame(spark, SMALL_TRAIN), pairs_frame(spark, [*SMALL_TEST * 2, (None, 10)])
     predict, installments = ItemKnn.predict, []

@@ -68,13 +68,13 @@ def test_growth_estimates_are_close(spark, medium_dir):
     np.testing.assert_allclose([row[2:] for row in estimated], [row[2:] for row in exact], rtol=0.03)
 
 
-def test_repeats_and_layout_change_no_growth_estimate(spark, medium_dir):
+def test_repeats_and_layout_change_no_growth_estimate(spark, medium_dir, as_if_large):
     ratings = read_table(spark, medium_dir, "ratings")
     once, twice = (matrix_growth(rows, 9).drop("n_rows") for rows in (ratings, ratings.union(ratings).repartition(7)))
     assert sorted(tuples(once)) == sorted(tuples(twice))
 
 
-def test_popular_items_stand_out_from_more_items_than_the_sketch_holds(spark):
+def test_popular_items_stand_out_from_more_items_than_the_sketch_holds(spark, as_if_large):
     item = "CASE WHEN id < 100000 THEN -1 WHEN id < 100600 THEN -2 WHEN id < 101049 THEN -3 ELSE id END AS item_id"
     ratings = spark.range(300_000).repartition(5).selectExpr(item, "4D AS rating")
     found = {row.item_id: row.approx_ratings for row in popular_items(ratings).collect()}

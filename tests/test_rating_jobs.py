@@ -40,7 +40,7 @@ def test_the_export_is_in_numeric_order_and_reads_back_exactly(spark, folder, as
 
 
 def test_the_neighbor_job_from_the_command_line(tmp_path, folder, capsys):
-    Path(folder.path, "predictions").mkdir(parents=True)
+    Path(folder.claim("predictions")).mkdir()
     Path(folder.path, "predictions/part-of-a-stopped-run.csv").write_text("1,1,1.0\n")
     Path(folder.path, "notes.txt").write_text("not the job's")
     cli.main(["knn", *write_inputs(tmp_path), folder.path, "--single-file"])
@@ -52,8 +52,10 @@ def test_the_neighbor_job_from_the_command_line(tmp_path, folder, capsys):
     assert header == "UserId,MovieId,Pred_rating"
     assert [line.rpartition(",")[0] for line in lines] == [f"{user},{item}" for user, item, _ in SMALL_TEST]
     assert lines[0] == "1,99,3.3333333333333335"
-    assert tuples(folder.read("quarantine/ratings")) == [("ratings.csv", 24, "1,x,3", "bad_item_id")]
-    assert tuples(folder.read("quarantine/off_scale")) == [(1, 50, 99.0)]
+    assert sorted(tuples(folder.read("quarantine/ratings"))) == [
+        ("ratings.csv", 24, "1,x,3", "bad_item_id"),
+        ("ratings.csv", 25, "1,50,99", "off_scale"),
+    ]
     assert Path(folder.path, "notes.txt").exists()
 
 

@@ -36,11 +36,11 @@ def assert_best(rows, queries, candidates, excluded):
 
 
 @settings(max_examples=40, deadline=None, database=None)
-@given(seed=st.integers(0, 10_000), n_queries=st.integers(0, 12), n_candidates=st.integers(0, 900))
+@given(seed=st.integers(0, 10_000), n_queries=st.integers(0, 12), n_candidates=st.integers(0, 3_500))
 def test_a_tile_gives_exactly_the_best_matches(seed, n_queries, n_candidates):
     draw = np.random.default_rng(seed)
     queries, candidates = (draw.integers(-3, 4, (n, 2)).astype(float) for n in (n_queries, n_candidates))
-    barred = draw.integers(0, [13, 900], (2_000, 2))
+    barred = draw.integers(0, [13, 3_500], (8_000, 2))
     asked = pa.table({"id": np.arange(n_queries), "factors": to_lists(queries), "floor": np.full(n_queries, -np.inf)})
     ruled_out = pa.table({"id": barred[:, 0], "match_id": barred[:, 1]})
     tile = pa.table({"candidate_id": np.arange(n_candidates), "candidate_factors": to_lists(candidates)})

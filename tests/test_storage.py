@@ -34,6 +34,15 @@ def test_a_scope_removes_its_own_scratch_tables_only(spark):
     assert outside.count() == 3
 
 
+def test_only_the_librarys_own_output_is_ever_replaced(spark, folder):
+    folder.write("ours", spark.range(5))
+    assert folder.write("ours", spark.range(2)).count() == 2
+    spark.range(7).write.parquet(f"{folder.path}/theirs")
+    with pytest.raises(FileExistsError):
+        folder.write("theirs", spark.range(2))
+    assert folder.read("theirs").count() == 7
+
+
 def test_later_versions_win_before_and_after_compaction(spark, folder):
     schema = "id long, value string"
     table = KeyedTable(folder, schema, ["id"], alive="value IS NOT NULL", compact_after=2)
@@ -51,7 +60,7 @@ def test_later_versions_win_before_and_after_compaction(spark, folder):
 def test_an_unfinished_version_is_not_read_and_is_replaced(spark, folder):
     table = KeyedTable(folder, "id long", ["id"])
     unfinished = spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unfinished.parquet(f"{folder.path}/changes/version=1")
+    unfinished.parquet((folder / "changes").claim("version=1"))
     assert table.read().isEmpty()
     table.write(table.next_version(), spark.range(2))
     assert sorted(tuples(table.read())) == [(0,), (1,)]
