@@ -20,6 +20,8 @@ BOUND_SLACK = 1 + 1e-9
 
 def _admit(best: np.ndarray, best_ids: np.ndarray, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
     """Merge single scores into the sorted lists of their rows, in place. Ties go to the lower id."""
+    better = (scores > best[rows, -1]) | (ids < best_ids[rows, -1])
+    rows, scores, ids = rows[better], scores[better], ids[better]
     n, gaining = best.shape[1], np.unique(rows)
     rows = np.concatenate([np.repeat(gaining, n), rows])
     scores, ids = np.concatenate([best[gaining].ravel(), scores]), np.concatenate([best_ids[gaining].ravel(), ids])

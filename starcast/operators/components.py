@@ -26,7 +26,7 @@ def _stars(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _distinct_edges(links: DataFrame) -> DataFrame:
-    return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    return links.where("a != b").selectExpr("bigint(least(a, b)) AS a", "bigint(greatest(a, b)) AS b").distinct()
 
 
 def _relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:

@@ -72,9 +72,12 @@ class RatingBlocks:
         """Pack stored ratings, with their ``fold`` if they have one. ``readers`` is needed for ``pass_on``."""
         rows = readers.assign(ratings, "reader") if readers else ratings.withColumn("reader", F.lit(0))
         rows = placement.assign(rows, "block").selectExpr(
-            *("block", "reader", "split", "rating"),
-            f"{placement.side}_id AS id",
-            f"{OTHER_SIDE[placement.side]}_id AS partner_id",
+            "block",
+            "reader",
+            "split",
+            f"bigint({placement.side}_id) AS id",
+            f"bigint({OTHER_SIDE[placement.side]}_id) AS partner_id",
+            "double(rating) AS rating",
             "fold" if "fold" in ratings.columns else "0 AS fold",
         )
         blocks = group_in_turn(rows, "block", placement.n_blocks).applyInArrow(pack_block, BLOCK_SCHEMA)

@@ -21,6 +21,9 @@ from starcast.session import concurrently
 
 MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# By default Parquet buffers 100 rows before it first looks at their size, too many for packed rows of megabytes.
+LARGE_ROWS = {"parquet.page.size.row.check.min": "1"}
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -102,7 +105,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     scope = _scratch.get()
     table = scope / uuid.uuid4().hex if scope else new_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(table.path)
+    rows.write.options(**LARGE_ROWS).parquet(table.path)
     if not scope:
         file_system, path = table._locate()
         file_system.deleteOnExit(path)

@@ -1,13 +1,13 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from starcast.operators import components, dominant, joins, regression, retrieval
 from starcast.session import session_builder
 from starcast.sources.storage import Folder
-from tests.support import odd_rows, write_tables
+from tests.support import large_scale_paths, odd_rows, session_setting, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -56,28 +56,11 @@ def folder(spark, tmp_path) -> Folder:
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    changed = []
-
-    def change(name: str, value: object) -> None:
-        changed.append(name)
-        spark.conf.set(name, str(value))
-
-    yield change
-    for name in changed:
-        spark.conf.unset(name)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(session_setting(spark, name, value))
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
-    """Shrink every size limit, so that a few rows take the paths that huge and skewed tables take."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 8)
-    monkeypatch.setattr(joins, "TILE_SIDE", 5)
-    monkeypatch.setattr(dominant, "MIN_HISTORY", 1)
-    monkeypatch.setattr(dominant, "MIN_PAIR_SHARE", 0)
-    monkeypatch.setattr(dominant, "RUN_LENGTH", 7)
-    monkeypatch.setattr(regression, "MAX_BLOCK_NUMBERS", 180)
-    monkeypatch.setattr(retrieval, "FIRST_TIER", 16)
-    monkeypatch.setattr(retrieval, "TILE_SIDE", 20)
-    monkeypatch.setattr(components, "EDGES_PER_BATCH", 1)
+def as_if_large(spark):
+    with large_scale_paths(spark):
+        yield

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -10,8 +11,11 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.operators import components, dominant, joins, regression, retrieval
+
 ID, REAL, TIME, TEXT = pa.int64(), pa.float64(), pa.timestamp("us"), pa.string()
 LINES = {"line_no": ID, "file_name": TEXT, "line": TEXT}
 SCHEMAS = {
@@ -34,6 +38,35 @@ SMALL_TRAIN = [
 SMALL_TEST = [(1, 99, 3.0), (4, 10, 4.5), (5, 10, 2.0), (6, 10, 4.0), (7, 10, 3.5), (9, 20, 0.5), (9, 99, 5.0)]
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: object):
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
+@contextmanager
+def large_scale_paths(spark: SparkSession):
+    """Shrink every size limit, so that a few rows take the paths that huge and skewed tables take."""
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+        pytest.MonkeyPatch.context() as patch,
+    ):
+        patch.setattr(joins, "ROWS_PER_SALT", 8)
+        patch.setattr(joins, "TILE_SIDE", 5)
+        patch.setattr(dominant, "MIN_HISTORY", 1)
+        patch.setattr(dominant, "MIN_PAIR_SHARE", 0)
+        patch.setattr(dominant, "RUN_LENGTH", 7)
+        patch.setattr(regression, "MAX_BLOCK_NUMBERS", 180)
+        patch.setattr(retrieval, "FIRST_TIER", 16)
+        patch.setattr(retrieval, "TILE_SIDE", 20)
+        patch.setattr(components, "EDGES_PER_BATCH", 1)
+        yield
+
+
 def ratings_frame(spark: SparkSession, rows) -> DataFrame:
     return spark.createDataFrame(arrow_table("ratings", rows).drop_columns("rated_at"))
 
@@ -69,14 +102,17 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     return connection.sql(statement).to_arrow_table()
 
 
+def _as_table(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows if isinstance(rows, pa.Table) else rows.toArrow()
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
-    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
-    return [tuple(row.values()) for row in table.to_pylist()]
+    return [tuple(row.values()) for row in _as_table(rows).to_pylist()]
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table, tolerance: float = 2e-9) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table, tolerance: float = 2e-9) -> None:
     """The same columns and the same rows in any order. Doubles may differ by a step of their rounding."""
-    table = actual.toArrow()
+    table = _as_table(actual)
     assert table.column_names == expected.column_names
     assert table.num_rows == expected.num_rows
     inexact = [field.name for field in table.schema if pa.types.is_floating(field.type)]

@@ -1,5 +1,8 @@
 """Every job whose result SQL can state, compared with that statement."""
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from starcast.plans import (
@@ -16,7 +19,7 @@ from starcast.plans import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, large_scale_paths, run_sql
 
 BATCH_STATEMENTS = {
     inputs.quarantine_bad_lines: inputs_sql.BAD_LINES,
@@ -70,19 +73,53 @@ FIXED_ROW_REPORTS = [
 ]
 
 
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_on_sample_data(spark, small_dir, job):
-    result = job(spark, small_dir)
-    assert_same_rows(result, run_sql(STATEMENTS[job], small_dir))
-    plan = result._jdf.queryExecution().executedPlan().toString()
+def run_selected_jobs(request, spark, data_dir: str) -> dict[Callable, Future]:
+    """The rows and plan of each job that a selected test asks this fixture for.
+
+    On so few rows a job mostly waits for Spark's scheduling, so several run at once.
+    """
+
+    def run(job):
+        result = job(spark, data_dir)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(run, job) for job in (test.callspec.params["job"] for test in tests)}
+
+
+@pytest.fixture(scope="module")
+def sample_runs(request, spark, small_dir):
+    return run_selected_jobs(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_runs(request, spark, odd_dir):
+    with large_scale_paths(spark):
+        return run_selected_jobs(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_runs(request, spark, empty_dir):
+    return run_selected_jobs(request, spark, empty_dir)
+
+
+def check(runs: dict[Callable, Future], job: Callable, data_dir: str) -> None:
+    rows, plan = runs[job].result()
+    assert_same_rows(rows, run_sql(STATEMENTS[job], data_dir))
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
 
 
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_on_sample_data(sample_runs, small_dir, job):
+    check(sample_runs, job, small_dir)
+
+
 @pytest.mark.parametrize("job", BATCH_STATEMENTS)
-def test_on_odd_rows_along_the_large_scale_paths(spark, odd_dir, as_if_large, job):
-    assert_same_rows(job(spark, odd_dir), run_sql(STATEMENTS[job], odd_dir))
+def test_on_odd_rows_along_the_large_scale_paths(odd_runs, odd_dir, job):
+    check(odd_runs, job, odd_dir)
 
 
 @pytest.mark.parametrize("job", FIXED_ROW_REPORTS)
-def test_reports_keep_their_rows_without_any_data(spark, empty_dir, job):
-    assert_same_rows(job(spark, empty_dir), run_sql(STATEMENTS[job], empty_dir))
+def test_reports_keep_their_rows_without_any_data(empty_runs, empty_dir, job):
+    check(empty_runs, job, empty_dir)
