@@ -12,7 +12,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from starcast.kernels.arrays import to_lists, to_matrix
 from starcast.kernels.rating_block import Block
@@ -68,16 +67,13 @@ def _solutions(
 
 
 def solve_block(block: Block, parcels: pa.Table, models: Sequence[Regression], keep_moments: bool = False) -> pa.Table:
-    """Solve a block's ids, in its order, from parcels of partner ``ids`` and ``factors``. Missing ones are zeros.
+    """Solve a block's ids, in its order, from parcels of its partners' vectors.
 
     Ids that are split over several blocks keep their moments, for ``merge_moments`` to finish.
     """
     ends = np.cumsum([model.rank for model in models])
-    received = np.vstack([to_matrix(parcels["factors"], ends[-1]), np.zeros(ends[-1])])
-    places = pc.index_in(block.partner_ids, pc.list_flatten(parcels["ids"]).combine_chunks()).fill_null(-1).to_numpy()
-    partner_rows = [
-        np.column_stack([vectors[places], np.ones((len(places), 2))]) for vectors in np.split(received, ends[:-1], 1)
-    ]
+    by_model = np.split(block.partner_vectors(parcels, ends[-1]), ends[:-1], axis=1)
+    partner_rows = [np.column_stack([vectors, np.ones((len(vectors), 2))]) for vectors in by_model]
     bounds = np.concatenate([[0], np.cumsum(block.counts)])
     batches = []
     for first in range(0, len(block.ids), IDS_PER_CHUNK):

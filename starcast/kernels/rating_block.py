@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from starcast.kernels.arrays import to_lists, to_matrix
 
@@ -63,17 +64,32 @@ class Block(NamedTuple):
             routes=routes.astype(np.int32),
         )
 
-    def parcels(self, solutions: pa.Table) -> pa.Table:
-        """One row per ``reader``, with the ``ids`` and ``factors`` that it needs. Split ids stay as they are."""
-        width = len(solutions["factors"][0])
-        vectors = to_matrix(solutions["factors"], width)[self.routes]
+    def parcels(self, solutions: pa.Table, precision: str) -> pa.Table:
+        """One row per ``reader``: the ``ids`` it needs and their ``packed`` vectors. Split ids stay as they are."""
+        vectors = to_matrix(solutions["factors"], len(solutions["factors"][0])).astype(precision)
+        byte_bounds = self.route_bounds * vectors[0].nbytes
+        buffers = [None, pa.py_buffer(byte_bounds), pa.py_buffer(vectors[self.routes].ravel())]
         parcels = {
             "reader": self.readers,
             "ids": pa.ListArray.from_arrays(self.route_bounds, self.ids[self.routes]),
-            "factors": pa.ListArray.from_arrays(self.route_bounds * width, vectors.ravel()),
+            "packed": pa.Array.from_buffers(pa.binary(), len(self.readers), buffers),
         }
         return pa.concat_tables([solutions.filter(self.split), pa.table(parcels)], promote_options="default")
 
+    def partner_vectors(self, parcels: pa.Table, width: int) -> np.ndarray:
+        """The vectors in the parcels, in the order of ``partner_ids``. Those that did not come are zeros."""
+        listed = parcels["factors"].is_valid()
+        ids = [pc.list_flatten(parcels["ids"].filter(kind)).to_numpy() for kind in (listed, pc.invert(listed))]
+        packed = b"".join(parcels["packed"].drop_null().to_pylist())
+        # The number of bytes tells which precision the sender chose.
+        precision = np.float64 if len(packed) == 8 * width * len(ids[1]) else np.float32
+        vectors = [to_matrix(parcels["factors"], width), np.frombuffer(packed, precision).reshape(-1, width)]
+        known = np.zeros((len(self.partner_ids) + 1, width))
+        places = pc.index_in(np.concatenate(ids), pa.array(self.partner_ids)).fill_null(-1).to_numpy()
+        for own_places, own_vectors in zip(np.split(places, [len(ids[0])]), vectors):
+            known[own_places] = own_vectors
+        return known[:-1]
+
 
 def pack_block(ratings: pa.Table) -> pa.Table:
     """A block's ratings as one row of ``BLOCK_SCHEMA``."""

@@ -20,7 +20,7 @@ from starcast.kernels.least_squares import Regression
 from starcast.operators.factors import FactorModel
 from starcast.operators.joins import lookup
 from starcast.operators.metrics import rmse
-from starcast.operators.regression import Placement, RatingBlocks
+from starcast.operators.regression import Placement, Precision, RatingBlocks, single_parcels
 from starcast.session import concurrently
 from starcast.sources.storage import Folder, materialize
 
@@ -70,7 +70,7 @@ class Factorization:
     def _start(self, components: Sequence[str]) -> DataFrame:
         """Parcels of user vectors, each component a function of the user's ``id``."""
         factors = f"array({', '.join(components)}) AS factors"
-        return self.by_item.wanted().selectExpr("reader", "array(id) AS ids", factors)
+        return single_parcels(self.by_item.wanted().selectExpr("*", factors))
 
     def seeded_start(self, seed: int) -> DataFrame:
         """User vectors of 1 followed by slight noise.
@@ -95,14 +95,18 @@ class Factorization:
     def solve_users(self, items: DataFrame) -> DataFrame:
         return self.by_user.solve(self.by_user.parcels_of(items))
 
-    def run(self, users: DataFrame, iterations: int) -> tuple[DataFrame, DataFrame]:
+    def run(self, users: DataFrame, iterations: int, precision: Precision = "float64") -> tuple[DataFrame, DataFrame]:
         """From parcels of users, solve the items, then the users, ``iterations`` times. Stores and returns both."""
         for iteration in range(1, iterations):
-            items = self.by_item.pass_on(users)
-            users = self.by_user.pass_on(items if iteration % ITERATIONS_PER_CUT else materialize(items))
+            items = self.by_item.pass_on(users, precision)
+            users = self.by_user.pass_on(items if iteration % ITERATIONS_PER_CUT else materialize(items), precision)
         items = materialize(self.by_item.solve(users))
         return materialize(self.solve_users(items)), items
 
+    def fit(self, params: AlsParams) -> tuple[DataFrame, DataFrame]:
+        """``run`` from the seeded start. That is arbitrary anyway, so single precision may halve the shuffles."""
+        return self.run(self.seeded_start(params.seed), params.iterations, "float32")
+
     def offset(self, index: int) -> int:
         """Where one model's numbers begin in the ``factors`` that all the models share."""
         return sum(model.rank for model in self.models[:index])
@@ -117,7 +121,7 @@ class Factorization:
 def fit(train: DataFrame, params: AlsParams = AlsParams()) -> FactorModel:
     """Fit a model on stored, deduplicated ratings."""
     problem = Factorization.prepare(train, [params.regression()])
-    return problem.model(*problem.run(problem.seeded_start(params.seed), params.iterations))
+    return problem.model(*problem.fit(params))
 
 
 def fit_resumable(train: DataFrame, folder: Folder, params: AlsParams = AlsParams()) -> FactorModel:

@@ -21,7 +21,7 @@ from starcast.sources.storage import materialize
 
 # The shortcut pays from this length of history and this share of all pairs.
 MIN_HISTORY = 4_000
-MIN_PAIR_SHARE = 0.5
+MIN_PAIR_SHARE = 1 / 3
 
 # The history is read in four orders. Three follow the sign of an item's own deviation; this is the fourth.
 FLAT_ORDER = 2

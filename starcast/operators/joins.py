@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starcast.session import shuffle_partitions
 
-ROWS_PER_SALT = 10_000
+ROWS_PER_SALT = 2_000
 TILE_SIDE = 1_024
 SAMPLED_ROWS_PER_HOT_KEY = 64
 
@@ -70,9 +70,12 @@ def _hot_keys(counts: DataFrame, keys: list[str]) -> DataFrame | None:
     return _largest(hot, "n_salts")
 
 
+def _is_hot(keys: list[str]) -> Column:
+    return F.expr(" AND ".join(f"{key} <=> hot_{key}" for key in keys))
+
+
 def _salted(rows: DataFrame, hot_keys: DataFrame, keys: list[str], salt: Column) -> DataFrame:
-    is_hot = F.expr(" AND ".join(f"{key} <=> hot_{key}" for key in keys))
-    return rows.join(hot_keys, is_hot, "left").select(*rows.columns, salt.alias("salt"))
+    return rows.join(hot_keys, _is_hot(keys), "left").select(*rows.columns, salt.alias("salt"))
 
 
 @dataclass(frozen=True)
@@ -122,17 +125,12 @@ def lookup_each(rows: DataFrame, tables: dict[str, DataFrame], how: str = "left"
     return joined
 
 
-def spread(rows: DataFrame, key: str, growth: int = 1) -> DataFrame:
-    """Bring the rows of each key together, but for hot keys, which are dealt over many tasks.
-
-    ``growth`` multiplies the number of tasks, for rows that are about to multiply.
-    """
+def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the keys that one task can take, and those of the hot keys, if there are any."""
     hot_keys = _hot_keys(_rough_counts(rows, [key], ROWS_PER_SALT), [key])
-    if hot_keys is not None:
-        rows = _salted(rows, hot_keys, [key], one_share(rows, "n_salts"))
-    keys = [key] if hot_keys is None else [key, "salt"]
-    n_tasks = shuffle_partitions(rows.sparkSession) * growth
-    return rows.repartition(n_tasks, *keys).sortWithinPartitions(key).drop("salt")
+    if hot_keys is None:
+        return rows, None
+    return rows.join(hot_keys, _is_hot([key]), "left_anti"), rows.join(hot_keys, _is_hot([key]), "left_semi")
 
 
 def group_in_turn(rows: DataFrame, number: str, n_groups: float = math.inf) -> GroupedData:

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numeric import RATING_DECIMALS, rounded
 from starcast.operators.coldstart import MeanModel, mean_prediction, mean_source
-from starcast.operators.joins import fits_broadcast, lookup, lookup_each, prune, spread, tiled_join
+from starcast.operators.coraters import both_ways
+from starcast.operators.joins import fits_broadcast, lookup, lookup_each, prune, tiled_join
 from starcast.operators.metrics import report_rows, rmse
 from starcast.operators.ordering import top_k
-from starcast.operators.similarity import RHO, ZERO_NORM_WEIGHT, ItemSimilarity, both_ways, weight
+from starcast.operators.similarity import RHO, ZERO_NORM_WEIGHT, ItemSimilarity, weight
 from starcast.schema import ITEM_PAIR, PAIR, STARS, RatingScale
 from starcast.sources.storage import Folder, materialize
 
@@ -178,24 +179,3 @@ class ItemKnn:
             for name, (k, rho) in grid.items()
         ]
         return report_rows(self.means.describe(test).join(by_pair, PAIR, "left"), rows)
-
-
-def recommend(ratings: DataFrame, nearest: DataFrame, n: int = 10, rho: float = RHO) -> DataFrame:
-    """Each user's ``n`` best unrated items, among the ``nearest`` items of those they have rated.
-
-    A candidate's ``score`` adds up rating times weight over the ``n_sources`` rated items that list it.
-    """
-    entry = F.struct(F.col("neighbor_id").alias("item_id"), weight(rho).alias("weight"))
-    lists = materialize(nearest.groupBy("item_id").agg(F.collect_list(entry).alias("listed")))
-    # Each rating also names its own item, without a weight. That marks the item as rated, with no second join.
-    itself = "named_struct('item_id', item_id, 'weight', double(NULL))"
-    votes = spread(lookup(ratings, lists, "item_id"), "user_id", growth=8).selectExpr(
-        "user_id", "rating", f"inline(array_append(coalesce(listed, array()), {itself}))"
-    )
-    candidates = votes.groupBy(PAIR).agg(
-        rounded(F.expr("sum(rating * weight)"), RATING_DECIMALS).alias("score"),
-        F.expr("count(*) AS n_sources"),
-        F.expr("bool_or(weight IS NULL) AS rated"),
-    )
-    best = top_k(candidates.where("NOT rated"), ["user_id"], [F.desc("score"), "item_id"], n, "item_rank")
-    return best.select("user_id", "item_rank", "item_id", "score", "n_sources")

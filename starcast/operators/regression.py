@@ -2,7 +2,7 @@
 
 The ratings are hashed into blocks of even size, once. A half-step sends each block the vectors of its
 partners, each at most once, and solves the block's ids together. The vectors travel in *parcels*: rows
-that hold the block they go to (``reader``), some ``ids`` and their ``factors``, end to end.
+that hold the block they go to (``reader``), some ``ids``, and their vectors as ``factors`` or ``packed`` bytes.
 """
 
 from __future__ import annotations
@@ -26,9 +26,15 @@ MAX_BLOCK_NUMBERS = 10_000_000
 MIN_BLOCK_RATINGS = 25_000
 
 Side = Literal["user", "item"]
+Precision = Literal["float32", "float64"]
 OTHER_SIDE = {"user": "item", "item": "user"}
 
 
+def single_parcels(vectors: DataFrame) -> DataFrame:
+    """Rows of ``reader``, ``id`` and ``factors`` as parcels of one vector each."""
+    return vectors.selectExpr("reader", "array(id) AS ids", "factors", "binary(NULL) AS packed")
+
+
 @dataclass(frozen=True)
 class Placement:
     """How one side's ratings are dealt into blocks. The ``oversized`` ids, if any, are split into ``n_parts``."""
@@ -97,7 +103,7 @@ class RatingBlocks:
         vectors = partners.select("id", "factors")
         # The hint keeps Spark from broadcasting the exploded side, whose size it underestimates.
         sent = self.wanted().hint("merge").join(F.broadcast(vectors) if fits_broadcast(vectors) else vectors, "id")
-        return sent.selectExpr("reader", "array(id) AS ids", "factors")
+        return single_parcels(sent)
 
     def solve(self, parcels: DataFrame) -> DataFrame:
         """Every id's best vector, in rows of ``SOLUTION_SCHEMA``. A partner without a vector counts as zeros."""
@@ -109,16 +115,18 @@ class RatingBlocks:
         models = self.models
         return self._apply(parcels, lambda block, sent: solve_block(block, sent, models, keep_moments=True))
 
-    def pass_on(self, parcels: DataFrame) -> DataFrame:
+    def pass_on(self, parcels: DataFrame, precision: Precision = "float64") -> DataFrame:
         """Like ``solve``, but the vectors come as parcels for the other side, which saves a join per half-step."""
         models = self.models
-        schema = f"{SOLUTION_SCHEMA}, reader int, ids array<long>"
-        outgoing = self._apply(parcels, lambda block, sent: block.parcels(solve_block(block, sent, models)), schema)
-        if self.placement.oversized is None:
-            return outgoing.select("reader", "ids", "factors")
-        # An id with more ratings than a block holds has partners in about every block.
+
+        def solve_and_pack(block: Block, sent: pa.Table) -> pa.Table:
+            return block.parcels(solve_block(block, sent, models), precision)
+
+        schema = f"{SOLUTION_SCHEMA}, reader int, ids array<long>, packed binary"
+        outgoing = self._finish(self._apply(parcels, solve_and_pack, schema))
+        # A split id has no parcel. With more ratings than a block holds, it has partners in about every block.
         reader = f"explode(if(reader IS NULL, sequence(0, {self.readers.n_blocks - 1}), array(reader))) AS reader"
-        return self._finish(outgoing).selectExpr(reader, "coalesce(ids, array(id)) AS ids", "factors")
+        return outgoing.selectExpr(reader, "coalesce(ids, array(id)) AS ids", "factors", "packed")
 
     def _apply(
         self, parcels: DataFrame, step: Callable[[Block, pa.Table], pa.Table], schema: str = SOLUTION_SCHEMA

@@ -146,7 +146,7 @@ def nearest_by_cosine(vectors: DataFrame, rank: int, n: int, probes: int = PROBE
     directions = directions.selectExpr("id", "transform(factors, x -> x / length) AS factors")
     # Of vectors that point the same way, only the first few can be anyone's neighbor. Keeping the others
     # out of the cells stops a crowd of copies from being compared with each other.
-    fingerprint = F.expr("xxhash64(transform(factors, x -> bigint(rint(x * 1e9))))")
+    fingerprint = F.expr("xxhash64(transform(factors, x -> bigint(rint(x * 1e6))))")
     copies = top_k(directions.withColumn("direction", fingerprint), ["direction"], ["id"], n + 1, "copy")
     eligible = materialize(copies.select("id", "factors", "copy"))
 

@@ -1,25 +1,20 @@
-"""Similarity between items, from the users who rated both.
-
-The similarity of two items is the cosine of their vectors of deviations from their own means, where a
-user who has not rated an item deviates by 0. Each deviation is first divided by its item's norm. The
-cosine is then a plain sum of products of these *unit* deviations, and nothing is joined per pair.
-"""
+"""Similarity between items: as whole tables, and as a model that answers for any two items."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.numeric import RATING_DECIMALS, amplified, as_correlation, uniform_draw
+from starcast.functions.numeric import RATING_DECIMALS, amplified, as_correlation
 from starcast.operators.coldstart import MeanModel
+from starcast.operators.coraters import both_ways, co_ratings, sum_products, unit_ratings
 from starcast.operators.dominant import DominantRater, set_aside_dominant
-from starcast.operators.joins import Lookup, lookup, lookup_each, prune, size_in_bytes, tiled_join
+from starcast.operators.joins import Lookup, lookup, prune, size_in_bytes, tiled_join
 from starcast.operators.ordering import top_k
 from starcast.operators.statistics import item_statistics, user_statistics
-from starcast.schema import ITEM_PAIR, PAIR, RATING_COLUMNS
+from starcast.schema import ITEM_PAIR, PAIR
 from starcast.sources.storage import Folder, materialize
 
 # The exponent of case amplification, and the weight of a pair that has no similarity because an item is flat.
@@ -35,54 +30,6 @@ def weight(rho: Column | float = RHO, zero_norm_weight: float = ZERO_NORM_WEIGHT
     return F.coalesce(amplified(F.col("similarity"), rho), F.lit(zero_norm_weight))
 
 
-def unit_ratings(ratings: DataFrame, items: DataFrame, *carried: str) -> DataFrame:
-    """The ratings with their ``unit`` deviation (null for flat items), given the ``item_statistics``.
-
-    ``carried`` names further columns of ``items`` to keep.
-    """
-    described = lookup(ratings, items.select("item_id", "item_mean", "norm", *carried), "item_id")
-    return described.selectExpr(*RATING_COLUMNS, "try_divide(rating - item_mean, norm) AS unit", *carried)
-
-
-def co_ratings(
-    ratings: DataFrame, values: Sequence[str], touching: str | None = None, users: DataFrame | None = None
-) -> DataFrame:
-    """The terms of a sum over shared raters, for pairs with ``item_id < neighbor_id``: a sparse matrix product.
-
-    A row holds one user's ``values`` for the item and, as ``neighbor_<value>``, for the neighbor. Group
-    the result by pair at once, so that each task adds up its terms as it forms them. ``touching`` names a
-    boolean column; only pairs with at least one such rating are formed. ``users`` are the
-    ``user_statistics``, if they are at hand.
-    """
-    counts = ratings.groupBy("user_id").agg(F.count("*").alias("n_ratings")) if users is None else users
-    sizes = counts.selectExpr("user_id", "n_ratings AS n_left", "n_ratings AS n_right")
-    columns = {"item_id": "neighbor_id", **{value: f"neighbor_{value}" for value in values}}
-    renamed = [f"{own} AS {other}" for own, other in columns.items()]
-    if touching is None:
-        left, right = ratings.select("user_id", *columns), ratings.selectExpr("user_id", *renamed)
-        return tiled_join(left, right, "user_id", sizes).where("item_id < neighbor_id").drop("user_id")
-
-    marked = ratings.where(touching).select("user_id", *columns)
-    partners = ratings.selectExpr("user_id", *renamed, f"{touching} AS also_marked")
-    joined = tiled_join(marked, partners, "user_id", sizes).where("item_id < neighbor_id OR NOT also_marked")
-    swaps = [*columns.items(), *[(other, own) for own, other in columns.items()]]
-    return joined.selectExpr(*[f"if(item_id < neighbor_id, {own}, {other}) AS {own}" for own, other in swaps])
-
-
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """Each row of a symmetric pair table twice, once from each item's point of view."""
-    rest = [name for name in pairs.columns if name not in ITEM_PAIR]
-    return pairs.selectExpr("stack(2, item_id, neighbor_id, neighbor_id, item_id) AS (item_id, neighbor_id)", *rest)
-
-
-def _add_up(terms: DataFrame) -> DataFrame:
-    return terms.groupBy(ITEM_PAIR).agg(F.expr("count(*) AS n_coraters"), F.expr("sum(unit * neighbor_unit) AS dot"))
-
-
-def _dot_products(units: DataFrame) -> DataFrame:
-    return _add_up(co_ratings(units, ["unit"]))
-
-
 def _pairs_needed_by(requests: DataFrame, ratings: DataFrame) -> DataFrame:
     """The item pairs, lower id first, that join a requested item with another item of the same user."""
     histories = prune(ratings, requests.select("user_id")).selectExpr("user_id", "item_id AS neighbor_id")
@@ -102,14 +49,14 @@ def _sole_term() -> Column:
 def deviation_products(ratings: DataFrame) -> DataFrame:
     """``n_coraters`` and the ``dot_product`` of plain deviations, for every two items that share a rater."""
     described = lookup(ratings, materialize(item_statistics(ratings)), "item_id")
-    deviations = materialize(described.selectExpr("user_id", "item_id", "rating - item_mean AS unit"))
-    return _dot_products(deviations).withColumnRenamed("dot", "dot_product")
+    deviations = materialize(described.selectExpr("user_id", "item_id", "rating - item_mean AS deviation"))
+    return sum_products(co_ratings(deviations, ["deviation"]), "deviation").withColumnRenamed("dot", "dot_product")
 
 
 def similarity_table(ratings: DataFrame) -> DataFrame:
     """``n_coraters`` and ``similarity`` (null if an item is flat) of every two items that share a rater."""
     units = materialize(unit_ratings(ratings, materialize(item_statistics(ratings))))
-    return _as_similarity(_dot_products(units))
+    return _as_similarity(sum_products(co_ratings(units, ["unit"])))
 
 
 @dataclass(frozen=True)
@@ -137,7 +84,7 @@ class ItemSimilarity:
         terms = co_ratings(ordinary.dropna(), ["unit"], None if targets is None else "wanted", means.users)
         if targets is not None and not dominant and size_in_bytes(targets) < FEW_TARGETS * size_in_bytes(train):
             terms = prune(terms, _pairs_needed_by(targets, ordinary))
-        dots = _add_up(terms)
+        dots = sum_products(terms)
         if dominant:
             dots = dominant.values_on(materialize(dots), "unit").selectExpr(
                 *ITEM_PAIR,
@@ -158,20 +105,16 @@ class ItemSimilarity:
         folder.write_all(unit_ratings=self.ratings, links=self.links, dominant_history=history)
 
     def between(self, pairs: DataFrame) -> DataFrame:
-        """Add ``n_coraters`` and ``similarity`` to any rows of two items. Without a shared rater both are 0."""
+        """Add the ``similarity`` to any rows of two items. Without a shared rater it is 0."""
         key = {"low_id": F.least(*ITEM_PAIR), "high_id": F.greatest(*ITEM_PAIR)}
         links, keyed = self.links.withColumnsRenamed(dict(zip(ITEM_PAIR, key))), pairs.withColumns(key)
-        sole_term = F.lit(None).cast("double")
+        unlinked = F.lit(0.0)
         if self.dominant:
             keyed = self.dominant.values_on(keyed, "unit")
-            sole_term = _sole_term()
+            unlinked = F.coalesce(_sole_term(), unlinked)
         # A pair that many users have rated is also one that many predictions need.
         found = Lookup.from_counts(links.withColumnRenamed("n_coraters", "count"), links, list(key)).join(keyed, links)
-        return found.select(
-            *pairs.columns,
-            F.coalesce("n_coraters", sole_term.isNotNull().cast("long")).alias("n_coraters"),
-            F.coalesce("similarity", sole_term, F.lit(0.0)).alias("similarity"),
-        )
+        return found.select(*pairs.columns, F.coalesce("similarity", unlinked).alias("similarity"))
 
     def nearest(self, k: int) -> DataFrame:
         """Each item's ``k`` most similar items above 0, by ``neighbor_rank``. Ties go to the lower id."""
@@ -203,37 +146,3 @@ def pearson_table(ratings: DataFrame) -> DataFrame:
     )
     pearson = as_correlation(F.expr("if(varied, try_divide(covariance, spreads), NULL)"), RATING_DECIMALS)
     return moments.where("n_coraters >= 2").select(*ITEM_PAIR, "n_coraters", pearson.alias("pearson"))
-
-
-def exact_similarity(pairs: DataFrame, units: DataFrame, items: DataFrame) -> DataFrame:
-    """The ``similarity`` of a short list of pairs, by looking up the raters of each pair's less rated item."""
-    sizes = {key: items.selectExpr(f"item_id AS {key}", f"n_ratings AS {key}_count") for key in ITEM_PAIR}
-    oriented = lookup_each(pairs, sizes).selectExpr(
-        "if(item_id_count <= neighbor_id_count, item_id, neighbor_id) AS rare_id",
-        "if(item_id_count <= neighbor_id_count, neighbor_id, item_id) AS common_id",
-    )
-    raters = tiled_join(oriented, units.selectExpr("item_id AS rare_id", "user_id", "unit"), "rare_id")
-    others = units.selectExpr("item_id AS common_id", "user_id", "unit AS other_unit")
-    return (
-        raters.join(others, ["user_id", "common_id"])
-        .groupBy(F.expr("least(rare_id, common_id) AS item_id"), F.expr("greatest(rare_id, common_id) AS neighbor_id"))
-        .agg(as_correlation(F.expr("sum(unit * other_unit)")).alias("similarity"))
-    )
-
-
-def strongly_similar_pairs(
-    ratings: DataFrame, threshold: float = 0.3, oversampling: float = 8.0, seed: int = 42
-) -> DataFrame:
-    """Nearly all item pairs whose ``similarity`` reaches ``threshold``, and no others, with exact values.
-
-    Candidates come from a sketch of the matrix (after Zadeh and Carlsson, 2013). A unit deviation enters
-    it with probability ``oversampling`` times its size, scaled up so that sums stay unbiased. An item with
-    n raters keeps at most about ``oversampling * sqrt(n)``, and an estimate has a standard deviation of at
-    most ``1 / oversampling``. Pairs estimated above half the threshold are then measured on all ratings.
-    """
-    items = materialize(item_statistics(ratings))
-    units = materialize(unit_ratings(ratings, items).where("unit != 0"))
-    drawn = units.where(uniform_draw("user_id", "item_id", seed=seed) < F.abs("unit") * oversampling)
-    sketch = drawn.withColumn("unit", F.signum("unit") * F.greatest(F.abs("unit"), F.lit(1 / oversampling)))
-    candidates = materialize(_dot_products(sketch).where(F.col("dot") >= threshold / 2).select(ITEM_PAIR))
-    return exact_similarity(candidates, units, items).where(F.col("similarity") >= threshold)

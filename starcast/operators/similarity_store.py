@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import as_correlation
+from starcast.operators.coraters import co_ratings
 from starcast.operators.feed import RatingTable, with_changes
 from starcast.operators.joins import lookup_each
-from starcast.operators.similarity import co_ratings
 from starcast.operators.statistics import item_statistics
 from starcast.schema import ITEM_PAIR, STARS, RatingScale
 from starcast.sources.storage import Folder, materialize

@@ -32,7 +32,8 @@ class RequestFeedback(StreamJob):
     def write_batch(self, rows: DataFrame, version: int) -> None:
         self.arrivals.write(version, rows.distinct())
         affected = materialize(rows.groupBy(PAIR).agg((F.min("at") - F.lit(self.patience)).alias("since")))
-        relevant = lookup(self.arrivals.read(), affected, PAIR, "inner").where("at >= since").drop("since")
+        recent = self.arrivals.read().where(F.col("at") >= affected.agg(F.min("since")).scalar())
+        relevant = lookup(recent, affected, PAIR, "inner").where("at >= since").drop("since")
         self.matches.write(version, first_answers(relevant, self.patience))
 
     def result(self) -> DataFrame:

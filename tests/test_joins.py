@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.operators.joins import Lookup, lookup, prune, spread, tiled_join
+from starcast.operators.joins import Lookup, lookup, prune, split_hot, tiled_join
 from starcast.operators.ordering import number_rows, top_k
 from starcast.sources.storage import materialize
 from tests.support import assert_same_rows, tuples
@@ -26,11 +26,11 @@ def test_a_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
     assert_same_rows(lookup(rows, table, "key", how), rows.join(table, "key", how).toArrow())
 
 
-@pytest.mark.parametrize("hot_key", ["6", "NULL"])
+@pytest.mark.parametrize("hot_key", ["-1", "NULL"])
 def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large, hot_key):
     rows, table = skewed(spark, hot_key), spark.range(3_000).selectExpr("id AS key")
     assert largest_task_share(lookup(rows, table, "key")) < 0.5
-    assert largest_task_share(spread(rows, "key")) < 0.5
+    assert [part.count() for part in split_hot(rows, "key")] == [1_000, 2_000]
 
 
 def test_only_a_table_within_the_limit_is_broadcast(spark, configure):
