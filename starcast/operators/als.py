@@ -104,7 +104,7 @@ class Factorization:
         return materialize(self.solve_users(items)), items
 
     def fit(self, params: AlsParams) -> tuple[DataFrame, DataFrame]:
-        """``run`` from the seeded start. That is arbitrary anyway, so single precision may halve the shuffles."""
+        """``run`` from the seeded start. Vectors travel in single precision, which halves the shuffles."""
         return self.run(self.seeded_start(params.seed), params.iterations, "float32")
 
     def offset(self, index: int) -> int:

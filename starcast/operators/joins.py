@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from starcast.session import shuffle_partitions
 
+# A key is large beyond this many rows in a lookup, and beyond this many on either side of a many-to-many join.
 ROWS_PER_SALT = 2_000
 TILE_SIDE = 1_024
+
 SAMPLED_ROWS_PER_HOT_KEY = 64
 
-# Only the largest keys are split. Any other then holds under 1 / MAX_HOT_KEYS of the work.
+# If more keys than this are large, only those with at least 1 / MAX_HOT_KEYS of their work are split.
 MAX_HOT_KEYS = 10_000
 
 # The most stored bytes of a table that one task may load into a hash table.
@@ -58,16 +60,19 @@ def _rough_counts(rows: DataFrame, keys: list[str], resolution: int) -> DataFram
 
 
 def _largest(keys: DataFrame, size: str) -> DataFrame | None:
-    """The ``MAX_HOT_KEYS`` largest keys, fixed once so that both sides of a join see the same. None if empty."""
-    largest = keys.orderBy(F.expr(size).desc()).limit(MAX_HOT_KEYS).toArrow()
+    """At most ``MAX_HOT_KEYS`` of the keys, fixed once so that both sides of a join see the same. None if empty."""
+    largest = keys.limit(MAX_HOT_KEYS + 1).toArrow()
+    if largest.num_rows > MAX_HOT_KEYS:
+        total = keys.selectExpr(f"sum({size})").first()[0]
+        largest = keys.where(F.expr(size) >= total / MAX_HOT_KEYS).toArrow()
     return F.broadcast(keys.sparkSession.createDataFrame(largest)) if largest.num_rows else None
 
 
 def _hot_keys(counts: DataFrame, keys: list[str]) -> DataFrame | None:
     """The keys whose ``count`` is too much for one task, each with its number of salts."""
     n_salts = f"least(ceil(count / {ROWS_PER_SALT}), {4 * shuffle_partitions(counts.sparkSession)}) AS n_salts"
-    hot = counts.where(f"count > {ROWS_PER_SALT}").selectExpr(*[f"{key} AS hot_{key}" for key in keys], n_salts)
-    return _largest(hot, "n_salts")
+    renamed = [f"{name} AS hot_{name}" for name in (*keys, "count")]
+    return _largest(counts.where(f"count > {ROWS_PER_SALT}").selectExpr(*renamed, n_salts), "hot_count")
 
 
 def _is_hot(keys: list[str]) -> Column:

@@ -19,6 +19,7 @@ from starcast.functions.numeric import dot
 from starcast.kernels.top_scores import BOUND_SLACK, best_in_tile, closest_centers
 from starcast.operators.joins import every_share, group_in_turn, lookup
 from starcast.operators.ordering import top_k
+from starcast.operators.sketches import uniform_sample
 from starcast.session import shuffle_partitions
 from starcast.sources.storage import materialize
 
@@ -102,17 +103,14 @@ def highest_products(queries: DataFrame, candidates: DataFrame, rank: int, n: in
     active = _with_length(queries, rank).withColumn("floor", F.lit(-math.inf))
     found: list[DataFrame] = []
     for tier in _tiers(leveled):
-        ruled_out = excluded
         if found:
             longest = 2 ** ((tier.top_level + 1) / LEVELS_PER_DOUBLING) * BOUND_SLACK
             active = materialize(_raise_floors(active, found, n).where(F.col("length") * longest >= F.col("floor")))
-        n_active = active.count()
-        if found:
-            if not n_active:
+            if active.isEmpty():
                 break
-            ruled_out = lookup(excluded, active.select("id"), "id", "left_semi")
+        ruled_out = lookup(excluded, active.select("id"), "id", "left_semi") if found else excluded
         members = leveled.where(F.col("level").between(tier.bottom_level, tier.top_level))
-        found.append(materialize(_search_tier(active, n_active, members, tier.size, ruled_out, rank, n)))
+        found.append(materialize(_search_tier(active, members, tier.size, ruled_out, rank, n)))
     return _best(reduce(DataFrame.union, found), n)
 
 
@@ -124,9 +122,10 @@ def _raise_floors(active: DataFrame, found: list[DataFrame], n: int) -> DataFram
 
 
 def _search_tier(
-    queries: DataFrame, n_queries: int, members: DataFrame, n_members: int, excluded: DataFrame, rank: int, n: int
+    queries: DataFrame, members: DataFrame, n_members: int, excluded: DataFrame, rank: int, n: int
 ) -> DataFrame:
-    members = materialize(members.select("id", "factors"))
+    """One tier is one cell, with as many tiles as its size and the number of queries call for."""
+    members, n_queries = materialize(members.select("id", "factors")), queries.count()
     n_columns = max(math.ceil(n_members / TILE_SIDE), 1)
     to_fill_cores = min(shuffle_partitions(queries.sparkSession) // n_columns, n_queries // MIN_TILE_QUERIES)
     n_rows = max(math.ceil(n_queries / TILE_SIDE), to_fill_cores, 1)
@@ -136,6 +135,14 @@ def _search_tier(
     return _match_in_tiles(requests, members.selectExpr("*", *grid), rank, n)
 
 
+def _choose_centers(directions: DataFrame, rank: int, probes: int, seed: int) -> np.ndarray:
+    """At most ``MAX_CELLS`` random vectors: so many that finding a query's cells costs as much as searching them."""
+    n_directions = directions.count()
+    n_cells = max(min(n_directions // CELL_SIZE, math.isqrt(probes * n_directions), MAX_CELLS), 1)
+    chosen = uniform_sample(directions, n_directions, ["id"], n_cells, seed).collect()
+    return np.array([row.factors for row in chosen] or [[0.0] * rank])
+
+
 def nearest_by_cosine(vectors: DataFrame, rank: int, n: int, probes: int = PROBES, seed: int = 42) -> DataFrame:
     """Approximately each vector's ``n`` nearest other vectors, with exact cosines. Zero vectors are left out.
 
@@ -150,11 +157,7 @@ def nearest_by_cosine(vectors: DataFrame, rank: int, n: int, probes: int = PROBE
     copies = top_k(directions.withColumn("direction", fingerprint), ["direction"], ["id"], n + 1, "copy")
     eligible = materialize(copies.select("id", "factors", "copy"))
 
-    distinct = eligible.where("copy = 1")
-    n_distinct = distinct.count()
-    n_cells = max(min(n_distinct // CELL_SIZE, math.isqrt(probes * n_distinct), MAX_CELLS), 1)
-    chosen = distinct.orderBy(F.xxhash64("id", F.lit(seed))).limit(n_cells).collect()
-    centers = np.array([row.factors for row in chosen] or [[0.0] * rank])
+    centers = _choose_centers(eligible.where("copy = 1"), rank, probes, seed)
     # Every cell holds at least its own center, so n + 1 probes are sure to meet n other vectors.
     n_probes = min(max(probes, n + 1), len(centers))
 

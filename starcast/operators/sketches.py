@@ -62,9 +62,8 @@ def popular_items(
     )
 
 
-def uniform_sample(pairs: DataFrame, size: int, seed: int = 42) -> DataFrame:
-    """``size`` of the stored, distinct pairs (all, if there are fewer), each equally likely."""
-    draw = uniform_draw(*PAIR, seed=seed)
+def uniform_sample(rows: DataFrame, n_rows: int, key: list[str], size: int, seed: int = 42) -> DataFrame:
+    """``size`` of the ``n_rows`` rows (all, if there are fewer), each equally likely. ``key`` must be unique."""
+    draw = uniform_draw(*key, seed=seed)
     # Twice the expected cut-off is far beyond chance, and spares every task from sending its own ``size`` rows.
-    likely = pairs.where(draw < (2 * size + 100) / max(pairs.count(), 1))
-    return materialize(likely.orderBy(draw, *PAIR).limit(size))
+    return rows.where(draw < (2 * size + 100) / max(n_rows, 1)).orderBy(draw, *key).limit(size)

@@ -13,6 +13,7 @@ from starcast.operators.sketches import uniform_sample
 from starcast.plans.common import output_folder, read_holdout, read_matrix
 from starcast.plans.rating_jobs import SCORED_COLUMNS, predict_by_neighbors
 from starcast.schema import PAIR
+from starcast.sources.storage import materialize
 from starcast.sources.tables import read_table
 
 SWEEP_KS = (5, 10, 20, 40)
@@ -66,9 +67,11 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_knn_rmse(spark: SparkSession, data_dir: str, sample_size: int = RMSE_SAMPLE_SIZE) -> DataFrame:
     """Estimate the RMSE quickly, by scoring a random sample of the held-out pairs against the full training set."""
     holdout = read_holdout(spark, data_dir)
-    scored = predict_by_neighbors(Holdout(holdout.train, uniform_sample(holdout.test, sample_size)))
-    n_pairs = F.lit(holdout.test.count()).cast("long")
-    return scored.agg(n_pairs.alias("n_pairs"), F.count("*").alias("n_sampled"), rmse().alias("rmse"))
+    n_pairs = holdout.test.count()
+    sample = materialize(uniform_sample(holdout.test, n_pairs, PAIR, sample_size))
+    return predict_by_neighbors(Holdout(holdout.train, sample)).agg(
+        F.lit(n_pairs).cast("long").alias("n_pairs"), F.count("*").alias("n_sampled"), rmse().alias("rmse")
+    )
 
 
 def knn_score_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -161,7 +161,8 @@ def odd_rows() -> dict[str, list[tuple]]:
 
     # Deliberately corrupted lines, made up for the tests.
     corrupt = ["", "  ", "\t", "1", "1,", ",", "1,2,", "x,2,3", "1,2.0,3", "1,2,NaN", "1,2,1e999", "1,2,3d", "1;2;3"]
-    corrupt += ['"1","2","3"', "1\t,2,3", "١,2,3", "9223372036854775808,1,1", "1,2,3 ", "USER,ITEM", "user,item"]
+    corrupt += ['"1","2","3"', "1\t,2,3", "\N{ARABIC-INDIC DIGIT ONE},2,3", "1,2,3\N{LINE SEPARATOR}"]
+    corrupt += ["9223372036854775808,1,1", "USER,ITEM", "user,item"]
     unusual = [" +007 , -0 , .5e1 ", '1,2,3.,"a, \\', "-9223372036854775808,00000000000000000000001,-1"]
     texts = {
         "rating_lines": [f"{user},{item},{rating}" for user, item, rating, _ in ratings],

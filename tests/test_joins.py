@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.operators import joins
 from starcast.operators.joins import Lookup, lookup, prune, split_hot, tiled_join
 from starcast.operators.ordering import number_rows, top_k
 from starcast.sources.storage import materialize
@@ -33,6 +34,12 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_large, hot_key):
     assert [part.count() for part in split_hot(rows, "key")] == [1_000, 2_000]
 
 
+def test_among_too_many_large_keys_the_largest_is_still_found(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 5)
+    _, hot = split_hot(skewed(spark, "-1").selectExpr("key % 100 AS key"), "key")
+    assert tuples(hot.distinct()) == [(-1,)]
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", 20_000)
     small, large = (materialize(spark.range(n).selectExpr("xxhash64(id) AS key")) for n in (100, 10_000))

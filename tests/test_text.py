@@ -31,7 +31,7 @@ STATUSES = {
     "9223372036854775808,10,5.0": "bad_user_id",
     "1,\t10,5.0": "bad_item_id",
     "1,10.0,5.0": "bad_item_id",
-    "1,１０,5.0": "bad_item_id",
+    "1,\N{FULLWIDTH DIGIT ONE},5.0": "bad_item_id",
     "1,10,": "bad_rating",
     "1,10,NaN": "bad_rating",
     "1,10,1e999": "bad_rating",
