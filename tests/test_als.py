@@ -88,12 +88,18 @@ def test_a_stopped_fit_goes_on_from_its_last_finished_iteration(spark, folder):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Folder, "write", write_or_stop)
         als.fit_resumable(train, folder, params)
-    finished_files = set(Path(folder.path).glob("*-1/*"))
+    finished_files = set(Path(folder.path).glob("*/*-1/*"))
     model = als.fit_resumable(train, folder, params)
-    assert set(Path(folder.path).glob("*-1/*")) == finished_files != set()
+    assert set(Path(folder.path).glob("*/*-1/*")) == finished_files != set()
     assert_same_vectors(vectors_by_id(model.users), nth_iteration(SMALL_TRAIN, 3)[0])
 
 
+def test_a_fit_never_resumes_from_the_vectors_of_other_ratings(spark, folder):
+    for ratings in (SMALL_TRAIN, SMALL_TRAIN[1:]):
+        model = als.fit_resumable(ratings_frame(spark, ratings), folder, AlsParams(iterations=1))
+        assert_same_vectors(vectors_by_id(model.users), nth_iteration(ratings, 1)[0])
+
+
 def test_the_fit_stops_when_the_loss_levels_off(spark, small_dir):
     train, test = split_rows(small_dir)
     expected = []
