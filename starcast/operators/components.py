@@ -7,6 +7,8 @@ lowest random priority. Each step removes a constant share of the nodes, however
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +16,15 @@ from starcast.kernels.components import local_stars
 from starcast.operators.joins import lookup, lookup_each
 from starcast.sources.storage import materialize
 
-EDGES_PER_BATCH = 2_000_000
+EDGES_PER_BATCH = 1_000_000
 
 
 def _stars(edges: DataFrame, step: int) -> DataFrame:
     """Edges from ``node`` to ``root`` that connect the same nodes, after merging what each task can by itself."""
     max_edges = EDGES_PER_BATCH
+    # The fuller a task's batch, the more it merges and the fewer steps follow.
+    edges = materialize(edges)
+    edges = edges.coalesce(max(math.ceil(edges.count() / max_edges), 1))
     # For a fixed seed this hash is a permutation of the 64-bit integers, so priorities never tie.
     ranked = edges.selectExpr("a", "b", f"xxhash64({step}, a) AS a_priority", f"xxhash64({step}, b) AS b_priority")
     return ranked.mapInArrow(lambda batches: local_stars(batches, max_edges), "node long, root long, priority long")
@@ -35,8 +40,8 @@ def _relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return lookup(rows, moves, "label").withColumn("label", F.coalesce("next_label", "label")).drop("next_label")
 
 
-def _component_labels(edges: DataFrame, step: int = 0) -> DataFrame:
-    """For each ``node`` of the edges, a ``label`` that it shares with exactly its component."""
+def component_labels(edges: DataFrame, step: int = 0) -> DataFrame:
+    """For each ``node`` of the edges (``a``, ``b``), a ``label`` that it shares with exactly its component."""
     stars = materialize(_stars(edges, step))
     labels = stars.groupBy("node").agg(F.min_by("root", "priority").alias("label"), F.count("*").alias("n_stars"))
     labels = materialize(labels)
@@ -44,7 +49,7 @@ def _component_labels(edges: DataFrame, step: int = 0) -> DataFrame:
         return labels
     ends = {"node": labels.selectExpr("node", "label AS a"), "root": labels.selectExpr("node AS root", "label AS b")}
     contracted = _distinct_edges(lookup_each(stars, ends))
-    return materialize(_relabel(labels, _component_labels(contracted, step + 1)))
+    return materialize(_relabel(labels, component_labels(contracted, step + 1)))
 
 
 def rating_components(ratings: DataFrame) -> DataFrame:
@@ -54,7 +59,7 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     edges = _distinct_edges(lookup(ratings, anchors, "user_id").selectExpr("label AS a", "item_id AS b"))
     users = anchors.selectExpr("'user' AS side", "user_id AS id", "label")
     items = ratings.select("item_id").distinct().selectExpr("'item' AS side", "item_id AS id", "item_id AS label")
-    members = materialize(_relabel(users.union(items), _component_labels(edges)))
+    members = materialize(_relabel(users.union(items), component_labels(edges)))
     components = members.groupBy("label").agg(
         F.expr("min(id) FILTER (WHERE side = 'user') AS component_id"),
         F.expr("count_if(side = 'user') AS n_users"),

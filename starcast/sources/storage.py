@@ -73,6 +73,12 @@ class Folder:
         """Whether all these tables are completely written."""
         return all(self.finished(name) for name in names)
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, which names the same place on every machine."""
+        file_system, path = self._locate()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def _locate(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
