@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm import exact_dedup, mixing, packing, simhash
+from starcast.llm import chat, exact_dedup, mixing, packing, simhash, substring_dedup, toxicity
+from starcast.llm.impact_search import ImpactIndex, quantize
+from starcast.llm.language import LanguageModel
 from starcast.llm.rows import doc_id, whole_text
 from starcast.llm.token_store import TokenStore
 from starcast.llm.tokens import Tokenizer
@@ -20,6 +22,24 @@ MIX_KEEP = 0.5
 MIX_EXPONENTS = {"source": 0.5, "lang": 0.7, "topic": 0.5}
 N_TOPICS = 8
 
+SHINGLE_WORDS = 3
+MAX_BIT_DISTANCE = 2
+
+# The fold that each classifier does not learn from, and the number of folds.
+LANGUAGE_HOLDOUT = 1, 3
+TOXICITY_HOLDOUT = 2, 4
+
+
+def in_fold(fold: int, n_folds: int) -> Column:
+    """Whether the CRC-32 of a row's id, written out, leaves this remainder. A null id is in no fold."""
+    return F.expr(f"crc32(binary(string(doc_id))) % {n_folds} <=> {fold}")
+
+
+def standard_lexicon(docs: DataFrame, data_dir: str) -> toxicity.Lexicon:
+    """The lexicon that these documents teach, by the labels that are not held out."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return toxicity.learn_lexicon(docs, labels.where(~in_fold(*TOXICITY_HOLDOUT)))
+
 
 def standard_tokenizer() -> Tokenizer:
     return Tokenizer.load(TOKENIZER_FILE, END_ID)
@@ -51,6 +71,17 @@ def token_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return TokenStore.open(folder).read().selectExpr("doc_id", "start", "n_tokens", "crc32(token_ids) AS ids_crc32")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all repeated passages of 200 bytes go, and the SHA-256 of the rest."""
+    return substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"), min_length=200).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "aggregate(spans, 0L, (total, span) -> total + span.stop - span.start) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's calibrated probability in the standard mix, and whether it is selected."""
     mixture, profile = standard_mixture(read_table(spark, data_dir, "documents"))
@@ -63,6 +94,32 @@ def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_batches(read_table(spark, data_dir, "documents"))
 
 
+def repaired_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations in ChatML, with their roles repaired at the least cost."""
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def impact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest quantized inner product."""
+    vectors = quantize(read_table(spark, data_dir, "embeddings"), scale=64)
+    return ImpactIndex.build(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A third of the documents is held out of the fit."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*LANGUAGE_HOLDOUT)
+    predicted = LanguageModel.fit(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether that rejects it. A quarter of the labels is held out of the fit."""
+    docs = read_table(spark, data_dir, "documents")
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    scored = toxicity.score_documents(docs, standard_lexicon(docs, data_dir))
+    return scored.select("doc_id", in_fold(*TOXICITY_HOLDOUT).alias("held_out"), "score", predicted)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the copy of its text that stays, the number of copies, and the text's SHA-256."""
     marked = exact_dedup.mark_copies(read_table(spark, data_dir, "documents"), F.sha2(whole_text(), 256))
@@ -71,5 +128,5 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its fingerprint and its group of near copies."""
-    groups = simhash.near_copy_groups(read_table(spark, data_dir, "documents"), shingle_words=3, max_distance=2)
+    groups = simhash.near_copy_groups(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
