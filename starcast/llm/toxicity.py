@@ -39,6 +39,13 @@ LEARNED_EDIT_FACTOR = 0.25
 BLAME_PRIOR = 0.5
 BLAME_ROUNDS = 50
 
+# A term is weighed as if this many more clean documents held it, so one that was seldom seen does not convict alone.
+DOUBT = 5.0
+MIN_STRENGTH = 0.05
+
+# Two different words with a telling stem pass the threshold, even if the sample held neither.
+MIN_STEM_STRENGTH = 0.17
+
 
 @dataclass(frozen=True)
 class LexiconParams:
@@ -105,14 +112,15 @@ def _strengths(examples: DataFrame, candidates: dict[str, int], params: LexiconP
     example, term, count = (c.to_numpy() for c in uses.toArrow().sort_by([(c, "ascending") for c in uses.columns]))
     example = np.unique(example, return_inverse=True)[1]
     n_clean = np.array(list(candidates.values()), float)
-    seeded = np.isin(list(candidates), params.seed_terms) * BLAME_PRIOR * MAX_STRENGTH / (1 - MAX_STRENGTH)
+    seeded = np.isin(list(candidates), params.seed_terms) * DOUBT * MAX_STRENGTH / (1 - MAX_STRENGTH)
     strength = np.ones(len(candidates))
     for _ in range(BLAME_ROUNDS):
         claims = strength[term] * count
         blame = seeded + np.bincount(term, claims / np.bincount(example, claims)[example], len(candidates))
         strength = blame / (blame + n_clean + BLAME_PRIOR)
-    learned = zip(candidates, strength.clip(max=MAX_STRENGTH).tolist())
-    return {name: value for name, value in learned if value >= THRESHOLD}
+    least = [name.endswith(STEM_MARK) * MIN_STEM_STRENGTH for name in candidates]
+    learned = zip(candidates, np.clip(blame / (blame + n_clean + DOUBT), least, MAX_STRENGTH).tolist())
+    return {name: value for name, value in learned if value >= MIN_STRENGTH}
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, params: LexiconParams = LexiconParams()) -> Lexicon:
