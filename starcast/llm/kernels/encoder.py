@@ -40,6 +40,8 @@ def _piece_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
     cuts = np.zeros(len(data) + 1, bool)
     cuts[: len(pairs)] = CUTS_BEFORE.take(pairs)
+    # What follows a text's last byte belongs to the next text, and says nothing about this one.
+    cuts[text_offsets - 1] = False
     cuts[1:-1] |= CUTS_BETWEEN.take(pairs)
     cuts[text_offsets] = True
     return np.flatnonzero(cuts)
