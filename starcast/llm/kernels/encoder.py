@@ -28,8 +28,10 @@ def _byte_class(members: bytes) -> np.ndarray:
 
 WHITE, LINE_BREAK, STOP = _byte_class(b" \n"), _byte_class(b"\n"), _byte_class(b".,")
 LETTER = _byte_class(string.ascii_letters.encode())
-# Bytes that cannot begin a white-space character. Those beyond ASCII begin with C2, E1, E2 or E3 in UTF-8.
-SOLID = ~_byte_class(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
+# Added tokens end a stretch of text as its end would, so they must be recognizable by their first byte.
+TOKEN_OPENERS = "<["
+# Bytes that begin neither one of those nor white space, which beyond ASCII begins with C2, E1, E2 or E3 in UTF-8.
+SOLID = ~_byte_class(TOKEN_OPENERS.encode() + bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
 
 # For each two adjacent bytes, whether the pattern is sure to cut before the first, and between the two.
 CUTS_BEFORE = np.outer(WHITE, SOLID).ravel()
@@ -57,6 +59,7 @@ def _can_cut(definition: dict) -> bool:
         and not any(map(definition["model"].get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(
             token["content"].isascii()
+            and token["content"][0] in TOKEN_OPENERS
             and not (set(token["content"]) & set(" \n.,") or token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in definition["added_tokens"]
         )
