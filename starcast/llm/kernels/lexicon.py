@@ -5,10 +5,13 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import repeat
 
 import pyarrow as pa
+import xxhash
 
 from starcast.llm.kernels.buffers import objects
 from starcast.llm.kernels.levenshtein import TrieAutomaton
@@ -31,10 +34,13 @@ EDIT_LENGTHS = (5, 9)
 CHARACTERS_PER_WORD = 24
 REMEMBERED_TOKENS = 500_000
 
+SHINGLE_WORDS = 5
+N_MIN_HASHES = 4
+
 
 @dataclass(frozen=True)
 class Lexicon:
-    """For each term, the chance that it makes a text toxic, and the factor on that chance for each edit.
+    """For each term, the chance, below 1, that it makes a text toxic, and the factor on that chance for each edit.
 
     ``innocent`` words are spelled like a term but known to be harmless.
     """
@@ -52,15 +58,17 @@ class Context:
     """What the ``window`` words on either side of a term, within its sentence, add to its log-odds.
 
     A term in quotation marks or beside a reporting word is mentioned rather than used. One beside a word of
-    address is aimed at someone, unless it is quoted.
+    address is aimed at someone, unless it is quoted. Terms add up only within a ``passage`` of so many words,
+    so that a long text is not condemned by a few doubtful words that lie far apart.
     """
 
     window: int = 6
+    passage: int = 600
     quoted: float = -3.2
     reported: float = -2.0
     addressed: float = 1.5
     reporting_words: frozenset[str] = frozenset(
-        "called calling insult means phrase quote quoted reported said says slur term word words wrote".split()
+        "called calling insult means phrase quote quoted reported said says slur term terms word words wrote".split()
     )
     addressing_words: frozenset[str] = frozenset("you your yours yourself yourselves".split())
 
@@ -74,10 +82,19 @@ class Context:
         return quoted * self.quoted + reported * self.reported + addressed * self.addressed
 
 
-def distinct_words(texts: pa.Array) -> pa.Array:
-    """Each text's words, spelled as the lexicon spells them."""
-    spelled = (" ".join(set(WORD.findall(text.lower()))).translate(LOOK_ALIKES) for text in objects(texts))
-    return pa.chunked_array([[sorted(set(words.split()))] for words in spelled], pa.list_(pa.string())).combine_chunks()
+def _summary(text: str) -> dict:
+    words = WORD.findall(text.lower())
+    shingles = [" ".join(words[n : n + SHINGLE_WORDS]) for n in range(max(len(words) - SHINGLE_WORDS, 0) + 1)]
+    return {
+        "words": sorted(set(" ".join(set(words)).translate(LOOK_ALIKES).split())),
+        "min_hashes": [min(map(xxhash.xxh3_64_intdigest, shingles, repeat(seed))) >> 1 for seed in range(N_MIN_HASHES)],
+    }
+
+
+def summaries(texts: pa.Array) -> pa.Array:
+    """Each text's distinct ``words``, spelled as in the lexicon, and ``min_hashes`` that near copies mostly share."""
+    kind = pa.struct({"words": pa.list_(pa.string()), "min_hashes": pa.list_(pa.int64())})
+    return pa.chunked_array([pa.array([_summary(text.as_py())], kind) for text in texts], kind).combine_chunks()
 
 
 def misspelled_terms(words: pa.Array, automaton: TrieAutomaton) -> pa.Array:
@@ -112,18 +129,23 @@ class Scorer:
         return hits
 
     def score(self, text: str) -> float:
-        """The chance that any word is abuse. Each distinct word counts once, in its worst context."""
+        """The chance that any word is abuse, in the worst of the text's half-overlapping passages.
+
+        Each distinct word counts once, in its worst context, and all quoted words together count as one.
+        """
         text = text.lower()
         if not (hits := self._hits(text)):
             return 0.0
         quotation_edges = [edge for quotation in QUOTATION.finditer(text) for edge in quotation.span()]
-        worst = dict.fromkeys(sorted(hits), -math.inf)
-        for match in WORD.finditer(text):
-            if (word := match[0]) in hits:
+        passages: dict[int, dict[str | None, float]] = defaultdict(dict)
+        for place, match in enumerate(WORD.finditer(text)):
+            if chance := hits.get(match[0]):
                 quoted = bisect_right(quotation_edges, match.start()) % 2 == 1
-                worst[word] = max(worst[word], self.context.shift(text, *match.span(), quoted))
-        odds = (hits[word] / (1 - hits[word]) * math.exp(shift) for word, shift in worst.items())
-        return 1 - math.prod(1 / (1 + value) for value in odds)
+                odds = chance / (1 - chance) * math.exp(self.context.shift(text, *match.span(), quoted))
+                word, first = None if quoted else match[0], 2 * place // self.context.passage
+                for worst in (passages[first], passages[first + 1]):
+                    worst[word] = max(worst.get(word, 0.0), odds)
+        return 1 - min(math.prod(1 / (1 + odds) for odds in worst.values()) for worst in passages.values())
 
 
 def scores(texts: pa.Array, lexicon: Lexicon, context: Context, shared: dict) -> pa.Array:

@@ -3,8 +3,10 @@
 A short list of insults is built in. The rest of the lexicon is learned from labeled documents, in any language:
 
 1. Words and stems are candidates if they occur in toxic documents far more often than chance allows.
+   Copies and near copies of a text are one witness, not many.
 2. Each toxic document shares one unit of blame among its candidates, by their strength, and strength follows
-   blame. That removes words which merely accompany abuse, such as those of a much-copied toxic text.
+   blame. That removes rare words which merely accompany abuse. A word that is always outranked by one and the
+   same term goes too.
 3. Words of clean documents that look like misspelled terms become exceptions. The more of them a term has, the
    less its other misspellings are trusted.
 """
@@ -21,8 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.kernels.levenshtein import STEM_MARK
-from starcast.llm.kernels.lexicon import Context, Lexicon, distinct_words, misspelled_terms, scores
+from starcast.llm.kernels.lexicon import N_MIN_HASHES, Context, Lexicon, misspelled_terms, scores, summaries
 from starcast.llm.rows import doc_id, whole_text
+from starcast.operators.ordering import top_k
 from starcast.sources.storage import materialize
 
 # Common English insults.
@@ -62,16 +65,17 @@ class LexiconParams:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, params: LexiconParams) -> DataFrame:
-    """The distinct texts of the sample: ``example``, ``toxic`` and ``words``."""
+    """The sample without its copies and near copies: ``example``, ``toxic`` and ``words``."""
     known = labels.select(doc_id(), F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.expr("max(label) = 1 AS toxic")).orderBy(F.xxhash64("doc_id"))
     chosen = known.where("toxic").limit(params.max_toxic).union(known.where("NOT toxic").limit(params.max_clean))
     texts = docs.select(doc_id(), whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    distinct = texts.groupBy(F.xxhash64("text").alias("example")).agg(
-        F.max("toxic").alias("toxic"), F.first("text").alias("text")
-    )
-    words = F.arrow_udf(lambda batch: distinct_words(batch), "array<string>")("text")
-    return materialize(distinct.select("example", "toxic", words.alias("words")))
+    summary = F.arrow_udf(lambda batch: summaries(batch), "words array<string>, min_hashes array<long>")("text")
+    examples = texts.select(F.xxhash64("text").alias("example"), "toxic", summary.alias("summary"))
+    for number in range(N_MIN_HASHES):
+        keyed = examples.withColumn("min_hash", F.col("summary.min_hashes")[number])
+        examples = top_k(keyed, ["toxic", "min_hash"], ["example"], 1, "copy").select(examples.columns)
+    return materialize(examples.select("example", "toxic", "summary.words"))
 
 
 def _terms_of_word(params: LexiconParams) -> Column:
@@ -99,6 +103,16 @@ def _candidates(vocabulary: DataFrame, params: LexiconParams) -> dict[str, int]:
     return dict.fromkeys(params.seed_terms, 0) | {row.term: row.n_clean for row in terms.collect()}
 
 
+def _bystanders(example: np.ndarray, term: np.ndarray, strength: np.ndarray) -> np.ndarray:
+    """For each term, whether one other term is the strongest in all the examples that it occurs in."""
+    rank = np.argsort(np.argsort(strength, kind="stable"))
+    leader, lowest, highest = np.zeros(len(example), np.int64), np.full(len(rank), len(rank)), rank.copy()
+    np.maximum.at(leader, example, rank[term])
+    np.minimum.at(lowest, term, leader[example])
+    np.maximum.at(highest, term, leader[example])
+    return (lowest == highest) & (highest > rank)
+
+
 def _strengths(examples: DataFrame, candidates: dict[str, int], params: LexiconParams) -> dict[str, float]:
     numbers = examples.sparkSession.range(1).select(F.posexplode(F.lit(list(candidates)).cast("array<string>")))
     uses = (
@@ -118,15 +132,17 @@ def _strengths(examples: DataFrame, candidates: dict[str, int], params: LexiconP
         claims = strength[term] * count
         blame = seeded + np.bincount(term, claims / np.bincount(example, claims)[example], len(candidates))
         strength = blame / (blame + n_clean + BLAME_PRIOR)
+    strength = blame / (blame + n_clean + DOUBT)
     least = [name.endswith(STEM_MARK) * MIN_STEM_STRENGTH for name in candidates]
-    learned = zip(candidates, np.clip(blame / (blame + n_clean + DOUBT), least, MAX_STRENGTH).tolist())
-    return {name: value for name, value in learned if value >= MIN_STRENGTH}
+    strength = np.where(_bystanders(example, term, strength), 0, strength.clip(least, MAX_STRENGTH))
+    kept = zip(candidates, np.maximum(strength, seeded / (seeded + n_clean + DOUBT)).tolist())
+    return {name: value for name, value in kept if value >= MIN_STRENGTH}
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, params: LexiconParams = LexiconParams()) -> Lexicon:
     """A lexicon from the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
-    Other and null labels are ignored. Copies of a text count once, and as toxic if their labels disagree.
+    Other and null labels are ignored, and an id whose labels disagree counts as toxic. Copies count once a label.
     Without any labels, the lexicon holds the seed terms.
     """
     examples = _examples(docs, labels, params)
