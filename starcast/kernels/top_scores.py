@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ SCORES_PER_CHUNK = QUERIES_PER_CHUNK * CANDIDATES_PER_STEP
 
 # A dot product never exceeds the product of the two lengths, but a computed one may by a few bits.
 BOUND_SLACK = 1 + 1e-9
+ANGLE_SLACK = 1e-6
 
 
 def _admit(best: np.ndarray, best_ids: np.ndarray, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
@@ -82,13 +84,60 @@ def best_in_tile(requests: pa.Table, candidates: pa.Table, rank: int, n: int) ->
     return pa.table({"id": query_ids[np.nonzero(found)[0]], "match_id": matches[found], "score": scores[found]})
 
 
+def _angles(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """The angle between each vector and each unit axis. A zero vector lies on every axis."""
+    lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = np.divide(vectors @ axes.T, lengths, out=np.ones((len(vectors), len(axes))), where=lengths > 0)
+    return np.arccos(cosines.clip(-1, 1))
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], n_columns: int) -> Iterator[pa.RecordBatch]:
+    """Few enough rows at a time for a matrix with this many columns."""
+    size = max(SCORES_PER_CHUNK // n_columns, 1)
+    return (batch.slice(first, size) for batch in batches for first in range(0, batch.num_rows, size))
+
+
+def spread_axes(sample: np.ndarray, count: int) -> np.ndarray:
+    """Directions of a random sample: half as they come, for dense regions, and half the farthest from all others."""
+    directions = sample / np.linalg.norm(sample, axis=1, keepdims=True)
+    axes, closeness = [], np.full(len(sample), -np.inf)
+    for number in range(min(count, len(sample))):
+        axes.append(directions[number if 2 * number < count else closeness.argmin()])
+        closeness = np.maximum(closeness, directions @ axes[-1])
+    return np.array(axes)
+
+
+def cone_members(batches: Iterator[pa.RecordBatch], axes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Add each vector's ``cell``, that of the closest axis, and its ``angle`` to that axis."""
+    for chunk in _chunks(batches, len(axes)):
+        angles = _angles(to_matrix(chunk["factors"], axes.shape[1]), axes)
+        located = chunk.append_column("cell", pa.array(angles.argmin(axis=1), pa.int32()))
+        yield located.append_column("angle", pa.array(angles.min(axis=1)))
+
+
+class Cones(NamedTuple):
+    """Cells whose vectors lie within ``radius`` of an axis and are no longer than ``longest``."""
+
+    cells: np.ndarray
+    axes: np.ndarray
+    radius: np.ndarray
+    longest: np.ndarray
+
+    def visits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add the ``cells`` that can reach each query's ``floor``."""
+        for chunk in _chunks(batches, len(self.cells)):
+            queries = to_matrix(chunk["factors"], self.axes.shape[1])
+            best_cosine = np.cos((_angles(queries, self.axes) - self.radius - ANGLE_SLACK).clip(0, np.pi / 2))
+            bounds = np.linalg.norm(queries, axis=1, keepdims=True) * self.longest * best_cosine * BOUND_SLACK
+            rows, columns = np.nonzero(bounds >= chunk["floor"].to_numpy()[:, None])
+            offsets = np.searchsorted(rows, np.arange(len(queries) + 1)).astype(np.int32)
+            yield chunk.append_column("cells", pa.ListArray.from_arrays(offsets, self.cells[columns]))
+
+
 def closest_centers(batches: Iterator[pa.RecordBatch], centers: np.ndarray, n: int) -> Iterator[pa.RecordBatch]:
     """Add ``cells``: the positions of the ``n`` centers with the highest dot product, best first."""
-    rows_per_chunk = max(SCORES_PER_CHUNK // len(centers), 1)
-    for batch in batches:
-        for first in range(0, batch.num_rows, rows_per_chunk):
-            chunk = batch.slice(first, rows_per_chunk)
-            distances = -to_matrix(chunk["factors"], centers.shape[1]) @ centers.T
-            cells = np.argpartition(distances, n - 1, axis=1)[:, :n]
-            order = np.argsort(np.take_along_axis(distances, cells, axis=1), axis=1)
-            yield chunk.append_column("cells", to_lists(np.take_along_axis(cells, order, axis=1).astype(np.int32)))
+    for chunk in _chunks(batches, len(centers)):
+        distances = -to_matrix(chunk["factors"], centers.shape[1]) @ centers.T
+        cells = np.argpartition(distances, n - 1, axis=1)[:, :n]
+        order = np.argsort(np.take_along_axis(distances, cells, axis=1), axis=1)
+        yield chunk.append_column("cells", to_lists(np.take_along_axis(cells, order, axis=1).astype(np.int32)))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numeric import dot
 from starcast.kernels.least_squares import Regression
+from starcast.operators.cleaning import checksum
 from starcast.operators.factors import FactorModel
 from starcast.operators.joins import lookup
 from starcast.operators.metrics import rmse
@@ -130,8 +131,7 @@ def fit_resumable(train: DataFrame, folder: Folder, params: AlsParams = AlsParam
     Called again with the same ratings and folder, it goes on after the last iteration that was finished.
     Other ratings or settings get a subfolder of their own, and so start afresh.
     """
-    checksum = train.selectExpr("hex(coalesce(bit_xor(xxhash64(user_id, item_id, rating)), 0))").first()[0]
-    folder = folder / f"ratings-{checksum}-rank-{params.rank}-regularization-{params.regularization}"
+    folder = folder / f"ratings-{checksum(train)}-rank-{params.rank}-regularization-{params.regularization}"
     problem = Factorization.prepare(train, [params.regression()])
     # The users are written last, so they mark an iteration as finished.
     finished = [int(name.removeprefix("users-")) for name in folder.finished("users-*")]

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 import math
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame
 
+from starcast.operators.cleaning import checksum
 from starcast.operators.knn import ItemKnn, KnnParams
 from starcast.schema import PAIR
 from starcast.sources.storage import Folder, materialize, scratch_scope
 from starcast.sources.versioned import AppendTable
 
+# The most work that a stop can lose. Every installment reads the model again, so a large model calls for more.
 PAIRS_PER_INSTALLMENT = 50_000_000
 
-# Every installment reads the model again, so their number is limited and their size gives way.
-MAX_INSTALLMENTS = 16
-
 
 def score_in_installments(
     train: DataFrame,
@@ -26,16 +26,19 @@ def score_in_installments(
 ) -> DataFrame:
     """Predict each distinct pair of ``requests`` from item neighbors, into ``predictions`` in ``output``.
 
-    Pairs that the table already holds are not scored again. Requests without a user are left out.
+    Pairs that were scored before, from the same ratings and with the same ``params``, are not scored again.
+    Other ratings or settings get a subfolder of their own. Requests without a user are left out.
     """
-    table = AppendTable(output / "predictions", "user_id long, item_id long, prediction double, source string")
+    model_name = "-".join(map(str, ["ratings", checksum(train), *astuple(params)]))
+    schema = "user_id long, item_id long, prediction double, source string"
+    table, wanted = AppendTable(output / "predictions" / model_name, schema), requests.select(PAIR).dropna().distinct()
     with scratch_scope(output.spark):
-        pending = materialize(requests.select(PAIR).dropna().distinct().join(table.read(), PAIR, "left_anti"))
-        n_installments = min(math.ceil(pending.count() / pairs_per_installment), MAX_INSTALLMENTS)
+        pending = materialize(wanted.join(table.read(), PAIR, "left_anti"))
+        n_installments = math.ceil(pending.count() / pairs_per_installment)
         if n_installments:
             model = ItemKnn.fit(train, params, targets=pending)
             first_version = max(table.versions(), default=0) + 1
             for installment in range(n_installments):
                 pairs = pending.where(f"pmod(xxhash64(item_id, user_id), {n_installments}) = {installment}")
                 table.write(first_version + installment, model.predict(pairs))
-    return table.read()
+    return table.read().join(wanted, PAIR, "left_semi")

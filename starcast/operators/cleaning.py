@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators.joins import lookup
+from starcast.operators.ordering import number_rows
 from starcast.schema import PAIR, RATING_COLUMNS, STARS, RatingScale
 from starcast.sources.storage import Folder, materialize
 
@@ -22,6 +24,23 @@ def rating_matrix(ratings: DataFrame, scale: RatingScale = STARS) -> DataFrame:
     return materialize(dedupe(ratings, scale).select(RATING_COLUMNS))
 
 
+def checksum(ratings: DataFrame) -> str:
+    """Identifies a set of deduplicated ratings, whatever their order."""
+    return ratings.selectExpr("hex(coalesce(bit_xor(xxhash64(user_id, item_id, rating)), 0))").first()[0]
+
+
+def latest_pairs(ratings: DataFrame, one_in: int = 5, scale: RatingScale = STARS) -> DataFrame:
+    """Of each user's n rated items, the n // ``one_in`` that were first rated last, with ``first_rated_at``.
+
+    A pair without a time counts as oldest, and of equal times the higher item id as later.
+    """
+    firsts = materialize(ratings.where(scale.holds()).groupBy(PAIR).agg(F.min("rated_at").alias("first_rated_at")))
+    quotas = firsts.groupBy("user_id").agg(F.expr(f"count(*) DIV {one_in} AS quota")).where("quota > 0")
+    eligible = lookup(firsts, materialize(quotas), "user_id", "inner")
+    newest_first = number_rows(eligible, ["user_id"], [F.desc_nulls_last("first_rated_at"), F.desc("item_id")])
+    return newest_first.where("position <= quota").select(*PAIR, "first_rated_at")
+
+
 def _stacked(ratings: DataFrame, test_pairs: DataFrame) -> DataFrame:
     """Both inputs in one table. Grouping it replaces a join, and merges copies before the only shuffle."""
     return ratings.selectExpr(*RATING_COLUMNS, "false AS listed").union(

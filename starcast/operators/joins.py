@@ -9,6 +9,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from starcast.functions.numeric import uniform_draw
 from starcast.session import shuffle_partitions
 
 # A key is large beyond this many rows in a lookup, and beyond this many on either side of a many-to-many join.
@@ -50,13 +51,17 @@ def every_share(n_shares: str) -> Column:
     return F.expr(f"explode(sequence(0, int(coalesce({n_shares}, 1)) - 1))")
 
 
-def _rough_counts(rows: DataFrame, keys: list[str], resolution: int) -> DataFrame:
+def _rough_counts(rows: DataFrame, keys: list[str], resolution: int, sample_by: str | None = None) -> DataFrame:
     """Each key's ``count``, estimated from a sample that is fine enough to notice ``resolution`` rows.
 
     The counts only decide how rows are dealt to tasks, so their errors cannot change a result.
     """
     fraction = min(SAMPLED_ROWS_PER_HOT_KEY / resolution, 1.0)
-    return rows.select(keys).sample(fraction, seed=0).groupBy(keys).agg((F.count("*") / fraction).alias("count"))
+    if sample_by is None:
+        sample = rows.select(keys).sample(fraction, seed=0)
+    else:
+        sample = rows.where(uniform_draw(sample_by, seed=0) < fraction)
+    return sample.groupBy(keys).agg((F.count("*") / fraction).alias("count"))
 
 
 def _largest(keys: DataFrame, size: str) -> DataFrame | None:
@@ -96,9 +101,13 @@ class Lookup:
     hot_keys: DataFrame | None = None
 
     @classmethod
-    def prepare(cls, rows: DataFrame, table: DataFrame, on: str | list[str]) -> Lookup:
+    def prepare(cls, rows: DataFrame, table: DataFrame, on: str | list[str], sample_by: str | None = None) -> Lookup:
+        """Decide from a sample of the rows. Taking it evaluates them, so they should be stored or cheap.
+
+        If they come from a join, name its key as ``sample_by``. The sample is then taken before that join.
+        """
         keys = [on] if isinstance(on, str) else on
-        return cls.from_counts(_rough_counts(rows, keys, ROWS_PER_SALT), table, keys)
+        return cls.from_counts(_rough_counts(rows, keys, ROWS_PER_SALT, sample_by), table, keys)
 
     @classmethod
     def from_counts(cls, counts: DataFrame, table: DataFrame, keys: list[str]) -> Lookup:

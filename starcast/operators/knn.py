@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numeric import RATING_DECIMALS, rounded
 from starcast.operators.coldstart import MeanModel, mean_prediction, mean_source
-from starcast.operators.coraters import both_ways
-from starcast.operators.joins import fits_broadcast, lookup, lookup_each, prune, tiled_join
+from starcast.operators.joins import fits_broadcast, lookup, prune, tiled_join
 from starcast.operators.metrics import report_rows, rmse
 from starcast.operators.ordering import top_k
 from starcast.operators.similarity import RHO, ZERO_NORM_WEIGHT, ItemSimilarity, weight
@@ -96,11 +95,11 @@ class ItemKnn:
 
     def narrowed_to(self, pairs: DataFrame) -> ItemKnn:
         """The part of the model that a small batch of pairs needs, so that the rest is not shuffled for it."""
-        ratings, links = prune(self.similarity.ratings, pairs.select("user_id")), self.similarity.links
-        items = pairs.selectExpr("item_id AS target_id")
-        if fits_broadcast(items):
+        users, items = pairs.select("user_id"), pairs.selectExpr("item_id AS target_id")
+        links = self.similarity.links
+        if fits_broadcast(items) and not fits_broadcast(links):
             links = links.where(F.col("item_id").isin(items) | F.col("neighbor_id").isin(items))
-        similarity = replace(self.similarity, ratings=ratings, links=links)
+        similarity = replace(self.similarity, ratings=prune(self.similarity.ratings, users), links=links)
         return ItemKnn(self.means.narrowed_to(pairs), similarity, self.params)
 
     def _candidates(self, pairs: DataFrame, k: int) -> DataFrame:
@@ -108,19 +107,21 @@ class ItemKnn:
         items = self.means.items.selectExpr("item_id", "norm = 0 AS flat")
         asked = lookup(pairs.select(PAIR).dropna(), items, "item_id", "inner")
         rows = tiled_join(asked, self.similarity.ratings.selectExpr("user_id", *AS_NEIGHBOR), "user_id")
-        if self.similarity.dominant:
-            rows = rows.unionByName(self._dominant_candidates(asked, k))
+        if self.similarity.heavy is not None:
+            rows = rows.unionByName(self._heavy_candidates(asked, k))
         measured = self.similarity.between(rows.where("item_id != neighbor_id"))
         return measured.withColumn("similarity", F.expr("if(flat OR neighbor_flat, NULL, similarity)"))
 
-    def _dominant_candidates(self, asked: DataFrame, k: int) -> DataFrame:
-        """For the dominant rater's own pairs: the items that others link to the target, and the best of the rest."""
-        dominant = self.similarity.dominant
-        theirs = materialize(asked.where(F.col("user_id") == dominant.user_id))
-        linked = lookup(both_ways(self.similarity.links.select(ITEM_PAIR)), theirs, "item_id", "left_semi")
-        unlinked = materialize(dominant.leading_unlinked(theirs.select("item_id"), linked, k))
-        ends = {"item_id": theirs, "neighbor_id": dominant.history.selectExpr(*AS_NEIGHBOR)}
-        return lookup_each(linked.unionByName(unlinked), ends, "inner")
+    def _heavy_candidates(self, asked: DataFrame, k: int) -> DataFrame:
+        """The candidates of the heavy raters' own pairs.
+
+        All pairs with a flat item weigh the same, so of those the lowest ids are enough.
+        """
+        histories = self.similarity.heavy.selectExpr("user_id", *AS_NEIGHBOR)
+        lowest = materialize(top_k(histories, ["user_id", "neighbor_flat"], ["neighbor_id"], k + 1, "place"))
+        theirs = materialize(lookup(asked, lowest.select("user_id").distinct(), "user_id", "left_semi"))
+        tied = tiled_join(theirs, lowest.drop("place"), "user_id").where("flat OR neighbor_flat")
+        return tied.unionByName(tiled_join(theirs.where("NOT flat"), histories.where("NOT neighbor_flat"), "user_id"))
 
     def neighbors(self, pairs: DataFrame) -> DataFrame:
         """The neighbors behind the prediction of each warm pair. Ties go to the lower ``neighbor_id``."""

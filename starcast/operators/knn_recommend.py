@@ -36,7 +36,7 @@ def _count_votes(listed_ratings: DataFrame, n: int) -> DataFrame:
 
 
 def recommend(ratings: DataFrame, nearest: DataFrame, n: int = 10, rho: float = RHO) -> DataFrame:
-    """Each user's ``n`` best unrated items, among the ``ItemSimilarity.nearest`` of those they have rated.
+    """Each user's ``n`` best unrated items, among the ``nearest_items`` of those they have rated.
 
     A candidate's ``score`` adds up rating times weight over the ``n_sources`` rated items that list it.
     An ordinary user's votes are cast and counted in one task. Only those of very active users are shuffled.

@@ -38,12 +38,13 @@ def report_rows(scored: DataFrame, rows: list[dict[str, object]]) -> DataFrame:
 def error_report(scored: DataFrame) -> DataFrame:
     """One row per error bucket, with its ``n_pairs`` and ``n_fallback``, and the overall ``n_total`` and ``rmse``.
 
-    A NaN prediction falls into no bucket and makes the RMSE NaN.
+    A null or NaN prediction falls into no bucket. The RMSE leaves out a null one, and is NaN after a NaN.
     """
     error = rounded(F.expr("abs(prediction - rating)"), RATING_DECIMALS)
+    measurable = F.expr("prediction - rating IS NOT NULL AND NOT isnan(prediction - rating)")
     bucketed = scored.withColumns(
         {
-            "bucket": F.when(~F.isnan("prediction"), F.least(F.floor(error), F.lit(len(ERROR_LABELS) - 1))),
+            "bucket": F.when(measurable, F.least(F.floor(error), F.lit(len(ERROR_LABELS) - 1))),
             "fallback": ~F.col("source").isin(*MODEL_SOURCES),
         }
     )

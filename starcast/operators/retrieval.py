@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import dot
-from starcast.kernels.top_scores import BOUND_SLACK, best_in_tile, closest_centers
+from starcast.kernels.top_scores import BOUND_SLACK, Cones, best_in_tile, closest_centers, cone_members, spread_axes
 from starcast.operators.joins import every_share, group_in_turn, lookup
 from starcast.operators.ordering import top_k
 from starcast.operators.sketches import uniform_sample
@@ -33,10 +33,16 @@ LOWEST_LEVEL = -32 * LEVELS_PER_DOUBLING
 FIRST_TIER = 16_384
 TIER_GROWTH = 4
 
+# A tier is divided by direction if it fills enough cones to repay the routing.
+CONE_SIZE = 2_048
+MIN_CONES = 64
+MAX_CONES = 8_192
+SAMPLES_PER_CONE = 8
+
 # Approximate search.
 CELL_SIZE = 256
 MAX_CELLS = 65_536
-PROBES = 16
+MIN_PROBES = 16
 
 
 def _match_in_tiles(requests: DataFrame, candidates: DataFrame, rank: int, n: int) -> DataFrame:
@@ -65,6 +71,24 @@ def _match_in_tiles(requests: DataFrame, candidates: DataFrame, rank: int, n: in
     )
 
 
+def _match_in_cells(
+    visitors: DataFrame, members: DataFrame, rank: int, n: int, excluded: DataFrame | None = None
+) -> DataFrame:
+    """The best ``n`` matches of each visitor in each tile of its ``cell``. A crowded cell gets many tiles."""
+    sides = members.selectExpr("cell", "true AS member").union(visitors.selectExpr("cell", "false"))
+    shapes = sides.groupBy("cell").agg(
+        F.expr(f"int(count_if(NOT member) DIV {TILE_SIDE} + 1) AS n_rows"),
+        F.expr(f"int(count_if(member) DIV {TILE_SIDE} + 1) AS n_columns"),
+    )
+    first_tile = "sum(n_rows * n_columns) OVER (ORDER BY cell) - n_rows * n_columns AS first_tile"
+    grids = F.broadcast(materialize(shapes.selectExpr("*", first_tile)))
+    requests = visitors.selectExpr("*", "bigint(NULL) AS match_id")
+    if excluded is not None:
+        ruled_out = lookup(excluded, members.selectExpr("id AS match_id", "cell"), "match_id", "inner")
+        requests = requests.unionByName(ruled_out, allowMissingColumns=True)
+    return _match_in_tiles(requests.join(grids, "cell"), members.join(grids, "cell"), rank, n)
+
+
 def _best(matches: DataFrame, n: int) -> DataFrame:
     return top_k(matches, ["id"], [F.desc("score"), "match_id"], n, "place").select("id", "place", "match_id", "score")
 
@@ -96,7 +120,8 @@ def highest_products(queries: DataFrame, candidates: DataFrame, rank: int, n: in
 
     A dot product is at most the product of the two lengths (as used by Teflioudi et al., 2015). So the
     candidates are searched in tiers, longest first, and a query drops out once its ``n``-th best score is
-    beyond the reach of the next tier. Ties go to the lower ``match_id``.
+    beyond the reach of the next tier. Within a large tier, it skips the directions that cannot reach that
+    score either. Ties go to the lower ``match_id``.
     """
     level = f"int(greatest(floor(log2(length) * {LEVELS_PER_DOUBLING}), {LOWEST_LEVEL}))"
     leveled = _with_length(candidates, rank).withColumn("level", F.expr(level))
@@ -110,7 +135,14 @@ def highest_products(queries: DataFrame, candidates: DataFrame, rank: int, n: in
                 break
         ruled_out = lookup(excluded, active.select("id"), "id", "left_semi") if found else excluded
         members = leveled.where(F.col("level").between(tier.bottom_level, tier.top_level))
-        found.append(materialize(_search_tier(active, members, tier.size, ruled_out, rank, n)))
+        if tier.size < MIN_CONES * CONE_SIZE:
+            found.append(materialize(_search_tier(active, members, tier.size, ruled_out, rank, n)))
+        else:
+            members, cones = _in_cones(members, tier.size, rank)
+            at_home = _located(active, cones.axes).withColumn("cell", F.lit(cones.cells)[F.col("cell")])
+            found.append(materialize(_match_in_cells(at_home, members, rank, n, ruled_out)))
+            others = _visits_abroad(_raise_floors(at_home, found, n), cones)
+            found.append(materialize(_match_in_cells(others, members, rank, n, ruled_out)))
     return _best(reduce(DataFrame.union, found), n)
 
 
@@ -135,19 +167,44 @@ def _search_tier(
     return _match_in_tiles(requests, members.selectExpr("*", *grid), rank, n)
 
 
-def _choose_centers(directions: DataFrame, rank: int, probes: int, seed: int) -> np.ndarray:
+def _located(vectors: DataFrame, axes: np.ndarray) -> DataFrame:
+    schema = f"{vectors.schema.toDDL()}, cell int, angle double"
+    return materialize(vectors.mapInArrow(lambda batches: cone_members(batches, axes), schema))
+
+
+def _in_cones(members: DataFrame, n_members: int, rank: int) -> tuple[DataFrame, Cones]:
+    """The members of a tier, each with the ``cell`` of its direction, and the at most ``MAX_CONES`` cells."""
+    n_cones = min(n_members // CONE_SIZE, MAX_CONES)
+    sample = uniform_sample(members.where("length > 0"), n_members, ["id"], SAMPLES_PER_CONE * n_cones).collect()
+    axes = spread_axes(np.array([row.factors for row in sample] or [[1.0] * rank]), n_cones)
+    located = _located(members, axes)
+    extents = located.groupBy("cell").agg(F.max("angle"), F.max("length")).toArrow()
+    cells, radius, longest = (column.to_numpy() for column in extents.columns)
+    return located.select("id", "factors", "cell"), Cones(cells, axes[cells], radius, longest)
+
+
+def _visits_abroad(queries: DataFrame, cones: Cones) -> DataFrame:
+    """Each query with every ``cell`` but its own that can reach its floor."""
+    routed = queries.select("id", "factors", "floor", "cell").mapInArrow(
+        cones.visits, "id long, factors array<double>, floor double, cell int, cells array<int>"
+    )
+    return materialize(routed).selectExpr("id", "factors", "floor", "explode(array_remove(cells, cell)) AS cell")
+
+
+def _choose_centers(directions: DataFrame, rank: int, seed: int) -> np.ndarray:
     """At most ``MAX_CELLS`` random vectors: so many that finding a query's cells costs as much as searching them."""
     n_directions = directions.count()
-    n_cells = max(min(n_directions // CELL_SIZE, math.isqrt(probes * n_directions), MAX_CELLS), 1)
+    n_cells = max(min(n_directions // CELL_SIZE, math.isqrt(MIN_PROBES * n_directions), MAX_CELLS), 1)
     chosen = uniform_sample(directions, n_directions, ["id"], n_cells, seed).collect()
     return np.array([row.factors for row in chosen] or [[0.0] * rank])
 
 
-def nearest_by_cosine(vectors: DataFrame, rank: int, n: int, probes: int = PROBES, seed: int = 42) -> DataFrame:
+def nearest_by_cosine(vectors: DataFrame, rank: int, n: int, probes: int | None = None, seed: int = 42) -> DataFrame:
     """Approximately each vector's ``n`` nearest other vectors, with exact cosines. Zero vectors are left out.
 
     Randomly chosen vectors serve as the centers of cells. Each vector lives in its closest cell and
-    searches its ``probes`` closest ones; more probes find more of the true neighbors.
+    searches its ``probes`` closest ones; more probes find more of the true neighbors. The more cells there
+    are, the more of them border on each, so the default grows with the square root of their number.
     """
     directions = _with_length(vectors, rank).where("length > 0")
     directions = directions.selectExpr("id", "transform(factors, x -> x / length) AS factors")
@@ -157,9 +214,9 @@ def nearest_by_cosine(vectors: DataFrame, rank: int, n: int, probes: int = PROBE
     copies = top_k(directions.withColumn("direction", fingerprint), ["direction"], ["id"], n + 1, "copy")
     eligible = materialize(copies.select("id", "factors", "copy"))
 
-    centers = _choose_centers(eligible.where("copy = 1"), rank, probes, seed)
+    centers = _choose_centers(eligible.where("copy = 1"), rank, seed)
     # Every cell holds at least its own center, so n + 1 probes are sure to meet n other vectors.
-    n_probes = min(max(probes, n + 1), len(centers))
+    n_probes = min(max(probes or max(math.isqrt(len(centers)), MIN_PROBES), n + 1), len(centers))
 
     def in_cells(rows: DataFrame, count: int) -> DataFrame:
         located = rows.select("id", "factors").mapInArrow(
@@ -167,14 +224,6 @@ def nearest_by_cosine(vectors: DataFrame, rank: int, n: int, probes: int = PROBE
         )
         return materialize(located).selectExpr("id", "factors", "explode(cells) AS cell")
 
-    members, visitors = in_cells(eligible, 1), in_cells(directions, n_probes)
-    sides = members.selectExpr("cell", "true AS member").union(visitors.selectExpr("cell", "false"))
-    shapes = sides.groupBy("cell").agg(
-        F.expr(f"int(count_if(NOT member) DIV {TILE_SIDE} + 1) AS n_rows"),
-        F.expr(f"int(count_if(member) DIV {TILE_SIDE} + 1) AS n_columns"),
-    )
-    first_tile = "sum(n_rows * n_columns) OVER (ORDER BY cell) - n_rows * n_columns AS first_tile"
-    grids = materialize(shapes.selectExpr("*", first_tile))
-    requests = lookup(visitors, grids, "cell").selectExpr("*", "double('-inf') AS floor", "bigint(NULL) AS match_id")
-    matches = _match_in_tiles(requests, lookup(members, grids, "cell"), rank, n + 1)
+    visitors = in_cells(directions, n_probes).withColumn("floor", F.lit(-math.inf))
+    matches = _match_in_cells(visitors, in_cells(eligible, 1), rank, n + 1)
     return _best(matches.where("id != match_id").withColumn("score", F.expr("greatest(least(score, 1), -1)")), n)

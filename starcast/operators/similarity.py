@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starcast.functions.numeric import RATING_DECIMALS, amplified, as_correlation
 from starcast.operators.coldstart import MeanModel
 from starcast.operators.coraters import both_ways, co_ratings, sum_products, unit_ratings
-from starcast.operators.dominant import DominantRater, set_aside_dominant
+from starcast.operators.heavy_raters import set_aside_heavy, terms_on
 from starcast.operators.joins import Lookup, lookup, prune, size_in_bytes, tiled_join
 from starcast.operators.ordering import top_k
 from starcast.operators.statistics import item_statistics, user_statistics
@@ -41,11 +41,6 @@ def _as_similarity(dots: DataFrame) -> DataFrame:
     return dots.select(*ITEM_PAIR, "n_coraters", as_correlation(F.col("dot")).alias("similarity"))
 
 
-def _sole_term() -> Column:
-    """The similarity of two items that have a single rater in common."""
-    return as_correlation(F.expr("unit * neighbor_unit"))
-
-
 def deviation_products(ratings: DataFrame) -> DataFrame:
     """``n_coraters`` and the ``dot_product`` of plain deviations, for every two items that share a rater."""
     described = lookup(ratings, materialize(item_statistics(ratings)), "item_id")
@@ -59,73 +54,81 @@ def similarity_table(ratings: DataFrame) -> DataFrame:
     return _as_similarity(sum_products(co_ratings(units, ["unit"])))
 
 
+def nearest_items(ratings: DataFrame, k: int) -> DataFrame:
+    """Each item's ``k`` most similar items above 0, by ``neighbor_rank``. Ties go to the lower id.
+
+    A task that has summed pairs passes on only its best ``k`` of each item, so the pairs are never stored.
+    """
+    units = materialize(unit_ratings(ratings, materialize(item_statistics(ratings))).dropna())
+    pairs = _as_similarity(sum_products(co_ratings(units, ["unit"]))).where("similarity > 0")
+    best = top_k(both_ways(pairs), ["item_id"], [F.desc("similarity"), "neighbor_id"], k, "neighbor_rank")
+    return best.select("item_id", "neighbor_rank", "neighbor_id", "similarity", "n_coraters")
+
+
 @dataclass(frozen=True)
 class ItemSimilarity:
     """Answers questions about the similarity of items that are not flat.
 
-    ``ratings`` are the ``unit_ratings`` of all users but the ``dominant`` one, and ``links`` holds the pairs
-    that those users connect, with their exact ``n_coraters`` and ``similarity``.
+    ``ratings`` are the ``unit_ratings`` of the ordinary users, and ``links`` holds the ``dot`` products that these
+    add up to. ``heavy`` are the unit ratings of the heavy raters, if any, whose terms are added on demand.
     """
 
     ratings: DataFrame
     links: DataFrame
-    dominant: DominantRater | None
+    heavy: DataFrame | None
 
     @classmethod
     def fit(cls, train: DataFrame, means: MeanModel, targets: DataFrame | None = None) -> ItemSimilarity:
         """With ``targets``, stored (user, item) pairs, only what their predictions can need is computed."""
         if targets is None:
-            units = unit_ratings(train, means.items)
+            units = materialize(unit_ratings(train, means.items))
         else:
             wanted = targets.selectExpr("item_id", "true AS wanted").distinct()
             items = materialize(means.items.join(wanted, "item_id", "left").fillna(False, "wanted"))
-            units = unit_ratings(train, items, "wanted")
-        ordinary, dominant = set_aside_dominant(materialize(units), means.users)
+            units = materialize(unit_ratings(train, items, "wanted"))
+        ordinary, heavy = set_aside_heavy(units, means.users)
         terms = co_ratings(ordinary.dropna(), ["unit"], None if targets is None else "wanted", means.users)
-        if targets is not None and not dominant and size_in_bytes(targets) < FEW_TARGETS * size_in_bytes(train):
-            terms = prune(terms, _pairs_needed_by(targets, ordinary))
-        dots = sum_products(terms)
-        if dominant:
-            dots = dominant.values_on(materialize(dots), "unit").selectExpr(
-                *ITEM_PAIR,
-                "n_coraters + int(unit * neighbor_unit IS NOT NULL) AS n_coraters",
-                "dot + coalesce(unit * neighbor_unit, 0) AS dot",
-            )
-        return cls(ordinary, materialize(_as_similarity(dots)), dominant)
+        if targets is not None and size_in_bytes(targets) < FEW_TARGETS * size_in_bytes(train):
+            terms = prune(terms, _pairs_needed_by(targets, units.dropna()))
+        return cls(ordinary, materialize(sum_products(terms).drop("n_coraters")), heavy)
 
     @classmethod
     def load(cls, folder: Folder) -> ItemSimilarity:
-        history = folder.read("dominant_history")
-        any_rating = history.first()
-        dominant = DominantRater(any_rating.user_id, history) if any_rating else None
-        return cls(folder.read("unit_ratings"), folder.read("links"), dominant)
+        heavy = folder.read("heavy_ratings")
+        return cls(folder.read("unit_ratings"), folder.read("links"), None if heavy.isEmpty() else heavy)
 
     def save(self, folder: Folder) -> None:
-        history = self.dominant.history if self.dominant else self.ratings.limit(0)
-        folder.write_all(unit_ratings=self.ratings, links=self.links, dominant_history=history)
-
-    def between(self, pairs: DataFrame) -> DataFrame:
-        """Add the ``similarity`` to any rows of two items. Without a shared rater it is 0."""
-        key = {"low_id": F.least(*ITEM_PAIR), "high_id": F.greatest(*ITEM_PAIR)}
-        links, keyed = self.links.withColumnsRenamed(dict(zip(ITEM_PAIR, key))), pairs.withColumns(key)
-        unlinked = F.lit(0.0)
-        if self.dominant:
-            keyed = self.dominant.values_on(keyed, "unit")
-            unlinked = F.coalesce(_sole_term(), unlinked)
-        # A pair that many users have rated is also one that many predictions need.
-        found = Lookup.from_counts(links.withColumnRenamed("n_coraters", "count"), links, list(key)).join(keyed, links)
-        return found.select(*pairs.columns, F.coalesce("similarity", unlinked).alias("similarity"))
-
-    def nearest(self, k: int) -> DataFrame:
-        """Each item's ``k`` most similar items above 0, by ``neighbor_rank``. Ties go to the lower id."""
-        pairs = both_ways(self.links)
-        if self.dominant:
-            unlinked = self.dominant.leading_unlinked(self.dominant.history.select("item_id"), pairs, k)
-            sole = self.dominant.values_on(unlinked, "unit").select(*ITEM_PAIR, F.lit(1), _sole_term())
-            pairs = pairs.union(sole)
-        order = [F.desc("similarity"), "neighbor_id"]
-        best = top_k(pairs.where("similarity > 0"), ["item_id"], order, k, "neighbor_rank")
-        return best.select("item_id", "neighbor_rank", "neighbor_id", "similarity", "n_coraters")
+        heavy = self.ratings.limit(0) if self.heavy is None else self.heavy
+        folder.write_all(unit_ratings=self.ratings, links=self.links, heavy_ratings=heavy)
+
+    def _with_heavy_terms(self, needed: DataFrame) -> DataFrame:
+        """The whole ``dot`` product of each needed pair that has a shared rater."""
+        added = terms_on(needed, self.heavy.dropna(), "unit").selectExpr(*ITEM_PAIR, "unit * neighbor_unit AS dot")
+        parts = self.links.join(needed, ITEM_PAIR, "left_semi").union(added)
+        return materialize(parts.groupBy(ITEM_PAIR).agg(F.sum("dot").alias("dot")))
+
+    def between(self, rows: DataFrame) -> DataFrame:
+        """Add the ``similarity`` to rows of a user and two items. Without a shared rater it is 0.
+
+        Item pairs are split over tasks by how many of these rows ask for them.
+        """
+        key = ["low_id", "high_id"]
+        keyed = rows.withColumns({"low_id": F.least(*ITEM_PAIR), "high_id": F.greatest(*ITEM_PAIR)})
+        if self.heavy is None:
+            dots = self.links.toDF(*key, "dot")
+            plan = Lookup.prepare(keyed, dots, key, sample_by="user_id")
+        else:
+            demand = materialize(keyed.groupBy(key).count())
+            dots = self._with_heavy_terms(demand.select(key).toDF(*ITEM_PAIR)).toDF(*key, "dot")
+            plan = Lookup.from_counts(demand, dots, key)
+        similarity = as_correlation(F.coalesce("dot", F.lit(0.0))).alias("similarity")
+        return plan.join(keyed, dots).select(*rows.columns, similarity)
+
+
+def _on_shared_items(ratings: DataFrame) -> DataFrame:
+    """Without the items that have one rater, which cannot be in a pair with two."""
+    shared = materialize(ratings.groupBy("item_id").count().where("count > 1").select("item_id"))
+    return materialize(lookup(ratings, shared, "item_id", "left_semi"))
 
 
 def pearson_table(ratings: DataFrame) -> DataFrame:
@@ -133,11 +136,15 @@ def pearson_table(ratings: DataFrame) -> DataFrame:
 
     It is null if either item's ratings are all equal among those raters.
     """
-    ordinary, dominant = set_aside_dominant(ratings, user_statistics(ratings))
-    terms = co_ratings(ordinary, ["rating"])
-    if dominant:
-        # Of two shared raters one is ordinary, so the dominant rater adds to these pairs and to no others.
-        terms = terms.unionByName(dominant.values_on(terms.select(ITEM_PAIR).distinct(), "rating").dropna())
+    ratings = _on_shared_items(ratings)
+    users = materialize(user_statistics(ratings))
+    ordinary, heavy = set_aside_heavy(ratings, users)
+    terms = co_ratings(ordinary, ["rating"], users=users)
+    if heavy is not None:
+        # A pair without an ordinary rater needs two heavy ones, so only items that several of them share are paired.
+        linked = materialize(terms.select(ITEM_PAIR).distinct())
+        among_heavy = co_ratings(_on_shared_items(heavy), ["rating"]).join(linked, ITEM_PAIR, "left_anti")
+        terms = terms.unionByName(terms_on(linked, heavy, "rating")).unionByName(among_heavy)
     moments = terms.groupBy(ITEM_PAIR).agg(
         F.expr("count(*) AS n_coraters"),
         F.expr("covar_pop(rating, neighbor_rating) AS covariance"),

@@ -7,28 +7,12 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numeric import as_correlation, uniform_draw
 from starcast.operators.coraters import co_ratings, sum_products, unit_ratings
-from starcast.operators.joins import lookup_each, tiled_join
+from starcast.operators.heavy_raters import terms_on
 from starcast.operators.statistics import item_statistics
 from starcast.schema import ITEM_PAIR
 from starcast.sources.storage import materialize
 
 
-def exact_similarity(pairs: DataFrame, units: DataFrame, items: DataFrame) -> DataFrame:
-    """The ``similarity`` of a short list of pairs, by looking up the raters of each pair's less rated item."""
-    sizes = {key: items.selectExpr(f"item_id AS {key}", f"n_ratings AS {key}_count") for key in ITEM_PAIR}
-    oriented = lookup_each(pairs, sizes).selectExpr(
-        "if(item_id_count <= neighbor_id_count, item_id, neighbor_id) AS rare_id",
-        "if(item_id_count <= neighbor_id_count, neighbor_id, item_id) AS common_id",
-    )
-    raters = tiled_join(oriented, units.selectExpr("item_id AS rare_id", "user_id", "unit"), "rare_id")
-    others = units.selectExpr("item_id AS common_id", "user_id", "unit AS other_unit")
-    return (
-        raters.join(others, ["user_id", "common_id"])
-        .groupBy(F.expr("least(rare_id, common_id) AS item_id"), F.expr("greatest(rare_id, common_id) AS neighbor_id"))
-        .agg(as_correlation(F.expr("sum(unit * other_unit)")).alias("similarity"))
-    )
-
-
 def strongly_similar_pairs(
     ratings: DataFrame, threshold: float = 0.3, oversampling: float = 8.0, seed: int = 42
 ) -> DataFrame:
@@ -39,10 +23,11 @@ def strongly_similar_pairs(
     n raters keeps at most about ``oversampling * sqrt(n)``, and an estimate has a standard deviation of at
     most ``1 / oversampling``. Pairs estimated above half the threshold are then measured on all ratings.
     """
-    items = materialize(item_statistics(ratings))
-    units = materialize(unit_ratings(ratings, items).where("unit != 0"))
+    units = materialize(unit_ratings(ratings, materialize(item_statistics(ratings))).where("unit != 0"))
     drawn = units.where(uniform_draw("user_id", "item_id", seed=seed) < F.abs("unit") * oversampling)
     sketch = drawn.withColumn("unit", F.signum("unit") * F.greatest(F.abs("unit"), F.lit(1 / oversampling)))
     estimates = sum_products(co_ratings(sketch, ["unit"]))
     candidates = materialize(estimates.where(F.col("dot") >= threshold / 2).select(ITEM_PAIR))
-    return exact_similarity(candidates, units, items).where(F.col("similarity") >= threshold)
+    exact = sum_products(terms_on(candidates, units, "unit"))
+    measured = exact.select(*ITEM_PAIR, as_correlation(F.col("dot")).alias("similarity"))
+    return measured.where(F.col("similarity") >= threshold)

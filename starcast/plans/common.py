@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators.cleaning import Holdout, rating_matrix
-from starcast.sources.storage import Folder, new_folder
+from starcast.operators.joins import lookup
+from starcast.sources.storage import Folder, materialize, new_folder
 from starcast.sources.tables import read_table
 
+LIST_LENGTH = 10
+LIKED_FROM = 4.0
+
 
 def read_holdout(spark: SparkSession, data_dir: str) -> Holdout:
     """The table ``ratings``, cleaned and split by the table ``test_pairs``."""
@@ -19,5 +23,11 @@ def read_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_matrix(read_table(spark, data_dir, "ratings"))
 
 
+def liked_pairs(holdout: Holdout) -> DataFrame:
+    """The held-out pairs with a high rating, of the users who have a training rating."""
+    trained = materialize(holdout.train.select("user_id").distinct())
+    return materialize(lookup(holdout.test.where(f"rating >= {LIKED_FROM}"), trained, "user_id", "left_semi"))
+
+
 def output_folder(spark: SparkSession, output: str | None, label: str) -> Folder:
     return Folder(spark, output) if output else new_folder(spark, label)

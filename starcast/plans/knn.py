@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators.batch_scoring import score_in_installments
-from starcast.operators.cleaning import Holdout
 from starcast.operators.knn import ItemKnn
 from starcast.operators.metrics import error_by_segment, error_quantiles, error_report, rmse
 from starcast.operators.sketches import uniform_sample
@@ -69,7 +68,8 @@ def approx_knn_rmse(spark: SparkSession, data_dir: str, sample_size: int = RMSE_
     holdout = read_holdout(spark, data_dir)
     n_pairs = holdout.test.count()
     sample = materialize(uniform_sample(holdout.test, n_pairs, PAIR, sample_size))
-    return predict_by_neighbors(Holdout(holdout.train, sample)).agg(
+    model = ItemKnn.fit(holdout.train, targets=sample).narrowed_to(sample)
+    return model.predict(sample).agg(
         F.lit(n_pairs).cast("long").alias("n_pairs"), F.count("*").alias("n_sampled"), rmse().alias("rmse")
     )
 

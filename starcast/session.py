@@ -29,7 +29,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+def session_setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
     """Change a setting of the session until the block ends."""
     before = spark.conf.get(name)
     spark.conf.set(name, value)

@@ -18,6 +18,30 @@ def split_rows(data_dir: str) -> tuple[list[tuple], list[tuple]]:
     return [row[:3] for row in rows if row[3] == "train"], [row[:3] for row in rows if row[3] == "test"]
 
 
+def heaviest_neighbors(train, pairs, k: int) -> list[tuple]:
+    """Rows of user, item, rank, neighbor, weight and the user's rating of the neighbor."""
+    by_item, by_user = defaultdict(dict), defaultdict(dict)
+    for user, item, rating in train:
+        by_item[item][user] = by_user[user][item] = rating
+    units = {}
+    for item, ratings in by_item.items():
+        if len(set(ratings.values())) > 1:
+            deviations = np.array(list(ratings.values())) - np.mean(list(ratings.values()))
+            units[item] = dict(zip(ratings, deviations / np.linalg.norm(deviations)))
+
+    def weight(item: int, other: int) -> float:
+        if item not in units or other not in units:
+            return 1e-6
+        similarity = round(sum(unit * units[other].get(user, 0) for user, unit in units[item].items()), 12)
+        return similarity * abs(similarity) ** 1.5
+
+    rows = []
+    for user, item in sorted(pair for pair in pairs if pair[1] in by_item):
+        ranked = sorted((-weight(item, other), other) for other in by_user[user] if other != item)[:k]
+        rows += [(user, item, rank, other, -w, by_user[user][other]) for rank, (w, other) in enumerate(ranked, 1)]
+    return rows
+
+
 def vectors_by_id(table, column: str = "factors") -> Vectors:
     return {key: np.array(vector) for key, vector in tuples(table.select("id", column)) if vector is not None}
 

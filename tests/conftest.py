@@ -5,9 +5,9 @@ from contextlib import ExitStack
 
 import pytest
 
-from starcast.session import session_builder
+from starcast.session import session_builder, session_setting
 from starcast.sources.storage import Folder
-from tests.support import large_scale_paths, odd_rows, session_setting, write_tables
+from tests.support import large_scale_paths, odd_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +38,11 @@ def medium_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows())

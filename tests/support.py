@@ -13,8 +13,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starcast.operators import components, dominant, joins, regression, retrieval
+from starcast.operators import components, heavy_raters, joins, regression, retrieval
+from starcast.session import session_setting
 
 ID, REAL, TIME, TEXT = pa.int64(), pa.float64(), pa.timestamp("us"), pa.string()
 LINES = {"line_no": ID, "file_name": TEXT, "line": TEXT}
@@ -38,15 +40,6 @@ SMALL_TRAIN = [
 SMALL_TEST = [(1, 99, 3.0), (4, 10, 4.5), (5, 10, 2.0), (6, 10, 4.0), (7, 10, 3.5), (9, 20, 0.5), (9, 99, 5.0)]
 
 
-@contextmanager
-def session_setting(spark: SparkSession, name: str, value: object):
-    spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        spark.conf.unset(name)
-
-
 @contextmanager
 def large_scale_paths(spark: SparkSession):
     """Shrink every size limit, so that a few rows take the paths that huge and skewed tables take."""
@@ -57,16 +50,21 @@ def large_scale_paths(spark: SparkSession):
     ):
         patch.setattr(joins, "ROWS_PER_SALT", 8)
         patch.setattr(joins, "TILE_SIDE", 5)
-        patch.setattr(dominant, "MIN_HISTORY", 1)
-        patch.setattr(dominant, "MIN_PAIR_SHARE", 0)
-        patch.setattr(dominant, "RUN_LENGTH", 7)
+        patch.setattr(heavy_raters, "HEAVY_HISTORY", 7)
         patch.setattr(regression, "MAX_BLOCK_NUMBERS", 180)
         patch.setattr(retrieval, "FIRST_TIER", 16)
         patch.setattr(retrieval, "TILE_SIDE", 20)
+        patch.setattr(retrieval, "CONE_SIZE", 6)
+        patch.setattr(retrieval, "MIN_CONES", 8)
         patch.setattr(components, "EDGES_PER_BATCH", 1)
         yield
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def ratings_frame(spark: SparkSession, rows) -> DataFrame:
     return spark.createDataFrame(arrow_table("ratings", rows).drop_columns("rated_at"))
 
@@ -94,6 +92,11 @@ def write_tables(data_dir: Path, **rows) -> str:
     return str(data_dir)
 
 
+def wipe(files) -> int:
+    """Deliberately corrupt files, so that any attempt to read them fails. Returns their number."""
+    return len([file.write_bytes(b"wiped") for file in files])
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     connection = duckdb.connect()
     for name in SCHEMAS:

@@ -7,12 +7,7 @@ from starcast.operators import joins
 from starcast.operators.joins import Lookup, lookup, prune, split_hot, tiled_join
 from starcast.operators.ordering import number_rows, top_k
 from starcast.sources.storage import materialize
-from tests.support import assert_same_rows, tuples
-
-
-def largest_task_share(rows) -> float:
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+from tests.support import assert_same_rows, largest_task_share, tuples
 
 
 def skewed(spark, hot_key: str, n_rows: int = 3_000):

@@ -3,14 +3,24 @@ import random
 
 import pytest
 
-from starcast.operators import dominant, similarity
+from starcast.operators import heavy_raters, similarity
 from starcast.operators.batch_scoring import score_in_installments
 from starcast.operators.knn import ItemKnn, KnnParams
 from starcast.operators.metrics import error_report
 from starcast.plans import knn, knn_sql
 from starcast.schema import RatingScale
 from starcast.sources.storage import materialize
-from tests.support import SMALL_TEST, SMALL_TRAIN, assert_same_rows, pairs_frame, ratings_frame, run_sql, tuples
+from tests.brute_force import heaviest_neighbors
+from tests.support import (
+    SMALL_TEST,
+    SMALL_TRAIN,
+    assert_same_rows,
+    largest_task_share,
+    pairs_frame,
+    ratings_frame,
+    run_sql,
+    tuples,
+)
 
 SMALL_PREDICTIONS = {
     (1, 99): (3.333333, "user_mean"),
@@ -52,6 +62,11 @@ def test_an_undefined_average_can_be_left_as_nan(spark, model):
     assert math.isnan(report[0].rmse)
 
 
+def test_a_missing_prediction_falls_into_no_bucket(spark):
+    scored = spark.createDataFrame([(3.0, None, "als"), (3.0, 3.5, "als")], "rating double, prediction double, source string")
+    assert [row.n_pairs for row in sorted(error_report(scored).collect())] == [1, 0, 0, 0, 0]
+
+
 def test_an_item_is_never_its_own_neighbor(spark, model):
     neighbors = model.neighbors(pairs_frame(spark, [(1, 10)]))
     assert sorted(tuples(neighbors.select("neighbor_rank", "neighbor_id"))) == [(1, 20), (2, 30)]
@@ -76,21 +91,42 @@ def test_another_scale_moves_the_valid_range_and_the_default(spark):
     assert predicted == {(4, 10): (6.0, "out_of_range"), (6, 10): (8.0, "knn"), (9, 99): (5.5, "default")}
 
 
-@pytest.mark.parametrize("k", [1, 3])
-def test_setting_a_dominant_rater_aside_changes_no_neighbor_and_saves_their_pairs(spark, monkeypatch, k):
-    draw = random.Random(k)
-    cells = {(0, item) for item in range(120) if item % 5}
-    cells |= {(draw.randrange(1, 90), draw.randrange(120)) for _ in range(260)}
-    train = ratings_frame(spark, [(*cell, draw.choice([1.0, 3.0, 3.0, 5.0])) for cell in sorted(cells)])
-    pairs = pairs_frame(spark, [(user, item) for user in range(6) for item in range(120)])
-
-    plain = ItemKnn.fit(train, KnnParams(k=k))
-    monkeypatch.setattr(dominant, "MIN_HISTORY", 50)
-    shortcut = ItemKnn.fit(train, KnnParams(k=k))
-
-    assert shortcut.similarity.links.count() < plain.similarity.links.count() / 5
-    assert_same_rows(shortcut.neighbors(pairs), plain.neighbors(pairs).toArrow())
-    assert_same_rows(shortcut.similarity.nearest(k), plain.similarity.nearest(k).toArrow())
+@pytest.mark.parametrize("n_heavy", [1, 2, 10])
+def test_setting_heavy_raters_aside_changes_no_neighbor_and_saves_their_pairs(spark, monkeypatch, n_heavy):
+    monkeypatch.setattr(heavy_raters, "HEAVY_HISTORY", 50)
+    draw = random.Random(n_heavy)
+    cells = {(user, item) for user in range(n_heavy) for item in [*draw.sample(range(120), 90), 200 + user, -user - 1]}
+    cells |= {(draw.randrange(10, 90), draw.randrange(120)) for _ in range(260)}
+    train = [(*cell, draw.choice([1.0, 3.0, 3.0, 5.0])) for cell in sorted(cells)]
+    pairs = [(user, item) for user in (0, 1, 10, 11, 12) for item in range(-2, 120)]
+
+    model = ItemKnn.fit(ratings_frame(spark, train), KnnParams(k=3))
+    found, expected = sorted(tuples(model.neighbors(pairs_frame(spark, pairs)))), heaviest_neighbors(train, pairs, 3)
+    assert model.similarity.links.count() < 90 * 89 / 2 / 5
+    assert found == [pytest.approx(row, abs=1e-9) for row in expected]
+
+
+@pytest.mark.parametrize("n_unrelated", [0, 4_000])
+def test_ties_after_rounding_go_to_the_lower_id_however_long_the_history(spark, n_unrelated):
+    train = [(0, 1, 3.01), (1, 1, 1.0), (2, 1, 5.0), *[(0, 10_000 + n, 3.0) for n in range(n_unrelated)]]
+    for n in range(30):
+        train += [(0, 100 + n, 4 + n * 1e-11), (1_000 + n, 100 + n, 1.0), (2_000 + n, 100 + n, 5.0)]
+    ratings = ratings_frame(spark, train)
+    nearest = similarity.nearest_items(ratings, 20).where("item_id = 1")
+    chosen = ItemKnn.fit(ratings, KnnParams(zero_norm_weight=0.0)).neighbors(pairs_frame(spark, [(0, 1)]))
+    for neighbors in (nearest, chosen):
+        assert sorted(tuples(neighbors.select("neighbor_rank", "neighbor_id"))) == list(enumerate(range(100, 120), 1))
+
+
+@pytest.mark.parametrize("second_rating", [5.0, 1.0], ids=["varied", "flat"])
+def test_a_new_item_that_everybody_requests_is_spread_over_the_tasks(spark, configure, second_rating):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.shuffle.partitions", 8)
+    raters = spark.range(60_000).selectExpr("id AS user_id", "1L AS item_id", "double(id % 5) AS rating")
+    model = ItemKnn.fit(raters.union(ratings_frame(spark, [(-1, 2, 1.0), (-2, 2, second_rating)])))
+    candidates = model._candidates(raters.selectExpr("user_id", "2L AS item_id"), k=20)
+    assert largest_task_share(candidates.where("similarity IS NULL OR similarity = 0")) < 2 / 8
 
 
 def test_listing_the_needed_item_pairs_changes_no_neighbor(spark, small_dir, monkeypatch):
@@ -118,6 +154,18 @@ def test_scoring_resumes_without_scoring_a_finished_pair_again(spark, folder, mo
     assert sorted(pair for scored in installments for pair in scored or []) == sorted(SMALL_PREDICTIONS)
 
 
+def test_scoring_never_resumes_from_other_ratings_or_settings(spark, folder):
+    def score(train, requests, k: int) -> dict:
+        frames = ratings_frame(spark, train), pairs_frame(spark, requests)
+        return by_pair(score_in_installments(*frames, folder, KnnParams(k=k)))
+
+    train = [(1, 1, 3.0), (2, 2, 1.0), (2, 3, 2.0)]
+    assert score(train, [(2, 1), (9, 1)], k=1) == {(2, 1): (1.0, "knn"), (9, 1): (3.0, "item_mean")}
+    assert score(train, [(2, 1)], k=1) == {(2, 1): (1.0, "knn")}
+    assert score(train, [(2, 1)], k=2) == {(2, 1): (1.5, "knn")}
+    assert score([(1, 1, 3.0), (2, 2, 5.0), (2, 3, 2.0)], [(2, 1)], k=1) == {(2, 1): (5.0, "knn")}
+
+
 @pytest.mark.parametrize("settings", [{"k": 0}, {"rho": 0.5}, {"on_zero_weight": "zero"}])
 def test_senseless_parameters_are_refused(settings):
     with pytest.raises(ValueError):
