@@ -21,6 +21,9 @@ REMEMBERED_PIECES = 200_000
 # In a periodic text, one anchor comes back again and again. Its run is cut about this often.
 PERIODIC_RUN = 1_024
 
+# No piece has many more windows than this, however long and repetitive its text.
+PIECE_WINDOWS = 16_384
+
 MULTIPLIER = 0x9E3779B97F4A7C15
 
 
@@ -109,6 +112,7 @@ def cut_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
         start, n_windows, route = (field.to_numpy() for field in texts["runs"].flatten().flatten())
         stop = start + n_windows
         joined = (text[1:] == text[:-1]) & (route[1:] == route[:-1]) & (start[1:] == stop[:-1])
+        joined &= np.diff(start // PIECE_WINDOWS) == 0
         heads, tails = np.flatnonzero(np.append(True, ~joined)), np.flatnonzero(np.append(~joined, True))
         contents, names, pieces = objects(texts["content"]), [], []
         for number, first, end in zip(text[heads].tolist(), start[heads].tolist(), stop[tails].tolist()):

@@ -81,5 +81,18 @@ def test_crowded_routes_are_split_without_losing_a_repeat(spark, monkeypatch, as
     assert removed(documents(spark, docs), length) == brute_force(docs, length)
 
 
+def test_a_huge_periodic_text_is_searched_in_small_pieces(spark, monkeypatch):
+    suffix_array = bwt.suffix_array
+
+    def bounded(symbols, depth):
+        if len(symbols) > 1 << 20:
+            raise MemoryError
+        return suffix_array(symbols, depth)
+
+    monkeypatch.setattr(bwt, "suffix_array", bounded)
+    docs = documents(spark, [(1, f"<{'again ' * 1_000_000}>")])
+    assert removed(docs, 200) == [(1, 6_000_002, [[1, 6_000_001]], b"<>")]
+
+
 def test_an_empty_table(no_docs):
     assert removed(no_docs, 200) == []
