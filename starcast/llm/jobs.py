@@ -35,9 +35,9 @@ def in_fold(fold: int, n_folds: int) -> Column:
     return F.expr(f"crc32(binary(string(doc_id))) % {n_folds} <=> {fold}")
 
 
-def standard_lexicon(docs: DataFrame, data_dir: str) -> toxicity.Lexicon:
-    """The lexicon that these documents teach, by the labels that are not held out."""
-    labels = read_table(docs.sparkSession, data_dir, "labels")
+def standard_lexicon(spark: SparkSession, data_dir: str) -> toxicity.Lexicon:
+    """The lexicon that the labeled documents teach, but for those that are held out."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return toxicity.learn_lexicon(docs, labels.where(~in_fold(*TOXICITY_HOLDOUT)))
 
 
@@ -116,7 +116,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, and whether that rejects it. A quarter of the labels is held out of the fit."""
     docs = read_table(spark, data_dir, "documents")
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
-    scored = toxicity.score_documents(docs, standard_lexicon(docs, data_dir))
+    scored = toxicity.score_documents(docs, standard_lexicon(spark, data_dir))
     return scored.select("doc_id", in_fold(*TOXICITY_HOLDOUT).alias("held_out"), "score", predicted)
 
 

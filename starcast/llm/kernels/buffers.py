@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
+from typing import AnyStr
 
 import numpy as np
 import pyarrow as pa
 
+SPLIT_AT_ONCE = 1 << 20
+
 
 def objects(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column's values as Python strings, bytes or, for lists, numpy arrays."""
@@ -53,6 +58,15 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def split(text: AnyStr) -> Iterator[AnyStr]:
+    """Like ``text.split()``, without ever holding all the words of a very long text."""
+    if len(text) <= SPLIT_AT_ONCE:
+        return iter(text.split())
+    stretch = rf"(?s).{{1,{SPLIT_AT_ONCE}}}\S*"
+    matches = re.finditer(stretch if isinstance(text, str) else stretch.encode(), text)
+    return chain.from_iterable(match[0].split() for match in matches)
+
+
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of batches without nulls, one at a time."""
     for batch in batches:

@@ -13,6 +13,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 
 from starcast.llm.kernels.buffers import binary_column, bounded_slices, flat_bytes, objects, offsets_of
@@ -120,8 +121,8 @@ class Encoder:
         return objects(binary_column(ids.view(np.uint8), id_offsets * self.dtype.itemsize)).tolist()
 
 
-def encode(texts: pa.Array, shared: dict) -> pa.Array:
+def encode(texts: pa.Array, end: bytes, shared: dict) -> pa.Array:
     """``shared`` is a broadcast value. It lasts from task to task, so the worker's encoder is kept in it."""
     if "encoder" not in shared:
         shared["encoder"] = Encoder(*shared["arguments"])
-    return shared["encoder"].encode(texts)
+    return pc.binary_join_element_wise(shared["encoder"].encode(texts), end, b"")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, groupby, islice, repeat
+from itertools import chain, groupby, islice, repeat, tee
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -12,7 +12,7 @@ import pyarrow as pa
 import xxhash
 
 from starcast.kernels.components import local_stars
-from starcast.llm.kernels.buffers import objects, ranges, rows_of, run_starts
+from starcast.llm.kernels.buffers import objects, ranges, rows_of, run_starts, split
 
 HASH_SEED = 42
 SHINGLES_PER_STEP = 65_535
@@ -22,9 +22,10 @@ LINKS_PER_FOREST = 500_000
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
     """The bits that are set in over half the hashes of the text's shingles."""
-    words = text.lower().split()
-    size = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(size))))
+    rest = split(text.lower())
+    opening = list(islice(rest, shingle_words))
+    cursors = tee(chain(opening, rest), len(opening))
+    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip, words in enumerate(cursors))))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
     votes = np.zeros(64, np.int64)
     for start in range(0, len(hashes), SHINGLES_PER_STEP):

@@ -6,14 +6,14 @@ from collections import Counter
 
 import pyarrow as pa
 
-from starcast.llm.kernels.buffers import objects
+from starcast.llm.kernels.buffers import objects, split
 
 PUNCTUATION = b".,;:!?\"'()"
 
 
 def keyword(text: bytes, min_bytes: int) -> bytes:
     """The most frequent long word, the earliest on a tie; empty if there is none."""
-    counts = Counter([word for word in text.lower().translate(None, PUNCTUATION).split() if len(word) >= min_bytes])
+    counts = Counter(word for word in split(text.lower().translate(None, PUNCTUATION)) if len(word) >= min_bytes)
     return max(counts, key=counts.get, default=b"")
 
 

@@ -13,7 +13,7 @@ from itertools import repeat
 import pyarrow as pa
 import xxhash
 
-from starcast.llm.kernels.buffers import objects
+from starcast.llm.kernels.buffers import objects, split
 from starcast.llm.kernels.levenshtein import TrieAutomaton
 
 # Symbols count as letters only inside a word, where they may disguise one.
@@ -121,7 +121,7 @@ class Scorer:
         if len(self.harmless) > REMEMBERED_TOKENS:
             self.harmless.clear()
         hits = {}
-        for token in set(text.split()) - self.harmless:
+        for token in set(split(text)) - self.harmless:
             if found := {word: chance for word in WORD.findall(token) if (chance := self._chance(word))}:
                 hits.update(found)
             else:

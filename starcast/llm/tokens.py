@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
 
+import pyarrow as pa
 import tokenizers
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -42,11 +44,15 @@ class Tokenizer:
     def sha256(self) -> str:
         return hashlib.sha256(self.definition.encode()).hexdigest()
 
+    def encoder(self, spark: SparkSession) -> Callable[[pa.Array], pa.Array]:
+        """A function for tasks that turns texts without nulls into what ``ids`` holds."""
+        shared = spark.sparkContext.broadcast({"arguments": (self.definition, self.id_bytes, self.special_as_text)})
+        end = self.end_id.to_bytes(self.id_bytes, "little")
+        return lambda texts: encode(texts, end, shared.value)
+
     def ids(self, spark: SparkSession, text: Column) -> Column:
         """All ids of the text, then the end id, as little-endian unsigned integers. Null counts as empty."""
-        shared = spark.sparkContext.broadcast({"arguments": (self.definition, self.id_bytes, self.special_as_text)})
-        encoded = F.arrow_udf(lambda texts: encode(texts, shared.value), "binary")(F.coalesce(text, F.lit("")))
-        return F.concat(encoded, F.lit(self.end_id.to_bytes(self.id_bytes, "little")))
+        return F.arrow_udf(self.encoder(spark), "binary")(F.coalesce(text, F.lit("")))
 
     def count(self, spark: SparkSession, text: Column) -> Column:
         """The number of ``ids``."""

@@ -9,7 +9,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, plain_ids):
     filler = [(n, prose(n, 80), ["en", "de"][n % 2], ["web", "books", "news"][n % 3]) for n in range(100, 160)]
     folder.write("labels.parquet", spark.createDataFrame([(20, 1), (100, 0)], "doc_id long, toxic int"))
     start = docs = with_clashing_columns(documents(spark, odd_documents() + planted + filler))
-    kept = [docs.collect()]
+    kept = [folder.write("documents.parquet", docs).collect()]
     for name, stage in corpus_pipeline.STAGES:
         docs = folder.write(name, stage(spark, docs, folder.path))
         kept.append(docs.collect())

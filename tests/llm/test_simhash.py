@@ -6,10 +6,10 @@ import pytest
 import xxhash
 
 from starcast.llm import jobs, simhash
-from starcast.llm.kernels import gray_index
+from starcast.llm.kernels import buffers, gray_index
 from starcast.llm.kernels.gray_index import PatternTree, gray_rank
 from starcast.sources.tables import read_table
-from tests.llm.support import odd_documents, unordered
+from tests.llm.support import odd_documents, prose, unordered
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -57,6 +57,13 @@ def test_the_tree_finds_every_close_pair_once(distance, monkeypatch):
     assert sorted(found) == sorted((codes[a], codes[b]) for a, b in np.argwhere(np.triu(close(codes, distance), 1)))
 
 
+def test_a_long_text_is_read_in_stretches_without_losing_a_shingle(monkeypatch):
+    monkeypatch.setattr(buffers, "SPLIT_AT_ONCE", 7)
+    monkeypatch.setattr(gray_index, "SHINGLES_PER_STEP", 3)
+    for text in ("One", " one  Two\n", prose(0, 20), f"{' ' * 30}É\x1c{prose(1, 9)}\v"):
+        assert gray_index.fingerprint(text.encode(), 3) % 2**64 == plain_fingerprint(text)
+
+
 def test_successive_gray_ranks_differ_in_one_bit():
     codes = np.arange(256, dtype=np.uint64)
     ordered = codes[np.argsort(gray_rank(codes))]
