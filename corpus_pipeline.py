@@ -15,8 +15,8 @@ from starcast.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn a lexicon from the table ``labels``, and drop the documents that it rejects."""
-    return toxicity.drop_toxic(docs, jobs.standard_lexicon(docs, sf_dir))
+    """Learn a lexicon from the tables ``documents`` and ``labels``, and drop the documents that it rejects."""
+    return toxicity.drop_toxic(docs, jobs.standard_lexicon(spark, sf_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
