@@ -19,6 +19,8 @@ SCORES_PER_CHUNK = QUERIES_PER_CHUNK * CANDIDATES_PER_STEP
 BOUND_SLACK = 1 + 1e-9
 ANGLE_SLACK = 1e-6
 
+AXIS_ROUNDS = 5
+
 
 def _admit(best: np.ndarray, best_ids: np.ndarray, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
     """Merge single scores into the sorted lists of their rows, in place. Ties go to the lower id."""
@@ -98,13 +100,24 @@ def _chunks(batches: Iterator[pa.RecordBatch], n_columns: int) -> Iterator[pa.Re
 
 
 def spread_axes(sample: np.ndarray, count: int) -> np.ndarray:
-    """Directions of a random sample: half as they come, for dense regions, and half the farthest from all others."""
+    """Axes for the directions of a random sample, by a few rounds of spherical k-means.
+
+    Half start at random, which serves dense regions, and half as far as possible from all others.
+    """
     directions = sample / np.linalg.norm(sample, axis=1, keepdims=True)
-    axes, closeness = [], np.full(len(sample), -np.inf)
-    for number in range(min(count, len(sample))):
-        axes.append(directions[number if 2 * number < count else closeness.argmin()])
-        closeness = np.maximum(closeness, directions @ axes[-1])
-    return np.array(axes)
+    axes, closeness = directions[:count].copy(), np.full(len(sample), -np.inf)
+    for number in range(len(axes)):
+        if 2 * number >= count:
+            axes[number] = directions[closeness.argmin()]
+        closeness = np.maximum(closeness, directions @ axes[number])
+    parts = np.array_split(directions, len(sample) * len(axes) // SCORES_PER_CHUNK + 1)
+    for _ in range(AXIS_ROUNDS):
+        sums = np.zeros_like(axes)
+        for part in parts:
+            np.add.at(sums, (part @ axes.T).argmax(axis=1), part)
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        np.divide(sums, lengths, out=axes, where=lengths > 0)
+    return axes
 
 
 def cone_members(batches: Iterator[pa.RecordBatch], axes: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -122,6 +135,11 @@ class Cones(NamedTuple):
     axes: np.ndarray
     radius: np.ndarray
     longest: np.ndarray
+    sizes: np.ndarray
+
+    def well_filled(self) -> Cones:
+        """The cells that are large enough to give a query a useful floor."""
+        return Cones(*(column[2 * self.sizes >= self.sizes.mean()] for column in self))
 
     def visits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add the ``cells`` that can reach each query's ``floor``."""

@@ -139,7 +139,8 @@ def highest_products(queries: DataFrame, candidates: DataFrame, rank: int, n: in
             found.append(materialize(_search_tier(active, members, tier.size, ruled_out, rank, n)))
         else:
             members, cones = _in_cones(members, tier.size, rank)
-            at_home = _located(active, cones.axes).withColumn("cell", F.lit(cones.cells)[F.col("cell")])
+            homes = cones.well_filled()
+            at_home = _located(active, homes.axes).withColumn("cell", F.lit(homes.cells)[F.col("cell")])
             found.append(materialize(_match_in_cells(at_home, members, rank, n, ruled_out)))
             others = _visits_abroad(_raise_floors(at_home, found, n), cones)
             found.append(materialize(_match_in_cells(others, members, rank, n, ruled_out)))
@@ -178,9 +179,9 @@ def _in_cones(members: DataFrame, n_members: int, rank: int) -> tuple[DataFrame,
     sample = uniform_sample(members.where("length > 0"), n_members, ["id"], SAMPLES_PER_CONE * n_cones).collect()
     axes = spread_axes(np.array([row.factors for row in sample] or [[1.0] * rank]), n_cones)
     located = _located(members, axes)
-    extents = located.groupBy("cell").agg(F.max("angle"), F.max("length")).toArrow()
-    cells, radius, longest = (column.to_numpy() for column in extents.columns)
-    return located.select("id", "factors", "cell"), Cones(cells, axes[cells], radius, longest)
+    summary = located.groupBy("cell").agg(F.max("angle"), F.max("length"), F.count("*")).toArrow()
+    cells, *extents = (column.to_numpy() for column in summary.columns)
+    return located.select("id", "factors", "cell"), Cones(cells, axes[cells], *extents)
 
 
 def _visits_abroad(queries: DataFrame, cones: Cones) -> DataFrame:

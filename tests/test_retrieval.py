@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from starcast.kernels.arrays import to_lists
 from starcast.kernels.top_scores import best_in_tile
+from starcast.operators import retrieval
 from starcast.operators.factors import FactorModel
 from starcast.operators.retrieval import highest_products, nearest_by_cosine
 from starcast.plans import factors
@@ -60,6 +61,25 @@ def test_the_search_by_tiers_is_exact_with_ties_zero_vectors_and_a_hot_query(spa
     assert sorted(tuples(found)) == best_matches(dict(enumerate(queries)), dict(enumerate(candidates)), excluded, 5)
 
 
+def test_among_vectors_of_equal_length_most_directions_are_never_scored(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "CONE_SIZE", 30)
+    draw = np.random.default_rng(3)
+    tastes = draw.normal(size=(25, 10))
+    queries, candidates = (tastes[draw.integers(0, 25, n)] + draw.normal(0, 0.1, (n, 10)) for n in (60, 2_000))
+    candidates *= 1.5 / np.linalg.norm(candidates, axis=1, keepdims=True)
+    match_in_cells, n_scored = retrieval._match_in_cells, []
+
+    def counting(visitors, members, *rest):
+        n_scored.append(visitors.select("cell").join(members, "cell").count())
+        return match_in_cells(visitors, members, *rest)
+
+    monkeypatch.setattr(retrieval, "_match_in_cells", counting)
+    nothing = pairs_frame(spark, []).toDF("id", "match_id")
+    found = highest_products(vector_frame(spark, queries), vector_frame(spark, candidates), 10, 10, nothing)
+    assert_best(tuples(found), dict(enumerate(queries)), dict(enumerate(candidates)), set())
+    assert 0 < sum(n_scored) < 0.1 * len(queries) * len(candidates)
+
+
 def test_recommendations_are_the_best_unrated_items(spark, odd_dir, folder):
     factors.als_recommend_items(spark, odd_dir, folder.path)
     rated = {row[:2] for part in split_rows(odd_dir) for row in part}
