@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from starcast.kernels.arrays import to_lists, to_matrix
 from starcast.kernels.rating_block import Block
@@ -72,7 +73,7 @@ def solve_block(block: Block, parcels: pa.Table, models: Sequence[Regression], k
     Ids that are split over several blocks keep their moments, for ``merge_moments`` to finish.
     """
     ends = np.cumsum([model.rank for model in models])
-    by_model = np.split(block.partner_vectors(parcels, ends[-1]), ends[:-1], axis=1)
+    by_model = np.split(block.partner_vectors(settle_parcels(parcels, models), ends[-1]), ends[:-1], axis=1)
     partner_rows = [np.column_stack([vectors, np.ones((len(vectors), 2))]) for vectors in by_model]
     bounds = np.concatenate([[0], np.cumsum(block.counts)])
     batches = []
@@ -90,6 +91,20 @@ def solve_block(block: Block, parcels: pa.Table, models: Sequence[Regression], k
     return pa.Table.from_batches(batches)
 
 
+def settle_parcels(parcels: pa.Table, models: Sequence[Regression]) -> pa.Table:
+    """Replace the parcels that hold a part of a split id's ``moments`` by one with that id's vector."""
+    if "moments" not in parcels.column_names:
+        return parcels
+    parts = parcels.filter(parcels["moments"].is_valid())
+    by_id = pa.table({"id": pc.list_flatten(parts["ids"]), "moments": parts["moments"]}).sort_by("id")
+    settled = [
+        pa.table({"ids": to_lists(solved["id"].to_numpy()[:, None]), "factors": solved["factors"]})
+        for solved in merge_moments(by_id.to_batches(), models)
+        if solved.num_rows
+    ]
+    return pa.concat_tables([parcels.filter(parcels["moments"].is_null()), *settled], promote_options="permissive")
+
+
 def merge_moments(batches: Iterator[pa.RecordBatch], models: Sequence[Regression]) -> Iterator[pa.RecordBatch]:
     """Add up the moments of each id, in rows sorted by id, and solve it anew. Rows without moments pass."""
     widths = [model.rank + 2 for model in models]

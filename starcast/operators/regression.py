@@ -25,6 +25,9 @@ from starcast.sources.storage import materialize
 MAX_BLOCK_NUMBERS = 10_000_000
 MIN_BLOCK_RATINGS = 25_000
 
+# An id with more ratings than a block holds is split into parts, this many of which would fill one.
+PARTS_PER_BLOCK = 4
+
 Side = Literal["user", "item"]
 Precision = Literal["float32", "float64"]
 OTHER_SIDE = {"user": "item", "item": "user"}
@@ -41,6 +44,7 @@ class Placement:
 
     side: Side
     n_blocks: int
+    block_size: int
     oversized: DataFrame | None
 
     @classmethod
@@ -50,8 +54,9 @@ class Placement:
         total, largest = counts.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
         per_core = math.ceil(total / ratings.sparkSession.sparkContext.defaultParallelism)
         size = min(max(per_core, MIN_BLOCK_RATINGS), MAX_BLOCK_NUMBERS // width)
-        oversized = counts.where(f"count > {size}").selectExpr(f"{side}_id", f"ceil(4 * count / {size}) AS n_parts")
-        return cls(side, max(math.ceil(total / size), 1), materialize(oversized) if largest > size else None)
+        n_parts = f"ceil({PARTS_PER_BLOCK} * count / {size}) AS n_parts"
+        oversized = counts.where(f"count > {size}").selectExpr(f"{side}_id", n_parts)
+        return cls(side, max(math.ceil(total / size), 1), size, materialize(oversized) if largest > size else None)
 
     def assign(self, ratings: DataFrame, name: str) -> DataFrame:
         """Add each rating's block as ``name``, and whether its id is ``split``."""
@@ -123,10 +128,23 @@ class RatingBlocks:
             return block.parcels(solve_block(block, sent, models), precision)
 
         schema = f"{SOLUTION_SCHEMA}, reader int, ids array<long>, packed binary"
-        outgoing = self._finish(self._apply(parcels, solve_and_pack, schema))
+        outgoing = self._apply(parcels, solve_and_pack, schema)
         # A split id has no parcel. With more ratings than a block holds, it has partners in about every block.
         reader = f"explode(if(reader IS NULL, sequence(0, {self.readers.n_blocks - 1}), array(reader))) AS reader"
-        return outgoing.selectExpr(reader, "coalesce(ids, array(id)) AS ids", "factors", "packed")
+        columns = reader, "coalesce(ids, array(id)) AS ids", "factors", "packed"
+        if self._readers_can_merge():
+            return outgoing.selectExpr(*columns, "moments")
+        return self._finish(outgoing).selectExpr(*columns)
+
+    def _readers_can_merge(self) -> bool:
+        """Whether each reader can add up the split ids' moments itself, which spares all parcels a second shuffle.
+
+        It can while these are fewer numbers than the vectors that it receives anyway.
+        """
+        if self.placement.oversized is None:
+            return False
+        moments = (PARTS_PER_BLOCK + 1) * self.placement.n_blocks * sum((m.rank + 2) ** 2 for m in self.models)
+        return moments <= self.readers.block_size * sum(model.rank for model in self.models)
 
     def _apply(
         self, parcels: DataFrame, step: Callable[[Block, pa.Table], pa.Table], schema: str = SOLUTION_SCHEMA

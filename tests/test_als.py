@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from starcast.operators import als, mllib
+from starcast.operators import als, mllib, regression
 from starcast.operators.als import AlsParams, Factorization
 from starcast.operators.factors import FactorModel
 from starcast.operators.regression import Placement
@@ -46,6 +46,18 @@ def test_split_ids_and_many_blocks_give_the_plain_result(spark, odd_dir, as_if_l
         assert_same_vectors(actual, expected)
 
 
+def test_readers_add_up_a_split_item_without_a_second_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(regression, "MIN_BLOCK_RATINGS", 1)
+    train = [(user, item, (user * item % 11) / 2) for user in range(900) for item in (1, 2 + user % 30)]
+    problem = Factorization.prepare(ratings_frame(spark, train), [AlsParams().regression()])
+    half_step = problem.by_item.pass_on(problem.fixed_start())
+    assert problem.by_item.placement.oversized is not None
+    assert "MapInArrow" not in half_step._jdf.queryExecution().sparkPlan().toString()
+    fitted = sides(problem.model(*problem.run(problem.fixed_start(), 6)).vectors())
+    for actual, expected in zip(fitted, nth_iteration(train, 6)):
+        assert_same_vectors(actual, expected)
+
+
 def test_an_item_with_a_third_of_the_ratings_overloads_no_block(spark, as_if_large):
     ratings = spark.range(6_000).selectExpr("id AS user_id", "if(id < 2000, -1, id) AS item_id", "3D AS rating")
     placement = Placement.plan(ratings, "item", width=1)
