@@ -46,7 +46,7 @@ class RatingTable(KeyedTable):
 
     def __init__(self, folder: Folder, scale: RatingScale = STARS):
         schema = "user_id long, item_id long, rating double, event_id long, rated_at timestamp_ntz"
-        super().__init__(folder, schema, PAIR, alive="rating IS NOT NULL")
+        super().__init__(folder, schema, PAIR, alive="rating IS NOT NULL", bucket_by="user_id")
         self.scale = scale
 
     def start_from(self, ratings: DataFrame) -> DataFrame:

@@ -43,8 +43,9 @@ def first_answers(rows: DataFrame, patience: timedelta = PATIENCE) -> DataFrame:
     answered = lookup(sliced, beyond, [*PAIR, "slice"]).withColumn(
         "answer", F.coalesce(F.min("event").over(later_rows), "beyond")
     )
-    delay = "timestampdiff(MICROSECOND, at, answer.at)"
-    in_time = answered.where(f"request_id IS NOT NULL AND {delay} <= {patience // timedelta(microseconds=1)}")
+    # Unlike timestampdiff, a subtraction does not pass the zone-less times through the session's time zone.
+    delay = "(answer.at - at)"
+    in_time = answered.where(F.isnotnull("request_id") & (F.expr(delay) <= F.lit(patience)))
     return in_time.selectExpr(
-        "request_id", *PAIR, "answer.event_id", "answer.rating", f"{delay} DIV 1000000 AS delay_seconds"
+        "request_id", *PAIR, "answer.event_id", "answer.rating", f"{delay} DIV INTERVAL 1 SECOND AS delay_seconds"
     )

@@ -16,7 +16,7 @@ from starcast.operators.knn import ItemKnn
 from starcast.plans.common import output_folder, read_matrix
 from starcast.session import concurrently
 from starcast.sources.storage import Folder, scratch_scope
-from starcast.sources.tables import read_table, stream_table
+from starcast.sources.tables import BYTES_PER_BATCH, read_table, stream_table
 from starcast.streaming.factors import OnlineFactors
 from starcast.streaming.feedback import RequestFeedback
 from starcast.streaming.ratings import ColdStartExits, CurrentRatings, DailyItemRatings, FallbackMeans
@@ -87,7 +87,12 @@ def stream_request_feedback(spark: SparkSession, data_dir: str, output: str | No
     return RequestFeedback(output_folder(spark, output, "feedback")).catch_up(timeline(requests, events))
 
 
-def stream_online_factors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep a factor model fresh by solving anew the user and item vectors that arriving events affect."""
+def stream_online_factors(
+    spark: SparkSession, data_dir: str, output: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """Keep a factor model fresh by solving anew the user and item vectors that arriving events affect.
+
+    The model takes one step per batch, so the vectors depend on ``bytes_per_batch``. Every event counts either way.
+    """
     job = OnlineFactors(output_folder(spark, output, "online-factors"), read_table(spark, data_dir, "ratings"))
-    return job.catch_up(stream_table(spark, data_dir, "rating_events"))
+    return job.catch_up(stream_table(spark, data_dir, "rating_events", bytes_per_batch))

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -47,9 +48,10 @@ class Folder:
             file_system.createNewFile(marker)
         return (self / name).path
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table and return it as read back."""
-        rows.write.mode("overwrite").options(**MARK_FINISHED).parquet(self.claim(name))
+        writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **MARK_FINISHED)
+        writer.partitionBy(*partition_by).parquet(self.claim(name))
         return self.read(name, rows.schema)
 
     def write_all(self, **tables: DataFrame) -> list[DataFrame]:
@@ -64,6 +66,19 @@ class Folder:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet((self / name).path)
 
+    def names(self, pattern: str) -> list[str]:
+        """Names of the files and folders that match a glob pattern."""
+        file_system, paths = (self / pattern)._locate()
+        return [status.getPath().getName() for status in file_system.globStatus(paths) or []]
+
+    def remember(self, setting: str, value: object) -> str:
+        """The value that a setting was given when it was first remembered in this folder."""
+        if markers := self.names(f".{setting}=*"):
+            return markers[0].partition("=")[2]
+        file_system, marker = (self / f".{setting}={value}")._locate()
+        file_system.createNewFile(marker)
+        return str(value)
+
     def finished(self, pattern: str) -> list[str]:
         """Names of the completely written tables that match a glob pattern."""
         file_system, markers = (self / pattern / "_SUCCESS")._locate()
@@ -87,6 +102,11 @@ class Folder:
 _scratch: ContextVar[Folder | None] = ContextVar("scratch", default=None)
 
 
+@cache
+def _single_machine_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="starcast-")).as_uri()
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may go without naming one."""
     context = spark.sparkContext
@@ -95,8 +115,7 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starcast-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
 
 
 def new_folder(spark: SparkSession, label: str) -> Folder:

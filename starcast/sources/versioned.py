@@ -7,57 +7,100 @@ stop replaces that folder, so no row is lost or doubled, and a write costs as mu
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starcast.operators.joins import lookup
+from starcast.session import shuffle_partitions
 from starcast.sources.storage import Folder
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """The division of a table into subfolders by the hash of an id ``column``, so that few ids mean few files."""
+
+    folder: Folder
+    column: str
+
+    @cached_property
+    def count(self) -> int:
+        """As many as the first session that used the table had shuffle partitions."""
+        return int(self.folder.remember("buckets", shuffle_partitions(self.folder.spark)))
+
+    def of_row(self) -> Column:
+        return F.expr(f"int(pmod(xxhash64(bigint({self.column})), {self.count})) AS bucket")
+
+    def touched_by(self, rows: DataFrame) -> set[int]:
+        return {row.bucket for row in rows.select(self.of_row()).distinct().collect()}
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A table that is the union of its versions. ``schema`` is a DDL string."""
 
     folder: Folder
     schema: str
+    buckets: Buckets | None = None
 
     def versions(self, before: float = math.inf) -> list[int]:
         numbers = (int(name.removeprefix("version=")) for name in self.folder.finished("version=*"))
         return sorted(number for number in numbers if number < before)
 
-    def write(self, version: int, rows: DataFrame) -> None:
-        self.folder.write(f"version={version}", rows.to(StructType.fromDDL(self.schema)))
+    def buckets_of(self, version: int) -> set[int]:
+        return {int(name.removeprefix("bucket=")) for name in self.folder.names(f"version={version}/bucket=*")}
 
-    def read_versions(self, versions: Sequence[int]) -> DataFrame:
-        """The rows of the given versions, with their ``version``."""
+    def write(self, version: int, rows: DataFrame) -> None:
+        rows = rows.to(StructType.fromDDL(self.schema))
+        if self.buckets:
+            dealt = rows.select("*", self.buckets.of_row()).hint("rebalance", "bucket")
+            rows = dealt.sortWithinPartitions("bucket", self.buckets.column)
+        self.folder.write(f"version={version}", rows, partition_by=["bucket"] if self.buckets else [])
+
+    def read_versions(self, versions: Sequence[int], buckets: Collection[int] | None = None) -> DataFrame:
+        """The rows of the given versions, with their ``version``. The files of other ``buckets`` are not opened."""
         spark, schema = self.folder.spark, f"{self.schema}, version long"
-        if not versions:
+        if not versions or buckets is not None and not buckets:
             return spark.createDataFrame([], schema).limit(0)
         paths = [(self.folder / f"version={version}").path for version in versions]
-        return spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+        reader = spark.read.schema(f"{schema}, bucket int" if self.buckets else schema)
+        rows = reader.option("basePath", self.folder.path).parquet(*paths)
+        if buckets is not None:
+            rows = rows.where(f"bucket IN ({', '.join(map(str, buckets))})")
+        return rows.drop("bucket") if self.buckets else rows
 
-    def read(self) -> DataFrame:
-        return self.read_versions(self.versions()).drop("version")
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        return self.read_versions(self.versions(), buckets).drop("version")
 
 
 class KeyedTable:
     """A table with one row per ``key``, where a later version's row replaces an earlier one.
 
     Version 0 is the starting table. A key is deleted by writing a row for which ``alive`` is false. After
-    ``compact_after`` versions the whole table is written anew, which keeps reads short. Older folders are
+    ``compact_after`` versions the table is written anew, which keeps reads short. With ``bucket_by``, an id
+    column of the key, both that and a read of some keys involve only the buckets concerned. Older folders are
     left for the owner's retention policy.
     """
 
-    def __init__(self, folder: Folder, schema: str, key: list[str], alive: str = "true", compact_after: int = 64):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        key: list[str],
+        alive: str = "true",
+        compact_after: int = 64,
+        bucket_by: str | None = None,
+    ):
         self.key = key
         self.alive = alive
         self.compact_after = compact_after
-        self._snapshots = AppendTable(folder / "snapshots", schema)
-        self._changes = AppendTable(folder / "changes", schema)
+        self._buckets = Buckets(folder, bucket_by) if bucket_by else None
+        self._snapshots = AppendTable(folder / "snapshots", schema, self._buckets)
+        self._changes = AppendTable(folder / "changes", schema, self._buckets)
 
     def initialize(self, build: Callable[[], DataFrame]) -> None:
         """Write the starting table, unless an earlier run has."""
@@ -69,32 +112,51 @@ class KeyedTable:
 
     def write(self, version: int, changes: DataFrame) -> None:
         """Upsert one row per key. Only the latest version may be written again."""
-        if len(self._parts(version)[1]) >= self.compact_after:
-            self._snapshots.write(version - 1, self.read(before=version, with_deleted=True))
+        if len(pending := self._uncompacted(version)) >= self.compact_after:
+            buckets = self._touched_by(self._changes.read_versions(pending))
+            self._snapshots.write(version - 1, self._rows(version, buckets))
         self._changes.write(version, changes)
 
     def read(self, before: float = math.inf, keys: DataFrame | None = None, with_deleted: bool = False) -> DataFrame:
         """The table as it was ``before`` a version. ``keys``, with some or all key columns, selects rows."""
-        snapshot, versions = self._parts(before)
-        stored, changed = self._snapshots.read_versions(snapshot), self._changes.read_versions(versions)
+        rows = self._rows(before, None if keys is None else self._touched_by(keys), keys)
+        return rows if with_deleted else rows.where(self.alive)
+
+    def _touched_by(self, rows: DataFrame) -> set[int] | None:
+        """The buckets that the rows' keys lie in. None stands for all."""
+        return self._buckets.touched_by(rows) if self._buckets and self._buckets.column in rows.columns else None
+
+    def _rows(self, before: float, buckets: set[int] | None, keys: DataFrame | None = None) -> DataFrame:
+        versions = self._uncompacted(before)
+        stored, changed = self._compacted(before, buckets), self._changes.read_versions(versions, buckets)
         if keys is not None:
             stored, changed = self._select(stored, keys), self._select(changed, keys)
         if len(versions) > 1:
             values = [name for name in changed.columns if name not in self.key]
             latest = changed.groupBy(self.key).agg(F.max_by(F.struct(*values), "version").alias("row"))
             changed = latest.select(*self.key, "row.*")
-        if not versions or not snapshot:
-            rows = changed if versions else stored
-        else:
-            rows = stored.join(changed, self.key, "left_anti").unionByName(changed)
-        return rows.where("true" if with_deleted else self.alive).drop("version")
+        return stored.join(changed, self.key, "left_anti").unionByName(changed).select(stored.columns).drop("version")
 
     def _select(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         """Only a part of the key can be hot."""
         join = DataFrame.join if set(keys.columns) == set(self.key) else lookup
         return join(rows, keys, keys.columns, "left_semi")
 
-    def _parts(self, before: float) -> tuple[list[int], list[int]]:
-        """The last snapshot before a version, if there is one, and the changes since."""
-        snapshot = self._snapshots.versions(before)[-1:]
-        return snapshot, [version for version in self._changes.versions(before) if version > max(snapshot, default=0)]
+    def _compacted(self, before: float, buckets: set[int] | None) -> DataFrame:
+        """Each bucket from the last snapshot that has it."""
+        snapshots = self._snapshots.versions(before)
+        if not self._buckets or len(snapshots) < 2:
+            return self._snapshots.read_versions(snapshots[-1:], buckets)
+        missing = set(range(self._buckets.count) if buckets is None else buckets)
+        parts = [self._snapshots.read_versions([])]
+        while missing and snapshots:
+            version = snapshots.pop()
+            present = missing & self._snapshots.buckets_of(version)
+            parts.append(self._snapshots.read_versions([version], present))
+            missing -= present
+        return reduce(DataFrame.union, parts)
+
+    def _uncompacted(self, before: float) -> list[int]:
+        """The versions of changes since the last snapshot."""
+        last = max(self._snapshots.versions(before), default=0)
+        return [version for version in self._changes.versions(before) if version > last]

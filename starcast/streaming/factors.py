@@ -35,8 +35,9 @@ class OnlineFactors(StreamJob):
         self.regression = params.regression()
         schema = "id long, n_ratings long, factors array<double>"
         self.ratings = RatingTable(output / "ratings", scale)
-        self.users = KeyedTable(output / "users", schema, ["id"], alive="n_ratings > 0")
-        self.items = KeyedTable(output / "items", f"{schema}, moments array<double>", ["id"], alive="n_ratings > 0")
+        by_id = {"key": ["id"], "alive": "n_ratings > 0", "bucket_by": "id"}
+        self.users = KeyedTable(output / "users", schema, **by_id)
+        self.items = KeyedTable(output / "items", f"{schema}, moments array<double>", **by_id)
 
         start = self.ratings.start_from(ratings)
         with scratch_scope(output.spark):

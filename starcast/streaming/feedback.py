@@ -11,7 +11,7 @@ from starcast.operators.feedback import PATIENCE, TIMELINE_SCHEMA, first_answers
 from starcast.operators.joins import lookup
 from starcast.schema import PAIR
 from starcast.sources.storage import Folder, materialize
-from starcast.sources.versioned import AppendTable, KeyedTable
+from starcast.sources.versioned import AppendTable, Buckets, KeyedTable
 from starcast.streaming.job import StreamJob
 
 
@@ -19,20 +19,26 @@ class RequestFeedback(StreamJob):
     """Matches each request of a ``timeline`` stream with the first rating that its user then gave the item.
 
     Either may arrive late, and a late event may displace a match. So arrivals are kept, and each batch
-    matches again the requests that it can affect.
+    matches again the requests that it can affect. It opens only its own users' buckets, and only of the earlier
+    batches that reach far enough in time.
     """
 
     def __init__(self, output: Folder, patience: timedelta = PATIENCE):
         super().__init__(output)
         self.patience = patience
-        self.arrivals = AppendTable(output / "arrivals", TIMELINE_SCHEMA)
+        self.arrivals = AppendTable(output / "arrivals", TIMELINE_SCHEMA, Buckets(output / "arrivals", "user_id"))
+        self.horizons = KeyedTable(output / "horizons", "batch long, latest timestamp_ntz", ["batch"])
         schema = "request_id long, user_id long, item_id long, event_id long, rating double, delay_seconds long"
         self.matches = KeyedTable(output / "matches", schema, ["request_id"])
 
     def write_batch(self, rows: DataFrame, version: int) -> None:
         self.arrivals.write(version, rows.distinct())
+        self.horizons.write(version, rows.agg(F.lit(version).alias("batch"), F.max("at").alias("latest")))
         affected = materialize(rows.groupBy(PAIR).agg((F.min("at") - F.lit(self.patience)).alias("since")))
-        recent = self.arrivals.read().where(F.col("at") >= affected.agg(F.min("since")).scalar())
+        earliest = affected.agg(F.min("since")).scalar()
+        batches = [row.batch for row in self.horizons.read().where(F.col("latest") >= earliest).collect()]
+        recent = self.arrivals.read_versions(batches, self.arrivals.buckets.touched_by(affected))
+        recent = recent.where(F.col("at") >= earliest).drop("version")
         relevant = lookup(recent, affected, PAIR, "inner").where("at >= since").drop("since")
         self.matches.write(version, first_answers(relevant, self.patience))
 

@@ -43,9 +43,9 @@ class FallbackMeans(StreamJob):
 
     def __init__(self, output: Folder, ratings: DataFrame, scale: RatingScale = STARS):
         super().__init__(output, scale)
-        schema = "side string, id long, n_ratings long, total decimal(38, 16)"
+        schema = "side string, id long, n_ratings long, total decimal(38, 16), mean_rating double"
         self.ratings = RatingTable(output / "ratings", scale)
-        self.totals = KeyedTable(output / "means", f"{schema}, mean_rating double", SIDE_AND_ID, "n_ratings > 0")
+        self.totals = KeyedTable(output / "means", schema, SIDE_AND_ID, "n_ratings > 0", bucket_by="id")
         start = self.ratings.start_from(ratings)
         self.totals.initialize(lambda: self._add_up(self._terms(start, "rating", 1)))
 

@@ -1,3 +1,4 @@
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -10,7 +11,7 @@ from starcast.session import concurrently
 from starcast.sources.storage import materialize, scratch_scope, shared_root
 from starcast.sources.tables import read_table
 from starcast.sources.versioned import KeyedTable
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import arrow_table, assert_same_rows, ratings_frame, run_sql, tuples, wipe
 
 
 def cluster_session(settings: dict):
@@ -57,6 +58,29 @@ def test_later_versions_win_before_and_after_compaction(spark, folder):
     assert dict(tuples(table.read(keys=spark.range(3, 9), with_deleted=True))) == {3: "a", 4: None}
 
 
+def test_a_batch_of_one_user_reads_and_compacts_only_that_users_bucket(spark, folder, configure):
+    def merge(number: int, rating: float | None) -> RatingTable:
+        table = RatingTable(folder)
+        table.compact_after = 1
+        table.merge(spark.createDataFrame(arrow_table("rating_events", [(number, 7, number % 2, rating, datetime.max)])))
+        return table
+
+    RatingTable(folder).start_from(ratings_frame(spark, [(user, 0, 3.0) for user in range(40)]))
+    configure("spark.sql.shuffle.partitions", 9)
+    merge(1, 1.0)
+    (own,) = Path(folder.path).glob("changes/version=1/bucket=*")
+    others = {file: file.read_bytes() for file in Path(folder.path).rglob("*.parquet") if file.parent.name != own.name}
+    assert wipe(others) == 3
+    merge(2, None)
+    table = merge(3, 5.0)
+    assert [path.name for path in Path(folder.path).glob("snapshots/version=2/bucket=*")] == [own.name]
+
+    for file, content in others.items():
+        file.write_bytes(content)
+    expected = [(7, 1, 5.0) if user == 7 else (user, 0, 3.0) for user in range(40)]
+    assert sorted(row[:3] for row in tuples(table.read())) == expected
+
+
 def test_an_unfinished_version_is_not_read_and_is_replaced(spark, folder):
     table = KeyedTable(folder, "id long", ["id"])
     unfinished = spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")

@@ -1,6 +1,7 @@
 """The streaming jobs under out-of-order delivery, restarts and failures."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,13 +10,14 @@ from pyspark.errors import StreamingQueryException
 from starcast.operators.factors import FactorModel
 from starcast.operators.feedback import first_answers, timeline
 from starcast.plans import inputs_sql, streams
+from starcast.session import session_setting
 from starcast.sources.storage import Folder
 from starcast.sources.tables import stream_table
 from starcast.sources.versioned import AppendTable
 from starcast.streaming.ingest import RatingFileIngest, landing_files
 from starcast.streaming.ratings import CurrentRatings
 from tests.brute_force import solve_side, vectors_by_id
-from tests.support import append_rows, arrow_table, assert_same_rows, odd_rows, run_sql, tuples, write_tables
+from tests.support import append_rows, arrow_table, assert_same_rows, odd_rows, run_sql, tuples, wipe, write_tables
 from tests.test_against_sql import STREAM_STATEMENTS
 
 FEEDS = ("rating_events", "score_requests")
@@ -105,6 +107,29 @@ def test_an_answer_may_come_at_either_end_of_the_week(spark):
     assert dict(tuples(answers.select("request_id", "delay_seconds"))) == {1: 0, 2: 1, 3: 604_800}
 
 
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_delays_ignore_daylight_saving_time(spark, tmp_path, zone):
+    times = [("09 01:30", "09 02:30"), ("09 02:30", "09 03:10"), ("02 02:45", "09 02:30")]
+    asked, rated = ([datetime.fromisoformat(f"2025-03-{time}") for time in side] for side in zip(*times))
+    requests = [(user, user, 10, at) for user, at in enumerate(asked)]
+    events = [(user, user, 10, 3.0, at) for user, at in enumerate(rated)]
+    data_dir = write_tables(tmp_path, score_requests=requests, rating_events=events)
+    with session_setting(spark, "spark.sql.session.timeZone", zone):
+        answers = streams.stream_request_feedback(spark, data_dir)
+        assert dict(tuples(answers.select("request_id", "delay_seconds"))) == {0: 3_600, 1: 2_400, 2: 603_900}
+
+
+def test_feedback_does_not_open_arrivals_that_are_too_old_to_matter(spark, tmp_path, folder):
+    january, june = datetime(2025, 1, 1), datetime(2025, 6, 1)
+    data_dir = write_tables(tmp_path, score_requests=[(1, 1, 10, january)], rating_events=[(1, 1, 10, 2.0, january)])
+    streams.stream_request_feedback(spark, data_dir, folder.path)
+    assert wipe(Path(folder.path).glob("arrivals/**/*.parquet"))
+    append_rows(tmp_path, "score_requests", [(2, 1, 10, june)])
+    append_rows(tmp_path, "rating_events", [(2, 1, 10, 4.0, june)])
+    matches = streams.stream_request_feedback(spark, data_dir, folder.path)
+    assert dict(tuples(matches.select("request_id", "rating"))) == {1: 2.0, 2: 4.0}
+
+
 def test_ingest_loads_each_file_once_under_its_own_header(spark, tmp_path, folder, configure):
     configure("spark.sql.files.maxPartitionBytes", 4_000)
     landing = tmp_path / "landing"
