@@ -1,8 +1,8 @@
 """A stored item-similarity table that follows the rating feed without being rebuilt.
 
-Beside each pair's similarity it keeps four sums over the pair's shared raters. They do not depend on the
-items' means, so a changed rating alters only the sums that it takes part in: its pairs with the same
-user's other items. The changed item's remaining pairs get their new similarity from their stored sums.
+For each pair it keeps four sums over the shared raters. They do not depend on the items' means, so a changed
+rating alters only the sums that it takes part in: its pairs with the same user's other items. For each item it
+keeps how often each rating was given. The similarity is derived from the two when the table is read.
 """
 
 from __future__ import annotations
@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numeric import as_correlation
 from starcast.operators.coraters import co_ratings
-from starcast.operators.feed import RatingTable, with_changes
-from starcast.operators.joins import lookup_each
-from starcast.operators.statistics import item_statistics
+from starcast.operators.feed import RatingTable
+from starcast.operators.joins import Lookup
 from starcast.schema import ITEM_PAIR, STARS, RatingScale
 from starcast.sources.storage import Folder, materialize
 from starcast.sources.versioned import KeyedTable
@@ -22,6 +21,8 @@ from starcast.sources.versioned import KeyedTable
 # What one shared rater adds to each sum, given their ratings x of the item and y of the neighbor.
 TERMS = {"n_coraters": "1", "item_sum": "{x}", "neighbor_sum": "{y}", "product_sum": "{x} * {y}"}
 
+TALLY_KEY = ["item_id", "rating"]
+
 # The sum of products of deviations, arranged so that no large, inexact numbers are subtracted.
 DOT = """(
     (n_coraters * product_sum - item_sum * neighbor_sum)
@@ -39,39 +40,34 @@ def _add_up(terms: DataFrame) -> DataFrame:
     return terms.groupBy(ITEM_PAIR).agg(*[F.sum(name).alias(name) for name in TERMS])
 
 
-def _with_similarity(sums: DataFrame, items: DataFrame) -> DataFrame:
-    """Add ``similarity``, and both items' rows of ``items`` as the structs ``item`` and ``neighbor``."""
-    described = items.withColumnRenamed("item_mean", "mean").drop("n_ratings")
-    tables = {
-        f"{side}_id": described.selectExpr(f"item_id AS {side}_id", f"struct(* EXCEPT (item_id)) AS {side}")
-        for side in ("item", "neighbor")
-    }
-    cosine = F.expr(f"if(n_coraters > 0, try_divide({DOT}, item.norm * neighbor.norm), NULL)")
-    measured = lookup_each(sums, tables).withColumn("similarity", cosine)
-    return measured.withColumn("similarity", as_correlation(F.col("similarity")))
+def _tally(votes: DataFrame) -> DataFrame:
+    return votes.where("rating IS NOT NULL").groupBy(TALLY_KEY).agg(F.sum("count").alias("count"))
+
+
+def _item_statistics(tallies: DataFrame) -> DataFrame:
+    """Each item's ``count``, ``mean`` and ``norm``. The norm of an item with a single value is exactly 0."""
+    means = tallies.groupBy("item_id").agg(F.expr("sum(rating * count) / sum(count) AS mean"))
+    norm = F.expr("if(count(*) = 1, 0D, sqrt(sum(count * pow(rating - mean, 2)))) AS norm")
+    by_item = tallies.join(means, "item_id").groupBy("item_id")
+    return by_item.agg(F.sum("count").alias("count"), F.max("mean").alias("mean"), norm)
 
 
 class SimilarityStore:
-    """The ratings and their pair table. A refresh counts once its ratings, which go last, are written."""
+    """The ratings, their pair sums and their tallies. A refresh counts once its ratings, which go last, are written."""
 
     def __init__(self, folder: Folder, scale: RatingScale = STARS):
-        schema = (
-            "item_id long, neighbor_id long, n_coraters long, similarity double, "
-            "item_sum double, neighbor_sum double, product_sum double"
-        )
+        sums = "n_coraters long, item_sum double, neighbor_sum double, product_sum double"
+        tallies = "item_id long, rating double, count long"
         self.ratings = RatingTable(folder / "ratings", scale)
-        self.pairs = KeyedTable(folder / "pairs", schema, ITEM_PAIR, alive="n_coraters > 0")
+        self.pairs = KeyedTable(folder / "pairs", f"item_id long, neighbor_id long, {sums}", ITEM_PAIR, "n_coraters > 0")
+        self.tallies = KeyedTable(folder / "tallies", tallies, TALLY_KEY, "count > 0")
 
     def start_from(self, ratings: DataFrame) -> None:
-        """Build the table for raw ratings, unless an earlier run has."""
+        """Build the tables for raw ratings, unless an earlier run has."""
         clean = self.ratings.start_from(ratings)
-
-        def build() -> DataFrame:
-            terms = [f"{_term(name, 'rating')} AS {name}" for name in TERMS]
-            sums = _add_up(co_ratings(clean, ["rating"]).selectExpr(*ITEM_PAIR, *terms))
-            return _with_similarity(sums, materialize(item_statistics(clean)))
-
-        self.pairs.initialize(build)
+        terms = [f"{_term(name, 'rating')} AS {name}" for name in TERMS]
+        self.pairs.initialize(lambda: _add_up(co_ratings(clean, ["rating"]).selectExpr(*ITEM_PAIR, *terms)))
+        self.tallies.initialize(lambda: clean.groupBy(TALLY_KEY).count())
 
     def refresh(self, events: DataFrame) -> None:
         """Insert, update and delete the pairs that a feed affects. Events seen before change nothing."""
@@ -81,19 +77,20 @@ class SimilarityStore:
             return
         differences = [f"{_term(name, 'rating')} - {_term(name, 'old_rating')} AS {name}" for name in TERMS]
         terms = co_ratings(self.ratings.histories(changes, version), ["rating", "old_rating"], touching="changed")
-        touched = materialize(changes.where("NOT (rating <=> old_rating)").select("item_id").distinct())
-        sums = _add_up(self._pairs_of(touched, version).union(terms.selectExpr(*ITEM_PAIR, *differences)))
-
-        current = with_changes(self.ratings.read(before=version), changes)
-        self.pairs.write(version, _with_similarity(sums, materialize(item_statistics(current))))
+        votes = changes.selectExpr("item_id", "stack(2, rating, 1, old_rating, -1) AS (rating, count)")
+        updates = (self.pairs, _add_up, terms.selectExpr(*ITEM_PAIR, *differences)), (self.tallies, _tally, votes)
+        for table, add_up, rows in updates:
+            added = materialize(add_up(rows))
+            table.write(version, add_up(added.unionByName(table.read(before=version, keys=added.select(table.key)))))
         self.ratings.write(version, changes)
 
     def read(self) -> DataFrame:
-        table = self.pairs.read(before=self.ratings.next_version())
-        return table.select(*ITEM_PAIR, "n_coraters", "similarity")
-
-    def _pairs_of(self, items: DataFrame, version: int) -> DataFrame:
-        """The stored sums of the pairs that include one of the items."""
-        marks = {key: items.selectExpr(f"item_id AS {key}", f"true AS has_{key}") for key in ITEM_PAIR}
-        marked = lookup_each(self.pairs.read(before=version), marks)
-        return marked.where("has_item_id OR has_neighbor_id").select(*ITEM_PAIR, *TERMS)
+        version = self.ratings.next_version()
+        pairs, items = self.pairs.read(before=version), materialize(_item_statistics(self.tallies.read(before=version)))
+        for side in ("item", "neighbor"):
+            # An item with many ratings is in many pairs, so the stored counts tell which keys are hot.
+            counts = items.selectExpr(f"item_id AS {side}_id", "count")
+            table = items.selectExpr(f"item_id AS {side}_id", f"struct(mean, norm) AS {side}")
+            pairs = Lookup.from_counts(counts, table, [f"{side}_id"]).join(pairs, table)
+        cosines = pairs.selectExpr(*ITEM_PAIR, "n_coraters", f"try_divide({DOT}, item.norm * neighbor.norm) AS cosine")
+        return cosines.select(*ITEM_PAIR, "n_coraters", as_correlation(F.col("cosine")).alias("similarity"))

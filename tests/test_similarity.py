@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import pytest
 
 from starcast.operators.feed import RatingTable
@@ -6,7 +8,7 @@ from starcast.operators.similarity_store import SimilarityStore
 from starcast.plans import similarity, similarity_sql
 from starcast.plans.common_sql import ALL_TRAIN, SIMILARITIES, STATISTICS
 from starcast.sources.tables import read_table
-from tests.support import SMALL_TRAIN, assert_same_rows, ratings_frame, run_sql, tuples
+from tests.support import SMALL_TRAIN, arrow_table, assert_same_rows, ratings_frame, run_sql, tuples
 
 
 def test_norms_cover_all_raters_and_amplification_keeps_the_sign(spark):
@@ -32,6 +34,15 @@ def test_the_sketch_finds_nearly_all_strong_pairs_and_measures_them_exactly(spar
     assert [row[2] for row in found] == pytest.approx([exact[row[:2]] for row in found], abs=1e-9)
 
 
+def test_one_changed_rating_writes_only_its_users_pairs_but_moves_all_of_its_items(spark, folder):
+    store = SimilarityStore(folder)
+    store.start_from(ratings_frame(spark, SMALL_TRAIN))
+    store.refresh(spark.createDataFrame(arrow_table("rating_events", [(1, 4, 20, 1.0, datetime(2025, 1, 1))])))
+    assert tuples(folder.read("pairs/changes/version=1").select("item_id", "neighbor_id")) == [(20, 30)]
+    changed = [(4, 20, 1.0) if row[:2] == (4, 20) else row for row in SMALL_TRAIN]
+    assert_same_rows(store.read(), similarity_table(ratings_frame(spark, changed)).toArrow())
+
+
 def test_refreshing_in_parts_and_after_a_stop_equals_a_rebuild(spark, odd_dir, folder):
     events = read_table(spark, odd_dir, "rating_events")
     store = SimilarityStore(folder)
