@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.operators.cleaning import audit, dedupe
+from starcast.operators.cleaning import audit, dedupe, latest_pairs
 from starcast.operators.feed import RatingTable
 from starcast.plans.common import output_folder, read_holdout
+from starcast.sources.export import write_test_pairs
 from starcast.sources.tables import read_table
 from starcast.sources.text import PAIR_FIELDS, RATING_FIELDS, parse_line_table, rejected
 
@@ -32,6 +33,13 @@ def dedupe_ratings(spark: SparkSession, data_dir: str, output: str | None = None
     return output_folder(spark, output, "clean").write("ratings", dedupe(read_table(spark, data_dir, "ratings")))
 
 
+def make_test_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Choose the latest fifth of each user's rated items for testing, and write them as text for the rating jobs."""
+    pairs = latest_pairs(read_table(spark, data_dir, "ratings"))
+    write_test_pairs(pairs, output_folder(spark, output, "test-pairs"))
+    return pairs
+
+
 def holdout_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the tables ``train`` and ``test`` for several models to share, and return both, labeled."""
     return read_holdout(spark, data_dir).save(output_folder(spark, output, "holdout")).labeled()

@@ -33,6 +33,13 @@ SELECT user_id, item_id, max(rating) AS rating, count(*) AS n_rows
 FROM ratings WHERE rating BETWEEN 0 AND 5 GROUP BY ALL
 """
 
+LATEST_PAIRS = """
+SELECT user_id, item_id, min(rated_at) AS first_rated_at
+FROM ratings WHERE rating BETWEEN 0 AND 5 GROUP BY user_id, item_id
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY first_rated_at NULLS FIRST, item_id)
+    > count(*) OVER (PARTITION BY user_id) - count(*) OVER (PARTITION BY user_id) // 5
+"""
+
 HOLDOUT_SPLIT = f"WITH {HOLDOUT} SELECT *, 'train' AS subset FROM train UNION ALL SELECT *, 'test' FROM test"
 
 MERGED_RATINGS = f"WITH {MERGED} SELECT * FROM merged"

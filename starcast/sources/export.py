@@ -1,4 +1,4 @@
-"""The CSV export of predictions, in numeric order of user, then item."""
+"""CSV exports: of predictions, in numeric order of user, then item, and of test pairs."""
 
 from __future__ import annotations
 
@@ -35,6 +35,12 @@ def write_predictions(predictions: DataFrame, output: Folder, single_file: bool
     writer.csv(output.claim(EXPORT_NAME), mode="overwrite", header=True)
 
 
+def write_test_pairs(pairs: DataFrame, output: Folder) -> None:
+    """Write, or replace, the folder ``test_pairs`` in ``output``, in the form that the rating jobs read."""
+    writer = pairs.select(PAIR).toDF(*EXPORT_HEADER[:2]).write.options(**MARK_FINISHED)
+    writer.csv(output.claim("test_pairs"), mode="overwrite", header=True)
+
+
 def read_predictions(output: Folder) -> DataFrame:
     """What an export holds, with each line's ``row_no``: its place from 1, taking files in name order."""
     lines = in_sequence(with_origin(output.spark.read.text((output / EXPORT_NAME).path)))

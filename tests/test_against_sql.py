@@ -2,8 +2,10 @@
 
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from starcast.plans import (
     baselines,
@@ -19,12 +21,14 @@ from starcast.plans import (
     streams,
     streams_sql,
 )
+from starcast.sources.storage import materialize
 from tests.support import assert_same_rows, large_scale_paths, run_sql
 
 BATCH_STATEMENTS = {
     inputs.quarantine_bad_lines: inputs_sql.BAD_LINES,
     inputs.audit_inputs: inputs_sql.INPUT_AUDIT,
     inputs.dedupe_ratings: inputs_sql.DEDUPED_RATINGS,
+    inputs.make_test_pairs: inputs_sql.LATEST_PAIRS,
     inputs.holdout_split: inputs_sql.HOLDOUT_SPLIT,
     inputs.merge_rating_events: inputs_sql.MERGED_RATINGS,
     profiles.item_profiles: profiles_sql.ITEM_PROFILES,
@@ -45,6 +49,7 @@ BATCH_STATEMENTS = {
     similarity.corater_pearson: similarity_sql.CORATER_PEARSON,
     similarity.similar_items: similarity_sql.SIMILAR_ITEMS,
     similarity.knn_recommend_items: similarity_sql.NEIGHBOR_RECOMMENDATIONS,
+    similarity.knn_ranking_quality: similarity_sql.NEIGHBOR_RANKING_QUALITY,
     similarity.refresh_item_similarity: similarity_sql.SIMILARITY_AFTER_FEED,
     knn.knn_predict_holdout: knn_sql.HOLDOUT_PREDICTIONS,
     knn.item_knn_error_report: knn_sql.ERROR_HISTOGRAM,
@@ -73,18 +78,37 @@ FIXED_ROW_REPORTS = [
 ]
 
 
+def assert_sound_plan(rows: DataFrame) -> None:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
+
+
+@contextmanager
+def checking_stored_plans():
+    """Check the plan of every table that is written, so that no step can hide behind a stored result."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer, *arguments, **options):
+        assert_sound_plan(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield
+
+
 def run_selected_jobs(request, spark, data_dir: str) -> dict[Callable, Future]:
-    """The rows and plan of each job that a selected test asks this fixture for.
+    """The rows of each job that a selected test asks this fixture for.
 
     On so few rows a job mostly waits for Spark's scheduling, so several run at once.
     """
 
     def run(job):
-        result = job(spark, data_dir)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        assert_sound_plan(result := job(spark, data_dir))
+        return result.toArrow()
 
     tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
+    with checking_stored_plans(), ThreadPoolExecutor(4) as pool:
         return {job: pool.submit(run, job) for job in (test.callspec.params["job"] for test in tests)}
 
 
@@ -105,9 +129,12 @@ def empty_runs(request, spark, empty_dir):
 
 
 def check(runs: dict[Callable, Future], job: Callable, data_dir: str) -> None:
-    rows, plan = runs[job].result()
-    assert_same_rows(rows, run_sql(STATEMENTS[job], data_dir))
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if step in plan]
+    assert_same_rows(runs[job].result(), run_sql(STATEMENTS[job], data_dir))
+
+
+def test_the_plan_check_sees_stored_steps(spark):
+    with checking_stored_plans(), pytest.raises(AssertionError):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
 
 
 @pytest.mark.parametrize("job", STATEMENTS)

@@ -6,9 +6,13 @@ import pytest
 
 from starcast import cli
 from starcast.operators.als import AlsParams
+from starcast.plans import inputs
+from starcast.plans.common_sql import parsed_lines
 from starcast.plans.rating_jobs import run_als_job
 from starcast.sources.export import read_predictions, write_predictions
-from tests.support import SMALL_TEST, SMALL_TRAIN, tuples
+from starcast.sources.text import TextOptions, read_test_pairs
+from tests.brute_force import root_mean_square
+from tests.support import SMALL_TEST, SMALL_TRAIN, run_sql, tuples
 
 
 def write_inputs(tmp_path, test=SMALL_TEST) -> list[str]:
@@ -75,6 +79,28 @@ def test_held_out_ratings_change_no_prediction_of_the_factor_job(spark, tmp_path
     assert fallbacks == [(1, 99, 10 / 3, "user_mean"), (9, 20, 3.5, "item_mean"), (9, 99, 2.5, "default")]
 
 
+@pytest.mark.parametrize(("data", "least_ratings", "bar"), [("medium_dir", 10_000, 1.1), ("large_dir", 100_000, 1.0)])
+def test_the_factor_job_holds_its_own_against_item_means(spark, request, tmp_path, folder, data, least_ratings, bar):
+    data_dir, paths = request.getfixturevalue(data), [tmp_path / "rating_lines", tmp_path / "test_pair_lines"]
+    for path in paths:
+        path.write_text("\n".join(run_sql(f"SELECT line FROM {path.name} ORDER BY line_no", data_dir)[0].to_pylist()))
+    scored = run_als_job(spark, *map(str, paths), folder.path).scored.toPandas()
+
+    usable = f"FROM ({parsed_lines('rating_lines', 3)}) WHERE status = 'loaded' AND rating BETWEEN 0 AND 5"
+    ratings = run_sql(f"SELECT user_id, item_id, max(rating) AS rating {usable} GROUP BY ALL", data_dir).to_pandas()
+    train = ratings.set_index(["user_id", "item_id"]).drop(scored.set_index(["user_id", "item_id"]).index)
+    warm = scored[scored.source == "als"]
+    by_means = warm.item_id.map(train.groupby("item_id").rating.mean())
+    assert len(train) > least_ratings
+    assert root_mean_square(warm.prediction - warm.rating) < bar * root_mean_square(by_means - warm.rating)
+
+
+def test_made_test_pairs_replace_earlier_ones_and_can_be_read_as_input(spark, small_dir, odd_dir, folder):
+    inputs.make_test_pairs(spark, small_dir, folder.path)
+    made = inputs.make_test_pairs(spark, odd_dir, folder.path).drop("first_rated_at")
+    assert sorted(tuples(read_test_pairs(f"{folder.path}/test_pairs", folder, TextOptions()))) == sorted(tuples(made))
+
+
 def test_the_legacy_fallback_reads_held_out_ratings(spark, tmp_path, folder):
     result = run_als_job(spark, *write_inputs(tmp_path), folder.path, AlsParams(iterations=1), fallback="as_coded")
     fallbacks = result.scored.where("source != 'als'").select("user_id", "item_id", "prediction")
