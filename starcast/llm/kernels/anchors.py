@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from starcast.llm.kernels.buffers import bounded_slices, flat_bytes, objects, offsets_of, run_starts
+from starcast.llm.kernels.buffers import flat_bytes, objects, offsets_of, run_starts, small_batches
 
 WINDOWS_PER_STEP = 1 << 15
 BYTES_PER_BATCH = 2 << 20
@@ -86,18 +86,12 @@ def _runs(texts: pa.RecordBatch, length: int, anchor_bytes: int) -> pa.RecordBat
     )
 
 
-def _small(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in bounded_slices(flat_bytes(batch["content"])[1], limit):
-            yield batch[part]
-
-
 def anchor_runs(batches: Iterator[pa.RecordBatch], length: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
     """The runs of windows with one anchor, in texts of at least ``length`` bytes. Each window is in exactly one.
 
     A run ``recurs`` if it proves by itself that its anchor occurs twice.
     """
-    for texts in _small(batches, BYTES_PER_BATCH if anchor_bytes < length else BYTES_PER_BATCH // 8):
+    for texts in small_batches(batches, "content", BYTES_PER_BATCH if anchor_bytes < length else BYTES_PER_BATCH // 8):
         yield _runs(texts, length, anchor_bytes)
 
 
@@ -107,7 +101,7 @@ def cut_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
     A piece is named by its 128-bit hash. Its bytes are left out if this task has lately emitted them.
     """
     emitted: set[bytes] = set()
-    for texts in _small(batches, BYTES_PER_BATCH):
+    for texts in small_batches(batches, "content", BYTES_PER_BATCH):
         text = np.repeat(np.arange(len(texts)), texts["runs"].value_lengths())
         start, n_windows, route = (field.to_numpy() for field in texts["runs"].flatten().flatten())
         stop = start + n_windows

@@ -41,6 +41,11 @@ def bounded_slices(offsets: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, in ``bounded_slices`` of a column's bytes."""
+    return (batch[part] for batch in batches for part in bounded_slices(flat_bytes(batch[column])[1], limit))
+
+
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
