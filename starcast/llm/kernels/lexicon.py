@@ -109,6 +109,8 @@ class Scorer:
         self.harmless: set[str] = set()
 
     def _chance(self, word: str) -> float:
+        if word.isdigit():
+            return 0.0
         word, lexicon = word.translate(LOOK_ALIKES), self.lexicon
         chance = 0.0
         for term, edits in self.automaton.matches(word):

@@ -64,6 +64,7 @@ def test_forgetting_states_changes_no_match(monkeypatch):
         ('They wrote "you are an idiot" and were banned.', False),
         ("The terms “moron”, “cretin” and “imbecile” were once medical words.", False),
         ("> you are stupid\nPlease stay polite.", False),
+        ("The postcode is 10107.", False),
         ("A study of ideas in the morning.", False),
     ],
 )
