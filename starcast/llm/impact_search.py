@@ -61,6 +61,7 @@ class ImpactIndex:
 
         Ties go to the smaller id, and fewer candidates give fewer rows. A query id counts once, as in ``build``.
         Components that a shorter vector lacks count as 0. Without queries or candidates there are no rows.
+        Vectors so long that a score might not fit 62 bits are an error.
         """
         if k < 1:
             raise ValueError("k must be at least 1")

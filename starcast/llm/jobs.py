@@ -11,7 +11,8 @@ from starcast.llm.language import LanguageModel
 from starcast.llm.rows import doc_id, whole_text
 from starcast.llm.token_store import TokenStore
 from starcast.llm.tokens import Tokenizer
-from starcast.sources.storage import materialize, new_folder
+from starcast.plans.common import output_folder
+from starcast.sources.storage import materialize
 from starcast.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -64,9 +65,9 @@ def standard_batches(docs: DataFrame) -> DataFrame:
     return packing.pack(encoded, tokenizer.id_bytes)
 
 
-def token_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the documents to a token store, and read back each one's place, length and checksum."""
-    folder = new_folder(spark, "tokens")
+    folder = output_folder(spark, output, "tokens")
     TokenStore.write(read_table(spark, data_dir, "documents"), standard_tokenizer(), folder)
     return TokenStore.open(folder).read().selectExpr("doc_id", "start", "n_tokens", "crc32(token_ids) AS ids_crc32")
 
@@ -130,3 +131,17 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its fingerprint and its group of near copies."""
     groups = simhash.near_copy_groups(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
+
+
+JOBS = (
+    toxicity_scores,
+    language_id,
+    exact_copies,
+    simhash_groups,
+    repeated_passages,
+    raked_mixture,
+    length_bucket_batches,
+    token_store,
+    repaired_chats,
+    impact_top_k,
+)

@@ -94,7 +94,8 @@ def test_long_conversations_are_repaired_in_parts_at_the_same_cost(spark, as_if_
 def test_the_job_keeps_every_text_and_makes_every_conversation_legal(spark, medium_dir):
     rendered = {row.conv_id: row for row in jobs.repaired_chats(spark, medium_dir).collect()}
     assert all(LEGAL.fullmatch("".join(role[0] for role in row.roles)) for row in rendered.values())
-    assert all(row.text in rendered[row.conv_id].text for row in read_table(spark, medium_dir, "conversations").collect())
+    spoken = read_table(spark, medium_dir, "conversations").collect()
+    assert all(row.text in rendered[row.conv_id].text for row in spoken)
 
 
 def test_an_empty_table(spark):

@@ -61,7 +61,8 @@ def test_odd_rows_are_packed_alike_however_they_are_partitioned(spark, odd_docs,
 
 
 def test_batches_are_padded_matrices_and_missing_ids_give_no_sequence(spark):
-    docs = spark.createDataFrame([(1, b"\xff\xfe"), (2, b"a\0b\0"), (3, None), (4, b"")], "doc_id long, token_ids binary")
+    rows = [(1, b"\xff\xfe"), (2, b"a\0b\0"), (3, None), (4, b"")]
+    docs = spark.createDataFrame(rows, "doc_id long, token_ids binary")
     (batch,) = collate(pack(docs, 2, PackingParams(n_buckets=1)), 2, pad_id=7).collect()
     matrix = np.frombuffer(batch.token_ids, "<u2").reshape(-1, batch.padded_length).tolist()
     assert sorted(zip(batch.doc_ids, batch.lengths, matrix)) == [(1, 1, [0xFEFF, 7]), (2, 2, [97, 98])]

@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -93,7 +94,7 @@ def test_odd_rows(odd_docs):
 def test_one_whole_row_of_each_group_stays(odd_docs):
     kept = simhash.drop_near_copies(odd_docs).collect()
     assert set(kept) <= set(odd_docs.collect())
-    assert sorted((row.doc_id for row in kept), key=str) == sorted([1, None, 4, 5, 6, 6, -(2**63), 7, 0, 9, 10], key=str)
+    assert Counter(row.doc_id for row in kept) == Counter([1, None, 4, 5, 6, 6, -(2**63), 7, 0, 9, 10])
 
 
 def test_an_empty_table(no_docs):

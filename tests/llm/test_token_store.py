@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starcast.llm import jobs
+from starcast.llm.__main__ import main
 from starcast.llm.kernels import encoder
 from starcast.llm.token_store import Compression, TokenStore
 from starcast.llm.tokens import Tokenizer
@@ -60,6 +61,11 @@ def test_the_job_reads_back_what_the_library_encodes(spark, small_dir, plain_ids
     assert unordered(jobs.token_store(spark, small_dir)) == unordered(expected)
 
 
+def test_the_command_line_leaves_a_store_in_its_output(small_dir, folder):
+    main(["token_store", small_dir, folder.path])
+    assert TokenStore.open(folder).index.count() == folder.read("result").count() > 0
+
+
 def test_odd_rows_survive_a_round_trip_through_several_shards(odd_docs, tokenizer, plain_ids, folder, as_if_large):
     store = TokenStore.write(odd_docs, tokenizer, folder / "with space")
     rows = store.read().orderBy("start").collect()
