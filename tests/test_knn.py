@@ -63,7 +63,8 @@ def test_an_undefined_average_can_be_left_as_nan(spark, model):
 
 
 def test_a_missing_prediction_falls_into_no_bucket(spark):
-    scored = spark.createDataFrame([(3.0, None, "als"), (3.0, 3.5, "als")], "rating double, prediction double, source string")
+    rows = [(3.0, None, "als"), (3.0, 3.5, "als")]
+    scored = spark.createDataFrame(rows, "rating double, prediction double, source string")
     assert [row.n_pairs for row in sorted(error_report(scored).collect())] == [1, 0, 0, 0, 0]
 
 

@@ -62,7 +62,8 @@ def test_a_batch_of_one_user_reads_and_compacts_only_that_users_bucket(spark, fo
     def merge(number: int, rating: float | None) -> RatingTable:
         table = RatingTable(folder)
         table.compact_after = 1
-        table.merge(spark.createDataFrame(arrow_table("rating_events", [(number, 7, number % 2, rating, datetime.max)])))
+        event = number, 7, number % 2, rating, datetime(2025, 1, 1)
+        table.merge(spark.createDataFrame(arrow_table("rating_events", [event])))
         return table
 
     RatingTable(folder).start_from(ratings_frame(spark, [(user, 0, 3.0) for user in range(40)]))
