@@ -59,11 +59,12 @@ def optimal_boundaries(lengths: Sequence[int], counts: Sequence[int], n_buckets:
 
 
 def _sequences(docs: DataFrame, id_bytes: int, max_length: int) -> DataFrame:
-    starts = F.expr(f"explode(sequence(0L, length(token_ids) DIV {id_bytes} - 1, {max_length}L))")
+    # Empty documents are left out without a filter, for which Spark would compute their ids a second time.
+    last = f"length(token_ids) DIV {id_bytes} - 1"
+    starts = F.expr(f"explode(if({last} >= 0, sequence(0L, {last}, {max_length}L), NULL))")
     cut = f"substring(token_ids, int(token_offset * {id_bytes} + 1), {max_length * id_bytes}) AS token_ids"
     return (
-        docs.where(F.length("token_ids") >= id_bytes)
-        .select(doc_id(), "token_ids", starts.alias("token_offset"))
+        docs.select(doc_id(), "token_ids", starts.alias("token_offset"))
         .selectExpr("doc_id", "token_offset", cut)
         .withColumn("n_tokens", F.expr(f"int(length(token_ids) DIV {id_bytes})"))
     )

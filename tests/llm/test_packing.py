@@ -7,8 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starcast.llm import jobs
+from starcast.llm import jobs, packing
 from starcast.llm.packing import PackingParams, collate, optimal_boundaries, pack
+from starcast.sources.storage import materialize
 from starcast.sources.tables import read_table
 from tests.llm.support import odd_documents, unordered
 
@@ -68,6 +69,18 @@ def test_batches_are_padded_matrices_and_missing_ids_give_no_sequence(spark):
     assert sorted(zip(batch.doc_ids, batch.lengths, matrix)) == [(1, 1, [0xFEFF, 7]), (2, 2, [97, 98])]
 
 
+def test_texts_are_tokenized_once(odd_docs, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr(packing, "materialize", recording)
+    jobs.standard_batches(materialize(odd_docs))
+    assert "".join(plans).count("ArrowEvalPython") == 1
+
+
 def test_an_empty_table(no_docs):
     assert jobs.standard_batches(no_docs).collect() == []
 
