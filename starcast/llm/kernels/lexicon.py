@@ -42,7 +42,7 @@ N_MIN_HASHES = 4
 class Lexicon:
     """For each term, the chance, below 1, that it makes a text toxic, and the factor on that chance for each edit.
 
-    ``innocent`` words are spelled like a term but known to be harmless.
+    ``innocent`` words resemble a term but are known to be harmless.
     """
 
     strength: Mapping[str, float]
@@ -97,9 +97,9 @@ def summaries(texts: pa.Array) -> pa.Array:
     return pa.chunked_array([pa.array([_summary(text.as_py())], kind) for text in texts], kind).combine_chunks()
 
 
-def misspelled_terms(words: pa.Array, automaton: TrieAutomaton) -> pa.Array:
-    """For each word, the terms that it could be a misspelling of."""
-    terms = [[term for term, edits in automaton.matches(word) if edits] for word in objects(words)]
+def resembled_terms(words: pa.Array, automaton: TrieAutomaton) -> pa.Array:
+    """For each word, the terms that it could be a misspelling of, and the stems that it begins with."""
+    terms = [[term for term, _ in automaton.matches(word) if term != word] for word in objects(words)]
     return pa.array(terms, pa.list_(pa.string()))
 
 
@@ -114,7 +114,7 @@ class Scorer:
         word, lexicon = word.translate(LOOK_ALIKES), self.lexicon
         chance = 0.0
         for term, edits in self.automaton.matches(word):
-            if not (edits and word in lexicon.innocent):
+            if term == word or word not in lexicon.innocent:
                 chance = max(chance, lexicon.strength[term] * lexicon.edit_factor[term] ** edits)
         return chance
 

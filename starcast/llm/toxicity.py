@@ -7,7 +7,7 @@ A short list of insults is built in. The rest of the lexicon is learned from lab
 2. Each toxic document shares one unit of blame among its candidates, by their strength, and strength follows
    blame. That removes rare words which merely accompany abuse. A word that is always outranked by one and the
    same term goes too.
-3. Words of clean documents that look like misspelled terms become exceptions. The more of them a term has, the
+3. Words of clean documents that resemble a term or a stem become exceptions. The more of them a term has, the
    less its other misspellings are trusted.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.kernels.levenshtein import STEM_MARK
-from starcast.llm.kernels.lexicon import N_MIN_HASHES, Context, Lexicon, misspelled_terms, scores, summaries
+from starcast.llm.kernels.lexicon import N_MIN_HASHES, Context, Lexicon, resembled_terms, scores, summaries
 from starcast.llm.rows import doc_id, whole_text
 from starcast.operators.ordering import top_k
 from starcast.sources.storage import materialize
@@ -40,14 +40,14 @@ LEARNED_EDIT_FACTOR = 0.25
 
 # A candidate dies out unless it draws more blame than this.
 BLAME_PRIOR = 0.5
-BLAME_ROUNDS = 50
+BLAME_ITERATIONS = 50
 
 # A term is weighed as if this many more clean documents held it, so one that was seldom seen does not convict alone.
 DOUBT = 5.0
 MIN_STRENGTH = 0.05
 
-# Two different words with a telling stem pass the threshold, even if the sample held neither.
-MIN_STEM_STRENGTH = 0.17
+# Two different words with a stem that clean documents hardly have pass the threshold, even if both words are new.
+STEM_STRENGTH = 0.2
 
 
 @dataclass(frozen=True)
@@ -67,8 +67,9 @@ class LexiconParams:
 def _examples(docs: DataFrame, labels: DataFrame, params: LexiconParams) -> DataFrame:
     """The sample without its copies and near copies: ``example``, ``toxic`` and ``words``."""
     known = labels.select(doc_id(), F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)")
-    known = known.groupBy("doc_id").agg(F.expr("max(label) = 1 AS toxic")).orderBy(F.xxhash64("doc_id"))
-    chosen = known.where("toxic").limit(params.max_toxic).union(known.where("NOT toxic").limit(params.max_clean))
+    known = known.groupBy("doc_id").agg(F.expr("max(label) = 1 AS toxic"))
+    toxic, clean = (known.where(kind).orderBy(F.xxhash64("doc_id")) for kind in ("toxic", "NOT toxic"))
+    chosen = toxic.limit(params.max_toxic).union(clean.limit(params.max_clean))
     texts = docs.select(doc_id(), whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     summary = F.arrow_udf(lambda batch: summaries(batch), "words array<string>, min_hashes array<long>")("text")
     examples = texts.select(F.xxhash64("text").alias("example"), "toxic", summary.alias("summary"))
@@ -128,12 +129,14 @@ def _strengths(examples: DataFrame, candidates: dict[str, int], params: LexiconP
     n_clean = np.array(list(candidates.values()), float)
     seeded = np.isin(list(candidates), params.seed_terms) * DOUBT * MAX_STRENGTH / (1 - MAX_STRENGTH)
     strength = np.ones(len(candidates))
-    for _ in range(BLAME_ROUNDS):
+    for _ in range(BLAME_ITERATIONS):
         claims = strength[term] * count
         blame = seeded + np.bincount(term, claims / np.bincount(example, claims)[example], len(candidates))
         strength = blame / (blame + n_clean + BLAME_PRIOR)
     strength = blame / (blame + n_clean + DOUBT)
-    least = [name.endswith(STEM_MARK) * MIN_STEM_STRENGTH for name in candidates]
+    n_toxic = np.bincount(term, count, len(candidates))
+    is_stem = np.array([name.endswith(STEM_MARK) for name in candidates])
+    least = is_stem * STEM_STRENGTH * (n_toxic / (n_toxic + n_clean + 1)) ** 2
     strength = np.where(_bystanders(example, term, strength), 0, strength.clip(least, MAX_STRENGTH))
     kept = zip(candidates, np.maximum(strength, seeded / (seeded + n_clean + DOUBT)).tolist())
     return {name: value for name, value in kept if value >= MIN_STRENGTH}
@@ -150,8 +153,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, params: LexiconParams = Le
     vocabulary = materialize(words.agg(F.expr("count_if(toxic) AS n_toxic"), F.expr("count_if(NOT toxic) AS n_clean")))
     strength = _strengths(examples, _candidates(vocabulary, params), params)
     automaton = Lexicon(strength, {}).automaton()
-    near = F.arrow_udf(lambda batch: misspelled_terms(batch, automaton), "array<string>")
-    look_alikes = vocabulary.where("n_clean > 0").select("word", F.explode(near("word")).alias("term")).collect()
+    near = F.arrow_udf(lambda batch: resembled_terms(batch, automaton), "array<string>")
+    harmless = vocabulary.where("n_clean >= n_toxic")
+    look_alikes = harmless.select("word", F.explode(near("word")).alias("term")).collect()
     crowding = Counter(row.term for row in look_alikes)
     trust = {term: SEED_EDIT_FACTOR if term in params.seed_terms else LEARNED_EDIT_FACTOR for term in strength}
     edit_factor = {term: value / (1 + crowding[term]) for term, value in trust.items()}
