@@ -19,7 +19,7 @@ SCORES_PER_CHUNK = QUERIES_PER_CHUNK * CANDIDATES_PER_STEP
 BOUND_SLACK = 1 + 1e-9
 ANGLE_SLACK = 1e-6
 
-AXIS_ROUNDS = 5
+AXIS_ITERATIONS = 5
 
 
 def _admit(best: np.ndarray, best_ids: np.ndarray, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
@@ -100,7 +100,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], n_columns: int) -> Iterator[pa.Re
 
 
 def spread_axes(sample: np.ndarray, count: int) -> np.ndarray:
-    """Axes for the directions of a random sample, by a few rounds of spherical k-means.
+    """Axes for the directions of a random sample, by a few iterations of spherical k-means.
 
     Half start at random, which serves dense regions, and half as far as possible from all others.
     """
@@ -111,7 +111,7 @@ def spread_axes(sample: np.ndarray, count: int) -> np.ndarray:
             axes[number] = directions[closeness.argmin()]
         closeness = np.maximum(closeness, directions @ axes[number])
     parts = np.array_split(directions, len(sample) * len(axes) // SCORES_PER_CHUNK + 1)
-    for _ in range(AXIS_ROUNDS):
+    for _ in range(AXIS_ITERATIONS):
         sums = np.zeros_like(axes)
         for part in parts:
             np.add.at(sums, (part @ axes.T).argmax(axis=1), part)

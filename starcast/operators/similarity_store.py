@@ -56,10 +56,10 @@ class SimilarityStore:
     """The ratings, their pair sums and their tallies. A refresh counts once its ratings, which go last, are written."""
 
     def __init__(self, folder: Folder, scale: RatingScale = STARS):
-        sums = "item_id long, neighbor_id long, n_coraters long, item_sum double, neighbor_sum double, product_sum double"
-        tallies = "item_id long, rating double, count long"
+        sums = "n_coraters long, item_sum double, neighbor_sum double, product_sum double"
+        pairs, tallies = f"item_id long, neighbor_id long, {sums}", "item_id long, rating double, count long"
         self.ratings = RatingTable(folder / "ratings", scale)
-        self.pairs = KeyedTable(folder / "pairs", sums, ITEM_PAIR, "n_coraters > 0")
+        self.pairs = KeyedTable(folder / "pairs", pairs, ITEM_PAIR, "n_coraters > 0")
         self.tallies = KeyedTable(folder / "tallies", tallies, TALLY_KEY, "count > 0")
 
     def start_from(self, ratings: DataFrame) -> None:
