@@ -30,6 +30,22 @@ MAX_BIT_DISTANCE = 2
 LANGUAGE_HOLDOUT = 1, 3
 TOXICITY_HOLDOUT = 2, 4
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session sets a limit itself, hand texts to Python 2 MB at a time. No result depends on this.
+
+    Spark's default is 64 MB, and executor and worker each keep buffers of several times the largest batch.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, "2m")
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
+    return read_table(spark, data_dir, "documents")
+
 
 def in_fold(fold: int, n_folds: int) -> Column:
     """Whether the CRC-32 of a row's id, written out, leaves this remainder. A null id is in no fold."""
@@ -68,13 +84,13 @@ def standard_batches(docs: DataFrame) -> DataFrame:
 def token_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the documents to a token store, and read back each one's place, length and checksum."""
     folder = output_folder(spark, output, "tokens")
-    TokenStore.write(read_table(spark, data_dir, "documents"), standard_tokenizer(), folder)
+    TokenStore.write(_documents(spark, data_dir), standard_tokenizer(), folder)
     return TokenStore.open(folder).read().selectExpr("doc_id", "start", "n_tokens", "crc32(token_ids) AS ids_crc32")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all repeated passages of 200 bytes go, and the SHA-256 of the rest."""
-    return substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"), min_length=200).selectExpr(
+    return substring_dedup.remove_repeats(_documents(spark, data_dir), min_length=200).selectExpr(
         "doc_id",
         "n_bytes",
         "aggregate(spans, 0L, (total, span) -> total + span.stop - span.start) AS n_removed",
@@ -85,14 +101,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's calibrated probability in the standard mix, and whether it is selected."""
-    mixture, profile = standard_mixture(read_table(spark, data_dir, "documents"))
+    mixture, profile = standard_mixture(_documents(spark, data_dir))
     weighted = profile.withColumn("probability", mixture.probability())
     return weighted.withColumn("selected", F.expr("draw < probability")).drop("draw")
 
 
 def length_bucket_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """All tokens of the documents as sequences, each with its length bucket and its slot in a batch."""
-    return standard_batches(read_table(spark, data_dir, "documents"))
+    return standard_batches(_documents(spark, data_dir))
 
 
 def repaired_chats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,14 +124,14 @@ def impact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A third of the documents is held out of the fit."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*LANGUAGE_HOLDOUT)
+    docs, held_out = _documents(spark, data_dir), in_fold(*LANGUAGE_HOLDOUT)
     predicted = LanguageModel.fit(docs.where(~held_out)).predict(docs)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, and whether that rejects it. A quarter of the labels is held out of the fit."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
     scored = toxicity.score_documents(docs, standard_lexicon(spark, data_dir))
     return scored.select("doc_id", in_fold(*TOXICITY_HOLDOUT).alias("held_out"), "score", predicted)
@@ -123,13 +139,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the copy of its text that stays, the number of copies, and the text's SHA-256."""
-    marked = exact_dedup.mark_copies(read_table(spark, data_dir, "documents"), F.sha2(whole_text(), 256))
+    marked = exact_dedup.mark_copies(_documents(spark, data_dir), F.sha2(whole_text(), 256))
     return marked.withColumnRenamed("payload", "text_sha256")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its fingerprint and its group of near copies."""
-    groups = simhash.near_copy_groups(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    groups = simhash.near_copy_groups(_documents(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.expr("lower(lpad(hex(fingerprint), 16, '0'))"))
 
 

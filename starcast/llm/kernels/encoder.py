@@ -19,7 +19,7 @@ import tokenizers
 from starcast.llm.kernels.buffers import binary_column, bounded_slices, flat_bytes, objects, offsets_of
 
 BYTES_PER_STEP = 2 << 20
-REMEMBERED_PIECES = 650_000
+REMEMBERED_PIECES = 300_000
 PIECES_PER_CALL = 256
 
 

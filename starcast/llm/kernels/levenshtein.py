@@ -7,7 +7,7 @@ from collections.abc import Mapping
 
 # A term that ends in this mark is a stem: it matches every word that begins with it, exactly.
 STEM_MARK = "-"
-MAX_STATES = 100_000
+MAX_STATES = 50_000
 
 # A trie node, the edits spent to reach it, and the letter owed after the first half of a transposition.
 Position = tuple[int, int, str]

@@ -32,7 +32,7 @@ SENTENCE_END = re.compile(r"[.!?]\s|\n")
 # The shortest terms that may be misspelled by one edit, and by two.
 EDIT_LENGTHS = (5, 9)
 CHARACTERS_PER_WORD = 24
-REMEMBERED_TOKENS = 500_000
+REMEMBERED_TOKENS = 300_000
 
 SHINGLE_WORDS = 5
 N_MIN_HASHES = 4
