@@ -16,6 +16,7 @@ from starcast.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn a lexicon from the tables ``documents`` and ``labels``, and drop the documents that it rejects."""
+    jobs.use_small_batches(spark)
     return toxicity.drop_toxic(docs, jobs.standard_lexicon(spark, sf_dir))
 
 
@@ -26,17 +27,20 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of linked SimHash fingerprints, keep the document with the smallest id."""
+    jobs.use_small_batches(spark)
     return simhash.drop_near_copies(docs, jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample half the tokens, in more even shares of source, language and topic."""
+    jobs.use_small_batches(spark)
     mixture, _ = jobs.standard_mixture(docs)
     return mixture.sample(docs, jobs.mix_attributes())
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and deal all their tokens into batches, one row per sequence."""
+    jobs.use_small_batches(spark)
     return jobs.standard_batches(docs)
 
 
