@@ -69,11 +69,11 @@ class MeanModel:
         users = prune(self.users, pairs.select("user_id"))
         return MeanModel(users, prune(self.items, pairs.select("item_id")), self.scale)
 
-    def describe(self, pairs: DataFrame) -> DataFrame:
+    def describe(self, pairs: DataFrame, like: DataFrame | None = None) -> DataFrame:
         """Add ``user_count``, ``user_mean``, ``item_count``, ``item_mean`` and ``norm``; null where cold."""
         users = self.users.withColumnRenamed("n_ratings", "user_count")
         items = self.items.withColumnRenamed("n_ratings", "item_count")
-        return lookup_each(pairs, {"item_id": items, "user_id": users})
+        return lookup_each(pairs, {"item_id": items, "user_id": users}, like=like)
 
     def classify(self, pairs: DataFrame) -> DataFrame:
         """``describe`` the pairs and add their ``status``, one of ``STATUSES``."""
@@ -84,9 +84,12 @@ class MeanModel:
         """``describe`` the pairs and add the ``prediction`` by means and its ``source``."""
         return self.describe(pairs).withColumns({"prediction": mean_prediction(self.scale), "source": mean_source()})
 
-    def fill(self, scored: DataFrame, source: str) -> DataFrame:
-        """Replace a model's null predictions by means. The others are marked with ``source``."""
-        return self.describe(scored).withColumns(
+    def fill(self, scored: DataFrame, source: str, like: DataFrame | None = None) -> DataFrame:
+        """Replace a model's null predictions by means. The others are marked with ``source``.
+
+        ``like`` are the stored pairs that were scored, as for ``lookup_each``.
+        """
+        return self.describe(scored, like).withColumns(
             {
                 "prediction": F.coalesce("prediction", mean_prediction(self.scale)),
                 "source": F.when(F.isnull("prediction"), mean_source()).otherwise(source),

@@ -131,11 +131,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
     return Lookup.prepare(rows, table, on).join(rows, table, how)
 
 
-def lookup_each(rows: DataFrame, tables: dict[str, DataFrame], how: str = "left") -> DataFrame:
-    """Several lookups, each on the column that names its table."""
+def lookup_each(
+    rows: DataFrame, tables: dict[str, DataFrame], how: str = "left", like: DataFrame | None = None
+) -> DataFrame:
+    """Several lookups, each on the column that names its table.
+
+    If the rows are costly to compute, give a stored table with the same keys as ``like``. Hot keys are sought there.
+    """
     joined = rows
     for key, table in tables.items():
-        joined = Lookup.prepare(rows, table, key).join(joined, table, how)
+        joined = Lookup.prepare(rows if like is None else like, table, key).join(joined, table, how)
     return joined
 
 
