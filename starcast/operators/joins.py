@@ -171,13 +171,14 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, sizes: DataFrame | N
     its own. ``sizes`` bounds each key's rows as ``n_left`` and ``n_right``; without it, they are estimated.
     """
     if sizes is None:
-        sides = left.selectExpr(key, "'n_left' AS side").union(right.selectExpr(key, "'n_right'"))
-        by_side = _rough_counts(sides, [key, "side"], TILE_SIDE).groupBy(key).pivot("side", ["n_left", "n_right"])
-        sizes = by_side.sum("count")
+        fraction = min(SAMPLED_ROWS_PER_HOT_KEY / TILE_SIDE, 1.0)
+        sides = left.selectExpr(key, "1 AS n_left", "0 AS n_right").union(right.selectExpr(key, "0", "1"))
+        estimates = [(F.sum(side) / fraction).alias(side) for side in ("n_left", "n_right")]
+        sizes = sides.sample(fraction, seed=0).groupBy(key).agg(*estimates)
     grids = sizes.selectExpr(
         key,
-        f"coalesce(ceil(n_left / {TILE_SIDE}), 1) AS n_tile_rows",
-        f"coalesce(ceil(n_right / {TILE_SIDE}), 1) AS n_tile_columns",
+        f"greatest(ceil(n_left / {TILE_SIDE}), 1) AS n_tile_rows",
+        f"greatest(ceil(n_right / {TILE_SIDE}), 1) AS n_tile_columns",
     )
     grids = _largest(grids.where("n_tile_rows * n_tile_columns > 1"), "n_tile_rows * n_tile_columns")
     tile = [key] if grids is None else [key, "tile_row", "tile_column"]
