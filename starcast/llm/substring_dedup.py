@@ -24,7 +24,7 @@ from starcast.llm.kernels.anchors import anchor_runs, cut_pieces, outside
 from starcast.llm.kernels.bwt import search_routes
 from starcast.llm.rows import doc_id, whole_text
 from starcast.operators.joins import lookup
-from starcast.session import session_setting
+from starcast.session import session_setting, shuffle_partitions
 from starcast.sources.storage import materialize
 
 NAME = ["high", "low"]
@@ -34,6 +34,7 @@ FREQUENT_ANCHOR = 128
 REGION_ANCHORS = 32
 
 MAX_ROUTE_BYTES = 1 << 20
+MAX_ROUTE_PIECES = 384
 
 # Every step ends in a stored table, after which its shuffle files only take up disk.
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -71,15 +72,18 @@ def _repeated_windows(texts: DataFrame, length: int, anchor_sizes: Sequence[int]
     direct = cuts = materialize(cuts)
     refined = None
     if longer:
-        sizes = cuts.select("route", *NAME, "n_bytes").distinct().groupBy("route").agg(F.sum("n_bytes").alias("size"))
-        crowded = materialize(sizes.where(f"size > {MAX_ROUTE_BYTES}").select("route"))
+        routes = cuts.select("route", *NAME, "n_bytes").distinct().groupBy("route")
+        too_large = f"sum(n_bytes) > {MAX_ROUTE_BYTES} OR count(*) > {MAX_ROUTE_PIECES} AS crowded"
+        crowded = materialize(routes.agg(F.expr(too_large)).where("crowded").select("route"))
         if not crowded.isEmpty():
             direct = lookup(cuts, crowded, "route", "left_anti")
             crowd = materialize(_distinct_pieces(lookup(cuts, crowded, "route", "left_semi")).drop("route"))
             refined = _repeated_windows(crowd, length, longer)
-    by_route = _distinct_pieces(direct).repartition("route").sortWithinPartitions("route")
-    found = by_route.mapInArrow(
-        lambda batches: search_routes(batches, length), "high long, low long, windows array<struct<start int, stop int>>"
+    # The partition count is fixed because the search costs far more per byte than Spark assumes.
+    by_route = _distinct_pieces(direct).repartition(shuffle_partitions(texts.sparkSession), "route")
+    found = by_route.sortWithinPartitions("route").mapInArrow(
+        lambda batches: search_routes(batches, length),
+        "high long, low long, windows array<struct<start int, stop int>>",
     )
     found = materialize(found if refined is None else found.union(refined))
     placed = lookup(cuts.select("text_high", "text_low", "shift", *NAME), found, NAME, "inner")
