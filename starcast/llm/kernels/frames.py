@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -13,9 +13,9 @@ import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
 
-from starcast.llm.kernels.buffers import binary_column, bounded_slices, objects, offsets_of
+from starcast.llm.kernels.buffers import binary_column, bounded_slices, objects, offsets_of, small_batches
 
-BYTES_PER_READ = 4 << 20
+BYTES_PER_STEP = 4 << 20
 
 
 def _shard_file(folder_uri: str, shard: int) -> tuple[fs.FileSystem, str]:
@@ -24,9 +24,9 @@ def _shard_file(folder_uri: str, shard: int) -> tuple[fs.FileSystem, str]:
 
 
 def write_shard(
-    batches: Iterator[pa.RecordBatch], folder_uri: str, dictionary: bytes, level: int, id_bytes: int
+    batches: Iterator[pa.RecordBatch], encode: Callable, folder_uri: str, dictionary: bytes, level: int, id_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """Write a task's documents to one shard, and yield their index entries.
+    """Encode a task's documents into one shard, and yield their index entries.
 
     The file gets its name only once it is whole, so a lost or repeated attempt cannot leave half a shard.
     """
@@ -40,8 +40,8 @@ def write_shard(
     compressor = zstandard.ZstdCompressor(level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
     n_written = n_tokens = 0
     with file_system.open_output_stream(attempt, compression=None) as file:
-        for batch in chain([first], batches):
-            arrays = objects(batch["token_ids"])
+        for batch in small_batches(chain([first], batches), "text", BYTES_PER_STEP):
+            arrays = objects(encode(batch["text"]))
             frames = [compressor.compress(ids) for ids in arrays]
             file.write(b"".join(frames))
             offsets = n_written + offsets_of([len(frame) for frame in frames])
@@ -65,7 +65,7 @@ def _adjacent(entries: pa.RecordBatch, id_bytes: int) -> Iterator[pa.RecordBatch
     gaps = np.flatnonzero((shard[1:] != shard[:-1]) | (offset[1:] != (offset + n_bytes)[:-1])) + 1
     for start, stop in zip([0, *gaps], [*gaps, len(shard)]):
         run = entries[start:stop]
-        for part in bounded_slices(offsets_of(run["n_tokens"].to_numpy() * id_bytes), BYTES_PER_READ):
+        for part in bounded_slices(offsets_of(run["n_tokens"].to_numpy() * id_bytes), BYTES_PER_STEP):
             yield run[part]
 
 

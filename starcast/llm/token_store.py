@@ -88,9 +88,10 @@ class TokenStore:
         spark, id_bytes, level = docs.sparkSession, tokenizer.id_bytes, compression.level
         texts = docs.select(doc_id(), whole_text().alias("text"))
         dictionary = train_dictionary(texts, tokenizer, compression)
-        shards = Folder(spark, folder.claim("shards")).uri
-        encoded = _in_id_order(texts).select("doc_id", tokenizer.ids(spark, F.col("text")).alias("token_ids"))
-        entries = encoded.mapInArrow(lambda rows: write_shard(rows, shards, dictionary, level, id_bytes), INDEX_SCHEMA)
+        shards, encode = Folder(spark, folder.claim("shards")).uri, tokenizer.encoder(spark)
+        entries = _in_id_order(texts).mapInArrow(
+            lambda batches: write_shard(batches, encode, shards, dictionary, level, id_bytes), INDEX_SCHEMA
+        )
         folder.write("index", _with_global_starts(materialize(entries)))
         manifest = {
             "dictionary": dictionary,
