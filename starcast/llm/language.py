@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.kernels.spectrum import Landmarks, classify, normal_equations, spectra
-from starcast.llm.rows import doc_id, whole_text
+from starcast.llm.rows import doc_id, uniform, whole_text
 from starcast.operators.ordering import top_k
 from starcast.sources.storage import materialize
 
@@ -42,11 +42,16 @@ def _examples(docs: DataFrame, params: LanguageParams) -> tuple[DataFrame, list[
     """The sampled ``text``s, each with its ``lang`` and its ``place`` in that language, and the languages."""
     labeled = docs.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
     labeled = labeled.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").withColumn("lot", F.xxhash64("text"))
-    lots = labeled.select("lang", "lot").distinct()
-    chosen = materialize(top_k(lots, ["lang"], ["lot"], params.max_per_language, "place"))
-    languages = sorted(row.lang for row in chosen.where("place = 1").limit(params.n_landmarks + 1).collect())
-    if len(languages) > params.n_landmarks:
+    lots = materialize(labeled.select("lang", "lot"))
+    counts = lots.groupBy("lang").agg(F.approx_count_distinct("lot"))
+    sizes = dict(counts.limit(params.n_landmarks + 1).collect())
+    if len(sizes) > params.n_landmarks:
         raise ValueError(f"There are more languages than the {params.n_landmarks} landmarks")
+    languages = sorted(sizes)
+    # Twice the expected cut-off is far beyond chance, and leaves a language's task few lots to rank.
+    size = F.map_from_arrays(F.lit(list(sizes)).cast("array<string>"), F.lit(list(sizes.values())).cast("array<long>"))
+    likely = lots.where(uniform("lot") * size[F.col("lang")] < 2 * params.max_per_language + 100).distinct()
+    chosen = materialize(top_k(likely, ["lang"], [uniform("lot")], params.max_per_language, "place"))
     return materialize(labeled.join(F.broadcast(chosen), ["lang", "lot"]).dropDuplicates(["lang", "lot"])), languages
 
 
