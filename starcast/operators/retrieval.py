@@ -124,7 +124,7 @@ def highest_products(queries: DataFrame, candidates: DataFrame, rank: int, n: in
     score either. Ties go to the lower ``match_id``.
     """
     level = f"int(greatest(floor(log2(length) * {LEVELS_PER_DOUBLING}), {LOWEST_LEVEL}))"
-    leveled = _with_length(candidates, rank).withColumn("level", F.expr(level))
+    leveled = materialize(_with_length(candidates, rank).withColumn("level", F.expr(level)))
     active = _with_length(queries, rank).withColumn("floor", F.lit(-math.inf))
     found: list[DataFrame] = []
     for tier in _tiers(leveled):
