@@ -16,6 +16,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job of many steps generates more classes than the 100 that Spark keeps, and would compile them repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs add no artifacts to their session, so they need no class loader of their own.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
