@@ -3,11 +3,13 @@
 For a rating r of a partner with vector v, take the row [v, r, 1]. The sum of the outer products of an
 id's rows holds all that its regression needs: the normal equations, the sum of squared ratings and the
 count. These sums, here called *moments*, can be taken over any parts of the ratings and added up later.
+
+Most ids have fewer ratings than a vector has numbers. They skip the moments, and solve one equation per rating.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -31,20 +33,44 @@ class Regression(NamedTuple):
     skipped_fold: int | None
 
 
-def _moments(rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Sum the outer products of each id's rows. Ids of equal count share one batched product."""
-    width = rows.shape[1]
-    moments = np.empty((len(counts), width, width))
+class Fit(NamedTuple):
+    """Three matrices with a row per id."""
+
+    factors: np.ndarray
+    n_ratings: np.ndarray
+    squared_error: np.ndarray
+
+
+def _stacks(rows: np.ndarray, counts: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Each run of ids of equal count, with their rows as a stack of matrices for one batched product."""
     start = 0
     for count, first, n_ids in zip(*np.unique(counts, return_index=True, return_counts=True)):
-        stack = rows[start : start + count * n_ids].reshape(n_ids, count, width)
-        np.matmul(stack.transpose(0, 2, 1).copy(), stack, out=moments[first : first + n_ids])
+        yield slice(first, first + n_ids), rows[start : start + count * n_ids].reshape(n_ids, count, -1)
         start += count * n_ids
+
+
+def _moments(rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Sum the outer products of each id's rows."""
+    moments = np.empty((len(counts), rows.shape[1], rows.shape[1]))
+    for ids, stack in _stacks(rows, counts):
+        np.matmul(stack.transpose(0, 2, 1).copy(), stack, out=moments[ids])
     return moments
 
 
-def _solve(moments: np.ndarray, model: Regression) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each id's vector, rating count and sum of squared errors, as three matrices with a row per id."""
+def _solve_by_rating(rows: np.ndarray, counts: np.ndarray, model: Regression) -> Fit:
+    """The dual form of ``_solve``: a vector is a weighted sum of its partners', and each error is penalty * weight."""
+    fits = []
+    for _, stack in _stacks(rows, counts):
+        vectors, ratings, n_ratings = stack[..., :-2], stack[..., -2:-1], stack[..., -1:].sum(axis=1)
+        penalty, transposed = model.regularization * np.maximum(n_ratings, 1), vectors.transpose(0, 2, 1).copy()
+        weights = np.linalg.solve(vectors @ transposed + penalty[..., None] * np.eye(stack.shape[1]), ratings)
+        squared_error = penalty**2 * np.square(weights).sum(axis=1)
+        fits.append(Fit((transposed @ weights)[..., 0], n_ratings.astype(np.int64), squared_error))
+    return Fit(*map(np.vstack, zip(*fits)))
+
+
+def _solve(moments: np.ndarray, model: Regression) -> Fit:
+    """Solve the normal equations that each id's moments hold."""
     rank = model.rank
     counts = np.rint(moments[:, -1, -1:])
     penalty = model.regularization * np.maximum(counts, 1)
@@ -52,19 +78,29 @@ def _solve(moments: np.ndarray, model: Regression) -> tuple[np.ndarray, np.ndarr
     left[:, range(rank), range(rank)] += penalty
     factors = np.linalg.solve(left, right[..., None])[..., 0]
     explained = (factors * (right + penalty * factors)).sum(axis=1, keepdims=True)
-    return factors, counts.astype(np.int64), np.maximum(moments[:, rank, rank, None] - explained, 0)
+    return Fit(factors, counts.astype(np.int64), np.maximum(moments[:, rank, rank, None] - explained, 0))
+
+
+def _as_rows(ids: np.ndarray, fits: Iterable[Fit], moments: pa.Array) -> pa.RecordBatch:
+    solved = [to_lists(np.hstack(column)) for column in zip(*fits)]
+    return pa.record_batch([ids, *solved, moments], names=["id", *Fit._fields, "moments"])
 
 
 def _solutions(
     ids: np.ndarray, moments: Sequence[np.ndarray], models: Sequence[Regression], keep: np.ndarray
 ) -> pa.RecordBatch:
     """Rows of ``SOLUTION_SCHEMA``, with the moments filled in for the ids marked in ``keep``."""
-    solved = [to_lists(np.hstack(column)) for column in zip(*map(_solve, moments, models))]
     kept = to_lists(np.hstack([part[keep].reshape(-1, part.shape[1] ** 2) for part in moments]))
-    return pa.record_batch(
-        [ids, *solved, kept.take(pa.array(np.cumsum(keep) - 1, mask=~keep))],
-        names=["id", "factors", "n_ratings", "squared_error", "moments"],
-    )
+    return _as_rows(ids, map(_solve, moments, models), kept.take(pa.array(np.cumsum(keep) - 1, mask=~keep)))
+
+
+def _rating_rows(block: Block, span: slice, partner_rows: np.ndarray, model: Regression) -> np.ndarray:
+    """The rows [v, r, 1] of a span of the block's ratings. Those of the skipped fold are zeros."""
+    rows = partner_rows.take(block.partners[span], axis=0)
+    rows[:, -2] = block.ratings[span]
+    if model.skipped_fold is not None:
+        rows[block.folds[span] == model.skipped_fold] = 0
+    return rows
 
 
 def solve_block(block: Block, parcels: pa.Table, models: Sequence[Regression], keep_moments: bool = False) -> pa.Table:
@@ -80,14 +116,13 @@ def solve_block(block: Block, parcels: pa.Table, models: Sequence[Regression], k
     for first in range(0, len(block.ids), IDS_PER_CHUNK):
         chunk = slice(first, min(first + IDS_PER_CHUNK, len(block.ids)))
         span = slice(bounds[chunk.start], bounds[chunk.stop])
-        moments = []
-        for model, known in zip(models, partner_rows):
-            rows = known.take(block.partners[span], axis=0)
-            rows[:, -2] = block.ratings[span]
-            if model.skipped_fold is not None:
-                rows[block.folds[span] == model.skipped_fold] = 0
-            moments.append(_moments(rows, block.counts[chunk]))
-        batches.append(_solutions(block.ids[chunk], moments, models, block.split[chunk] | keep_moments))
+        ids, counts, keep = block.ids[chunk], block.counts[chunk], block.split[chunk] | keep_moments
+        problems = ((_rating_rows(block, span, known, model), model) for known, model in zip(partner_rows, models))
+        if counts.max() < min(model.rank for model in models) and not keep.any():
+            fits = [_solve_by_rating(rows, counts, model) for rows, model in problems]
+            batches.append(_as_rows(ids, fits, pa.nulls(len(ids), pa.list_(pa.float64()))))
+        else:
+            batches.append(_solutions(ids, [_moments(rows, counts) for rows, _ in problems], models, keep))
     return pa.Table.from_batches(batches)
 
 

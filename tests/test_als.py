@@ -5,8 +5,12 @@ from itertools import islice
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from starcast.kernels import least_squares
+from starcast.kernels.arrays import to_lists
+from starcast.kernels.rating_block import Block
 from starcast.operators import als, mllib, regression
 from starcast.operators.als import AlsParams, Factorization
 from starcast.operators.factors import FactorModel
@@ -37,6 +41,21 @@ def nth_iteration(ratings, n):
     return next(islice(fixed_start_iterations(ratings), n - 1, None))
 
 
+@pytest.mark.parametrize("skipped_fold", [None, 0])
+def test_short_histories_get_the_solution_of_their_normal_equations(monkeypatch, skipped_fold):
+    monkeypatch.setattr(least_squares, "IDS_PER_CHUNK", 4)
+    rows = [(user, item, user * item % 11 / 2, (user + item) % 3) for user in range(40) for item in range(1 + user % 13)]
+    columns = dict(zip(["id", "partner_id", "rating", "fold"], zip(*rows)))
+    block = Block.lay_out(pa.table({**columns, "split": [False] * len(rows), "reader": [0] * len(rows)}))
+    vectors = to_lists(np.random.default_rng(0).normal(size=(12, 15)))
+    ids = to_lists(np.arange(1, 13)[:, None])
+    parcels = pa.table({"ids": ids, "factors": vectors, "packed": pa.nulls(12, pa.binary())})
+    models = [AlsParams(rank).regression(skipped_fold) for rank in (5, 10)]
+    short, full = (least_squares.solve_block(block, parcels, models, keep_moments) for keep_moments in (False, True))
+    for name in ("id", *least_squares.Fit._fields):
+        np.testing.assert_allclose(short[name].to_pylist(), full[name].to_pylist(), atol=1e-10)
+
+
 def test_split_ids_and_many_blocks_give_the_plain_result(spark, odd_dir, as_if_large):
     train, _ = split_rows(odd_dir)
     problem = Factorization.prepare(ratings_frame(spark, train), [AlsParams().regression()])
