@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starcast.functions.numeric import RATING_DECIMALS, amplified, as_correlation
 from starcast.operators.coldstart import MeanModel
 from starcast.operators.coraters import both_ways, co_ratings, sum_products, unit_ratings
+from starcast.operators.heavy_neighbors import leading_pairs, pairs_within_reach
 from starcast.operators.heavy_raters import set_aside_heavy, terms_on
 from starcast.operators.joins import Lookup, lookup, prune, size_in_bytes, tiled_join
 from starcast.operators.ordering import top_k
@@ -54,14 +55,33 @@ def similarity_table(ratings: DataFrame) -> DataFrame:
     return _as_similarity(sum_products(co_ratings(units, ["unit"])))
 
 
+def _best_neighbors(dots: DataFrame, k: int) -> DataFrame:
+    pairs = both_ways(_as_similarity(dots).where("similarity > 0"))
+    return top_k(pairs, ["item_id"], [F.desc("similarity"), "neighbor_id"], k, "neighbor_rank")
+
+
+def _contenders(links: DataFrame, heavy: DataFrame, k: int) -> DataFrame:
+    """From the ordinary raters' sums, the whole sums of all pairs that can be among an item's best ``k``."""
+    pairs = materialize(links.select(ITEM_PAIR).union(leading_pairs(heavy, k)).distinct())
+    parts = links.union(terms_on(pairs, heavy, "unit").selectExpr(*ITEM_PAIR, "1L", "unit * neighbor_unit"))
+    known = materialize(parts.groupBy(ITEM_PAIR).agg(*[F.sum(name).alias(name) for name in ("n_coraters", "dot")]))
+    floors = _best_neighbors(known, k).where(f"neighbor_rank = {k}").selectExpr("item_id", "similarity AS floor")
+    degrees = both_ways(links).groupBy("item_id").count()
+    others = materialize(pairs_within_reach(heavy, floors, degrees, k).join(pairs, ITEM_PAIR, "left_anti"))
+    return known.union(sum_products(terms_on(others, heavy, "unit")))
+
+
 def nearest_items(ratings: DataFrame, k: int) -> DataFrame:
     """Each item's ``k`` most similar items above 0, by ``neighbor_rank``. Ties go to the lower id.
 
-    A task that has summed pairs passes on only its best ``k`` of each item, so the pairs are never stored.
+    A task that has summed pairs passes on only its best ``k`` of each item. Heavy raters are not paired up: their
+    terms are added to the other users' pairs, and to those that a bound cannot rule out. The result is exact.
     """
     units = materialize(unit_ratings(ratings, materialize(item_statistics(ratings))).dropna())
-    pairs = _as_similarity(sum_products(co_ratings(units, ["unit"]))).where("similarity > 0")
-    best = top_k(both_ways(pairs), ["item_id"], [F.desc("similarity"), "neighbor_id"], k, "neighbor_rank")
+    users = materialize(user_statistics(units))
+    ordinary, heavy = set_aside_heavy(units, users)
+    dots = sum_products(co_ratings(ordinary, ["unit"], users=users))
+    best = _best_neighbors(dots if heavy is None else _contenders(materialize(dots), heavy, k), k)
     return best.select("item_id", "neighbor_rank", "neighbor_id", "similarity", "n_coraters")
 
 
