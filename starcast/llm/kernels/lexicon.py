@@ -6,9 +6,10 @@ import math
 import re
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import islice, repeat
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -33,6 +34,7 @@ SENTENCE_END = re.compile(r"[.!?]\s|\n")
 EDIT_LENGTHS = (5, 9)
 CHARACTERS_PER_WORD = 24
 REMEMBERED_TOKENS = 300_000
+FINDINGS_PER_BATCH = 10_000
 
 SHINGLE_WORDS = 5
 N_MIN_HASHES = 4
@@ -49,6 +51,12 @@ class Lexicon:
     edit_factor: Mapping[str, float]
     innocent: frozenset[str] = frozenset()
 
+    def __post_init__(self):
+        if not all(0 <= chance < 1 for chance in self.strength.values()):
+            raise ValueError("A term's strength must be at least 0 and below 1")
+        if not all(0 <= factor <= 1 for factor in self.edit_factor.values()):
+            raise ValueError("A term's edit factor must lie between 0 and 1")
+
     def automaton(self) -> TrieAutomaton:
         return TrieAutomaton({term: bisect_right(EDIT_LENGTHS, len(term)) for term in self.strength})
 
@@ -82,8 +90,34 @@ class Context:
         return quoted * self.quoted + reported * self.reported + addressed * self.addressed
 
 
+class Hit(NamedTuple):
+    """The term that a word most likely stands for, and the chance that the word alone is abuse."""
+
+    chance: float
+    term: str
+    edits: int
+
+
+class Finding(NamedTuple):
+    """A hit at a ``place`` among a text's words, with the ``odds`` that it is abuse in that context."""
+
+    place: int
+    start: int
+    stop: int
+    word: str
+    term: str
+    edits: int
+    quoted: bool
+    odds: float
+
+
+def _lowered(text: str) -> str:
+    """Lower case with every character in its place. Only the dotted capital I would turn into two."""
+    return text.replace("İ", "i").lower()
+
+
 def _summary(text: str) -> dict:
-    words = WORD.findall(text.lower())
+    words = WORD.findall(_lowered(text))
     shingles = [" ".join(words[n : n + SHINGLE_WORDS]) for n in range(max(len(words) - SHINGLE_WORDS, 0) + 1)]
     return {
         "words": sorted(set(" ".join(set(words)).translate(LOOK_ALIKES).split())),
@@ -108,46 +142,64 @@ class Scorer:
         self.lexicon, self.context, self.automaton = lexicon, context, lexicon.automaton()
         self.harmless: set[str] = set()
 
-    def _chance(self, word: str) -> float:
+    def _hit(self, word: str) -> Hit | None:
         if word.isdigit():
-            return 0.0
+            return None
         word, lexicon = word.translate(LOOK_ALIKES), self.lexicon
-        chance = 0.0
-        for term, edits in self.automaton.matches(word):
-            if term == word or word not in lexicon.innocent:
-                chance = max(chance, lexicon.strength[term] * lexicon.edit_factor[term] ** edits)
-        return chance
-
-    def _hits(self, text: str) -> dict[str, float]:
+        hits = [
+            Hit(lexicon.strength[term] * lexicon.edit_factor[term] ** edits, term, edits)
+            for term, edits in self.automaton.matches(word)
+            if term == word or word not in lexicon.innocent
+        ]
+        return max(hits) if hits else None
+
+    def _hits(self, text: str) -> dict[str, Hit]:
         """The words that match a term. Most tokens were seen before, and skip the automaton."""
         if len(self.harmless) > REMEMBERED_TOKENS:
             self.harmless.clear()
         hits = {}
         for token in set(split(text)) - self.harmless:
-            if found := {word: chance for word in WORD.findall(token) if (chance := self._chance(word))}:
+            if found := {word: hit for word in WORD.findall(token) if (hit := self._hit(word))}:
                 hits.update(found)
             else:
                 self.harmless.add(token)
         return hits
 
+    def findings(self, text: str) -> Iterator[Finding]:
+        text = _lowered(text)
+        if not (hits := self._hits(text)):
+            return
+        quotation_edges = [edge for quotation in QUOTATION.finditer(text) for edge in quotation.span()]
+        for place, match in enumerate(WORD.finditer(text)):
+            if hit := hits.get(match[0]):
+                quoted = bisect_right(quotation_edges, match.start()) % 2 == 1
+                odds = hit.chance / (1 - hit.chance) * math.exp(self.context.shift(text, *match.span(), quoted))
+                yield Finding(place, *match.span(), match[0], hit.term, hit.edits, quoted, odds)
+
     def score(self, text: str) -> float:
         """The chance that any word is abuse, in the worst of the text's half-overlapping passages.
 
         Each distinct word counts once, in its worst context, and all quoted words together count as one.
         """
-        text = text.lower()
-        if not (hits := self._hits(text)):
-            return 0.0
-        quotation_edges = [edge for quotation in QUOTATION.finditer(text) for edge in quotation.span()]
         passages: dict[int, dict[str | None, float]] = defaultdict(dict)
-        for place, match in enumerate(WORD.finditer(text)):
-            if chance := hits.get(match[0]):
-                quoted = bisect_right(quotation_edges, match.start()) % 2 == 1
-                odds = chance / (1 - chance) * math.exp(self.context.shift(text, *match.span(), quoted))
-                word, first = None if quoted else match[0], 2 * place // self.context.passage
-                for worst in (passages[first], passages[first + 1]):
-                    worst[word] = max(worst.get(word, 0.0), odds)
-        return 1 - min(math.prod(1 / (1 + odds) for odds in worst.values()) for worst in passages.values())
+        for finding in self.findings(text):
+            word, first = None if finding.quoted else finding.word, 2 * finding.place // self.context.passage
+            for worst in (passages[first], passages[first + 1]):
+                worst[word] = max(worst.get(word, 0.0), finding.odds)
+        chances_clean = (math.prod(1 / (1 + odds) for odds in worst.values()) for worst in passages.values())
+        return 1 - min(chances_clean, default=1.0)
+
+
+def finding_rows(batches: Iterator[pa.RecordBatch], scorer: Scorer, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """A row of ``doc_id`` and a ``Finding`` for each finding, in batches that stay small however many there are."""
+    rows = (
+        (doc_id.as_py(), *finding)
+        for batch in batches
+        for doc_id, text in zip(batch["doc_id"], batch["text"])
+        for finding in scorer.findings(text.as_py())
+    )
+    while some := list(islice(rows, FINDINGS_PER_BATCH)):
+        yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
 
 
 def scores(texts: pa.Array, lexicon: Lexicon, context: Context, shared: dict) -> pa.Array:

@@ -21,12 +21,23 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starcast.llm.kernels.levenshtein import STEM_MARK
-from starcast.llm.kernels.lexicon import N_MIN_HASHES, Context, Lexicon, resembled_terms, scores, summaries
+from starcast.llm.kernels.lexicon import (
+    N_MIN_HASHES,
+    Context,
+    Lexicon,
+    Scorer,
+    finding_rows,
+    resembled_terms,
+    scores,
+    summaries,
+)
 from starcast.llm.rows import doc_id, whole_text
 from starcast.operators.ordering import top_k
-from starcast.sources.storage import materialize
+from starcast.sources.storage import Folder, materialize
 
 # Common English insults.
 SEED_TERMS = ("asshole", "bastard", "cretin", "dumbass", "idiot", "imbecile", "moron", "scumbag", "stupid")
@@ -49,6 +60,11 @@ MIN_STRENGTH = 0.05
 # Two different words with a stem that clean documents hardly have pass the threshold, even if both words are new.
 STEM_STRENGTH = 0.2
 
+TERMS = "term string, strength double, edit_factor double"
+FINDINGS = (
+    "doc_id long, place int, start int, stop int, word string, term string, edits int, quoted boolean, odds double"
+)
+
 
 @dataclass(frozen=True)
 class LexiconParams:
@@ -162,6 +178,20 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, params: LexiconParams = Le
     return Lexicon(strength, edit_factor, frozenset(row.word for row in look_alikes))
 
 
+def save_lexicon(lexicon: Lexicon, folder: Folder) -> None:
+    """Write the tables ``terms`` and ``innocent_words``, which can be inspected, edited and used on other corpora."""
+    spark, words = folder.spark, [(word,) for word in sorted(lexicon.innocent)]
+    terms = [(term, float(chance), float(lexicon.edit_factor[term])) for term, chance in lexicon.strength.items()]
+    folder.write("terms", spark.createDataFrame(terms, TERMS))
+    folder.write("innocent_words", spark.createDataFrame(words, "word string"))
+
+
+def load_lexicon(folder: Folder) -> Lexicon:
+    terms, words = folder.read("terms").collect(), folder.read("innocent_words").collect()
+    strength, edit_factor = ({row.term: row[name] for row in terms} for name in ("strength", "edit_factor"))
+    return Lexicon(strength, edit_factor, frozenset(row.word for row in words))
+
+
 def toxicity(spark: SparkSession, text: Column, lexicon: Lexicon, context: Context = Context()) -> Column:
     """A score from 0 to 1 for a whole text that is not null."""
     shared = spark.sparkContext.broadcast({})
@@ -177,6 +207,19 @@ def score_documents(docs: DataFrame, lexicon: Lexicon, context: Context = Contex
     return docs.select(doc_id(), toxicity(docs.sparkSession, whole_text(), lexicon, context).alias("score"))
 
 
+def find_terms(docs: DataFrame, lexicon: Lexicon, context: Context = Context()) -> DataFrame:
+    """The evidence behind the scores, for audits and redaction: a row for every word that matches a term.
+
+    It holds the lower-cased ``word``, its ``place`` among the words and its characters from ``start`` up to ``stop``
+    (all from 0), the ``term``, the ``edits`` between the two, whether it is ``quoted``, and the ``odds`` of abuse.
+    Null and empty texts and an empty table give no rows, and long texts are read whole. A repeated row's findings
+    repeat. Ids may repeat or be null, and other columns are ignored.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(FINDINGS))
+    texts = docs.select(doc_id(), whole_text().alias("text"))
+    return texts.mapInArrow(lambda batches: finding_rows(batches, Scorer(lexicon, context), schema), FINDINGS)
+
+
 def drop_toxic(
     docs: DataFrame, lexicon: Lexicon, context: Context = Context(), threshold: float = THRESHOLD
 ) -> DataFrame:

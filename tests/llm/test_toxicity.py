@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from starcast.llm import jobs, toxicity
 from starcast.llm.kernels import levenshtein
 from starcast.llm.kernels.levenshtein import TrieAutomaton
-from starcast.llm.kernels.lexicon import Context, Scorer
+from starcast.llm.kernels.lexicon import Context, Lexicon, Scorer
 from starcast.sources.tables import read_table
 from tests.llm.support import documents, odd_documents, prose, unordered, with_clashing_columns
 
@@ -90,6 +90,30 @@ def test_the_job_is_accurate_on_held_out_documents(spark, large_dir):
     assert flagged[1] > 0.85 and flagged[0] < 0.01
 
 
+def test_findings_point_at_the_words_behind_a_score(spark, seeds, odd_docs, no_docs):
+    text = 'İİ 🙂 They wrote "moron". You IDOIT!'
+    docs = odd_docs.union(with_clashing_columns(documents(spark, [(None, text), *[(11, "cretin " * 6_000)] * 2])))
+    rows = toxicity.find_terms(docs, seeds).collect()
+    mentioned, aimed = sorted((row for row in rows if row.doc_id is None), key=lambda row: row.place)
+    described = [(text[row.start : row.stop], row.term, row.edits, row.quoted) for row in (mentioned, aimed)]
+    assert described == [("moron", "moron", 0, True), ("IDOIT", "idiot", 1, False)]
+    assert Scorer(seeds, Context()).score(text) == pytest.approx(1 - 1 / (1 + mentioned.odds) / (1 + aimed.odds))
+    assert len(rows) == 12_002
+    assert toxicity.find_terms(no_docs, seeds).collect() == []
+
+
+@pytest.mark.parametrize("lexicon", [Lexicon({"idiot": 0.9}, {"idiot": 1}, frozenset({"idiom"})), Lexicon({}, {})])
+def test_a_saved_lexicon_comes_back_unchanged(folder, lexicon):
+    toxicity.save_lexicon(lexicon, folder)
+    assert toxicity.load_lexicon(folder) == lexicon
+
+
+@pytest.mark.parametrize(("strength", "edit_factor"), [(1.0, 0.5), (-0.1, 0.5), (0.5, 2.0)])
+def test_weights_that_are_no_chances_are_refused(strength, edit_factor):
+    with pytest.raises(ValueError):
+        Lexicon({"idiot": strength}, {"idiot": edit_factor})
+
+
 def test_odd_rows_and_labels(spark, odd_docs):
     lexicon = toxicity.learn_lexicon(odd_docs, labels(spark, [(None, 1), (1, 1), (2, None), (4, 7), (5, 0), (5, 0)]))
     assert unordered(toxicity.score_documents(odd_docs, lexicon)) == unordered((row[0], 0.0) for row in odd_documents())
