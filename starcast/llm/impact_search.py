@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starcast.llm.kernels.impacts import index_shard, pack_queries, search_tiles
 from starcast.operators.ordering import top_k
 from starcast.session import shuffle_partitions
-from starcast.sources.storage import materialize
+from starcast.sources.storage import LARGE_ROWS, Folder, materialize
 
 # A shard is sized by its components as well as its rows, and a block of queries is this many times as large.
 SHARD_ROWS = 4_096
@@ -56,6 +56,15 @@ class ImpactIndex:
         shards, n_shards = _blocks(vectors, 1, index_shard)
         return cls(materialize(shards), n_shards)
 
+    @classmethod
+    def load(cls, folder: Folder) -> ImpactIndex:
+        shards = folder.read("impact_shards")
+        return cls(shards, shards.selectExpr("coalesce(max(block), 0) + 1").first()[0])
+
+    def save(self, folder: Folder) -> None:
+        """Write the table ``impact_shards`` for later searches. A folder that already holds one is refused."""
+        self.shards.write.options(**LARGE_ROWS).parquet(folder.claim("impact_shards"))
+
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """For each quantized query, ``query_id``, ``rank``, ``vec_id`` and ``score`` of its ``k`` best other ids.
 

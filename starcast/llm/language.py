@@ -11,19 +11,22 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.kernels.spectrum import Landmarks, classify, normal_equations, spectra
 from starcast.llm.rows import doc_id, uniform, whole_text
 from starcast.operators.ordering import top_k
-from starcast.sources.storage import materialize
+from starcast.sources.storage import Folder, materialize
 
 UNDETERMINED = "und"
 
 # Bounds how many shares of the normal equations are gathered.
 MAX_FITTING_TASKS = 32
 
+SAVED_MODEL = pa.schema({"lang": pa.string(), "max_n": pa.int32(), "weights": pa.list_(pa.float32())})
+
 
 @dataclass(frozen=True)
 class LanguageParams:
@@ -90,6 +93,22 @@ class LanguageModel:
         sums = sum(map(np.frombuffer, shares.toArrow()[0].to_pylist())).reshape(len(landmarks.gram), -1)
         return cls(languages, landmarks.fold(_solve(landmarks.gram, sums, params.regularization)), max_n)
 
+    @classmethod
+    def load(cls, folder: Folder) -> LanguageModel:
+        saved = folder.read("languages").toArrow().sort_by("lang")
+        if not saved.num_rows:
+            return cls([], None, LanguageParams.max_n)
+        weights = np.column_stack([row.values.to_numpy() for row in saved["weights"]])
+        return cls(saved["lang"].to_pylist(), weights, saved["max_n"][0].as_py())
+
+    def save(self, folder: Folder) -> None:
+        """Write the table ``languages``, with a row per language, so that unlabeled corpora need no new fit."""
+        rows = [
+            {"lang": lang, "max_n": self.max_n, "weights": self.weights[:, column].copy()}
+            for column, lang in enumerate(self.languages)
+        ]
+        folder.write("languages", folder.spark.createDataFrame(pa.Table.from_pylist(rows, SAVED_MODEL)))
+
     def _verdict(self, spark: SparkSession, text: Column) -> Column:
         if self.weights is None:
             return F.expr("struct(-1 AS class, 0D AS score)")

@@ -6,6 +6,7 @@ import pytest
 from starcast.llm import impact_search, jobs, jobs_sql
 from starcast.llm.impact_search import ImpactIndex, quantize
 from starcast.llm.kernels.impacts import Shard, search_shard
+from starcast.sources.storage import scratch_scope
 from tests.llm.support import run_sql, unordered, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -69,6 +70,17 @@ def test_odd_rows_over_many_shards_and_query_blocks(spark, monkeypatch):
     assert unordered(ImpactIndex.build(vectors).search(vectors, 7)) == unordered(expected)
 
 
+@pytest.mark.parametrize("n_vectors", [0, 30])
+def test_a_saved_index_answers_later_queries(spark, folder, monkeypatch, n_vectors):
+    monkeypatch.setattr(impact_search, "SHARD_ROWS", 2)
+    impacts = np.random.default_rng(2).integers(-9, 9, (n_vectors, 4))
+    vectors = quantize(embeddings(spark, list(enumerate((impacts / 64).tolist()))))
+    with scratch_scope(spark):
+        ImpactIndex.build(vectors).save(folder)
+    expected = brute_force(dict(enumerate(impacts.tolist())), range(n_vectors), 3)
+    assert unordered(ImpactIndex.load(folder).search(vectors, 3)) == unordered(expected)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])
 def test_no_other_row_means_no_result(spark, rows):
     vectors = quantize(embeddings(spark, rows))

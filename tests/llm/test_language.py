@@ -64,6 +64,12 @@ def test_odd_rows(odd_docs):
     assert all(0 <= row.score <= 1 and row.lang_pred in ("und", "en", "de", "fr") for row in rows)
 
 
+def test_a_saved_model_predicts_the_same(model, odd_docs, folder):
+    for fitted in (model, LanguageModel([], None, model.max_n)):
+        fitted.save(folder)
+        assert unordered(LanguageModel.load(folder).predict(odd_docs)) == unordered(fitted.predict(odd_docs))
+
+
 def test_empty_tables(spark, model, no_docs):
     assert model.predict(no_docs).collect() == []
     assert unordered(LanguageModel.fit(no_docs).predict(documents(spark, [(1, "words")]))) == [(1, "und", 0)]
