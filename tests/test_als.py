@@ -44,7 +44,8 @@ def nth_iteration(ratings, n):
 @pytest.mark.parametrize("skipped_fold", [None, 0])
 def test_short_histories_get_the_solution_of_their_normal_equations(monkeypatch, skipped_fold):
     monkeypatch.setattr(least_squares, "IDS_PER_CHUNK", 4)
-    rows = [(user, item, user * item % 11 / 2, (user + item) % 3) for user in range(40) for item in range(1 + user % 13)]
+    pairs = [(user, item) for user in range(40) for item in range(1 + user % 13)]
+    rows = [(user, item, user * item % 11 / 2, (user + item) % 3) for user, item in pairs]
     columns = dict(zip(["id", "partner_id", "rating", "fold"], zip(*rows)))
     block = Block.lay_out(pa.table({**columns, "split": [False] * len(rows), "reader": [0] * len(rows)}))
     vectors = to_lists(np.random.default_rng(0).normal(size=(12, 15)))
