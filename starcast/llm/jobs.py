@@ -102,7 +102,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's calibrated probability in the standard mix, and whether it is selected."""
     mixture, profile = standard_mixture(_documents(spark, data_dir))
-    weighted = profile.withColumn("probability", mixture.probability())
+    weighted = mixture.with_probability(profile)
     return weighted.withColumn("selected", F.expr("draw < probability")).drop("draw")
 
 

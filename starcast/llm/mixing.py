@@ -2,10 +2,11 @@
 
 The tokens are summed per combination of attribute values, and raked to the targets by iterative proportional
 fitting (Deming and Stephan, 1940). That gives one factor per value. A document's probability is the product of
-its values' factors, at most 1, so sampling is a filter and needs no join.
+its values' factors, at most 1. With few values sampling is a filter; with many, the factors are joined on.
 
 A profile is a table with one row per document, a column per attribute, and ``n_tokens``. Targets map an
 attribute's values, as strings, to their shares. The key ``None`` stands for null and for all values not named.
+Where values are too many for one process, a table of two columns, each value and its number, replaces the mapping.
 """
 
 from __future__ import annotations
@@ -15,16 +16,22 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.kernels.keywords import keywords
 from starcast.llm.rows import doc_id, uniform, whole_text
+from starcast.operators.joins import Lookup, lookup
+from starcast.sources.storage import materialize, new_folder
 
-Shares = Mapping[str | None, float]
+Shares = Mapping[str | None, float] | DataFrame
 
-# The most combinations of named values that targets may span. It bounds the table that is raked.
-MAX_CELLS = 10_000_000
+# Up to this many values, or combinations of values, are worked on in memory. More stay in Spark tables.
+GATHERED_ROWS = 250_000
+
+# Up to this many values are looked up in an expression. More are joined.
+INLINE_VALUES = 256
 
 # Keeps the factors finite when a target cannot be reached.
 MAX_LOG_FACTOR = 50.0
@@ -46,21 +53,59 @@ def _tokens() -> Column:
     return F.sum(F.greatest(F.col("n_tokens").cast("long"), F.lit(0))).alias("n_tokens")
 
 
-def tempered_shares(profile: DataFrame, attribute: str, exponent: float, keep: float, max_named: int = 200) -> Shares:
+def _table(spark: SparkSession, numbers: Shares) -> DataFrame:
+    if isinstance(numbers, Mapping):
+        columns = [pa.array(list(numbers), pa.string()), pa.array(list(numbers.values()), pa.float64())]
+        return spark.createDataFrame(pa.table(columns, ["value", "number"]))
+    return numbers.toDF("value", "number").selectExpr("string(value) AS value", "double(number) AS number")
+
+
+def _inline(numbers: Mapping[str | None, float], value: Column) -> Column:
+    named = [F.lit(part) for pair in numbers.items() if pair[0] is not None for part in pair]
+    return F.try_element_at(F.create_map(*named).cast("map<string, double>"), value)
+
+
+def _with_number(rows: DataFrame, key: str, numbers: Shares) -> DataFrame:
+    """Add the ``number`` of the value in the column ``key``. It is null unless the value is named."""
+    if isinstance(numbers, Mapping) and len(numbers) <= INLINE_VALUES:
+        return rows.withColumn("number", _inline(numbers, F.col(key)))
+    return lookup(rows, _table(rows.sparkSession, numbers).toDF(key, "number"), key)
+
+
+def _tempered_table(totals: DataFrame, exponent: float, keep: float) -> DataFrame:
+    """Raise the level of all shares until those that are not taken whole make up for those that are."""
+    budget = keep * totals.agg(_tokens()).first()[0]
+    appeal, supply = F.pow("n_tokens", float(exponent)), F.col("n_tokens") / budget
+    level, taken_before = 0.0, -1
+    while True:
+        whole = appeal * level >= supply
+        taken, rest = totals.agg(F.sum(F.col("n_tokens") * whole.cast("int")), F.sum(F.when(~whole, appeal))).first()
+        if taken <= taken_before or not rest:
+            return totals.select("value", F.least(appeal * level, supply).alias("share"))
+        level, taken_before = (1 - taken / budget) / rest, taken
+
+
+def tempered_shares(
+    profile: DataFrame, attribute: str, exponent: float, keep: float, max_named: int | None = None
+) -> Shares:
     """Shares in proportion to each value's tokens to the power ``exponent``: 1 keeps the mix, 0 levels it.
 
-    No value is asked for more than it has when ``keep`` of all tokens are sampled. The ``max_named`` largest
-    values get a share of their own, and the others one together.
+    Every value with tokens gets a share of its own, null included, in a table if there are over ``GATHERED_ROWS``.
+    No value is asked for more than it has when ``keep`` of all tokens are sampled. If ``max_named`` is given, all
+    but so many of the largest values are pooled with null.
     """
-    values = profile.groupBy(F.col(attribute).cast("string").alias("value")).agg(_tokens())
-    largest = values.where("value IS NOT NULL").orderBy(F.desc("n_tokens"), "value").limit(max_named)
-    tokens, total = dict(largest.collect()), profile.agg(_tokens()).first()[0] or 0
-    tokens[None] = total - sum(tokens.values())
-    appeal = {value: n**exponent for value, n in tokens.items() if n}
+    totals = profile.groupBy(F.col(attribute).cast("string").alias("value")).agg(_tokens()).where("n_tokens > 0")
+    if max_named is not None:
+        largest = totals.where("value IS NOT NULL").orderBy(F.desc("n_tokens"), "value").limit(max_named)
+        pooled = totals.join(largest.selectExpr("value AS named"), F.expr("value = named"), "left")
+        totals = pooled.groupBy(F.col("named").alias("value")).agg(_tokens())
+    if totals.count() > GATHERED_ROWS:
+        return _tempered_table(materialize(totals), exponent, keep)
+    rows = sorted(totals.collect(), key=lambda row: (row.n_tokens ** (1 - exponent), repr(row.value)))
+    budget, appeals = keep * sum(n for _, n in rows), np.array([n**exponent for _, n in rows], float)
     shares, left = {}, 1.0
-    for value in sorted(appeal, key=lambda value: tokens[value] / appeal[value]):
-        wanted = left * appeal[value] / sum(weight for other, weight in appeal.items() if other not in shares)
-        shares[value] = min(wanted, tokens[value] / (keep * total))
+    for (value, n), part in zip(rows, (appeals / np.cumsum(appeals[::-1])[::-1]).tolist()):
+        shares[value] = min(left * part, n / budget)
         left -= shares[value]
     return shares
 
@@ -76,67 +121,165 @@ class Mixture:
     expected: Mapping[str, Shares]
     max_error: float
 
+    def _values(self, attributes: Mapping[str, Column] | None) -> list[Column]:
+        return [(attributes or {}).get(name, F.col(name)).cast("string") for name in self.factors]
+
     def probability(self, attributes: Mapping[str, Column] | None = None) -> Column:
-        """A document's chance to be sampled. Attributes that are not given are the columns of their names."""
+        """A document's chance to be sampled. Attributes that are not given are the columns of their names.
+
+        The expression spells out every factor. ``with_probability`` suits any number of them, and tables too.
+        """
         product = F.lit(1.0)
-        for name, factors in self.factors.items():
-            value = (attributes or {}).get(name, F.col(name)).cast("string")
-            named = [F.lit(part) for pair in factors.items() if pair[0] is not None for part in pair]
-            own = F.try_element_at(F.create_map(*named).cast("map<string, double>"), value)
-            product *= F.coalesce(own, F.lit(factors[None]))
+        for value, factors in zip(self._values(attributes), self.factors.values()):
+            if not isinstance(factors, Mapping):
+                raise TypeError("Factors that are tables must be joined: use with_probability or sample")
+            product *= F.coalesce(_inline(factors, value), F.lit(factors[None]))
         return F.least(product, F.lit(1.0))
 
+    def _weighed(self, docs: DataFrame, attributes: Mapping[str, Column] | None) -> DataFrame:
+        """Each document as a ``row``, with its ``probability``."""
+        values = [value.alias(f"value_{axis}") for axis, value in enumerate(self._values(attributes))]
+        rows = docs.select(F.struct("*").alias("row"), *values, F.lit(1.0).alias("product"))
+        # A join deals out the rows of a hot value by their integer columns.
+        rows = rows.withColumn("spread", F.expr("xxhash64(string(row))"))
+        for axis, factors in enumerate(self.factors.values()):
+            unnamed = factors[None] if isinstance(factors, Mapping) else factors.where("value IS NULL").first()[1]
+            product = F.col("product") * F.coalesce("number", F.lit(unnamed))
+            rows = _with_number(rows, f"value_{axis}", factors).withColumn("product", product).drop("number")
+        return rows.selectExpr("row", "least(product, 1D) AS probability")
+
+    def with_probability(self, docs: DataFrame, attributes: Mapping[str, Column] | None = None) -> DataFrame:
+        """The documents with their chance to be sampled, in the column ``probability``."""
+        weighed = self._weighed(docs, attributes)
+        return weighed.withColumn("row", F.col("row").dropFields("probability")).select("row.*", "probability")
+
     def sample(self, docs: DataFrame, attributes: Mapping[str, Column] | None = None, seed: int = 0) -> DataFrame:
         """The documents whose ``draw`` is below their probability, with all their columns unchanged."""
-        return docs.where(draw(seed) < self.probability(attributes))
+        if all(isinstance(factors, Mapping) and len(factors) <= INLINE_VALUES for factors in self.factors.values()):
+            return docs.where(draw(seed) < self.probability(attributes))
+        weighed = self._weighed(docs, attributes).select("*", "row.doc_id", "row.text")
+        return weighed.where(draw(seed) < F.col("probability")).select("row.*")
 
 
-def _cells(profile: DataFrame, values: Mapping[str, list[str | None]]) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each combination that occurs, the place of each attribute's value in its list, and the tokens."""
-    places = []
-    for number, (name, (_, *named)) in enumerate(values.items()):
-        place = F.array_position(F.lit(named).cast("array<string>"), F.col(name).cast("string"))
-        places.append(F.coalesce(place, F.lit(0)).alias(f"place_{number}"))
-    *columns, tokens = (column.to_numpy() for column in profile.groupBy(*places).agg(_tokens()).toArrow().columns)
-    return columns, tokens.astype(np.float64)
+def _cells(profile: DataFrame, targets: Mapping[str, Shares]) -> DataFrame:
+    """For each combination that occurs, each attribute's value, or null if it is not named, and the tokens."""
+    keys = [f"value_{axis}" for axis in range(len(targets))]
+    cells = profile.groupBy(*[F.col(name).cast("string").alias(key) for name, key in zip(targets, keys)]).agg(_tokens())
+    cells = cells.withColumn("spread", F.xxhash64(*keys))
+    for key, shares in zip(keys, targets.values()):
+        named = F.when(F.col("number").isNotNull(), F.col(key))
+        cells = _with_number(cells, key, shares).withColumn(key, named).drop("number")
+    return materialize(cells.groupBy(keys).agg(_tokens()))
 
 
-def rake(
-    profile: DataFrame, targets: Mapping[str, Shares], keep: float, tolerance: float = 1e-9, max_sweeps: int = 1_000
+def _rake_in_memory(
+    cells: DataFrame, targets: Mapping[str, Shares], keep: float, tolerance: float, max_sweeps: int
 ) -> Mixture:
-    """Calibrate probabilities so that the sample is expected to hold ``keep`` of the tokens, in the target shares.
-
-    Shares are scaled to sum to 1, and values without one are not sampled. No document is drawn twice, so a value
-    that has too few tokens is taken whole and misses its target. Every row counts, repeated ones too; null or
-    negative ``n_tokens`` count as 0. An empty profile gives a mixture that expects nothing.
-    """
     values = {name: [None, *(value for value in shares if value is not None)] for name, shares in targets.items()}
-    if not (0 < keep <= 1 and values and math.prod(map(len, values.values())) <= MAX_CELLS):
-        raise ValueError(f"Raking needs 0 < keep <= 1, and targets that span 1 to {MAX_CELLS} combinations")
     goals = [np.array([targets[name].get(value, 0.0) for value in listed], float) for name, listed in values.items()]
-    if not all(np.isfinite(goal).all() and (goal >= 0).all() for goal in goals):
-        raise ValueError("Shares must be finite and not negative")
     goals = [goal / (goal.sum() or 1.0) for goal in goals]
-    places, tokens = _cells(profile, values)
+    *columns, tokens = cells.toArrow().columns
+    numbers = [{value: place for place, value in enumerate(listed)} for listed in values.values()]
+    places = [np.fromiter(map(number.get, column.to_pylist()), np.intp) for number, column in zip(numbers, columns)]
     # A fixed order of the cells makes the sums, and so the sample, the same in every run.
-    order = np.lexsort(places)
+    order, tokens = np.lexsort(places), tokens.to_numpy().astype(np.float64)
     places, supply = [place[order] for place in places], tokens[order] / (keep * tokens.sum() or 1.0)
     factors = [np.where(goal > 0, keep ** (1 / len(goals)), 0.0) for goal in goals]
 
-    def marginal(axis: int) -> np.ndarray:
+    def marginal(axis: int) -> list[np.ndarray]:
+        """The share that each value has reached, and the part of it from cells that are not taken whole."""
         probability = np.minimum(np.prod([factor[place] for factor, place in zip(factors, places)], axis=0), 1.0)
-        return np.bincount(places[axis], supply * probability, len(goals[axis]))
+        sampled = supply * probability
+        return [np.bincount(places[axis], part, len(goals[axis])) for part in (sampled, sampled * (probability < 1))]
 
     error = math.inf
     for _ in range(max_sweeps):
         for axis, goal in enumerate(goals):
-            reached = marginal(axis)
-            step = np.divide(goal, reached, out=np.ones_like(goal), where=reached > 0)
+            reached, growing = marginal(axis)
+            # Only cells that can still grow make up a shortfall, or a value that is wanted whole would never get there.
+            moving = np.where((reached < goal) & (growing > 0), growing, reached)
+            step = np.divide(goal - (reached - moving), moving, out=np.ones_like(goal), where=moving > 0)
             factors[axis] = np.minimum(factors[axis] * step, math.exp(MAX_LOG_FACTOR))
-        if (error := max(np.abs(marginal(axis) - goal).max() for axis, goal in enumerate(goals))) <= tolerance:
+        if (error := max(np.abs(marginal(axis)[0] - goal).max() for axis, goal in enumerate(goals))) <= tolerance:
             break
 
     def by_value(vectors: list[np.ndarray]) -> dict[str, Shares]:
         return {name: dict(zip(listed, vector.tolist())) for (name, listed), vector in zip(values.items(), vectors)}
 
-    return Mixture(by_value(factors), by_value([marginal(axis) for axis in range(len(goals))]), float(error))
+    return Mixture(by_value(factors), by_value([marginal(axis)[0] for axis in range(len(goals))]), float(error))
+
+
+def _rake_in_tables(
+    cells: DataFrame, targets: Mapping[str, Shares], keep: float, tolerance: float, max_sweeps: int
+) -> Mixture:
+    """The sweeps of ``_rake_in_memory`` as joins. Only the factors of the last two sweeps are stored."""
+    spark, keys = cells.sparkSession, cells.columns[:-1]
+    folder, budget = new_folder(spark, "raking"), keep * (cells.agg(_tokens()).first()[0] or 0) or 1.0
+
+    def joinable(value: str, key: str) -> Column:
+        return F.expr(f"coalesce('=' || {value}, '') AS {key}")
+
+    def first_factors(shares: Shares, key: str) -> DataFrame:
+        listed = _table(spark, shares).union(_table(spark, {None: 0.0}))
+        goal = F.sum("number") / (listed.agg(F.sum("number")).first()[0] or 1.0)
+        factor = F.when(goal > 0, keep ** (1 / len(keys))).otherwise(0.0)
+        goals = listed.groupBy("value").agg(goal.alias("goal"), factor.alias("factor"))
+        return materialize(goals.select(joinable("value", key), "*"))
+
+    supply = (F.col("n_tokens") / budget).alias("supply")
+    cells = cells.select(*[joinable(key, key) for key in keys], F.xxhash64(*keys).alias("spread"), supply)
+    factors = [first_factors(shares, key) for shares, key in zip(targets.values(), keys)]
+    lookups = [Lookup.prepare(cells, table, key) for table, key in zip(factors, keys)]
+
+    def marginal(axis: int) -> DataFrame:
+        rows = cells.withColumn("product", F.lit(1.0))
+        for key, table, prepared in zip(keys, factors, lookups):
+            rows = prepared.join(rows, table.select(key, "factor"))
+            rows = rows.withColumn("product", F.expr("product * factor")).drop("factor")
+        reached = F.expr("sum(supply * least(product, 1)) AS reached")
+        sums = rows.groupBy(keys[axis]).agg(reached, F.expr("sum(if(product < 1, supply * product, 0)) AS growing"))
+        return factors[axis].join(sums, keys[axis], "left").fillna(0.0, ["reached", "growing"])
+
+    def largest_gap(tables: list[DataFrame]) -> float:
+        return max(table.agg(F.max("gap")).first()[0] for table in tables)
+
+    gap, moving = F.expr("abs(reached - goal)"), "if(reached < goal AND growing > 0, growing, reached)"
+    step = f"coalesce(try_divide(goal - (reached - {moving}), {moving}), 1)"
+    factor = F.expr(f"least(factor * {step}, exp({MAX_LOG_FACTOR})) AS factor")
+    for sweep in range(max_sweeps):
+        for axis, key in enumerate(keys):
+            stepped = marginal(axis).select(key, "value", "goal", factor, gap.alias("gap"))
+            factors[axis] = folder.write(f"factors_{axis}_{sweep % 2}", stepped)
+        if largest_gap(factors) <= tolerance:
+            break
+    fitted = [materialize(marginal(axis).withColumn("gap", gap)) for axis in range(len(keys))]
+
+    def by_value(column: str) -> dict[str, Shares]:
+        return {name: table.selectExpr("value", column) for name, table in zip(targets, fitted)}
+
+    return Mixture(by_value("factor"), by_value("reached AS share"), largest_gap(fitted))
+
+
+def _are_valid(shares: Shares) -> bool:
+    if isinstance(shares, Mapping):
+        return all(0 <= share < math.inf for share in shares.values())
+    return _table(shares.sparkSession, shares).where("(number >= 0 AND number < double('inf')) IS NOT TRUE").isEmpty()
+
+
+def rake(
+    profile: DataFrame, targets: Mapping[str, Shares], keep: float, tolerance: float = 1e-9, max_sweeps: int = 1_000
+) -> Mixture:
+    """Calibrate probabilities so that the sample is expected to hold ``keep`` of the tokens, in the target shares.
+
+    Shares are scaled to sum to 1, and values without one are not sampled. No document is drawn twice, so a value
+    that has too few tokens is taken whole and misses its target. Every row counts, repeated ones too; null or
+    negative ``n_tokens`` count as 0. An empty profile gives a mixture that expects nothing.
+    The mixture holds tables if a target is one, or if over ``GATHERED_ROWS`` combinations occur.
+    """
+    if not (0 < keep <= 1 and targets):
+        raise ValueError("Raking needs 0 < keep <= 1, and targets for at least one attribute")
+    if not all(map(_are_valid, targets.values())):
+        raise ValueError("Shares must be finite and not negative")
+    cells = _cells(profile, targets)
+    few = all(isinstance(shares, Mapping) for shares in targets.values()) and cells.count() <= GATHERED_ROWS
+    return (_rake_in_memory if few else _rake_in_tables)(cells, targets, keep, tolerance, max_sweeps)

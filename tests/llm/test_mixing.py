@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.llm import jobs, mixing
-from tests.llm.support import documents, unordered
+from tests.llm.support import documents, unordered, with_clashing_columns
 
 TARGETS = {"source": {"web": 2, "books": 1, None: 1}, "lang": {"en": 0.6, "de": 0.4}, "topic": {"0": 1, "1": 1, "2": 1}}
 
@@ -56,6 +56,54 @@ def test_tempered_shares_never_exceed_the_supply_and_pool_the_rest(spark):
     assert level == pytest.approx({"a": 0.8, "b": 0.128, None: 0.072})
 
 
+def test_hundreds_of_equal_sources_are_sampled_alike(spark, folder):
+    docs = documents(spark, [(n, "some words", "en", f"site{n}" if n else None) for n in range(300)])
+    folder.write("documents.parquet", docs)
+    rows = jobs.raked_mixture(spark, folder.path).toPandas()
+    assert list(rows.probability) == pytest.approx([0.5] * 300)
+    sample = jobs.standard_mixture(docs)[0].sample(with_clashing_columns(docs), jobs.mix_attributes())
+    chosen = docs.where(F.col("doc_id").isin(rows.doc_id[rows.selected].tolist()))
+    assert unordered(sample) == unordered(with_clashing_columns(chosen))
+
+
+def test_a_long_tail_of_sources_is_kept_whole_and_every_marginal_is_met(spark):
+    sizes = {f"site{rank}": 10**7 // rank for rank in range(1, 1_001)}
+    rows = [(source, "en", n - 1 if n > 10**5 else 1) for source, n in sizes.items()]
+    rows += [(source, "de", sizes[source] - n) for source, _, n in rows]
+    tail = spark.createDataFrame(rows, "source string, lang string, n_tokens long")
+    targets = {"source": mixing.tempered_shares(tail, "source", 0.5, keep=0.5)}
+    weighed = mixing.rake(tail, targets, keep=0.5).with_probability(tail).toPandas()
+    sampled = (weighed.probability * weighed.n_tokens).groupby(weighed.source).sum()
+    level = sampled["site1"] / sizes["site1"] ** 0.5
+    assert sampled.to_dict() == pytest.approx({source: min(level * n**0.5, n) for source, n in sizes.items()})
+    assert sampled.sum() == pytest.approx(sum(sizes.values()) / 2)
+    assert sampled["site201"] == pytest.approx(sizes["site201"])
+
+
+def test_a_value_that_is_wanted_whole_keeps_its_smallest_cell(spark):
+    rows = [("big", "en", 9 * 10**6), ("big", "de", 10**6), ("small", "de", 10**5), ("small", "en", 1)]
+    sizes = spark.createDataFrame(rows, "source string, lang string, n_tokens long")
+    targets = {name: mixing.tempered_shares(sizes, name, jobs.MIX_EXPONENTS[name], 0.5) for name in ("source", "lang")}
+    weighed = mixing.rake(sizes, targets, keep=0.5).with_probability(sizes)
+    assert [row.probability for row in weighed.where("source = 'small'").collect()] == pytest.approx([1, 1], abs=0.01)
+
+
+def test_tables_give_the_same_mixture_as_memory(profile, as_if_large, monkeypatch):
+    def fit() -> tuple[mixing.Shares, mixing.Mixture]:
+        sources = mixing.tempered_shares(profile, "source", 0.2, keep=0.5)
+        return sources, mixing.rake(profile, {"source": sources, "topic": {"0": 1, None: 3}}, keep=0.5, max_sweeps=3)
+
+    sources, gathered = fit()
+    monkeypatch.setattr(mixing, "GATHERED_ROWS", 2)
+    table, joined = fit()
+    assert dict(table.collect()) == pytest.approx(sources)
+    assert joined.max_error == pytest.approx(gathered.max_error)
+    for name in gathered.factors:
+        assert dict(joined.factors[name].collect()) == pytest.approx(gathered.factors[name])
+        assert dict(joined.expected[name].collect()) == pytest.approx(gathered.expected[name])
+    assert unordered(joined.sample(profile)) == unordered(gathered.sample(profile))
+
+
 def test_texts_with_one_keyword_share_a_topic(spark):
     docs = documents(spark, enumerate(["Glaciers, glaciers and rivers", "of the of glaciers", "rivers", None, "a b"]))
     topics = [row[0] for row in docs.select(mixing.keyword_topic(F.col("text"), 1_000)).collect()]
