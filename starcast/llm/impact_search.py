@@ -39,9 +39,9 @@ def _blocks(vectors: DataFrame, shards_per_block: int, pack: Callable) -> tuple[
     """One row of packed ``arrays`` per ``block``, and the number of blocks."""
     n_rows, width = vectors.selectExpr("count(*)", "coalesce(max(size(impacts)), 0)").first()
     n_blocks = max(math.ceil(n_rows * max(1 / SHARD_ROWS, width / SHARD_COMPONENTS) / shards_per_block), 1)
-    # Reducing each id to one vector first keeps a mass of repeated rows out of any one block.
-    distinct = vectors.groupBy("vec_id").agg(F.max("impacts").alias("impacts"))
-    dealt = distinct.withColumn("block", F.expr(f"int(pmod(xxhash64(vec_id), {n_blocks}))"))
+    # Neither a mass of repeated rows nor the many vectors of one id may land in one block.
+    distinct = vectors.select("vec_id", "impacts").distinct()
+    dealt = distinct.withColumn("block", F.expr(f"int(pmod(xxhash64(vec_id, impacts), {n_blocks}))"))
     return dealt.groupBy("block").applyInArrow(lambda rows: pack(rows), "block int, arrays binary"), n_blocks
 
 
@@ -52,7 +52,7 @@ class ImpactIndex:
 
     @classmethod
     def build(cls, vectors: DataFrame) -> ImpactIndex:
-        """Index every row of ``quantize``. An id counts once, with the greatest of its vectors in array order."""
+        """Index every row of ``quantize``. Identical rows count once, and an id may have several vectors."""
         shards, n_shards = _blocks(vectors, 1, index_shard)
         return cls(materialize(shards), n_shards)
 
@@ -66,9 +66,11 @@ class ImpactIndex:
         self.shards.write.options(**LARGE_ROWS).parquet(folder.claim("impact_shards"))
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
-        """For each quantized query, ``query_id``, ``rank``, ``vec_id`` and ``score`` of its ``k`` best other ids.
+        """For each quantized query, ``query_id``, ``rank``, ``vec_id`` and ``score`` of its ``k`` best candidates.
 
-        Ties go to the smaller id, and fewer candidates give fewer rows. A query id counts once, as in ``build``.
+        Every distinct vector of another id is a candidate, so an id with several can be listed more than once.
+        Identical queries count once, and a query id with several vectors gets the ``k`` best pairs of them all.
+        Ties go to the smaller id, and fewer candidates give fewer rows.
         Components that a shorter vector lacks count as 0. Without queries or candidates there are no rows.
         Vectors so long that a score might not fit 62 bits are an error.
         """

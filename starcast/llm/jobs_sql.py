@@ -13,10 +13,9 @@ WINDOW copies AS (PARTITION BY text)
 
 TOP_INNER_PRODUCTS = """
 WITH vectors AS (
-    SELECT vec_id, max([floor(64 * x::DOUBLE) FOR x IN embedding]) AS impacts
+    SELECT DISTINCT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS impacts
     FROM embeddings
     WHERE vec_id IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
-    GROUP BY vec_id
 ),
 scored AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.impacts, c.impacts)::BIGINT AS score

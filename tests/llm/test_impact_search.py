@@ -1,6 +1,8 @@
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from starcast.llm import impact_search, jobs, jobs_sql
@@ -23,6 +25,16 @@ def brute_force(vectors: dict[int, list[int]], queries, k: int) -> list[tuple]:
     return rows
 
 
+def best_pairs(rows: list[tuple[int, list[float]]], k: int) -> list[tuple]:
+    """Like ``brute_force``, for embeddings whose ids may repeat. Every row is a query."""
+    vectors, best = {(key, tuple(math.floor(64 * x) for x in v)) for key, v in rows}, []
+    for query in {key for key, _ in vectors}:
+        own = [v for key, v in vectors if key == query]
+        scores = [(-sum(a * b for a, b in zip(q, v)), key) for q in own for key, v in vectors if key != query]
+        best += [(query, rank, key, -score) for rank, (score, key) in enumerate(sorted(scores)[:k], 1)]
+    return best
+
+
 SHAPES = {
     "dense": lambda draw: draw.normal(0, 8, (300, 24)),
     "ties": lambda draw: draw.integers(-1, 2, (300, 3)),
@@ -66,10 +78,26 @@ def test_odd_rows_over_many_shards_and_query_blocks(spark, monkeypatch):
     usable |= {-(2**63): usable[0], 2**63 - 1: [], 50: [0.5], 51: [-0.001] * 3_000, 52: [0.0] * 6}
     unusable = [(None, usable[1]), (60, None), (61, [None, 1.0]), (62, [math.nan]), (63, [-math.inf, 1.0])]
     vectors = quantize(embeddings(spark, [*usable.items(), (3, usable[3]), (50, [0.25]), *unusable]))
-    expected = brute_force({key: [math.floor(64 * x) for x in v] for key, v in usable.items()}, usable, 7)
+    expected = best_pairs([*usable.items(), (50, [0.25])], 7)
     assert unordered(ImpactIndex.build(vectors).search(vectors, 7)) == unordered(expected)
 
 
+def test_every_vector_of_an_id_is_a_candidate(spark, tmp_path):
+    rows = {"vec_id": [0, 1, 1, 1, 2], "embedding": [[0.0, 1.0], [1.0, 0.0], [0.0, 1.0], [0.0, 1.0], [0.0, 0.5]]}
+    pq.write_table(pa.table(rows), tmp_path / "embeddings.parquet")
+    found = jobs.impact_top_k(spark, str(tmp_path))
+    assert unordered(found) == [(0, 1, 1, 4_096), (0, 2, 2, 2_048), (0, 3, 1, 0)]
+    assert_same_rows(found, run_sql(jobs_sql.TOP_INNER_PRODUCTS, str(tmp_path), "embeddings"))
+
+
+@pytest.mark.parametrize("shard_rows", [6, 4_096])
+def test_one_id_may_hold_most_vectors(spark, monkeypatch, shard_rows):
+    monkeypatch.setattr(impact_search, "SHARD_ROWS", shard_rows)
+    rows = list(zip([7] * 50 + [1, 2, 9] * 3, (np.random.default_rng(3).integers(-2, 3, (59, 3)) / 64).tolist()))
+    vectors = quantize(embeddings(spark, rows))
+    assert unordered(ImpactIndex.build(vectors).search(vectors, 4)) == unordered(best_pairs(rows, 4))
+
+
 @pytest.mark.parametrize("n_vectors", [0, 30])
 def test_a_saved_index_answers_later_queries(spark, folder, monkeypatch, n_vectors):
     monkeypatch.setattr(impact_search, "SHARD_ROWS", 2)
