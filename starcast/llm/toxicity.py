@@ -7,8 +7,8 @@ A short list of insults is built in. The rest of the lexicon is learned from lab
 2. Each toxic document shares one unit of blame among its candidates, by their strength, and strength follows
    blame. That removes rare words which merely accompany abuse. A word that is always outranked by one and the
    same term goes too.
-3. Words of clean documents that resemble a term or a stem become exceptions. The more of them a term has, the
-   less its other misspellings are trusted.
+3. Words of clean documents that resemble a term or a stem become exceptions. The more often new ones turn up,
+   for each abusive use of the term, the less its other misspellings are trusted.
 """
 
 from __future__ import annotations
@@ -45,9 +45,11 @@ SEED_TERMS = ("asshole", "bastard", "cretin", "dumbass", "idiot", "imbecile", "m
 THRESHOLD = 0.3
 MAX_STRENGTH = 0.9
 
-# A lone misspelling of a seed term passes the threshold. One of a learned term needs a second sign.
-SEED_EDIT_FACTOR = 0.6
-LEARNED_EDIT_FACTOR = 0.25
+# A lone misspelling of a strong term, seeded or learned, passes the threshold. One of a weak term needs a second sign.
+EDIT_FACTOR = 0.6
+
+# The share of a term's abusive uses that is assumed to be misspelled.
+MISSPELLED_SHARE = 0.1
 
 # A candidate dies out unless it draws more blame than this.
 BLAME_PRIOR = 0.5
@@ -57,6 +59,9 @@ BLAME_ITERATIONS = 50
 DOUBT = 5.0
 MIN_STRENGTH = 0.05
 
+# A seed term is weighed as if this many more toxic documents held it.
+SEED_USES = DOUBT * MAX_STRENGTH / (1 - MAX_STRENGTH)
+
 # Two different words with a stem that clean documents hardly have pass the threshold, even if both words are new.
 STEM_STRENGTH = 0.2
 
@@ -143,7 +148,7 @@ def _strengths(examples: DataFrame, candidates: dict[str, int], params: LexiconP
     example, term, count = (c.to_numpy() for c in uses.toArrow().sort_by([(c, "ascending") for c in uses.columns]))
     example = np.unique(example, return_inverse=True)[1]
     n_clean = np.array(list(candidates.values()), float)
-    seeded = np.isin(list(candidates), params.seed_terms) * DOUBT * MAX_STRENGTH / (1 - MAX_STRENGTH)
+    seeded = np.isin(list(candidates), params.seed_terms) * SEED_USES
     strength = np.ones(len(candidates))
     for _ in range(BLAME_ITERATIONS):
         claims = strength[term] * count
@@ -171,10 +176,12 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, params: LexiconParams = Le
     automaton = Lexicon(strength, {}).automaton()
     near = F.arrow_udf(lambda batch: resembled_terms(batch, automaton), "array<string>")
     harmless = vocabulary.where("n_clean >= n_toxic")
-    look_alikes = harmless.select("word", F.explode(near("word")).alias("term")).collect()
-    crowding = Counter(row.term for row in look_alikes)
-    trust = {term: SEED_EDIT_FACTOR if term in params.seed_terms else LEARNED_EDIT_FACTOR for term in strength}
-    edit_factor = {term: value / (1 + crowding[term]) for term, value in trust.items()}
+    look_alikes = harmless.select("word", "n_clean", F.explode(near("word")).alias("term")).collect()
+    # Known look-alikes are exempt. Those seen just once tell how often an unknown one turns up (Good, 1953).
+    novel = Counter(row.term for row in look_alikes if row.n_clean == 1)
+    seen = dict(vocabulary.where(F.col("word").isin(*strength)).select("word", "n_toxic").collect())
+    uses = {term: seen.get(term, 0) + (SEED_USES if term in params.seed_terms else 1) for term in strength}
+    edit_factor = {term: EDIT_FACTOR / (1 + novel[term] / (MISSPELLED_SHARE * n)) for term, n in uses.items()}
     return Lexicon(strength, edit_factor, frozenset(row.word for row in look_alikes))
 
 

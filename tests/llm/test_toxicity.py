@@ -82,6 +82,18 @@ def test_terms_and_look_alikes_are_learned_but_bystanders_are_not(spark):
     assert [scorer.score(text) >= toxicity.THRESHOLD for text in texts] == [True, True, False, False, False]
 
 
+def test_lone_misspellings_are_discounted_by_the_rate_of_new_look_alikes(spark):
+    toxic = [f"{prose(n, 30)} {'grobnak' if n % 2 else 'zelphor'}" for n in range(120)]
+    look_alikes = ["idiom", "grobnik", *[f"zelpho{letter}" for letter in "abcdefghijkl"]]
+    look_alikes += [f"grobna{letter}" for letter in "abcdefghij"] * 30
+    clean = [f"{prose(n, 40)} {word}" for n, word in enumerate(look_alikes, 200)]
+    marks = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
+    scorer = Scorer(toxicity.learn_lexicon(documents(spark, enumerate(toxic + clean)), labels(spark, marks)), Context())
+    texts = ["what an idoit", "what a grobnack", "what a zelphor", "what a zelphoz"]
+    assert [scorer.score(text) >= toxicity.THRESHOLD for text in texts] == [True, True, True, False]
+    assert scorer.score(" ".join(look_alikes)) == 0
+
+
 def test_the_job_is_accurate_on_held_out_documents(spark, large_dir):
     rows = jobs.toxicity_scores(spark, large_dir).join(read_table(spark, large_dir, "labels"), "doc_id").toPandas()
     assert list(rows.held_out) == [zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in rows.doc_id]
