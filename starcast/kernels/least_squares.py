@@ -49,7 +49,7 @@ def _stacks(rows: np.ndarray, counts: np.ndarray) -> Iterator[tuple[slice, np.nd
         start += count * n_ids
 
 
-def _moments(rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def moments_of(rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Sum the outer products of each id's rows."""
     moments = np.empty((len(counts), rows.shape[1], rows.shape[1]))
     for ids, stack in _stacks(rows, counts):
@@ -58,7 +58,7 @@ def _moments(rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _solve_by_rating(rows: np.ndarray, counts: np.ndarray, model: Regression) -> Fit:
-    """The dual form of ``_solve``: a vector is a weighted sum of its partners', and each error is penalty * weight."""
+    """The dual form of ``solve_equations``: a vector is a weighted sum of its partners', and each error is penalty * weight."""
     fits = []
     for _, stack in _stacks(rows, counts):
         vectors, ratings, n_ratings = stack[..., :-2], stack[..., -2:-1], stack[..., -1:].sum(axis=1)
@@ -69,7 +69,7 @@ def _solve_by_rating(rows: np.ndarray, counts: np.ndarray, model: Regression) ->
     return Fit(*map(np.vstack, zip(*fits)))
 
 
-def _solve(moments: np.ndarray, model: Regression) -> Fit:
+def solve_equations(moments: np.ndarray, model: Regression) -> Fit:
     """Solve the normal equations that each id's moments hold."""
     rank = model.rank
     counts = np.rint(moments[:, -1, -1:])
@@ -91,7 +91,7 @@ def _solutions(
 ) -> pa.RecordBatch:
     """Rows of ``SOLUTION_SCHEMA``, with the moments filled in for the ids marked in ``keep``."""
     kept = to_lists(np.hstack([part[keep].reshape(-1, part.shape[1] ** 2) for part in moments]))
-    return _as_rows(ids, map(_solve, moments, models), kept.take(pa.array(np.cumsum(keep) - 1, mask=~keep)))
+    return _as_rows(ids, map(solve_equations, moments, models), kept.take(pa.array(np.cumsum(keep) - 1, mask=~keep)))
 
 
 def _rating_rows(block: Block, span: slice, partner_rows: np.ndarray, model: Regression) -> np.ndarray:
@@ -108,8 +108,13 @@ def solve_block(block: Block, parcels: pa.Table, models: Sequence[Regression], k
 
     Ids that are split over several blocks keep their moments, for ``merge_moments`` to finish.
     """
-    ends = np.cumsum([model.rank for model in models])
-    by_model = np.split(block.partner_vectors(settle_parcels(parcels, models), ends[-1]), ends[:-1], axis=1)
+    vectors = block.partner_vectors(settle_parcels(parcels, models), sum(model.rank for model in models))
+    return solve_given(block, vectors, models, keep_moments)
+
+
+def solve_given(block: Block, given: np.ndarray, models: Sequence[Regression], keep_moments: bool = False) -> pa.Table:
+    """``solve_block`` from a matrix with a row for each of the block's ``partner_ids``."""
+    by_model = np.split(given, np.cumsum([model.rank for model in models])[:-1], axis=1)
     partner_rows = [np.column_stack([vectors, np.ones((len(vectors), 2))]) for vectors in by_model]
     bounds = np.concatenate([[0], np.cumsum(block.counts)])
     batches = []
@@ -122,7 +127,7 @@ def solve_block(block: Block, parcels: pa.Table, models: Sequence[Regression], k
             fits = [_solve_by_rating(rows, counts, model) for rows, model in problems]
             batches.append(_as_rows(ids, fits, pa.nulls(len(ids), pa.list_(pa.float64()))))
         else:
-            batches.append(_solutions(ids, [_moments(rows, counts) for rows, _ in problems], models, keep))
+            batches.append(_solutions(ids, [moments_of(rows, counts) for rows, _ in problems], models, keep))
     return pa.Table.from_batches(batches)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from starcast.kernels.arrays import to_lists, to_matrix
+from starcast.kernels.payloads import pack, unpack
 
 BLOCK_SCHEMA = "block int, partner_ids array<long>, arrays binary"
 
@@ -93,13 +93,10 @@ class Block(NamedTuple):
 
 def pack_block(ratings: pa.Table) -> pa.Table:
     """A block's ratings as one row of ``BLOCK_SCHEMA``."""
-    block, arrays = Block.lay_out(ratings), io.BytesIO()
-    for array in block:
-        np.save(arrays, array)
+    block = Block.lay_out(ratings)
     partner_ids = to_lists(block.partner_ids[None])
-    return pa.table({"block": ratings["block"][:1], "partner_ids": partner_ids, "arrays": [arrays.getvalue()]})
+    return pa.table({"block": ratings["block"][:1], "partner_ids": partner_ids, "arrays": [pack(*block)]})
 
 
 def unpack_block(packed: pa.Table) -> Block:
-    arrays = io.BytesIO(packed["arrays"][0].as_py())
-    return Block(*(np.load(arrays) for _ in Block._fields))
+    return Block(*unpack(packed["arrays"][0]))

@@ -13,15 +13,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starcast.functions.numeric import dot
 from starcast.kernels.least_squares import Regression
 from starcast.operators.cleaning import checksum
 from starcast.operators.factors import FactorModel
 from starcast.operators.joins import lookup
-from starcast.operators.metrics import rmse
 from starcast.operators.regression import Placement, Precision, RatingBlocks, single_parcels
+from starcast.operators.user_shards import UserShards
+from starcast.schema import RATING_COLUMNS
 from starcast.session import concurrently
 from starcast.sources.storage import Folder, materialize
 
@@ -31,6 +30,9 @@ START_PRIMES = (11, 13, 17, 19, 23, 29, 31, 37, 41, 43)
 # How often the lineage is cut, which bounds the work that a lost executor can cost.
 ITERATIONS_PER_CUT = 5
 
+TEST_FOLD = 1
+VECTOR_COLUMNS = ["id", "n_ratings", "factors"]
+
 
 @dataclass(frozen=True)
 class AlsParams:
@@ -47,9 +49,28 @@ class AlsParams:
         return Regression(self.rank, self.regularization, skipped_fold)
 
 
+def _seeded_components(seed: int, rank: int) -> list[str]:
+    """A user vector of 1 followed by slight noise.
+
+    The first half-step then finds the item means, and tastes grow from there. In few iterations that
+    generalizes better than a wholly random start.
+    """
+    return [f"xxhash64({seed}, {k}, id) / {10 * 2**63}D" if k else "1D" for k in range(rank)]
+
+
+def _fixed_components(rank: int) -> list[str]:
+    """A user vector made of ``START_PRIMES``, which any other system can reproduce."""
+    if rank > len(START_PRIMES):
+        raise ValueError(f"the fixed start is defined up to rank {len(START_PRIMES)}")
+    return [f"(1 + pmod(id, {prime})) / {prime}" for prime in START_PRIMES[:rank]]
+
+
 @dataclass(frozen=True)
 class Factorization:
-    """Training ratings, packed for solving either side, and the models that are fitted on them together."""
+    """Training ratings, packed for solving either side, and the models that are fitted on them together.
+
+    The vectors of both sides travel. That moves less than ``UserShards`` does only where users are the fewer.
+    """
 
     by_user: RatingBlocks
     by_item: RatingBlocks
@@ -74,24 +95,10 @@ class Factorization:
         return single_parcels(self.by_item.wanted().selectExpr("*", factors))
 
     def seeded_start(self, seed: int) -> DataFrame:
-        """User vectors of 1 followed by slight noise.
-
-        The first half-step then finds the item means, and tastes grow from there. In few iterations that
-        generalizes better than a wholly random start.
-        """
-        components = [k for model in self.models for k in range(model.rank)]
-        return self._start([f"xxhash64({seed}, {k}, id) / {10 * 2**63}D" if k else "1D" for k in components])
+        return self._start([part for model in self.models for part in _seeded_components(seed, model.rank)])
 
     def fixed_start(self) -> DataFrame:
-        """User vectors made of ``START_PRIMES``, which any other system can reproduce."""
-        if any(model.rank > len(START_PRIMES) for model in self.models):
-            raise ValueError(f"the fixed start is defined up to rank {len(START_PRIMES)}")
-        primes = [prime for model in self.models for prime in START_PRIMES[: model.rank]]
-        return self._start([f"(1 + pmod(id, {prime})) / {prime}" for prime in primes])
-
-    def solve_items(self, users: DataFrame | None) -> DataFrame:
-        """The items, from a table of users or, without one, from the fixed start."""
-        return self.by_item.solve(self.fixed_start() if users is None else self.by_item.parcels_of(users))
+        return self._start([part for model in self.models for part in _fixed_components(model.rank)])
 
     def solve_users(self, items: DataFrame) -> DataFrame:
         return self.by_user.solve(self.by_user.parcels_of(items))
@@ -119,10 +126,38 @@ class Factorization:
         return FactorModel(*(side.selectExpr(*own).where("n_ratings > 0") for side in (users, items)), rank)
 
 
+def with_test_fold(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Both sets as one table, for models that skip ``TEST_FOLD`` and are measured on it."""
+    held_out = test.selectExpr(*RATING_COLUMNS, f"{TEST_FOLD} AS fold").dropna()
+    return train.selectExpr(*RATING_COLUMNS, "0 AS fold").union(held_out)
+
+
+def fit_items(shards: UserShards, params: AlsParams) -> DataFrame:
+    """All models' stored items after the iterations from the seeded start. Vectors travel in single precision.
+
+    A cut also frees the shuffle files before it, so the more models there are, the sooner it comes.
+    """
+    per_cut = max(ITERATIONS_PER_CUT // len(shards.models), 1)
+    items = shards.first_items(lambda rank: _seeded_components(params.seed, rank))
+    for iteration in range(1, params.iterations):
+        items = shards.next_items(items if iteration % per_cut else materialize(items), "float32")
+    return materialize(items)
+
+
+def model_of(shards: UserShards, items: DataFrame, index: int = 0) -> FactorModel:
+    """One of the models, with its users solved from the stored items."""
+    shards, items = shards.only(index, items)
+    users = materialize(shards.users(items).select(VECTOR_COLUMNS))
+    return FactorModel(users, items.select(VECTOR_COLUMNS), shards.models[0].rank)
+
+
 def fit(train: DataFrame, params: AlsParams = AlsParams()) -> FactorModel:
     """Fit a model on stored, deduplicated ratings."""
-    problem = Factorization.prepare(train, [params.regression()])
-    return problem.model(*problem.fit(params))
+    if train.selectExpr("approx_count_distinct(user_id) < approx_count_distinct(item_id)").first()[0]:
+        problem = Factorization.prepare(train, [params.regression()])
+        return problem.model(*problem.fit(params))
+    shards = UserShards.prepare(train, [params.regression()])
+    return model_of(shards, fit_items(shards, params))
 
 
 def fit_resumable(train: DataFrame, folder: Folder, params: AlsParams = AlsParams()) -> FactorModel:
@@ -132,15 +167,18 @@ def fit_resumable(train: DataFrame, folder: Folder, params: AlsParams = AlsParam
     Other ratings or settings get a subfolder of their own, and so start afresh.
     """
     folder = folder / f"ratings-{checksum(train)}-rank-{params.rank}-regularization-{params.regularization}"
-    problem = Factorization.prepare(train, [params.regression()])
+    shards = UserShards.prepare(train, [params.regression()])
     # The users are written last, so they mark an iteration as finished.
     finished = [int(name.removeprefix("users-")) for name in folder.finished("users-*")]
     done = min(max(finished, default=0), params.iterations)
-    users = folder.read(f"users-{done}") if done else None
+    items = shards.adopt(folder.read(f"items-{done}")) if done else None
+    as_stored = "id", "factors", "array(n_ratings) AS n_ratings"
     for iteration in range(done + 1, params.iterations + 1):
-        items = folder.write(f"items-{iteration}", problem.solve_items(users))
-        users = folder.write(f"users-{iteration}", problem.solve_users(items))
-    return problem.model(users, folder.read(f"items-{params.iterations}"))
+        items = materialize(shards.first_items(_fixed_components) if items is None else shards.next_items(items))
+        folder.write(f"items-{iteration}", items.selectExpr(*as_stored))
+        folder.write(f"users-{iteration}", shards.users(items).selectExpr(*as_stored))
+    sides = (folder.read(f"{side}-{params.iterations}") for side in ("users", "items"))
+    return FactorModel(*(side.selectExpr("id", "n_ratings[0] AS n_ratings", "factors") for side in sides), params.rank)
 
 
 def fit_until_converged(
@@ -151,39 +189,29 @@ def fit_until_converged(
     ``params.iterations`` is the limit. Returns the model, and each iteration's ``loss``, ``train_rmse`` and
     ``test_rmse``. The warm pairs of ``test`` are only reported on; they have no say in when to stop.
     """
-    problem = Factorization.prepare(train, [params.regression()])
-    penalty = F.sum(dot("factors", "factors", params.rank) * F.expr("n_ratings[0]") * params.regularization)
-    users, previous_loss, progress = None, math.inf, []
+    shards = UserShards.prepare(with_test_fold(train, test), [params.regression(TEST_FOLD)])
+    items, previous_loss, progress = None, math.inf, []
     for iteration in range(1, params.iterations + 1):
-        items = materialize(problem.solve_items(users))
-        users = materialize(problem.solve_users(items))
-        model = problem.model(users, items)
-        (n_ratings, errors, user_penalty), (item_penalty,), (test_rmse,) = concurrently(
-            train.sparkSession,
-            users.agg(F.expr("sum(n_ratings[0])"), F.expr("sum(squared_error[0])"), penalty).first,
-            items.agg(penalty).first,
-            model.score(test).agg(rmse()).first,
-        )
-        loss = errors + user_penalty + item_penalty if n_ratings else 0.0
-        progress.append((iteration, loss, math.sqrt(errors / n_ratings) if n_ratings else None, test_rmse))
-        if loss >= plateau * previous_loss:
+        items = materialize(shards.first_items(_fixed_components) if items is None else shards.next_items(items))
+        (errors,) = shards.errors(items)
+        progress.append((iteration, errors.loss, errors.train_rmse, errors.test_rmse))
+        if errors.loss >= plateau * previous_loss:
             break
-        previous_loss = loss
+        previous_loss = errors.loss
     schema = "iteration int, loss double, train_rmse double, test_rmse double"
-    return model, train.sparkSession.createDataFrame(progress, schema)
+    return model_of(shards, items), train.sparkSession.createDataFrame(progress, schema)
 
 
 def retrain(
     model: FactorModel, ratings: DataFrame, iterations: int = 3, regularization: float = AlsParams.regularization
 ) -> FactorModel:
     """Go on from a model's item vectors (zeros for new items), solving all users, then all items, each time."""
-    problem = Factorization.prepare(ratings, [AlsParams(model.rank, iterations, regularization).regression()])
-    items = problem.by_user.parcels_of(model.items)
-    if iterations > 1:
-        users, _ = problem.run(problem.by_user.pass_on(items), iterations - 1)
-    else:
-        users = materialize(problem.by_user.solve(items))
-    return problem.model(users, materialize(problem.solve_items(users)))
+    shards = UserShards.prepare(ratings, [AlsParams(model.rank, iterations, regularization).regression()])
+    items = materialize(shards.adopt(model.items))
+    for _ in range(1, iterations):
+        items = materialize(shards.next_items(items))
+    last_items = materialize(shards.next_items(items).select(VECTOR_COLUMNS))
+    return FactorModel(model_of(shards, items).users, last_items, model.rank)
 
 
 def fold_in(model: FactorModel, ratings: DataFrame, regularization: float = AlsParams.regularization) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextvars
+import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -22,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def session_builder(name: str = "starcast") -> SparkSession.Builder:
     """A builder with the recommended settings. Master, memory and partition count are the cluster's."""
@@ -43,6 +46,31 @@ def session_setting(spark: SparkSession, name: str, value: str | int | bool) ->
         spark.conf.set(name, before)
 
 
+_releasing: dict[SparkSession, tuple[int, str]] = {}
+_releasing_lock = threading.Lock()
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in the block as it ends, not at some garbage collection.
+
+    Blocks of several threads may overlap. The last one to end restores the session's setting.
+    """
+    with _releasing_lock:
+        n_open, before = _releasing.get(spark) or (0, spark.conf.get(RELEASE_SHUFFLES))
+        spark.conf.set(RELEASE_SHUFFLES, "true")
+        _releasing[spark] = n_open + 1, before
+    try:
+        yield
+    finally:
+        with _releasing_lock:
+            n_open, before = _releasing.pop(spark)
+            if n_open > 1:
+                _releasing[spark] = n_open - 1, before
+            else:
+                spark.conf.set(RELEASE_SHUFFLES, before)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one fills the cores that another leaves idle."""
     with_job_tags = inheritable_thread_target(spark)

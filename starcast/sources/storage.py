@@ -18,7 +18,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starcast.session import concurrently
+from starcast.session import concurrently, releasing_shuffles
 
 MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -51,7 +51,8 @@ class Folder:
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table and return it as read back."""
         writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **MARK_FINISHED)
-        writer.partitionBy(*partition_by).parquet(self.claim(name))
+        with releasing_shuffles(rows.sparkSession):
+            writer.partitionBy(*partition_by).parquet(self.claim(name))
         return self.read(name, rows.schema)
 
     def write_all(self, **tables: DataFrame) -> list[DataFrame]:
@@ -130,7 +131,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     scope = _scratch.get()
     table = scope / uuid.uuid4().hex if scope else new_folder(rows.sparkSession, "scratch")
-    rows.write.options(**LARGE_ROWS).parquet(table.path)
+    with releasing_shuffles(rows.sparkSession):
+        rows.write.options(**LARGE_ROWS).parquet(table.path)
     if not scope:
         file_system, path = table._locate()
         file_system.deleteOnExit(path)
