@@ -15,6 +15,11 @@ from starcast.sources.storage import materialize
 HEAVY_HISTORY = 2_000
 
 
+def heavy_raters_dominate(users: DataFrame) -> bool:
+    """Whether the heavy ones among ``users`` (with ``n_ratings``) have more pairs of items than all the others."""
+    return bool(users.selectExpr(f"sum(if(n_ratings > {HEAVY_HISTORY}, 1, -1) * pow(n_ratings, 2)) > 0").first()[0])
+
+
 def set_aside_heavy(ratings: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The ratings of the ordinary users, and those of the heavy ones if ``users`` (with ``n_ratings``) shows any."""
     heavy = users.where(f"n_ratings > {HEAVY_HISTORY}").select("user_id")

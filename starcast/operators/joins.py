@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -157,6 +159,17 @@ def group_in_turn(rows: DataFrame, number: str, n_groups: float = math.inf) -> G
     return rows.repartitionById(min(n_groups, shuffle_partitions(rows.sparkSession)), number).groupBy(number)
 
 
+def map_groups(
+    rows: DataFrame, number: str, n_groups: int, step: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Give each group, by a ``number`` from 0, a task of its own. It holds the group and streams its output."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(pa.Table.from_batches(list(batches)))
+
+    return rows.repartitionById(n_groups, number).groupBy(number).applyInArrow(work, schema)
+
+
 def prune(table: DataFrame, keys: DataFrame) -> DataFrame:
     """Before a join with few ``keys``, drop the rows of a large table that cannot match, so they are not shuffled."""
     if fits_broadcast(table) or not fits_broadcast(keys):

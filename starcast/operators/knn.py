@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from starcast.functions.numeric import RATING_DECIMALS, rounded
 from starcast.operators.coldstart import MeanModel, mean_prediction, mean_source
+from starcast.operators.histories import Histories
 from starcast.operators.joins import fits_broadcast, lookup, prune, tiled_join
 from starcast.operators.metrics import report_rows, rmse
 from starcast.operators.ordering import top_k
-from starcast.operators.similarity import RHO, ZERO_NORM_WEIGHT, ItemSimilarity, weight
+from starcast.operators.similarity import RHO, ZERO_NORM_WEIGHT, ItemSimilarity, are_few, weight
 from starcast.schema import PAIR, STARS, RatingScale
 from starcast.sources.storage import Folder, materialize
 
@@ -64,7 +65,7 @@ class ItemKnn:
     """A fitted model. Unless stated otherwise, its methods take each (user, item) pair at most once."""
 
     means: MeanModel
-    similarity: ItemSimilarity
+    similarity: ItemSimilarity | Histories
     params: KnnParams = KnnParams()
 
     @classmethod
@@ -74,15 +75,26 @@ class ItemKnn:
         params: KnnParams = KnnParams(),
         scale: RatingScale = STARS,
         targets: DataFrame | None = None,
+        on_demand: bool | None = None,
     ) -> ItemKnn:
-        """Fit on deduplicated ratings. With ``targets``, the model serves only those pairs, and costs less."""
+        """Fit on deduplicated ratings. With ``targets``, the model serves only those pairs, and costs less.
+
+        ``on_demand`` stores no item pairs where ``Histories`` suit the ratings, and has each call sum those that it
+        needs. That is the default for many ``targets``. Stored pairs pay off over many small calls.
+        """
         means = MeanModel.fit(train, scale)
+        if on_demand is None:
+            on_demand = targets is not None and not are_few(targets, train)
+        if on_demand and Histories.suit(train, means.users, means.items):
+            return cls(means, Histories.pack(train, means.items), params)
         return cls(means, ItemSimilarity.fit(train, means, targets), params)
 
     @classmethod
     def load(cls, folder: Folder, params: KnnParams = KnnParams(), scale: RatingScale = STARS) -> ItemKnn:
         """What is saved does not depend on ``params``, so they can differ from those of the fit."""
-        return cls(MeanModel.load(folder, scale), ItemSimilarity.load(folder), params)
+        means = MeanModel.load(folder, scale)
+        on_demand = folder.has("layout") and folder.read("layout").first().on_demand
+        return cls(means, Histories.load(folder, means.items) if on_demand else ItemSimilarity.load(folder), params)
 
     @staticmethod
     def is_saved(folder: Folder) -> bool:
@@ -91,10 +103,14 @@ class ItemKnn:
 
     def save(self, folder: Folder) -> None:
         self.similarity.save(folder)
+        on_demand = F.lit(isinstance(self.similarity, Histories))
+        folder.write("layout", folder.spark.range(1, numPartitions=1).select(on_demand.alias("on_demand")))
         self.means.save(folder)
 
     def narrowed_to(self, pairs: DataFrame) -> ItemKnn:
         """The part of the model that a small batch of pairs needs, so that the rest is not shuffled for it."""
+        if isinstance(self.similarity, Histories):
+            return replace(self, means=self.means.narrowed_to(pairs))
         users, items = pairs.select("user_id"), pairs.selectExpr("item_id AS target_id")
         links = self.similarity.links
         if fits_broadcast(items) and not fits_broadcast(links):
@@ -126,8 +142,11 @@ class ItemKnn:
     def neighbors(self, pairs: DataFrame) -> DataFrame:
         """The neighbors behind the prediction of each warm pair. Ties go to the lower ``neighbor_id``."""
         params = self.params
-        weighted = self._candidates(pairs, params.k).withColumn("weight", weight(params.rho, params.zero_norm_weight))
-        chosen = _heaviest(weighted, PAIR, params.k)
+        if isinstance(self.similarity, Histories):
+            chosen = self.similarity.heaviest(pairs, params.k, [params.rho], params.zero_norm_weight)
+        else:
+            weights = weight(params.rho, params.zero_norm_weight)
+            chosen = _heaviest(self._candidates(pairs, params.k).withColumn("weight", weights), PAIR, params.k)
         return chosen.select(*PAIR, "neighbor_rank", "neighbor_id", "weight", "neighbor_rating")
 
     def predict(self, pairs: DataFrame) -> DataFrame:
@@ -166,15 +185,19 @@ class ItemKnn:
     def sweep(self, test: DataFrame, ks: Sequence[int], rhos: Sequence[float]) -> DataFrame:
         """RMSE on ``test`` for every ``k`` with every ``rho``, from one search for candidates."""
         grid = {f"average_{n}": (k, float(rho)) for n, (k, rho) in enumerate(product(ks, rhos))}
-        weighted = (
-            self._candidates(test, max(ks))
-            .withColumn("rho", F.explode(F.lit([float(rho) for rho in rhos])))
-            .withColumn("weight", weight(F.col("rho"), self.params.zero_norm_weight))
-        )
+        if isinstance(self.similarity, Histories):
+            chosen = self.similarity.heaviest(test, max(ks), rhos, self.params.zero_norm_weight)
+        else:
+            weighted = (
+                self._candidates(test, max(ks))
+                .withColumn("rho", F.explode(F.lit([float(rho) for rho in rhos])))
+                .withColumn("weight", weight(F.col("rho"), self.params.zero_norm_weight))
+            )
+            chosen = _heaviest(weighted, [*PAIR, "rho"], max(ks))
         averages = [
             _weighted_average(f"neighbor_rank <= {k} AND rho = {rho}D").alias(name) for name, (k, rho) in grid.items()
         ]
-        by_pair = _heaviest(weighted, [*PAIR, "rho"], max(ks)).groupBy(PAIR).agg(*averages)
+        by_pair = chosen.groupBy(PAIR).agg(*averages)
         rows = [
             {"k": k, "rho": rho, "n_pairs": F.count("*"), "rmse": rmse(_on_scale_or_mean(name, self.means.scale))}
             for name, (k, rho) in grid.items()

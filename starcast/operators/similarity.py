@@ -12,6 +12,7 @@ from starcast.operators.coldstart import MeanModel
 from starcast.operators.coraters import both_ways, co_ratings, sum_products, unit_ratings
 from starcast.operators.heavy_neighbors import leading_pairs, pairs_within_reach
 from starcast.operators.heavy_raters import set_aside_heavy, terms_on
+from starcast.operators.histories import Histories
 from starcast.operators.joins import Lookup, lookup, prune, size_in_bytes, tiled_join
 from starcast.operators.ordering import top_k
 from starcast.operators.statistics import item_statistics, user_statistics
@@ -31,6 +32,10 @@ def weight(rho: Column | float = RHO, zero_norm_weight: float = ZERO_NORM_WEIGHT
     return F.coalesce(amplified(F.col("similarity"), rho), F.lit(zero_norm_weight))
 
 
+def are_few(targets: DataFrame, train: DataFrame) -> bool:
+    return size_in_bytes(targets) < FEW_TARGETS * size_in_bytes(train)
+
+
 def _pairs_needed_by(requests: DataFrame, ratings: DataFrame) -> DataFrame:
     """The item pairs, lower id first, that join a requested item with another item of the same user."""
     histories = prune(ratings, requests.select("user_id")).selectExpr("user_id", "item_id AS neighbor_id")
@@ -74,10 +79,14 @@ def _contenders(links: DataFrame, heavy: DataFrame, k: int) -> DataFrame:
 def nearest_items(ratings: DataFrame, k: int) -> DataFrame:
     """Each item's ``k`` most similar items above 0, by ``neighbor_rank``. Ties go to the lower id.
 
-    A task that has summed pairs passes on only its best ``k`` of each item. Heavy raters are not paired up: their
-    terms are added to the other users' pairs, and to those that a bound cannot rule out. The result is exact.
+    A task that has summed pairs passes on only its best ``k`` of each item. Heavy raters who would be most of the work
+    are not paired up: their terms are added to the other users' pairs, and to those that a bound cannot rule out.
+    The result is exact.
     """
-    units = materialize(unit_ratings(ratings, materialize(item_statistics(ratings))).dropna())
+    items = materialize(item_statistics(ratings))
+    if Histories.suit(ratings, user_statistics(ratings), items):
+        return Histories.pack(ratings, items).nearest(k)
+    units = materialize(unit_ratings(ratings, items).dropna())
     users = materialize(user_statistics(units))
     ordinary, heavy = set_aside_heavy(units, users)
     dots = sum_products(co_ratings(ordinary, ["unit"], users=users))
@@ -108,7 +117,7 @@ class ItemSimilarity:
             units = materialize(unit_ratings(train, items, "wanted"))
         ordinary, heavy = set_aside_heavy(units, means.users)
         terms = co_ratings(ordinary.dropna(), ["unit"], None if targets is None else "wanted", means.users)
-        if targets is not None and size_in_bytes(targets) < FEW_TARGETS * size_in_bytes(train):
+        if targets is not None and are_few(targets, train):
             terms = prune(terms, _pairs_needed_by(targets, units.dropna()))
         return cls(ordinary, materialize(sum_products(terms).drop("n_coraters")), heavy)
 
