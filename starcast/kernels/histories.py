@@ -80,9 +80,12 @@ class _Shard:
         rows = spans(self.bounds[users], self.counts[users])
         if neighbors is not None:
             rows = rows[neighbors[self.items[rows]]]
+        item_ids, items = _recoded(self.item_ids, self.items[rows])
+        # Items ascend within a history, so their differences are small. Between histories they wrap around.
         payload = pack(
             np.diff(np.searchsorted(rows, self.bounds[users]), append=len(rows)).astype(np.int32),
-            *_recoded(self.item_ids, self.items[rows]),
+            item_ids,
+            np.diff(items, prepend=np.zeros(1, items.dtype)),
             *_recoded(self.values, self.ratings[rows]),
             np.diff(np.searchsorted(rows, targets), prepend=0).astype(np.int32),
             np.searchsorted(users, askers).astype(np.int32),

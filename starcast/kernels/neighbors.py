@@ -34,7 +34,8 @@ class _Delivery:
     """One shard's histories, the ratings of the reader's targets in them, and the requests for those."""
 
     def __init__(self, payload: pa.BinaryScalar, catalog: _Catalog):
-        counts, item_ids, self.items, self.values, self.ratings, gaps, *requests = unpack(payload)
+        counts, item_ids, item_gaps, self.values, self.ratings, gaps, *requests = unpack(payload)
+        self.items = np.cumsum(item_gaps, dtype=item_gaps.dtype)
         self.askers, self.asker_ids, self.asked_ids = requests
         self.catalog, self.codes = catalog, np.searchsorted(catalog.ids, item_ids).astype(np.int32)
         self.counts, self.bounds, targets = counts, bounds_of(counts).astype(np.int32), np.cumsum(gaps, dtype=np.int32)

@@ -27,7 +27,7 @@ from starcast.sources.storage import Folder, materialize
 RATINGS_PER_SHARD = 1_000_000
 
 # A reader's load counts the terms that it adds up. A candidate is also kept and ranked, and counts as several.
-LOAD_PER_READER = 40_000_000
+LOAD_PER_READER = 64_000_000
 CANDIDATE_LOAD = 4
 
 # To fill the cores, a task is given down to this share of what it could take.

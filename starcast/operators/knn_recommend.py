@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import RATING_DECIMALS, rounded
-from starcast.operators.joins import fits_broadcast, lookup, split_hot
+from starcast.kernels.votes import VOTE_SCHEMA, count_votes
+from starcast.operators import histories
+from starcast.operators.joins import fits_broadcast, lookup, map_groups, split_hot
 from starcast.operators.ordering import top_k
 from starcast.operators.similarity import RHO, weight
-from starcast.schema import PAIR
+from starcast.schema import PAIR, RATING_COLUMNS
 from starcast.session import shuffle_partitions
 from starcast.sources.storage import materialize
 
@@ -35,6 +39,15 @@ def _count_votes(listed_ratings: DataFrame, n: int) -> DataFrame:
     return best.select("user_id", "item_rank", "item_id", "score", "n_sources")
 
 
+def _count_in_shards(ratings: DataFrame, lists: DataFrame, n: int) -> DataFrame:
+    """Send an item's list once to each shard of users that has rated it, not once with every rating."""
+    n_shards = histories.count_tasks(ratings, ratings.count(), histories.RATINGS_PER_SHARD)
+    dealt = histories.with_shard(ratings.select(RATING_COLUMNS), n_shards)
+    needs = dealt.select("item_id", "shard").distinct()
+    rows = dealt.unionByName(needs.hint("merge").join(lists, "item_id"), allowMissingColumns=True)
+    return map_groups(rows, "shard", n_shards, partial(count_votes, n=n, decimals=RATING_DECIMALS), VOTE_SCHEMA)
+
+
 def recommend(ratings: DataFrame, nearest: DataFrame, n: int = 10, rho: float = RHO) -> DataFrame:
     """Each user's ``n`` best unrated items, among the ``nearest_items`` of those they have rated.
 
@@ -47,6 +60,8 @@ def recommend(ratings: DataFrame, nearest: DataFrame, n: int = 10, rho: float =
     # The lists are much wider than the ratings, so they are attached after the shuffle if their size allows.
     if fits_broadcast(lists):
         best = _count_votes(lookup(_by_user(ordinary), lists, "item_id"), n)
+    elif histories.has_plain_types(ratings):
+        best = _count_in_shards(ordinary, lists, n)
     else:
         best = _count_votes(_by_user(lookup(ordinary, lists, "item_id")), n)
     return best if very_active is None else best.union(_count_votes(lookup(very_active, lists, "item_id"), n))
