@@ -27,7 +27,7 @@ def _neighbor_model(data_dir: str, output: Folder) -> ItemKnn:
     """Fitted and saved on the first run, so that a restart goes on with the same model."""
     if not ItemKnn.is_saved(output / "model"):
         with scratch_scope(output.spark):
-            ItemKnn.fit(read_matrix(output.spark, data_dir)).save(output / "model")
+            ItemKnn.fit(read_matrix(output.spark, data_dir), on_demand=True).save(output / "model")
     return ItemKnn.load(output / "model")
 
 
