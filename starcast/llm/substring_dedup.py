@@ -5,7 +5,7 @@ so that equal windows share a route, and each route is searched on a Burrows-Whe
 
 1. Windows get an anchor from their content. Those whose anchor occurs only once cannot repeat, and stop here.
 2. An anchor's route is one region of one text in which it occurs. The windows of a copied passage thus stay
-   together as one piece. A frequent anchor is a route by itself.
+   together as one piece. A frequent anchor is a route by itself, unless it is a whole window.
 3. Equal pieces are searched once, with their number as a weight.
 4. If a route is still too large, its pieces go through these steps again as a corpus of their own, with longer
    anchors. The last anchors are whole windows, which leaves nothing to crowd a route.
@@ -45,11 +45,13 @@ def _routed_runs(texts: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
     schema = "high long, low long, start int, n_windows int, anchor long, recurs boolean"
     runs = materialize(texts.mapInArrow(lambda batches: anchor_runs(batches, length, anchor_bytes), schema))
     region = f"xxhash64(high, low, start DIV {REGION_ANCHORS * (length - anchor_bytes + 1)})"
+    # A whole window has no surroundings that could crowd its route, and alone it would be a piece for each byte.
+    route = "region" if anchor_bytes == length else f"if(n_runs > {FREQUENT_ANCHOR}, anchor, region)"
     routes = (
         runs.groupBy("anchor")
         .agg(F.expr("count(*) AS n_runs"), F.expr("any(recurs) AS recurs"), F.expr(f"min({region}) AS region"))
         .where("n_runs > 1 OR recurs")
-        .selectExpr("anchor", f"if(n_runs > {FREQUENT_ANCHOR}, anchor, region) AS route")
+        .selectExpr("anchor", f"{route} AS route")
     )
     routed = lookup(runs.drop("recurs"), materialize(routes), "anchor", "inner").groupBy(NAME)
     return materialize(routed.agg(F.expr("sort_array(collect_set(struct(start, n_windows, route))) AS runs")))
@@ -61,8 +63,16 @@ def _distinct_pieces(cuts: DataFrame) -> DataFrame:
     )
 
 
+def _covered_by_windows(length: int) -> str:
+    """The maximal ranges that the sorted, disjoint runs of ``windows`` cover, if each window has this length."""
+    opening = f"filter(windows, (run, n) -> n = 0 OR run.start >= windows[n - 1].stop + {length})"
+    closing = f"filter(windows, (run, n) -> n = size(windows) - 1 OR windows[n + 1].start >= run.stop + {length})"
+    span = f"struct(first.start AS start, last.stop + {length - 1} AS stop)"
+    return f"zip_with({opening}, {closing}, (first, last) -> {span})"
+
+
 def _repeated_windows(texts: DataFrame, length: int, anchor_sizes: Sequence[int]) -> DataFrame:
-    """For each weighted text that has any, the sorted, disjoint runs of its repeated ``windows``."""
+    """For each weighted text that has any, the sorted, maximal runs of its repeated ``windows``."""
     anchor_bytes, *longer = anchor_sizes
     cuts = texts.join(_routed_runs(texts, length, anchor_bytes), NAME).mapInArrow(
         lambda batches: cut_pieces(batches, length),
@@ -92,15 +102,13 @@ def _repeated_windows(texts: DataFrame, length: int, anchor_sizes: Sequence[int]
         placed.selectExpr("text_high AS high", "text_low AS low", "shift", "inline(windows)")
         .groupBy(NAME)
         .agg(F.expr(windows))
+        .selectExpr(*NAME, f"{_covered_by_windows(1)} AS windows")
     )
 
 
 def _covered_spans(found: DataFrame, length: int) -> DataFrame:
     """Turn runs of windows into the maximal ``spans`` of bytes that they cover."""
-    opening = f"filter(windows, (run, n) -> n = 0 OR run.start >= windows[n - 1].stop + {length})"
-    closing = f"filter(windows, (run, n) -> n = size(windows) - 1 OR windows[n + 1].start >= run.stop + {length})"
-    span = f"struct(first.start AS start, last.stop + {length - 1} AS stop)"
-    return found.selectExpr(*NAME, f"zip_with({opening}, {closing}, (first, last) -> {span}) AS spans")
+    return found.selectExpr(*NAME, f"{_covered_by_windows(length)} AS spans")
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 200) -> DataFrame:

@@ -81,6 +81,19 @@ def test_crowded_routes_are_split_without_losing_a_repeat(spark, monkeypatch, as
     assert removed(documents(spark, docs), length) == brute_force(docs, length)
 
 
+def test_a_very_common_passage_is_not_cut_into_single_windows(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "FREQUENT_ANCHOR", 1)
+    monkeypatch.setattr(substring_dedup, "MAX_ROUTE_PIECES", 8)
+    materialize, stored = substring_dedup.materialize, []
+    monkeypatch.setattr(substring_dedup, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    passages = [prose(seed, 120)[:300] for seed in range(4)]
+    docs = list(enumerate(f"{chr(33 + n) * 50}{passage}{chr(33 + n) * 50}" for n in range(60) for passage in passages))
+    assert removed(documents(spark, docs), 200) == brute_force(docs, 200)
+    _, _, last_cuts = [rows for rows in stored if "shift" in rows.columns]
+    assert last_cuts.selectExpr("avg(n_bytes - 199)").first()[0] > 2
+    assert {len(row.windows) for rows in stored if "windows" in rows.columns for row in rows.collect()} == {1}
+
+
 def test_a_huge_periodic_text_is_searched_in_small_pieces(spark, monkeypatch):
     suffix_array = bwt.suffix_array
 
