@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from starcast.kernels.arrays import to_lists, to_matrix
+from starcast.kernels.runs import run_heads, spans
 
 QUERIES_PER_CHUNK = 256
 CANDIDATES_PER_STEP = 1_024
@@ -86,6 +87,28 @@ def best_in_tile(requests: pa.Table, candidates: pa.Table, rank: int, n: int) ->
     return pa.table({"id": query_ids[np.nonzero(found)[0]], "match_id": matches[found], "score": scores[found]})
 
 
+def settle_in_tile(requests: pa.Table, candidates: pa.Table, rank: int, n: int, longest: float | None) -> pa.Table:
+    """``best_in_tile`` where no candidate outside the tile is longer than ``longest`` (None if there is none).
+
+    The matches of a query that those cannot improve get their final ``place``. Any other query keeps its matches
+    without one, and has a further row with its ``factors``.
+    """
+    matches = best_in_tile(requests, candidates, rank, n)
+    ids = matches["id"].to_numpy()
+    heads = run_heads(ids)
+    places = spans(np.ones_like(heads), np.diff(heads, append=len(ids))).astype(np.int32)
+    queries = requests.filter(requests["factors"].is_valid()).select(["id", "factors"])
+    is_open = np.zeros(len(queries), bool)
+    if longest is not None:
+        last = matches.filter(places == n)
+        floors = last["score"].take(pc.index_in(queries["id"], last["id"])).fill_null(-np.inf).to_numpy()
+        is_open = np.linalg.norm(to_matrix(queries["factors"], rank), axis=1) * longest >= floors
+    unsettled = queries.filter(is_open)
+    matches = matches.append_column("place", pa.array(places, mask=np.isin(ids, unsettled["id"].to_numpy())))
+    vectors = to_lists(to_matrix(unsettled["factors"], rank).astype(float))
+    return pa.concat_tables([matches, pa.table({"id": unsettled["id"], "factors": vectors})], promote_options="default")
+
+
 def _angles(vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
     """The angle between each vector and each unit axis. A zero vector lies on every axis."""
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)

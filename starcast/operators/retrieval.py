@@ -7,8 +7,8 @@ Both searches take tables of ``id`` and ``factors``, and return ``id``, ``place`
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import dot
-from starcast.kernels.top_scores import BOUND_SLACK, Cones, best_in_tile, closest_centers, cone_members, spread_axes
+from starcast.kernels.top_scores import (
+    BOUND_SLACK,
+    Cones,
+    best_in_tile,
+    closest_centers,
+    cone_members,
+    settle_in_tile,
+    spread_axes,
+)
 from starcast.operators.joins import every_share, group_in_turn, lookup
 from starcast.operators.ordering import top_k
 from starcast.operators.sketches import uniform_sample
@@ -44,9 +52,12 @@ CELL_SIZE = 256
 MAX_CELLS = 65_536
 MIN_PROBES = 16
 
+MATCH_SCHEMA = "id long, match_id long, score double"
+SETTLED_SCHEMA = f"{MATCH_SCHEMA}, place int, factors array<double>"
 
-def _match_in_tiles(requests: DataFrame, candidates: DataFrame, rank: int, n: int) -> DataFrame:
-    """The best ``n`` matches of each query in each tile of its cell.
+
+def _match_in_tiles(requests: DataFrame, candidates: DataFrame, match: Callable, schema: str) -> DataFrame:
+    """What ``match`` finds for each query in each tile of its cell.
 
     Rows of both inputs describe their cell: a grid of ``n_rows`` by ``n_columns`` tiles, numbered from
     ``first_tile``. A query goes to one row of tiles, a candidate to one column, and a ruled-out match to
@@ -67,7 +78,7 @@ def _match_in_tiles(requests: DataFrame, candidates: DataFrame, rank: int, n: in
     return (
         group_in_turn(placed_requests, "tile")
         .cogroup(group_in_turn(placed_candidates, "tile"))
-        .applyInArrow(lambda left, right: best_in_tile(left, right, rank, n), "id long, match_id long, score double")
+        .applyInArrow(lambda left, right: match(left, right), schema)
     )
 
 
@@ -86,7 +97,8 @@ def _match_in_cells(
     if excluded is not None:
         ruled_out = lookup(excluded, members.selectExpr("id AS match_id", "cell"), "match_id", "inner")
         requests = requests.unionByName(ruled_out, allowMissingColumns=True)
-    return _match_in_tiles(requests.join(grids, "cell"), members.join(grids, "cell"), rank, n)
+    match = partial(best_in_tile, rank=rank, n=n)
+    return _match_in_tiles(requests.join(grids, "cell"), members.join(grids, "cell"), match, MATCH_SCHEMA)
 
 
 def _best(matches: DataFrame, n: int) -> DataFrame:
@@ -102,6 +114,10 @@ class _Tier(NamedTuple):
     bottom_level: int
     size: int
 
+    @property
+    def longest(self) -> float:
+        return 2 ** ((self.top_level + 1) / LEVELS_PER_DOUBLING) * BOUND_SLACK
+
 
 def _tiers(candidates: DataFrame) -> Iterator[_Tier]:
     """Cut the candidates into tiers, longest first, from a histogram that has one row per ``level``."""
@@ -122,21 +138,34 @@ def highest_products(queries: DataFrame, candidates: DataFrame, rank: int, n: in
     candidates are searched in tiers, longest first, and a query drops out once its ``n``-th best score is
     beyond the reach of the next tier. Within a large tier, it skips the directions that cannot reach that
     score either. Ties go to the lower ``match_id``.
+
+    Most queries drop out after the first tier. They are ranked in its tasks, and their matches are never shuffled.
     """
     level = f"int(greatest(floor(log2(length) * {LEVELS_PER_DOUBLING}), {LOWEST_LEVEL}))"
     leveled = materialize(_with_length(candidates, rank).withColumn("level", F.expr(level)))
     active = _with_length(queries, rank).withColumn("floor", F.lit(-math.inf))
     found: list[DataFrame] = []
-    for tier in _tiers(leveled):
+    settled: list[DataFrame] = []
+    tiers = list(_tiers(leveled))
+    for tier in tiers:
         if found:
-            longest = 2 ** ((tier.top_level + 1) / LEVELS_PER_DOUBLING) * BOUND_SLACK
-            active = materialize(_raise_floors(active, found, n).where(F.col("length") * longest >= F.col("floor")))
+            within_reach = F.col("length") * tier.longest >= F.col("floor")
+            active = materialize(_raise_floors(active, found, n).where(within_reach))
             if active.isEmpty():
                 break
         ruled_out = lookup(excluded, active.select("id"), "id", "left_semi") if found else excluded
         members = leveled.where(F.col("level").between(tier.bottom_level, tier.top_level))
-        if tier.size < MIN_CONES * CONE_SIZE:
-            found.append(materialize(_search_tier(active, members, tier.size, ruled_out, rank, n)))
+        undivided = tier.size < MIN_CONES * CONE_SIZE
+        if undivided and not found and tier.size <= TILE_SIDE:
+            match = partial(settle_in_tile, rank=rank, n=n, longest=tiers[1].longest if tiers[1:] else None)
+            first = materialize(_search_tier(active, members, tier.size, ruled_out, match, SETTLED_SCHEMA))
+            settled.append(first.where("place IS NOT NULL").select("id", "place", "match_id", "score"))
+            rest = materialize(first.where("place IS NULL")) if tiers[1:] else first.limit(0)
+            found.append(rest.where("factors IS NULL").select("id", "match_id", "score"))
+            active = _with_length(rest.where("factors IS NOT NULL"), rank)
+        elif undivided:
+            match = partial(best_in_tile, rank=rank, n=n)
+            found.append(materialize(_search_tier(active, members, tier.size, ruled_out, match, MATCH_SCHEMA)))
         else:
             members, cones = _in_cones(members, tier.size, rank)
             homes = cones.well_filled()
@@ -144,7 +173,7 @@ def highest_products(queries: DataFrame, candidates: DataFrame, rank: int, n: in
             found.append(materialize(_match_in_cells(at_home, members, rank, n, ruled_out)))
             others = _visits_abroad(_raise_floors(at_home, found, n), cones)
             found.append(materialize(_match_in_cells(others, members, rank, n, ruled_out)))
-    return _best(reduce(DataFrame.union, found), n)
+    return reduce(DataFrame.union, [*settled, _best(reduce(DataFrame.union, found), n)])
 
 
 def _raise_floors(active: DataFrame, found: list[DataFrame], n: int) -> DataFrame:
@@ -155,7 +184,7 @@ def _raise_floors(active: DataFrame, found: list[DataFrame], n: int) -> DataFram
 
 
 def _search_tier(
-    queries: DataFrame, members: DataFrame, n_members: int, excluded: DataFrame, rank: int, n: int
+    queries: DataFrame, members: DataFrame, n_members: int, excluded: DataFrame, match: Callable, schema: str
 ) -> DataFrame:
     """One tier is one cell, with as many tiles as its size and the number of queries call for."""
     members, n_queries = materialize(members.select("id", "factors")), queries.count()
@@ -165,7 +194,7 @@ def _search_tier(
     grid = "0 AS first_tile", f"{n_rows} AS n_rows", f"{n_columns} AS n_columns"
     ruled_out = lookup(excluded, members.selectExpr("id AS match_id"), "match_id", "left_semi")
     requests = queries.unionByName(ruled_out, allowMissingColumns=True).selectExpr("*", *grid)
-    return _match_in_tiles(requests, members.selectExpr("*", *grid), rank, n)
+    return _match_in_tiles(requests, members.selectExpr("*", *grid), match, schema)
 
 
 def _located(vectors: DataFrame, axes: np.ndarray) -> DataFrame:

@@ -16,6 +16,7 @@ from starcast.operators.retrieval import highest_products, nearest_by_cosine
 from starcast.plans import factors
 from tests.brute_force import best_matches, split_rows, vectors_by_id
 from tests.support import pairs_frame, tuples
+from tests.traffic import bytes_moved
 
 
 def vector_frame(spark, matrix):
@@ -130,3 +131,16 @@ def test_similar_items_leave_out_those_without_a_direction(spark, odd_dir, folde
     directions = {item: vector / np.linalg.norm(vector) for item, vector in items.items() if vector.any()}
     assert 601 in items.keys() - directions.keys()
     assert_best(rows, directions, directions, {(item, item) for item in directions})
+
+
+def test_matches_that_the_first_tier_settles_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(retrieval, "FIRST_TIER", 100)
+    draw = np.random.default_rng(4)
+    queries, candidates = draw.uniform(1, 2, (3_000, 2)), draw.uniform(1, 2, (130, 2))
+    queries[:20] *= -1
+    candidates[100:] /= 10
+    sides, found = (vector_frame(spark, queries), vector_frame(spark, candidates)), []
+    nothing = pairs_frame(spark, []).toDF("id", "match_id")
+    moved = bytes_moved(spark, lambda: found.extend(tuples(highest_products(*sides, 2, 10, nothing))))
+    assert_best(found, dict(enumerate(queries)), dict(enumerate(candidates)), set())
+    assert 0 < moved < 25 * len(found)
