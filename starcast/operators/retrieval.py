@@ -235,6 +235,7 @@ def nearest_by_cosine(vectors: DataFrame, rank: int, n: int, probes: int | None
     Randomly chosen vectors serve as the centers of cells. Each vector lives in its closest cell and
     searches its ``probes`` closest ones; more probes find more of the true neighbors. The more cells there
     are, the more of them border on each, so the default grows with the square root of their number.
+    Its own cell is searched first, and the others pass on only the matches that can compete with those.
     """
     directions = _with_length(vectors, rank).where("length > 0")
     directions = directions.selectExpr("id", "transform(factors, x -> x / length) AS factors")
@@ -252,8 +253,14 @@ def nearest_by_cosine(vectors: DataFrame, rank: int, n: int, probes: int | None
         located = rows.select("id", "factors").mapInArrow(
             lambda batches: closest_centers(batches, centers, count), "id long, factors array<double>, cells array<int>"
         )
-        return materialize(located).selectExpr("id", "factors", "explode(cells) AS cell")
-
-    visitors = in_cells(directions, n_probes).withColumn("floor", F.lit(-math.inf))
-    matches = _match_in_cells(visitors, in_cells(eligible, 1), rank, n + 1)
+        return materialize(located).selectExpr("*", "cells[0] AS cell")
+
+    members, queries = in_cells(eligible, 1), in_cells(directions, n_probes).withColumn("floor", F.lit(-math.inf))
+    matches = materialize(_match_in_cells(queries, members, rank, n + 1))
+    if n_probes > 1:
+        # Cosines that rounding took above 1 tie with those of 1, so no floor may part them.
+        visitors = materialize(_raise_floors(queries, [matches], n + 1)).selectExpr(
+            "id", "factors", "least(floor, 1) AS floor", "explode(array_remove(cells, cell)) AS cell"
+        )
+        matches = matches.union(_match_in_cells(visitors, members, rank, n + 1))
     return _best(matches.where("id != match_id").withColumn("score", F.expr("greatest(least(score, 1), -1)")), n)

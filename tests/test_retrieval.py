@@ -144,3 +144,15 @@ def test_matches_that_the_first_tier_settles_are_not_shuffled(spark, monkeypatch
     moved = bytes_moved(spark, lambda: found.extend(tuples(highest_products(*sides, 2, 10, nothing))))
     assert_best(found, dict(enumerate(queries)), dict(enumerate(candidates)), set())
     assert 0 < moved < 25 * len(found)
+
+
+def test_further_cells_pass_on_only_matches_that_can_compete(spark, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", 20)
+    monkeypatch.setattr(retrieval, "CELL_SIZE", 100)
+    vectors, found = np.random.default_rng(5).normal(size=(2_000, 3)), []
+    frame = vector_frame(spark, vectors)
+    moved = bytes_moved(spark, lambda: found.extend(tuples(nearest_by_cosine(frame, rank=3, n=10, probes=20))))
+    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = np.argsort(-directions @ directions.T, axis=1)[:, 1:11]
+    assert [row[2] for row in sorted(found)] == expected.ravel().tolist()
+    assert 0 < moved < 250 * len(found)
