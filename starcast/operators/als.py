@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from starcast.operators.regression import Placement, Precision, RatingBlocks, si
 from starcast.operators.user_shards import UserShards
 from starcast.schema import RATING_COLUMNS
 from starcast.session import concurrently
-from starcast.sources.storage import Folder, materialize
+from starcast.sources.storage import Folder, materialize, scratch_scope
 
 # Component k of a user's fixed starting vector is (1 + id mod q) / q, for the k-th of these primes q.
 START_PRIMES = (11, 13, 17, 19, 23, 29, 31, 37, 41, 43)
@@ -144,20 +145,27 @@ def fit_items(shards: UserShards, params: AlsParams) -> DataFrame:
     return materialize(items)
 
 
-def model_of(shards: UserShards, items: DataFrame, index: int = 0) -> FactorModel:
-    """One of the models, with its users solved from the stored items."""
-    shards, items = shards.only(index, items)
-    users = materialize(shards.users(items).select(VECTOR_COLUMNS))
-    return FactorModel(users, items.select(VECTOR_COLUMNS), shards.models[0].rank)
+def _stored(users: DataFrame, items: DataFrame, rank: int, folder: Folder | None) -> FactorModel:
+    """A model of stored items and of users that are written once: to ``folder``, or else to a scratch table."""
+    users, items = users.select(VECTOR_COLUMNS), items.select(VECTOR_COLUMNS)
+    return FactorModel(users, items, rank).save(folder) if folder else FactorModel(materialize(users), items, rank)
 
 
-def fit(train: DataFrame, params: AlsParams = AlsParams()) -> FactorModel:
-    """Fit a model on stored, deduplicated ratings."""
-    if train.selectExpr("approx_count_distinct(user_id) < approx_count_distinct(item_id)").first()[0]:
-        problem = Factorization.prepare(train, [params.regression()])
-        return problem.model(*problem.fit(params))
-    shards = UserShards.prepare(train, [params.regression()])
-    return model_of(shards, fit_items(shards, params))
+def model_of(shards: UserShards, items: DataFrame, index: int = 0, folder: Folder | None = None) -> FactorModel:
+    """One of the models, with its users solved from the stored items. With a ``folder``, it is saved there."""
+    shards, items = shards.only(index, items)
+    return _stored(shards.users(items), items, shards.models[0].rank, folder)
+
+
+def fit(train: DataFrame, params: AlsParams = AlsParams(), folder: Folder | None = None) -> FactorModel:
+    """Fit a model on stored, deduplicated ratings. With a ``folder``, it is saved there and leaves nothing else."""
+    with scratch_scope(train.sparkSession) if folder else nullcontext():
+        if train.selectExpr("approx_count_distinct(user_id) < approx_count_distinct(item_id)").first()[0]:
+            problem = Factorization.prepare(train, [params.regression()])
+            model = problem.model(*problem.fit(params))
+            return model.save(folder) if folder else model
+        shards = UserShards.prepare(train, [params.regression()])
+        return model_of(shards, fit_items(shards, params), folder=folder)
 
 
 def fit_resumable(train: DataFrame, folder: Folder, params: AlsParams = AlsParams()) -> FactorModel:

@@ -25,7 +25,7 @@ SEARCH_REGULARIZATIONS = (0.02, 0.06, 0.2)
 def als_fit_factors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit on the training ratings, save a vector for every user and item, and return the vectors as saved."""
     folder = output_folder(spark, output, "factors") / "model"
-    als.fit(read_holdout(spark, data_dir).train).save(folder)
+    als.fit(read_holdout(spark, data_dir).train, folder=folder)
     return FactorModel.load(folder).vectors()
 
 
@@ -81,27 +81,27 @@ def als_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_recommend_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save a model of all ratings, and store for every user the ten unrated items that it scores highest."""
     ratings, folder = read_matrix(spark, data_dir), output_folder(spark, output, "factors")
-    model = als.fit(ratings).save(folder / "model")
+    model = als.fit(ratings, folder=folder / "model")
     return folder.write("recommendations", model.recommend(ratings, LIST_LENGTH))
 
 
 def als_item_audiences(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save a model of all ratings, and find for every item the ten non-raters who should like it most."""
     ratings = read_matrix(spark, data_dir)
-    model = als.fit(ratings).save(output_folder(spark, output, "factors") / "model")
+    model = als.fit(ratings, folder=output_folder(spark, output, "factors") / "model")
     return model.audiences(ratings, LIST_LENGTH)
 
 
 def als_similar_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save a model of all ratings, and find each item's ten nearest in taste, even without a shared rater."""
-    model = als.fit(read_matrix(spark, data_dir)).save(output_folder(spark, output, "factors") / "model")
+    model = als.fit(read_matrix(spark, data_dir), folder=output_folder(spark, output, "factors") / "model")
     return model.similar_items(LIST_LENGTH)
 
 
 def als_ranking_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """For each trained user, how many of the held-out items they liked reach their top ten: recall and NDCG."""
     holdout = read_holdout(spark, data_dir)
-    model = als.fit(holdout.train).save(output_folder(spark, output, "factors") / "model")
+    model = als.fit(holdout.train, folder=output_folder(spark, output, "factors") / "model")
     liked = liked_pairs(holdout)
     return ranking_quality(model.recommend(holdout.train, LIST_LENGTH, users=liked), liked, LIST_LENGTH)
 
@@ -112,7 +112,7 @@ def als_fold_in_users(spark: SparkSession, data_dir: str, output: str | None = N
     Returns the item vectors, which do not change, and the new users' vectors.
     """
     folder = output_folder(spark, output, "factors") / "model"
-    model = als.fit(read_matrix(spark, data_dir)).save(folder)
+    model = als.fit(read_matrix(spark, data_dir), folder=folder)
     newcomers = materialize(als.fold_in(model, feed_ratings(read_table(spark, data_dir, "rating_events"))))
     return stack_sides(newcomers, FactorModel.add_users(folder, newcomers).items)
 
@@ -120,7 +120,7 @@ def als_fold_in_users(spark: SparkSession, data_dir: str, output: str | None = N
 def als_warm_retrain(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Update a saved model after the feed with three more iterations, and show old and new vectors side by side."""
     ratings, folder = read_matrix(spark, data_dir), output_folder(spark, output, "factors")
-    old = als.fit(ratings).save(folder / "model")
+    old = als.fit(ratings, folder=folder / "model")
     current = materialize(apply_feed(ratings, read_table(spark, data_dir, "rating_events")))
     new = als.retrain(old, current).save(folder / "updated_model")
     both = new.vectors().join(old.vectors().selectExpr("side", "id", "factors AS old_factors"), ["side", "id"], "left")

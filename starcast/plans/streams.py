@@ -69,7 +69,7 @@ def stream_als_scoring(spark: SparkSession, data_dir: str, output: str | None =
     if not (FactorModel.is_saved(model) and MeanModel.is_saved(model)):
         with scratch_scope(spark):
             ratings = read_matrix(spark, data_dir)
-            concurrently(spark, lambda: als.fit(ratings).save(model), lambda: MeanModel.fit(ratings).save(model))
+            concurrently(spark, lambda: als.fit(ratings, folder=model), lambda: MeanModel.fit(ratings).save(model))
     job = AlsScoring(folder, FactorModel.load(model), MeanModel.load(model))
     return job.catch_up(stream_table(spark, data_dir, "score_requests"))
 

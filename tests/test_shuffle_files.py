@@ -1,8 +1,13 @@
 import time
 from pathlib import Path
 
+from starcast.operators import als
+from starcast.operators.als import AlsParams
+from starcast.operators.factors import FactorModel
 from starcast.session import concurrently
-from starcast.sources.storage import materialize
+from starcast.sources.storage import Folder, materialize, shared_root
+from tests.brute_force import assert_same_vectors, vectors_by_id
+from tests.traffic import dense_ratings
 
 
 def shuffle_files(spark) -> set[Path]:
@@ -10,6 +15,10 @@ def shuffle_files(spark) -> set[Path]:
     return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
 
 
+def scratch_tables(spark) -> set[str]:
+    return set(Folder(spark, shared_root(spark)).names("starcast-scratch-*"))
+
+
 def test_a_stored_table_leaves_no_shuffle_files_and_no_changed_setting(spark, folder):
     earlier, settings = shuffle_files(spark), spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
     rows = spark.range(1_000).repartition(3)
@@ -20,3 +29,12 @@ def test_a_stored_table_leaves_no_shuffle_files_and_no_changed_setting(spark, fo
     assert not shuffle_files(spark) - earlier
     assert [table.count() for table in stored] == [1_000, 1_000]
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == settings
+
+
+def test_a_fit_into_a_folder_leaves_only_the_model(spark, folder):
+    ratings, params = dense_ratings(spark, 300, 40, 5), AlsParams(iterations=1)
+    expected, earlier = als.fit(ratings, params), scratch_tables(spark)
+    model = als.fit(ratings, params, folder)
+    assert scratch_tables(spark) == earlier
+    assert_same_vectors(vectors_by_id(FactorModel.load(folder).users), vectors_by_id(expected.users))
+    assert_same_vectors(vectors_by_id(model.items), vectors_by_id(expected.items))
