@@ -140,9 +140,10 @@ def highest_products(queries: DataFrame, candidates: DataFrame, rank: int, n: in
     score either. Ties go to the lower ``match_id``.
 
     Most queries drop out after the first tier. They are ranked in its tasks, and their matches are never shuffled.
+    All three tables are read several times, so they should be stored.
     """
     level = f"int(greatest(floor(log2(length) * {LEVELS_PER_DOUBLING}), {LOWEST_LEVEL}))"
-    leveled = materialize(_with_length(candidates, rank).withColumn("level", F.expr(level)))
+    leveled = _with_length(candidates, rank).withColumn("level", F.expr(level))
     active = _with_length(queries, rank).withColumn("floor", F.lit(-math.inf))
     found: list[DataFrame] = []
     settled: list[DataFrame] = []

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starcast.kernels import user_shard
@@ -80,9 +80,12 @@ class UserShards:
     def first_items(self, start: Callable[[int], Sequence[str]]) -> DataFrame:
         """The items, given users whose components are the expressions of ``id`` that ``start`` gives for a rank."""
         cases = " ".join(f"WHEN {n} THEN array({', '.join(start(model.rank))})" for n, model in enumerate(self.models))
-        users = self.user_ids.selectExpr("*", self._every_model())
-        users = users.selectExpr("*", f"CASE model {cases} END AS factors")
-        return self._solve_items(self._addressed(users, is_user=True), "float64")
+        users = self.user_ids.selectExpr("*", self._every_model()).selectExpr("*", "explode(shards) AS shard")
+        # Only the ids are shuffled and sorted. The vectors are made from them where they are used.
+        dealt = self._dealt(users.selectExpr(f"model * {self.n_shards} + shard AS task", "id"), "task")
+        factors = f"CASE task DIV {self.n_shards} {cases} END AS factors"
+        sent = dealt.sortWithinPartitions("task").selectExpr("task", "true AS is_user", "id", factors)
+        return self._solve_items(sent, "float64")
 
     def next_items(self, items: DataFrame, precision: Precision = "float64") -> DataFrame:
         """Solve the users from these items, and the items anew from those users."""
@@ -90,7 +93,7 @@ class UserShards:
 
     def users(self, items: DataFrame) -> DataFrame:
         """The users, solved from stored items."""
-        sent = self._addressed(items)
+        sent = self._dealt(self._addressed(items), "task")
         whole = self._apply(sent, user_shard.whole_users, user_shard.VECTOR_SCHEMA)
         return whole if self.ratings.placement.oversized is None else whole.union(self._split_users(sent))
 
@@ -121,9 +124,10 @@ class UserShards:
     def _sent(self, items: DataFrame, precision: Precision = "float64") -> DataFrame:
         """The items' vectors, and those of the users whose ratings no single block holds."""
         if self.ratings.placement.oversized is None:
-            return self._addressed(items, precision)
-        sent = self._addressed(materialize(items), precision)
-        return sent.union(self._addressed(self._in_every_shard(self._split_users(sent)), precision, is_user=True))
+            return self._dealt(self._addressed(items, precision), "task")
+        parcels = self._addressed(materialize(items), precision)
+        users = self._in_every_shard(self._split_users(self._dealt(parcels, "task")))
+        return self._dealt(parcels.union(self._addressed(users, precision, is_user=True)), "task")
 
     def _in_every_shard(self, users: DataFrame) -> DataFrame:
         return users.selectExpr("*", f"sequence(0, {self.n_shards - 1}) AS shards")
@@ -147,9 +151,10 @@ class UserShards:
 
         terms = self._apply(sent, lambda shard: item_terms(shard, n_shards, precision), user_shard.TERM_SCHEMA)
         terms = terms.selectExpr(f"model * {n_shards} + reader AS task", "model", "shard", "payload")
-        return self._by_task(terms, "task").applyInArrow(solve, user_shard.ITEM_SCHEMA)
+        return self._dealt(terms, "task").groupBy("task").applyInArrow(solve, user_shard.ITEM_SCHEMA)
 
     def _apply(self, sent: DataFrame, step: Callable[[Shard], pa.Table], schema: str) -> DataFrame:
+        """Take a step in every shard for every model. What is ``sent`` must be dealt to the tasks already."""
         models, n_shards = self.models, self.n_shards
 
         def work(packed: pa.Table, vectors: pa.Table) -> pa.Table:
@@ -162,9 +167,10 @@ class UserShards:
         blocks = self.ratings.blocks.selectExpr("block", "arrays", self._every_model()).selectExpr(
             f"model * {n_shards} + block % {n_shards} AS own_task", "block AS block", "arrays AS arrays"
         )
-        return self._by_task(blocks, "own_task").cogroup(self._by_task(sent, "task")).applyInArrow(work, schema)
+        both = self._dealt(blocks, "own_task").groupBy("own_task").cogroup(sent.groupBy("task"))
+        return both.applyInArrow(work, schema)
 
-    def _by_task(self, rows: DataFrame, number: str) -> GroupedData:
+    def _dealt(self, rows: DataFrame, number: str) -> DataFrame:
         """Each model gets as many partitions as it would have alone, so that fitting several spills no more."""
         per_model = min(self.n_shards, shuffle_partitions(rows.sparkSession))
-        return rows.repartitionById(len(self.models) * per_model, number).groupBy(number)
+        return rows.repartitionById(len(self.models) * per_model, number)

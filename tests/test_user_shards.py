@@ -7,6 +7,7 @@ import pytest
 from starcast.kernels.payloads import pack, unpack
 from starcast.operators import als, regression
 from starcast.operators.als import AlsParams, Factorization
+from starcast.operators.user_shards import UserShards
 from tests.brute_force import (
     assert_same_vectors,
     errors,
@@ -44,3 +45,9 @@ def test_a_user_in_many_blocks_is_solved_and_measured_whole(spark, odd_dir, monk
         assert row.test_rmse == pytest.approx(root_mean_square(errors(test, users, items)), rel=1e-9)
     assert row.iteration == 2
     assert_same_vectors(vectors_by_id(model.users), users)
+
+
+def test_the_starting_vectors_are_not_shuffled(spark):
+    params = AlsParams(iterations=1)
+    shards = UserShards.prepare(dense_ratings(spark, 8_000, 20, 2), [params.regression()])
+    assert 0 < bytes_moved(spark, lambda: als.fit_items(shards, params)) < 30 * 8_000
