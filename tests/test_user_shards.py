@@ -51,3 +51,20 @@ def test_the_starting_vectors_are_not_shuffled(spark):
     params = AlsParams(iterations=1)
     shards = UserShards.prepare(dense_ratings(spark, 8_000, 20, 2), [params.regression()])
     assert 0 < bytes_moved(spark, lambda: als.fit_items(shards, params)) < 30 * 8_000
+
+
+def test_models_take_turns_once_the_shards_fill_the_cores(spark, monkeypatch):
+    ratings, grid = dense_ratings(spark, 600, 30, 5), [AlsParams(rank, iterations=1) for rank in (2, 3)]
+    alone = als.fit(ratings, grid[1])
+    monkeypatch.setattr(regression, "MAX_BLOCK_NUMBERS", 450)
+    shards = UserShards.prepare(ratings, [params.regression() for params in grid])
+    first_items, at_once = UserShards.first_items, []
+
+    def counting(self, start):
+        at_once.append(len(self.models))
+        return first_items(self, start)
+
+    monkeypatch.setattr(UserShards, "first_items", counting)
+    _, items = shards.only(1, als.fit_items(shards, grid[1]))
+    assert at_once == [1, 1]
+    assert_same_vectors(vectors_by_id(items), vectors_by_id(alone.items))
