@@ -19,7 +19,8 @@ from starcast.operators.als import AlsParams
 from starcast.operators.coldstart import IS_WARM, mean_prediction, mean_source
 from starcast.operators.knn import ItemKnn, KnnParams
 from starcast.schema import PAIR, STARS, RatingScale
-from starcast.session import concurrently
+from starcast.session import concurrently, releasing_shuffles
+from starcast.sources.storage import scratch_scope
 
 # A band with few validation pairs stays close to an even mix, as if it had seen this much evidence for one.
 EVEN_MIX = (0.5, 0.5)
@@ -85,12 +86,12 @@ def blended_predictions(
     knn_params: KnnParams = KnnParams(),
     scale: RatingScale = STARS,
 ) -> DataFrame:
-    """Learn the mix from ``train`` alone, and apply it to both models as fitted on all of ``train``."""
+    """Learn the mix from ``train`` alone, and apply it to both models as fitted on all of ``train``.
+
+    The models that the mix is learned from are gone from the disk before the final ones are fitted.
+    """
     validates = uniform_draw(*PAIR, seed=als_params.seed) < validation_share
     settings = als_params, knn_params, scale
-    blend, scored = concurrently(
-        train.sparkSession,
-        lambda: Blend.learn(predict_with_both(train.where(~validates), train.where(validates), *settings)),
-        lambda: predict_with_both(train, pairs, *settings),
-    )
-    return blend.apply(scored, scale)
+    with scratch_scope(train.sparkSession), releasing_shuffles(train.sparkSession):
+        blend = Blend.learn(predict_with_both(train.where(~validates), train.where(validates), *settings))
+    return blend.apply(predict_with_both(train, pairs, *settings), scale)

@@ -3,6 +3,7 @@ from pathlib import Path
 
 from starcast.operators import als
 from starcast.operators.als import AlsParams
+from starcast.operators.blend import blended_predictions, predict_with_both
 from starcast.operators.factors import FactorModel
 from starcast.session import concurrently
 from starcast.sources.storage import Folder, materialize, shared_root
@@ -38,3 +39,14 @@ def test_a_fit_into_a_folder_leaves_only_the_model(spark, folder):
     assert scratch_tables(spark) == earlier
     assert_same_vectors(vectors_by_id(FactorModel.load(folder).users), vectors_by_id(expected.users))
     assert_same_vectors(vectors_by_id(model.items), vectors_by_id(expected.items))
+
+
+def test_a_blend_keeps_no_tables_of_the_models_that_it_learned_from(spark):
+    ratings, params = dense_ratings(spark, 300, 40, 8), AlsParams(iterations=1)
+    train, pairs = (ratings.where(f"(user_id + item_id) % 5 {sign} 0") for sign in (">", "="))
+    earlier = len(scratch_tables(spark))
+    predict_with_both(train, pairs, params)
+    of_final_models = len(scratch_tables(spark)) - earlier
+    blended = blended_predictions(train, pairs, als_params=params)
+    assert len(scratch_tables(spark)) == earlier + 2 * of_final_models
+    assert blended.where("prediction IS NOT NULL").count() == pairs.count()
