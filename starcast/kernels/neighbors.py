@@ -5,7 +5,7 @@ Items go by their position in the catalog, and a pair's key is its target times
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -114,6 +114,26 @@ def choose_neighbors(
                 )
 
 
+def average_neighbors(
+    chosen: Iterator[pa.RecordBatch], rhos: Sequence[float], grid: Mapping[str, tuple[int, float]], decimals: int
+) -> Iterator[pa.RecordBatch]:
+    """From ``choose_neighbors``, a row per request with its weighted average for each named (k, rho) of ``grid``.
+
+    An average is null if its weights are all 0.
+    """
+    # The same requests come in one batch for each rho, and have the same ranks in all of them.
+    for batches in zip(*[chosen] * len(rhos)):
+        by_rho, ranks = dict(zip(rhos, batches)), batches[0]["neighbor_rank"].to_numpy()
+        averages, requests = batches[0].select(["user_id", "item_id"]).filter(ranks == 1), np.cumsum(ranks == 1) - 1
+        for name, (k, rho) in grid.items():
+            weights = by_rho[rho]["weight"].to_numpy() * (ranks <= k)
+            totals = np.bincount(requests, by_rho[rho]["neighbor_rating"].to_numpy() * weights)
+            masses = np.bincount(requests, np.abs(weights))
+            values = round_half_away(totals / np.where(masses == 0, 1, masses), decimals)
+            averages = averages.append_column(name, pa.array(values, mask=masses == 0))
+        yield averages
+
+
 def _add_up(terms: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
     """The distinct keys, with the sum and the number of their terms."""
 

@@ -7,11 +7,13 @@ requests than one task should take is split by neighbor, and only its parts' bes
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import accumulate
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +60,14 @@ def _pages_for(items: DataFrame, number: str, n_groups: int) -> DataFrame:
     return items.mapInArrow(histories.pack_pages, "page binary").withColumn(number, every_share(str(n_groups)))
 
 
+class Summary(NamedTuple):
+    """Two ways from ranked rows to the same rows of ``schema``: within a reader, and for the items that are split."""
+
+    of_batches: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+    of_table: Callable[[DataFrame], DataFrame]
+    schema: str
+
+
 @dataclass(frozen=True)
 class Histories:
     """The ratings in a stored row for each of ``n_shards`` groups of users, and the stored ``item_statistics``."""
@@ -86,11 +96,13 @@ class Histories:
     def save(self, folder: Folder) -> None:
         folder.write("histories", self.shards.withColumn("n_shards", F.lit(self.n_shards)))
 
-    def heaviest(self, pairs: DataFrame, k: int, rhos: Sequence[float], flat_weight: float) -> DataFrame:
-        """For each distinct warm pair and each ``rho``, the ``k`` heaviest other items of its user."""
+    def heaviest(
+        self, pairs: DataFrame, k: int, rhos: Sequence[float], flat_weight: float, summary: Summary | None = None
+    ) -> DataFrame:
+        """For each distinct warm pair and each ``rho``, its user's ``k`` heaviest other items, or a ``summary``."""
         requests = pairs.selectExpr(*[f"bigint({key}) AS {key}" for key in PAIR]).dropna()
         choose = partial(choose_neighbors, k=k, rhos=rhos, flat_weight=flat_weight, decimals=SIMILARITY_DECIMALS)
-        return self._ranked(requests, "n_candidates > 0", choose, CHOSEN_SCHEMA, [*PAIR, "rho"], "weight", k)
+        return self._ranked(requests, "n_candidates > 0", choose, CHOSEN_SCHEMA, [*PAIR, "rho"], "weight", k, summary)
 
     def nearest(self, k: int) -> DataFrame:
         """Each item's ``k`` most similar items above 0."""
@@ -99,9 +111,18 @@ class Histories:
         return self._ranked(no_requests, "true", choose, NEAREST_SCHEMA, ["item_id"], "similarity", k)
 
     def _ranked(
-        self, requests: DataFrame, is_target: str, choose: Callable, schema: str, group: list[str], score: str, k: int
+        self,
+        requests: DataFrame,
+        is_target: str,
+        choose: Callable,
+        schema: str,
+        group: list[str],
+        score: str,
+        k: int,
+        summary: Summary | None = None,
     ) -> DataFrame:
         """The ``k`` rows of each ``group`` with the highest ``score``, as ``choose`` finds them in the readers."""
+        summary = summary or Summary(iter, lambda ranked: ranked, schema)
         sources = _together(self.shards, with_shard(requests, self.n_shards))
         counted = map_groups(sources, "shard", self.n_shards, histories.item_loads, histories.LOAD_SCHEMA)
         totals = counted.groupBy("item_id").agg(*[F.sum(name).alias(name) for name in ("n_terms", "n_candidates")])
@@ -114,18 +135,20 @@ class Histories:
         hot = sorted(targets.where(f"load > {limit}").collect()) if largest > limit else []
         catalog = self.items.select("item_id", "item_mean", "norm").dropna()
 
-        def read(rows: DataFrame, send: Callable, n_groups: int) -> DataFrame:
+        def read(rows: DataFrame, send: Callable, n_groups: int, step: Callable, columns: str) -> DataFrame:
             sent = map_groups(rows, "shard", self.n_shards, send, histories.DELIVERY_SCHEMA)
             delivered = _together(sent, _pages_for(catalog, "reader", n_groups))
-            return map_groups(delivered, "reader", n_groups, choose, schema)
+            return map_groups(delivered, "reader", n_groups, step, columns)
 
-        found = targets.sparkSession.createDataFrame([], schema).limit(0)
+        found = targets.sparkSession.createDataFrame([], summary.schema).limit(0)
         if len(hot) < n_targets:
             listed = _pages_for(targets.where(f"load <= {limit}").select("item_id"), "shard", self.n_shards)
-            found = read(_together(sources, listed), partial(histories.send_whole, n_readers=n_readers), n_readers)
+            rows, send = _together(sources, listed), partial(histories.send_whole, n_readers=n_readers)
+            found = read(rows, send, n_readers, lambda sent: summary.of_batches(choose(sent)), summary.schema)
         if hot:
             n_parts = [math.ceil(row.load / limit) for row in hot]
             split = list(map(histories.SplitTarget, [row.item_id for row in hot], accumulate([0, *n_parts]), n_parts))
-            parts = read(sources, partial(histories.send_split, split=split), sum(n_parts))
-            found = found.unionByName(top_k(parts, group, [F.desc(score), "neighbor_id"], k, "neighbor_rank"))
+            parts = read(sources, partial(histories.send_split, split=split), sum(n_parts), choose, schema)
+            ranked = top_k(parts, group, [F.desc(score), "neighbor_id"], k, "neighbor_rank")
+            found = found.unionByName(summary.of_table(ranked))
         return found

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import product
 from typing import Literal
 
@@ -16,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import RATING_DECIMALS, rounded
+from starcast.kernels.neighbors import average_neighbors
 from starcast.operators.coldstart import MeanModel, mean_prediction, mean_source
-from starcast.operators.histories import Histories
+from starcast.operators.histories import Histories, Summary
 from starcast.operators.joins import fits_broadcast, lookup, prune, tiled_join
 from starcast.operators.metrics import report_rows, rmse
 from starcast.operators.ordering import top_k
@@ -55,6 +57,14 @@ def _weighted_average(among: str = "true") -> Column:
     return rounded(F.expr(f"try_divide({total}, {mass})"), RATING_DECIMALS)
 
 
+def _grid_averages(chosen: DataFrame, grid: dict[str, tuple[int, float]]) -> DataFrame:
+    """Each pair's average for every named (k, rho)."""
+    averages = [
+        _weighted_average(f"neighbor_rank <= {k} AND rho = {rho}D").alias(name) for name, (k, rho) in grid.items()
+    ]
+    return chosen.groupBy(PAIR).agg(*averages)
+
+
 def _on_scale_or_mean(average: str, scale: RatingScale) -> Column:
     """An average off the scale is no evidence at all, so it is replaced rather than clamped."""
     return F.when(scale.holds(average), F.col(average)).otherwise(mean_prediction(scale))
@@ -186,18 +196,19 @@ class ItemKnn:
         """RMSE on ``test`` for every ``k`` with every ``rho``, from one search for candidates."""
         grid = {f"average_{n}": (k, float(rho)) for n, (k, rho) in enumerate(product(ks, rhos))}
         if isinstance(self.similarity, Histories):
-            chosen = self.similarity.heaviest(test, max(ks), rhos, self.params.zero_norm_weight)
+            summary = Summary(
+                partial(average_neighbors, rhos=rhos, grid=grid, decimals=RATING_DECIMALS),
+                partial(_grid_averages, grid=grid),
+                ", ".join(["user_id long", "item_id long", *[f"{name} double" for name in grid]]),
+            )
+            by_pair = self.similarity.heaviest(test, max(ks), rhos, self.params.zero_norm_weight, summary)
         else:
             weighted = (
                 self._candidates(test, max(ks))
                 .withColumn("rho", F.explode(F.lit([float(rho) for rho in rhos])))
                 .withColumn("weight", weight(F.col("rho"), self.params.zero_norm_weight))
             )
-            chosen = _heaviest(weighted, [*PAIR, "rho"], max(ks))
-        averages = [
-            _weighted_average(f"neighbor_rank <= {k} AND rho = {rho}D").alias(name) for name, (k, rho) in grid.items()
-        ]
-        by_pair = chosen.groupBy(PAIR).agg(*averages)
+            by_pair = _grid_averages(_heaviest(weighted, [*PAIR, "rho"], max(ks)), grid)
         rows = [
             {"k": k, "rho": rho, "n_pairs": F.count("*"), "rmse": rmse(_on_scale_or_mean(name, self.means.scale))}
             for name, (k, rho) in grid.items()
