@@ -20,6 +20,7 @@ from starcast.kernels.rating_block import Block
 
 VECTOR_SCHEMA = "model int, id long, n_ratings long, factors array<double>"
 ITEM_SCHEMA = f"{VECTOR_SCHEMA}, shards array<int>"
+MOMENT_SCHEMA = "id long, moments array<double>"
 PART_SCHEMA = "model int, id long, block int, moments array<double>"
 TERM_SCHEMA = "model int, shard int, reader int, payload binary"
 ERROR_SCHEMA = "model int, n_train long, train_error double, penalty double, n_test long, test_error double"
@@ -152,9 +153,9 @@ def _by_count(keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray
         yield order[first:stop], rows[bounds[first] : bounds[stop]]
 
 
-def _triangles(vectors: np.ndarray, ratings: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Each id's moments without their count and their symmetric half."""
-    rows = np.column_stack([vectors, ratings])
+def _triangles(vectors: np.ndarray, ratings: np.ndarray, counts: np.ndarray, full: bool) -> np.ndarray:
+    """Each id's moments without their symmetric half and, unless ``full``, without their count and plain sums."""
+    rows = np.column_stack([vectors, ratings, np.ones((len(ratings), int(full)))])
     upper = np.flatnonzero(np.triu(np.ones((rows.shape[1],) * 2)))
     return moments_of(rows, counts).reshape(len(counts), -1).take(upper, axis=1)
 
@@ -169,13 +170,13 @@ def _item_counts(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
     return ids, np.bincount(places, counts).astype(np.int64)
 
 
-def item_terms(shard: Shard, n_readers: int, precision: str) -> pa.Table:
+def item_terms(shard: Shard, n_readers: int, precision: str, full: bool = False) -> pa.Table:
     """What the shard's users add to each item's regression, in one payload for each ``reader`` of items.
 
     An item gets its raters' vectors and ratings, or their summed moments if those are the fewer bytes.
     """
     rank, (ids, counts) = shard.model.rank, _item_counts(shard)
-    n_moments = (rank + 1) * (rank + 2) // 2
+    n_moments = (rank + 1 + full) * (rank + 2 + full) // 2
     summed = counts * rank * np.dtype(precision).itemsize > 8 * n_moments
     sums, slots, loose = np.zeros((summed.sum(), n_moments)), np.cumsum(summed) - 1, []
     for block, users, *_ in _solved_blocks(shard):
@@ -188,7 +189,8 @@ def item_terms(shard: Shard, n_readers: int, precision: str) -> pa.Table:
         own_counts = np.bincount(block.partners[rows], minlength=len(places))
         for chunk, positions in _by_count(block.partners[rows], own_counts):
             own = rows[positions]
-            sums[slots[places[chunk]]] += _triangles(users.take(owners[own], 0), block.ratings[own], own_counts[chunk])
+            raters = users.take(owners[own], 0)
+            sums[slots[places[chunk]]] += _triangles(raters, block.ratings[own], own_counts[chunk], full)
     items, vectors, ratings = map(np.concatenate, zip(*loose))
     loose.clear()
     readers, by_item = destinations(ids, n_readers), np.argsort(items, kind="stable")
@@ -201,32 +203,41 @@ def item_terms(shard: Shard, n_readers: int, precision: str) -> pa.Table:
     return pa.table([*sender, present, pa.chunked_array(payloads)], names=["model", "shard", "reader", "payload"])
 
 
-def solve_items(terms: pa.Table, index: int, model: Regression) -> pa.Table:
-    """A reader's items from the ``item_terms`` of all shards, each with the ``shards`` that need its vector."""
+def solve_items(terms: pa.Table, index: int, model: Regression, only_moments: bool = False) -> pa.Table:
+    """A reader's items from the ``item_terms`` of all shards, each with the ``shards`` that need its vector.
+
+    With ``only_moments``, the terms must be ``full``, and the items are left unsolved, as rows of ``MOMENT_SCHEMA``.
+    """
     rank, shards = model.rank, terms["shard"].to_numpy()
     parts = [unpack(terms["payload"][row]) for row in np.argsort(shards)]
     senders = np.repeat(np.sort(shards), [len(part[0]) for part in parts])
     all_ids, counts, summed, sums, vectors, ratings = map(np.concatenate, zip(*parts))
     parts.clear()
-    upper, lower = np.triu_indices(rank + 1)
+    upper, lower = np.triu_indices(rank + 1 + only_moments)
     sums, vectors = sums.reshape(-1, len(upper)), vectors.reshape(-1, rank)
     ids, places = np.unique(all_ids, return_inverse=True)
     totals, factors = np.bincount(places, counts).astype(np.int64), np.empty((len(ids), rank))
     sum_items, row_items = places[summed], np.repeat(places[~summed], counts[~summed])
-    step = 4 * IDS_PER_CHUNK
+    step, unsolved = 4 * IDS_PER_CHUNK, []
     for first in range(0, len(ids), step):
         chunk = slice(first, first + step)
         triangles = np.zeros((len(ids[chunk]), len(upper)))
         rows = np.flatnonzero((row_items >= first) & (row_items < chunk.stop))
         own_counts = np.bincount(row_items[rows] - first, minlength=len(triangles))
         for own, positions in _by_count(row_items[rows] - first, own_counts):
-            triangles[own] = _triangles(vectors[rows[positions]], ratings[rows[positions]], own_counts[own])
+            rated = rows[positions]
+            triangles[own] = _triangles(vectors[rated], ratings[rated], own_counts[own], only_moments)
         rows = np.flatnonzero((sum_items >= first) & (sum_items < chunk.stop))
         np.add.at(triangles, sum_items[rows] - first, sums[rows])
         moments = np.zeros((len(triangles), rank + 2, rank + 2))
         moments[:, upper, lower] = moments[:, lower, upper] = triangles
         moments[:, -1, -1] = totals[chunk]
-        factors[chunk] = solve_equations(moments, model).factors
+        if only_moments:
+            unsolved.append(pa.table({"id": ids[chunk], "moments": to_lists(moments.reshape(len(moments), -1))}))
+        else:
+            factors[chunk] = solve_equations(moments, model).factors
+    if only_moments:
+        return pa.concat_tables(unsolved)
     bounds = bounds_of(np.bincount(places)).astype(np.int32)
     needed_by = pa.ListArray.from_arrays(bounds, senders[np.argsort(places, kind="stable")])
     solved = _vector_rows(index, ids, totals, factors).append_column("shards", needed_by)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
@@ -51,6 +52,7 @@ class UserShards:
     user_ids: DataFrame
     n_shards: int
     models: Sequence[Regression]
+    id_type: str
 
     @classmethod
     def prepare(cls, ratings: DataFrame, models: Sequence[Regression]) -> UserShards:
@@ -68,7 +70,8 @@ class UserShards:
         home = f"array(int(pmod(hash(user_id), {n_shards})))"
         shards = f"if(count > {size}, sequence(0, {n_shards - 1}), {home}) AS shards"
         user_ids = users.selectExpr("bigint(user_id) AS id", shards)
-        return cls(RatingBlocks.pack(ratings, models, placement), user_ids, n_shards, models)
+        id_type = dict(ratings.dtypes)["user_id"]
+        return cls(RatingBlocks.pack(ratings, models, placement), user_ids, n_shards, models, id_type)
 
     def only(self, index: int, items: DataFrame) -> tuple[UserShards, DataFrame]:
         """The shards and the items of one of the models alone."""
@@ -101,6 +104,17 @@ class UserShards:
         """Solve the users from these items, and the items anew from those users."""
         return self._solve_items(self._sent(items, precision), precision)
 
+    def item_moments(self, users: DataFrame) -> DataFrame:
+        """Each item's ``moments`` in the first model, given the ``id`` and ``factors`` of all its raters."""
+        home = f"int(pmod(hash(CAST(id AS {self.id_type})), {self.n_shards}))"
+        vectors = users.selectExpr("0 AS model", "id", "factors", f"array({home}) AS shards")
+        if (oversized := self.ratings.placement.oversized) is not None:
+            split = oversized.selectExpr("user_id AS id")
+            everywhere = self._in_every_shard(vectors.join(split, "id", "left_semi").drop("shards"))
+            vectors = vectors.join(split, "id", "left_anti").unionByName(everywhere)
+        sent = self._dealt(self._addressed(vectors, is_user=True), "task")
+        return self._solve_items(sent, "float64", only_moments=True)
+
     def users(self, items: DataFrame) -> DataFrame:
         """The users, solved from stored items."""
         sent = self._dealt(self._addressed(items), "task")
@@ -152,16 +166,18 @@ class UserShards:
         parts = self._apply(sent, user_shard.split_user_parts, user_shard.PART_SCHEMA)
         return parts.groupBy("model", "id").applyInArrow(solve, user_shard.VECTOR_SCHEMA).where("n_ratings > 0")
 
-    def _solve_items(self, sent: DataFrame, precision: Precision) -> DataFrame:
+    def _solve_items(self, sent: DataFrame, precision: Precision, only_moments: bool = False) -> DataFrame:
         models, n_shards = self.models, self.n_shards
 
         def solve(terms: pa.Table) -> pa.Table:
             index = terms["model"][0].as_py()
-            return solve_items(terms, index, models[index])
+            return solve_items(terms, index, models[index], only_moments)
 
-        terms = self._apply(sent, lambda shard: item_terms(shard, n_shards, precision), user_shard.TERM_SCHEMA)
+        step = partial(item_terms, n_readers=n_shards, precision=precision, full=only_moments)
+        terms = self._apply(sent, step, user_shard.TERM_SCHEMA)
         terms = terms.selectExpr(f"model * {n_shards} + reader AS task", "model", "shard", "payload")
-        return self._dealt(terms, "task").groupBy("task").applyInArrow(solve, user_shard.ITEM_SCHEMA)
+        schema = user_shard.MOMENT_SCHEMA if only_moments else user_shard.ITEM_SCHEMA
+        return self._dealt(terms, "task").groupBy("task").applyInArrow(solve, schema)
 
     def _apply(self, sent: DataFrame, step: Callable[[Shard], pa.Table], schema: str) -> DataFrame:
         """Take a step in every shard for every model. What is ``sent`` must be dealt to the tasks already."""

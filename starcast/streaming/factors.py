@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from starcast.kernels.least_squares import SOLUTION_SCHEMA
 from starcast.operators import als
 from starcast.operators.als import AlsParams
 from starcast.operators.factors import FactorModel
 from starcast.operators.feed import RatingTable
 from starcast.operators.regression import RatingBlocks, solve_moments
+from starcast.operators.user_shards import UserShards
 from starcast.schema import PAIR, RATING_COLUMNS, STARS, RatingScale
 from starcast.session import concurrently
 from starcast.sources.storage import Folder, materialize, scratch_scope
@@ -48,11 +51,12 @@ class OnlineFactors(StreamJob):
         self.average_item = list(self.items.read(before=1).selectExpr(*averages).first())
 
     def _item_moments(self, ratings: DataFrame, users: DataFrame) -> DataFrame:
-        blocks = RatingBlocks.for_side(ratings, "item", self.regression)
-        return blocks.moments(blocks.parcels_of(users))
+        """Summed where the users lie, so that a user's vector does not travel with each of their ratings."""
+        return UserShards.prepare(ratings, [self.regression]).item_moments(users)
 
     def _solve_items(self, moments: DataFrame) -> DataFrame:
-        return _with_plain_count(solve_moments(moments, [self.regression]))
+        unsolved = moments.to(StructType.fromDDL(SOLUTION_SCHEMA))
+        return _with_plain_count(solve_moments(unsolved, [self.regression]))
 
     def write_batch(self, rows: DataFrame, version: int) -> None:
         changes = self.ratings.changes(rows, version)
@@ -76,7 +80,7 @@ class OnlineFactors(StreamJob):
             lambda: self._item_moments(old, self.users.read(before=version, keys=user_ids)),
         )
         moments = added.union(removed.withColumn("moments", F.transform("moments", lambda value: -value)))
-        moments = moments.unionByName(old_items.select("id", "moments"), allowMissingColumns=True)
+        moments = moments.unionByName(old_items.select("id", "moments"))
         self.items.write(version, self._solve_items(moments))
         self.ratings.write(version, changes)
 

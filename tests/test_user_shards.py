@@ -7,6 +7,7 @@ import pytest
 from starcast.kernels.payloads import pack, unpack
 from starcast.operators import als, regression
 from starcast.operators.als import AlsParams, Factorization
+from starcast.operators.regression import RatingBlocks
 from starcast.operators.user_shards import UserShards
 from tests.brute_force import (
     assert_same_vectors,
@@ -68,3 +69,18 @@ def test_models_take_turns_once_the_shards_fill_the_cores(spark, monkeypatch):
     _, items = shards.only(1, als.fit_items(shards, grid[1]))
     assert at_once == [1, 1]
     assert_same_vectors(vectors_by_id(items), vectors_by_id(alone.items))
+
+
+def test_item_moments_come_without_a_vector_per_rating(spark, monkeypatch):
+    ratings, params, found = dense_ratings(spark, 4_000, 30, 15), AlsParams(iterations=1), []
+    users = als.fit(ratings, params).users
+    monkeypatch.setattr(regression, "MAX_BLOCK_NUMBERS", 50_000)
+    shards = UserShards.prepare(ratings, [params.regression()])
+    moved = bytes_moved(spark, lambda: found.extend(shards.item_moments(users).collect()))
+    assert 0 < moved < 15 * ratings.count()
+    blocks = RatingBlocks.for_side(ratings, "item", params.regression())
+    parts = blocks.moments(blocks.parcels_of(users)).collect()
+    assert sorted(row.id for row in found) == sorted({part.id for part in parts})
+    for row in found:
+        expected = np.sum([part.moments for part in parts if part.id == row.id], axis=0)
+        np.testing.assert_allclose(row.moments, expected, atol=1e-8)
