@@ -218,15 +218,23 @@ def fit_until_converged(
 
 
 def retrain(
-    model: FactorModel, ratings: DataFrame, iterations: int = 3, regularization: float = AlsParams.regularization
+    model: FactorModel,
+    ratings: DataFrame,
+    iterations: int = 3,
+    regularization: float = AlsParams.regularization,
+    folder: Folder | None = None,
 ) -> FactorModel:
-    """Go on from a model's item vectors (zeros for new items), solving all users, then all items, each time."""
-    shards = UserShards.prepare(ratings, [AlsParams(model.rank, iterations, regularization).regression()])
-    items = materialize(shards.adopt(model.items))
-    for _ in range(1, iterations):
-        items = materialize(shards.next_items(items))
-    last_items = materialize(shards.next_items(items).select(VECTOR_COLUMNS))
-    return FactorModel(model_of(shards, items).users, last_items, model.rank)
+    """Go on from a model's item vectors (zeros for new items), solving all users, then all items, each time.
+
+    With a ``folder`` other than the given model's, the new one is saved there and leaves nothing else.
+    """
+    with scratch_scope(ratings.sparkSession) if folder else nullcontext():
+        shards = UserShards.prepare(ratings, [AlsParams(model.rank, iterations, regularization).regression()])
+        items = materialize(shards.adopt(model.items))
+        for n_left in reversed(range(iterations - 1)):
+            items = shards.next_items(items)
+            items = items if n_left % ITERATIONS_PER_CUT else materialize(items)
+        return _stored(shards.users(items), materialize(shards.next_items(items)), model.rank, folder)
 
 
 def fold_in(model: FactorModel, ratings: DataFrame, regularization: float = AlsParams.regularization) -> DataFrame:

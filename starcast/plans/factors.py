@@ -122,7 +122,7 @@ def als_warm_retrain(spark: SparkSession, data_dir: str, output: str | None = No
     ratings, folder = read_matrix(spark, data_dir), output_folder(spark, output, "factors")
     old = als.fit(ratings, folder=folder / "model")
     current = materialize(apply_feed(ratings, read_table(spark, data_dir, "rating_events")))
-    new = als.retrain(old, current).save(folder / "updated_model")
+    new = als.retrain(old, current, folder=folder / "updated_model")
     both = new.vectors().join(old.vectors().selectExpr("side", "id", "factors AS old_factors"), ["side", "id"], "left")
     return both.selectExpr("side", "id", "n_ratings", "old_factors IS NULL AS is_new", "old_factors", "factors")
 

@@ -50,3 +50,13 @@ def test_a_blend_keeps_no_tables_of_the_models_that_it_learned_from(spark):
     blended = blended_predictions(train, pairs, als_params=params)
     assert len(scratch_tables(spark)) == earlier + 2 * of_final_models
     assert blended.where("prediction IS NOT NULL").count() == pairs.count()
+
+
+def test_retraining_into_a_folder_leaves_only_the_model(spark, folder):
+    ratings = dense_ratings(spark, 300, 40, 5)
+    old = als.fit(ratings, AlsParams(iterations=1))
+    expected, earlier = als.retrain(als.retrain(old, ratings, 1), ratings, 2), scratch_tables(spark)
+    model = als.retrain(old, ratings, 3, folder=folder)
+    assert scratch_tables(spark) == earlier
+    assert_same_vectors(vectors_by_id(FactorModel.load(folder).users), vectors_by_id(expected.users))
+    assert_same_vectors(vectors_by_id(model.items), vectors_by_id(expected.items))
