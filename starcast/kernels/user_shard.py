@@ -24,6 +24,8 @@ MOMENT_SCHEMA = "id long, moments array<double>"
 PART_SCHEMA = "model int, id long, block int, moments array<double>"
 TERM_SCHEMA = "model int, shard int, reader int, payload binary"
 ERROR_SCHEMA = "model int, n_train long, train_error double, penalty double, n_test long, test_error double"
+ERROR_COLUMNS = ["model", "n_train", "train_error", "penalty", "n_test", "test_error"]
+ITEM_OR_ERROR_SCHEMA = f"{ITEM_SCHEMA}, {ERROR_SCHEMA.removeprefix('model int, ')}"
 
 
 class Shard(NamedTuple):
@@ -138,8 +140,7 @@ def error_sums(shard: Shard) -> pa.Table:
         penalty = shard.model.regularization * lengths[trains].sum()
         sums = trains.sum(), errors[trains].sum(), penalty, tests.sum(), errors[tests].sum()
         rows.append((np.int32(shard.index), *sums))
-    names = ["model", "n_train", "train_error", "penalty", "n_test", "test_error"]
-    return pa.table([np.array(column) for column in zip(*rows)], names=names)
+    return pa.table([np.array(column) for column in zip(*rows)], names=ERROR_COLUMNS)
 
 
 def _by_count(keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -203,6 +204,19 @@ def item_terms(shard: Shard, n_readers: int, precision: str, full: bool = False)
     return pa.table([*sender, present, pa.chunked_array(payloads)], names=["model", "shard", "reader", "payload"])
 
 
+def terms_and_errors(shard: Shard, n_readers: int, precision: str) -> pa.Table:
+    """The ``item_terms``, and the ``error_sums`` as the payload for one more reader."""
+    terms, sums = item_terms(shard, n_readers, precision), error_sums(shard)
+    payload = pack(*(column.to_numpy() for column in sums.columns))
+    row = {"model": shard.index, "shard": shard.number, "reader": n_readers, "payload": payload}
+    return pa.concat_tables([terms, pa.Table.from_pylist([row], terms.schema)])
+
+
+def read_errors(terms: pa.Table) -> pa.Table:
+    """The ``error_sums`` in that reader's payloads."""
+    return pa.concat_tables(pa.table(unpack(payload), names=ERROR_COLUMNS) for payload in terms["payload"])
+
+
 def solve_items(terms: pa.Table, index: int, model: Regression, only_moments: bool = False) -> pa.Table:
     """A reader's items from the ``item_terms`` of all shards, each with the ``shards`` that need its vector.
 

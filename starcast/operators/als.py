@@ -205,10 +205,13 @@ def fit_until_converged(
     ``test_rmse``. The warm pairs of ``test`` are only reported on; they have no say in when to stop.
     """
     shards = UserShards.prepare(with_test_fold(train, test), [params.regression(TEST_FOLD)])
-    items, previous_loss, progress = None, math.inf, []
+    next_items, previous_loss, progress = materialize(shards.first_items(_fixed_components)), math.inf, []
     for iteration in range(1, params.iterations + 1):
-        items = materialize(shards.first_items(_fixed_components) if items is None else shards.next_items(items))
-        (errors,) = shards.errors(items)
+        items = next_items
+        if iteration < params.iterations:
+            (errors,), next_items = shards.errors_and_next_items(items)
+        else:
+            (errors,) = shards.errors(items)
         progress.append((iteration, errors.loss, errors.train_rmse, errors.test_rmse))
         if errors.loss >= plateau * previous_loss:
             break

@@ -15,6 +15,8 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starcast.kernels import user_shard
 from starcast.kernels.least_squares import Regression
@@ -126,7 +128,27 @@ class UserShards:
 
         The test ratings are those of the model's skipped fold whose user and item both train.
         """
-        sums = self._apply(self._sent(items), user_shard.error_sums, user_shard.ERROR_SCHEMA)
+        return self._totals(self._apply(self._sent(items), user_shard.error_sums, user_shard.ERROR_SCHEMA))
+
+    def errors_and_next_items(self, items: DataFrame) -> tuple[list[Row], DataFrame]:
+        """The ``errors`` of these items and the stored ``next_items``, for which ratings and items travel just once."""
+        models, n_shards = self.models, self.n_shards
+        schema = StructType.fromDDL(user_shard.ITEM_OR_ERROR_SCHEMA)
+        columns = to_arrow_schema(schema)
+
+        def read(terms: pa.Table) -> pa.Table:
+            index, reader = terms["model"][0].as_py(), terms["reader"][0].as_py()
+            rows = solve_items(terms, index, models[index]) if reader < n_shards else user_shard.read_errors(terms)
+            return pa.concat_tables([columns.empty_table(), rows], promote_options="permissive").cast(columns)
+
+        step = partial(user_shard.terms_and_errors, n_readers=n_shards, precision="float64")
+        terms = self._apply(self._sent(items), step, user_shard.TERM_SCHEMA)
+        terms = self._dealt(terms.selectExpr(f"model * {n_shards + 1} + reader AS task", "*"), "task")
+        both = materialize(terms.groupBy("task").applyInArrow(read, schema))
+        next_items = both.where("id IS NOT NULL").drop(*user_shard.ERROR_COLUMNS[1:])
+        return self._totals(both.where("id IS NULL")), next_items
+
+    def _totals(self, sums: DataFrame) -> list[Row]:
         totals = sums.groupBy("model").agg(
             F.expr("sum(train_error + penalty) AS loss"),
             F.expr("sqrt(try_divide(sum(train_error), sum(n_train))) AS train_rmse"),

@@ -84,3 +84,16 @@ def test_item_moments_come_without_a_vector_per_rating(spark, monkeypatch):
     for row in found:
         expected = np.sum([part.moments for part in parts if part.id == row.id], axis=0)
         np.testing.assert_allclose(row.moments, expected, atol=1e-8)
+
+
+def test_measuring_an_iteration_takes_no_pass_of_its_own(spark, odd_dir, monkeypatch):
+    apply, passes = UserShards._apply, []
+
+    def counting(*arguments):
+        passes.append(arguments)
+        return apply(*arguments)
+
+    monkeypatch.setattr(UserShards, "_apply", counting)
+    frames = (ratings_frame(spark, rows) for rows in split_rows(odd_dir))
+    _, progress = als.fit_until_converged(*frames, AlsParams(iterations=4), plateau=2)
+    assert (progress.count(), len(passes)) == (4, 6)
