@@ -1,12 +1,13 @@
 import time
 from pathlib import Path
+from urllib.parse import urlparse
 
 from starcast.operators import als
 from starcast.operators.als import AlsParams
 from starcast.operators.blend import blended_predictions, predict_with_both
 from starcast.operators.factors import FactorModel
 from starcast.session import concurrently
-from starcast.sources.storage import Folder, materialize, shared_root
+from starcast.sources.storage import materialize, shared_root
 from tests.brute_force import assert_same_vectors, vectors_by_id
 from tests.traffic import dense_ratings
 
@@ -17,7 +18,7 @@ def shuffle_files(spark) -> set[Path]:
 
 
 def scratch_tables(spark) -> set[str]:
-    return set(Folder(spark, shared_root(spark)).names("starcast-scratch-*"))
+    return {table.name for table in Path(urlparse(shared_root(spark)).path).iterdir()}
 
 
 def test_a_stored_table_leaves_no_shuffle_files_and_no_changed_setting(spark, folder):
