@@ -32,7 +32,7 @@ def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, codes.astype(np.min_scalar_type(len(distinct)))
 
 
-def _recoded(distinct: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def recoded(distinct: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Without the distinct values that no code refers to."""
     used = np.bincount(codes, minlength=len(distinct)) > 0
     return distinct[used], (np.cumsum(used) - used).astype(np.min_scalar_type(used.sum())).take(codes)
@@ -80,13 +80,13 @@ class _Shard:
         rows = spans(self.bounds[users], self.counts[users])
         if neighbors is not None:
             rows = rows[neighbors[self.items[rows]]]
-        item_ids, items = _recoded(self.item_ids, self.items[rows])
+        item_ids, items = recoded(self.item_ids, self.items[rows])
         # Items ascend within a history, so their differences are small. Between histories they wrap around.
         payload = pack(
             np.diff(np.searchsorted(rows, self.bounds[users]), append=len(rows)).astype(np.int32),
-            item_ids,
+            np.diff(item_ids, prepend=0),
             np.diff(items, prepend=np.zeros(1, items.dtype)),
-            *_recoded(self.values, self.ratings[rows]),
+            *recoded(self.values, self.ratings[rows]),
             np.diff(np.searchsorted(rows, targets), prepend=0).astype(np.int32),
             np.searchsorted(users, askers).astype(np.int32),
             self.user_ids[askers],

@@ -11,12 +11,16 @@ import numpy as np
 import pyarrow as pa
 
 from starcast.kernels.arrays import bounds_of
-from starcast.kernels.histories import read_pages
+from starcast.kernels.histories import read_pages, recoded
 from starcast.kernels.payloads import unpack
 from starcast.kernels.runs import leading, positions_in, round_half_away, run_heads, sort_order, spans, steps
 
 TERMS_PER_STEP = 500_000
 
+# The histories stay packed. A reader goes through them once for each range of targets with this much to hold.
+CANDIDATES_PER_PASS = 4_000_000
+TERMS_PER_PASS = 20_000_000
+
 CHOSEN_SCHEMA = (
     "user_id long, item_id long, rho double, neighbor_rank int, neighbor_id long, weight double, neighbor_rating double"
 )
@@ -34,16 +38,27 @@ class _Delivery:
     """One shard's histories, the ratings of the reader's targets in them, and the requests for those."""
 
     def __init__(self, payload: pa.BinaryScalar, catalog: _Catalog):
-        counts, item_ids, item_gaps, self.values, self.ratings, gaps, *requests = unpack(payload)
+        counts, id_gaps, item_gaps, self.values, self.ratings, gaps, *requests = unpack(payload)
         self.items = np.cumsum(item_gaps, dtype=item_gaps.dtype)
         self.askers, self.asker_ids, self.asked_ids = requests
-        self.catalog, self.codes = catalog, np.searchsorted(catalog.ids, item_ids).astype(np.int32)
+        self.asked = np.searchsorted(catalog.ids, self.asked_ids)
+        self.catalog, self.codes = catalog, np.searchsorted(catalog.ids, np.cumsum(id_gaps)).astype(np.int32)
         self.counts, self.bounds, targets = counts, bounds_of(counts).astype(np.int32), np.cumsum(gaps, dtype=np.int32)
         raters = (np.searchsorted(self.bounds, targets, "right") - 1).astype(np.int32)
         order = sort_order(self.codes[self.items[targets]])
         self.targets, self.raters = targets[order], raters[order]
         self.target_codes = self.codes[self.items[self.targets]]
 
+    def cut_to(self, first_code: int, stop_code: int) -> _Delivery:
+        """Let go of the histories that the ``terms`` of a range of targets do not need."""
+        own = np.arange(*np.searchsorted(self.target_codes, [first_code, stop_code]))
+        users, self.raters = np.unique(self.raters[own], return_inverse=True)
+        rows = spans(self.bounds[users], self.counts[users])
+        self.targets, self.target_codes = np.searchsorted(rows, self.targets[own]), self.target_codes[own]
+        self.counts, self.bounds = self.counts[users], bounds_of(self.counts[users])
+        (self.codes, self.items), self.ratings = recoded(self.codes, self.items[rows]), self.ratings[rows]
+        return self
+
     def _units(self, rows: np.ndarray, codes: np.ndarray) -> np.ndarray:
         deviations = self.values.take(self.ratings.take(rows)) - self.catalog.means.take(codes)
         return deviations / self.catalog.norms.take(codes)
@@ -59,10 +74,11 @@ class _Delivery:
             products = np.repeat(self._units(self.targets[own], targets), sizes) * self._units(rows, codes)
             yield np.repeat(targets * self.catalog.size, sizes) + codes, products
 
-    def candidates(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Each request with every other item of its user: the request, that rating and the pair's key."""
-        asked = np.searchsorted(self.catalog.ids, self.asked_ids)
-        by_target = sort_order(asked)
+    def candidates(self, first_code: int, stop_code: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Each request for a range of targets with every other item of its user: the request, that rating, the key."""
+        asked = self.asked
+        own = np.flatnonzero((asked >= first_code) & (asked < stop_code))
+        by_target = own[sort_order(asked[own])]
         for step in steps(self.counts[self.askers[by_target]], TERMS_PER_STEP):
             users = self.askers[by_target[step]]
             rows = spans(self.bounds[users], self.counts[users])
@@ -80,22 +96,39 @@ def _distinct(keys: np.ndarray) -> np.ndarray:
     return keys[run_heads(keys)]
 
 
-def choose_neighbors(
-    rows: pa.Table, k: int, rhos: Sequence[float], flat_weight: float, decimals: int
-) -> Iterator[pa.RecordBatch]:
-    """For each request and each of ``rhos``, the ``k`` heaviest items of its user. Ties go to the lower id."""
-    catalog = _Catalog(rows)
-    asked = [_distinct(keys) for delivery in _deliveries(rows, catalog) for *_, keys in delivery.candidates()]
-    pairs = _distinct(np.concatenate([np.empty(0, np.int64), *asked]))
+def _target_ranges(loads: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Ranges of the positions with a load, each with at most ``limit`` in all unless it has just one."""
+    own = np.flatnonzero(loads)
+    return ((own[step.start], own[step.stop - 1] + 1) for step in steps(loads[own], limit))
+
+
+def _measured_candidates(rows: pa.Table, catalog: _Catalog, first: int, stop: int) -> Iterator[tuple]:
+    """The ``candidates`` of a range of targets, each lot with its delivery before and its dot products after."""
+    asked = [_distinct(keys) for sent in _deliveries(rows, catalog) for *_, keys in sent.candidates(first, stop)]
+    pairs = np.concatenate(asked)
     asked.clear()
+    pairs = _distinct(pairs)
     dots = np.zeros(len(pairs))
     for delivery in _deliveries(rows, catalog):
-        for keys, products in delivery.terms(0, catalog.size):
+        for keys, products in delivery.terms(first, stop):
             places, found = positions_in(pairs, keys)
             np.add.at(dots, places[found], products[found])
     for delivery in _deliveries(rows, catalog):
-        for requests, rated, keys in delivery.candidates():
-            similarities = round_half_away(dots[np.searchsorted(pairs, keys)], decimals).clip(-1, 1)
+        for requests, rated, keys in delivery.candidates(first, stop):
+            yield delivery, requests, rated, keys, dots[np.searchsorted(pairs, keys)]
+
+
+def choose_neighbors(
+    rows: pa.Table, k: int, rhos: Sequence[float], flat_weight: float, decimals: int
+) -> Iterator[pa.RecordBatch]:
+    """For each request and each of ``rhos``, the ``k`` heaviest items of its user. Ties go to the lower id."""
+    catalog = _Catalog(rows)
+    loads = np.zeros(catalog.size, np.int64)
+    for delivery in _deliveries(rows, catalog):
+        np.add.at(loads, delivery.asked, delivery.counts[delivery.askers].astype(np.int64))
+    for first, stop in _target_ranges(loads, CANDIDATES_PER_PASS):
+        for delivery, requests, rated, keys, dots in _measured_candidates(rows, catalog, first, stop):
+            similarities = round_half_away(dots, decimals).clip(-1, 1)
             targets, neighbors = np.divmod(keys, catalog.size)
             flat = catalog.flat[targets] | catalog.flat[neighbors]
             for rho in rhos:
@@ -152,16 +185,22 @@ def _add_up(terms: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
     return merged()
 
 
+def _pair_sums(rows: pa.Table, catalog: _Catalog) -> Iterator[tuple[np.ndarray, ...]]:
+    """``_add_up`` the terms of all targets, a few targets at a time."""
+    loads = np.zeros(catalog.size, np.int64)
+    for delivery in _deliveries(rows, catalog):
+        np.add.at(loads, delivery.target_codes, delivery.counts[delivery.raters].astype(np.int64))
+    for start, end in _target_ranges(loads, TERMS_PER_PASS):
+        held = [delivery.cut_to(start, end) for delivery in _deliveries(rows, catalog)]
+        for first, stop in _target_ranges(loads[start:end], TERMS_PER_STEP):
+            yield _add_up(terms for delivery in held for terms in delivery.terms(start + first, start + stop))
+        held.clear()
+
+
 def nearest_neighbors(rows: pa.Table, k: int, decimals: int) -> Iterator[pa.RecordBatch]:
     """Each target's ``k`` most similar other items above 0. Ties go to the lower id."""
     catalog = _Catalog(rows)
-    deliveries, loads = list(_deliveries(rows, catalog)), np.zeros(catalog.size, np.int64)
-    for delivery in deliveries:
-        np.add.at(loads, delivery.target_codes, delivery.counts[delivery.raters].astype(np.int64))
-    own = np.flatnonzero(loads)
-    for step in steps(loads[own], TERMS_PER_STEP):
-        first, stop = own[step.start], own[step.stop - 1] + 1
-        keys, dots, counts = _add_up(terms for delivery in deliveries for terms in delivery.terms(first, stop))
+    for keys, dots, counts in _pair_sums(rows, catalog):
         (targets, neighbors), similarities = np.divmod(keys, catalog.size), round_half_away(dots, decimals).clip(-1, 1)
         eligible = np.flatnonzero((similarities > 0) & (targets != neighbors))
         best, ranks = leading(targets[eligible], similarities[eligible], k)

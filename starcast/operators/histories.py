@@ -29,19 +29,21 @@ from starcast.sources.storage import Folder, materialize
 RATINGS_PER_SHARD = 1_000_000
 
 # A reader's load counts the terms that it adds up. A candidate is also kept and ranked, and counts as several.
-LOAD_PER_READER = 64_000_000
+# A history is copied to every reader of its items, so readers are few, and each works off its load in passes.
+LOAD_PER_READER = 256_000_000
 CANDIDATE_LOAD = 4
 
 # To fill the cores, a task is given down to this share of what it could take.
 SMALLEST_SHARE = 0.025
+SMALLEST_READER_SHARE = 0.00625
 
 # Every reader holds each item's id, mean and norm. Larger catalogs are left to joins.
 MAX_CATALOG = 4_000_000
 
 
-def count_tasks(rows: DataFrame, load: int, load_per_task: int) -> int:
+def count_tasks(rows: DataFrame, load: int, load_per_task: int, smallest_share: float = SMALLEST_SHARE) -> int:
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(math.ceil(load / load_per_task), min(int(load / load_per_task / SMALLEST_SHARE), cores), 1)
+    return max(math.ceil(load / load_per_task), min(int(load / load_per_task / smallest_share), cores), 1)
 
 
 def has_plain_types(ratings: DataFrame) -> bool:
@@ -129,9 +131,9 @@ class Histories:
         targets = totals.where(f"n_terms > 0 AND {is_target}")
         targets = materialize(targets.selectExpr("item_id", f"n_terms + {CANDIDATE_LOAD} * n_candidates AS load"))
         n_targets, total, largest = targets.selectExpr("count(*)", "nvl(sum(load), 0)", "nvl(max(load), 0)").first()
-        n_readers = count_tasks(targets, total, LOAD_PER_READER)
+        n_readers = count_tasks(targets, total, LOAD_PER_READER, SMALLEST_READER_SHARE)
         # At most two items for each reader can be above this.
-        limit = math.ceil(max(total / n_readers / 2, SMALLEST_SHARE * LOAD_PER_READER))
+        limit = math.ceil(max(total / n_readers / 2, SMALLEST_READER_SHARE * LOAD_PER_READER))
         hot = sorted(targets.where(f"load > {limit}").collect()) if largest > limit else []
         catalog = self.items.select("item_id", "item_mean", "norm").dropna()
 
@@ -144,7 +146,9 @@ class Histories:
         if len(hot) < n_targets:
             listed = _pages_for(targets.where(f"load <= {limit}").select("item_id"), "shard", self.n_shards)
             rows, send = _together(sources, listed), partial(histories.send_whole, n_readers=n_readers)
-            found = read(rows, send, n_readers, lambda sent: summary.of_batches(choose(sent)), summary.schema)
+            # A task that took the whole summary along would have to import this module.
+            of_batches = summary.of_batches
+            found = read(rows, send, n_readers, lambda sent: of_batches(choose(sent)), summary.schema)
         if hot:
             n_parts = [math.ceil(row.load / limit) for row in hot]
             split = list(map(histories.SplitTarget, [row.item_id for row in hot], accumulate([0, *n_parts]), n_parts))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,3 +34,13 @@ def bytes_moved(spark: SparkSession, action: Callable[[], object]) -> int:
     before = so_far()
     action()
     return so_far() - before
+
+
+def peak_bytes(action: Callable[[], object]) -> int:
+    """The most memory that Python and numpy take at once during an action."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
