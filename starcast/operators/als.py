@@ -175,6 +175,20 @@ def fit(train: DataFrame, params: AlsParams = AlsParams(), folder: Folder | None
         return model_of(shards, fit_items(shards, params), folder=folder)
 
 
+def _store_iterations(shards: UserShards, folder: Folder, done: int, last: int) -> None:
+    """Run and store the iterations after ``done``. Items travel once, for their users and for the next items."""
+    as_stored = "id", "factors", "array(n_ratings) AS n_ratings"
+    with shards.holding_ratings():
+        earlier = shards.adopt(folder.read(f"items-{done}")) if done else None
+        items = materialize(shards.next_items(earlier) if done else shards.first_items(_fixed_components))
+        for iteration in range(done + 1, last + 1):
+            folder.write(f"items-{iteration}", items.selectExpr(*as_stored))
+            with shards.holding(items):
+                folder.write(f"users-{iteration}", shards.users(items).selectExpr(*as_stored))
+                if iteration < last:
+                    items = materialize(shards.next_items(items))
+
+
 def fit_resumable(train: DataFrame, folder: Folder, params: AlsParams = AlsParams()) -> FactorModel:
     """Fit from the fixed start and keep each iteration's vectors in ``folder``.
 
@@ -182,16 +196,12 @@ def fit_resumable(train: DataFrame, folder: Folder, params: AlsParams = AlsParam
     Other ratings or settings get a subfolder of their own, and so start afresh.
     """
     folder = folder / f"ratings-{checksum(train)}-rank-{params.rank}-regularization-{params.regularization}"
-    shards = UserShards.prepare(train, [params.regression()])
     # The users are written last, so they mark an iteration as finished.
     finished = [int(name.removeprefix("users-")) for name in folder.finished("users-*")]
     done = min(max(finished, default=0), params.iterations)
-    items = shards.adopt(folder.read(f"items-{done}")) if done else None
-    as_stored = "id", "factors", "array(n_ratings) AS n_ratings"
-    for iteration in range(done + 1, params.iterations + 1):
-        items = materialize(shards.first_items(_fixed_components) if items is None else shards.next_items(items))
-        folder.write(f"items-{iteration}", items.selectExpr(*as_stored))
-        folder.write(f"users-{iteration}", shards.users(items).selectExpr(*as_stored))
+    if done < params.iterations:
+        with scratch_scope(train.sparkSession):
+            _store_iterations(UserShards.prepare(train, [params.regression()]), folder, done, params.iterations)
     sides = (folder.read(f"{side}-{params.iterations}") for side in ("users", "items"))
     return FactorModel(*(side.selectExpr("id", "n_ratings[0] AS n_ratings", "factors") for side in sides), params.rank)
 

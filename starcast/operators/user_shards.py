@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -46,6 +47,17 @@ def _count_shards(items: DataFrame, n_users: int, n_ratings: int, rank: int, n_m
     return next((n for n, load in zip(choices, items.selectExpr(*loads).first()) if load <= allowance), choices[-1])
 
 
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[None]:
+    rows.persist()
+    try:
+        # Spark knows how cached rows are partitioned only once they are computed.
+        rows.write.format("noop").mode("overwrite").save()
+        yield
+    finally:
+        rows.unpersist()
+
+
 @dataclass(frozen=True)
 class UserShards:
     """Stored ratings, and the ``models`` that are fitted on them in the same passes."""
@@ -87,6 +99,14 @@ class UserShards:
         for first in range(0, len(self.models), at_once):
             yield first, replace(self, models=self.models[first : first + at_once])
 
+    def holding_ratings(self) -> AbstractContextManager[None]:
+        """Within the block the ratings stay in their shards, and are not sent there again for every action."""
+        return _cached(self._dealt_blocks())
+
+    def holding(self, items: DataFrame) -> AbstractContextManager[None]:
+        """The same for some stored items, in double precision."""
+        return _cached(self._dealt(self._addressed(items), "task"))
+
     def adopt(self, items: DataFrame) -> DataFrame:
         """A table of ``id`` and ``factors`` as items of the first model. Those that it lacks count as zeros."""
         needs = self.ratings.wanted().groupBy("id").agg(F.expr(f"collect_set(reader % {self.n_shards}) AS shards"))
@@ -211,12 +231,15 @@ class UserShards:
             index, number = divmod(packed["own_task"][0].as_py(), n_shards)
             return step(Shard(number, index, models[index], packed, vectors))
 
+        return self._dealt_blocks().groupBy("own_task").cogroup(sent.groupBy("task")).applyInArrow(work, schema)
+
+    def _dealt_blocks(self) -> DataFrame:
+        n_shards = self.n_shards
         # The columns are named anew because the vectors may derive from the same table.
         blocks = self.ratings.blocks.selectExpr("block", "arrays", self._every_model()).selectExpr(
             f"model * {n_shards} + block % {n_shards} AS own_task", "block AS block", "arrays AS arrays"
         )
-        both = self._dealt(blocks, "own_task").groupBy("own_task").cogroup(sent.groupBy("task"))
-        return both.applyInArrow(work, schema)
+        return self._dealt(blocks, "own_task")
 
     def _dealt(self, rows: DataFrame, number: str) -> DataFrame:
         """Each model gets as many partitions as it would have alone, so that fitting several spills no more."""
