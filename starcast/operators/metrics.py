@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import RATING_DECIMALS, digit_count, rounded
+from starcast.operators.joins import lookup
 
 # The buckets of absolute error, in stars, as the reports name them.
 ERROR_LABELS = (">=0 and <1", ">=1 and <2", ">=2 and <3", ">=3 and <4", ">=4")
@@ -76,27 +77,28 @@ def error_by_segment(scored: DataFrame) -> DataFrame:
 
 
 def ranking_quality(recommended: DataFrame, liked: DataFrame, n: int) -> DataFrame:
-    """Recall and NDCG of top-``n`` lists (``user_id``, ``item_rank``, ``item_id``) for every user in ``liked``."""
-    lists = (
-        recommended.join(liked.selectExpr("user_id", "item_id", "1 AS hit"), ["user_id", "item_id"], "left")
-        .groupBy("user_id")
+    """Recall and NDCG of top-``n`` lists (``user_id``, ``item_rank``, ``item_id``) for every user in ``liked``.
+
+    A list is gathered where its rows lie, and meets the stored, distinct ``liked`` pairs as one row.
+    """
+    entries = recommended.groupBy("user_id").agg(F.expr("sort_array(collect_list(struct(item_rank, item_id))) AS top"))
+    lists = entries.selectExpr("user_id", "top.item_id AS top_items", "top.item_rank AS ranks")
+    hit_rank = "get(ranks, int(array_position(top_items, item_id)) - 1)"
+    users = (
+        lookup(liked.select("user_id", "item_id"), lists, "user_id")
+        .groupBy("user_id", "top_items")
         .agg(
-            F.expr("sort_array(collect_list(struct(item_rank, item_id))).item_id AS top_items"),
-            F.expr("count(hit) AS n_hits"),
-            F.expr("sum(hit / log2(item_rank + 1)) AS gain"),
+            F.expr("count(*) AS n_liked"),
+            F.expr(f"count({hit_rank}) AS n_hits"),
+            F.expr(f"sum(1 / log2({hit_rank} + 1)) AS gain"),
         )
     )
-    users = liked.groupBy("user_id").agg(F.count("*").alias("n_liked"))
     ideal_gain = f"aggregate(sequence(1, least(n_liked, {n})), 0D, (sum, place) -> sum + 1 / log2(place + 1))"
-    return (
-        users.join(lists, "user_id", "left")
-        .fillna(0, ["n_hits", "gain"])
-        .selectExpr(
-            "user_id",
-            "n_liked",
-            "coalesce(top_items, array()) AS top_items",
-            "int(n_hits) AS n_hits",
-            "n_hits / n_liked AS recall",
-            f"gain / {ideal_gain} AS ndcg",
-        )
+    return users.fillna(0, ["gain"]).selectExpr(
+        "user_id",
+        "n_liked",
+        "coalesce(top_items, array()) AS top_items",
+        "int(n_hits) AS n_hits",
+        "n_hits / n_liked AS recall",
+        f"gain / {ideal_gain} AS ndcg",
     )
