@@ -17,6 +17,7 @@ from starcast.kernels.arrays import bounds_of, to_lists, to_matrix
 from starcast.kernels.least_squares import IDS_PER_CHUNK, Regression, moments_of, solve_equations, solve_given
 from starcast.kernels.payloads import destinations, pack, unpack
 from starcast.kernels.rating_block import Block
+from starcast.kernels.runs import positions_in, sort_order, spans
 
 VECTOR_SCHEMA = "model int, id long, n_ratings long, factors array<double>"
 ITEM_SCHEMA = f"{VECTOR_SCHEMA}, shards array<int>"
@@ -161,14 +162,21 @@ def _triangles(vectors: np.ndarray, ratings: np.ndarray, counts: np.ndarray, ful
     return moments_of(rows, counts).reshape(len(counts), -1).take(upper, axis=1)
 
 
+def _added(ids: np.ndarray, totals: np.ndarray, more_ids: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Running totals by ascending id, after adding ``more`` for some other ascending ids."""
+    new = more_ids[~positions_in(ids, more_ids)[1]]
+    gaps = np.searchsorted(ids, new)
+    ids, totals = np.insert(ids, gaps, new), np.insert(totals, gaps, 0, axis=0)
+    totals[np.searchsorted(ids, more_ids)] += more
+    return ids, totals
+
+
 def _item_counts(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
-    parts = [
-        (block.partner_ids, np.bincount(block.partners[shard.trains(block)], minlength=len(block.partner_ids)))
-        for block in shard.blocks()
-    ]
-    all_ids, counts = map(np.concatenate, zip(*parts))
-    ids, places = np.unique(all_ids, return_inverse=True)
-    return ids, np.bincount(places, counts).astype(np.int64)
+    ids, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    for block in shard.blocks():
+        own_counts = np.bincount(block.partners[shard.trains(block)], minlength=len(block.partner_ids))
+        ids, counts = _added(ids, counts, block.partner_ids, own_counts)
+    return ids, counts
 
 
 def item_terms(shard: Shard, n_readers: int, precision: str, full: bool = False) -> pa.Table:
@@ -179,25 +187,30 @@ def item_terms(shard: Shard, n_readers: int, precision: str, full: bool = False)
     rank, (ids, counts) = shard.model.rank, _item_counts(shard)
     n_moments = (rank + 1 + full) * (rank + 2 + full) // 2
     summed = counts * rank * np.dtype(precision).itemsize > 8 * n_moments
-    sums, slots, loose = np.zeros((summed.sum(), n_moments)), np.cumsum(summed) - 1, []
+    sums, slots, n_loose = np.zeros((summed.sum(), n_moments)), np.cumsum(summed) - 1, np.where(summed, 0, counts)
+    vectors, ratings = np.empty((n_loose.sum(), rank), precision), np.empty(n_loose.sum())
+    filled_to = bounds_of(n_loose)[:-1]
     for block, users, *_ in _solved_blocks(shard):
         users, owners, trains = users.astype(precision), _owners(block), shard.trains(block)
         places = np.searchsorted(ids, block.partner_ids)
         to_sum = summed[places][block.partners]
         rows = np.flatnonzero(trains & ~to_sum)
-        loose.append((places[block.partners[rows]], users[owners[rows]], block.ratings[rows]))
+        rows = rows[sort_order(block.partners[rows])]
+        own_counts = np.bincount(block.partners[rows], minlength=len(places))
+        free = spans(filled_to[places], own_counts)
+        vectors[free], ratings[free] = users[owners[rows]], block.ratings[rows]
+        filled_to[places] += own_counts
         rows = np.flatnonzero(trains & to_sum)
         own_counts = np.bincount(block.partners[rows], minlength=len(places))
         for chunk, positions in _by_count(block.partners[rows], own_counts):
             own = rows[positions]
             raters = users.take(owners[own], 0)
             sums[slots[places[chunk]]] += _triangles(raters, block.ratings[own], own_counts[chunk], full)
-    items, vectors, ratings = map(np.concatenate, zip(*loose))
-    loose.clear()
-    readers, by_item = destinations(ids, n_readers), np.argsort(items, kind="stable")
-    present, row_readers, payloads = np.unique(readers), readers[items[by_item]], []
+    readers = destinations(ids, n_readers)
+    present, payloads = np.unique(readers), []
     for reader in present:
-        own, rows = readers == reader, by_item[row_readers == reader]
+        own = readers == reader
+        rows = spans(filled_to[own] - n_loose[own], n_loose[own])
         payload = pack(ids[own], counts[own], summed[own], sums[own[summed]], vectors[rows], ratings[rows])
         payloads.append(pa.array([payload]))
     sender = [np.full(len(present), value, np.int32) for value in (shard.index, shard.number)]
@@ -223,15 +236,18 @@ def solve_items(terms: pa.Table, index: int, model: Regression, only_moments: bo
     With ``only_moments``, the terms must be ``full``, and the items are left unsolved, as rows of ``MOMENT_SCHEMA``.
     """
     rank, shards = model.rank, terms["shard"].to_numpy()
-    parts = [unpack(terms["payload"][row]) for row in np.argsort(shards)]
+    upper, lower = np.triu_indices(rank + 1 + only_moments)
+    parts, sum_ids, sums = [], np.empty(0, np.int64), np.empty((0, len(upper)))
+    for row in np.argsort(shards):
+        ids, counts, summed, own_sums, vectors, ratings = unpack(terms["payload"][row])
+        sum_ids, sums = _added(sum_ids, sums, ids[summed], own_sums.reshape(-1, len(upper)))
+        parts.append((ids, counts, summed, vectors.reshape(-1, rank), ratings))
     senders = np.repeat(np.sort(shards), [len(part[0]) for part in parts])
-    all_ids, counts, summed, sums, vectors, ratings = map(np.concatenate, zip(*parts))
+    all_ids, counts, summed, vectors, ratings = map(np.concatenate, zip(*parts))
     parts.clear()
-    upper, lower = np.triu_indices(rank + 1 + only_moments)
-    sums, vectors = sums.reshape(-1, len(upper)), vectors.reshape(-1, rank)
     ids, places = np.unique(all_ids, return_inverse=True)
     totals, factors = np.bincount(places, counts).astype(np.int64), np.empty((len(ids), rank))
-    sum_items, row_items = places[summed], np.repeat(places[~summed], counts[~summed])
+    sum_items, row_items = np.searchsorted(ids, sum_ids), np.repeat(places[~summed], counts[~summed])
     step, unsolved = 4 * IDS_PER_CHUNK, []
     for first in range(0, len(ids), step):
         chunk = slice(first, first + step)
@@ -242,7 +258,7 @@ def solve_items(terms: pa.Table, index: int, model: Regression, only_moments: bo
             rated = rows[positions]
             triangles[own] = _triangles(vectors[rated], ratings[rated], own_counts[own], only_moments)
         rows = np.flatnonzero((sum_items >= first) & (sum_items < chunk.stop))
-        np.add.at(triangles, sum_items[rows] - first, sums[rows])
+        triangles[sum_items[rows] - first] += sums[rows]
         moments = np.zeros((len(triangles), rank + 2, rank + 2))
         moments[:, upper, lower] = moments[:, lower, upper] = triangles
         moments[:, -1, -1] = totals[chunk]
