@@ -167,6 +167,15 @@ def average_neighbors(
         yield averages
 
 
+def raw_predictions(chosen: Iterator[pa.RecordBatch], k: int, rho: float, decimals: int) -> Iterator[pa.RecordBatch]:
+    """From ``choose_neighbors`` for one ``rho``, each request's ``raw_prediction`` and ``n_negative`` weights."""
+    for batch in chosen:
+        (averages,) = average_neighbors(iter([batch]), [rho], {"raw_prediction": (k, rho)}, decimals)
+        requests = np.cumsum(batch["neighbor_rank"].to_numpy() == 1) - 1
+        n_negative = np.bincount(requests[batch["weight"].to_numpy() < 0], minlength=averages.num_rows)
+        yield averages.append_column("n_negative", pa.array(n_negative, pa.int32()))
+
+
 def _add_up(terms: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
     """The distinct keys, with the sum and the number of their terms."""
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import RATING_DECIMALS, rounded
-from starcast.kernels.neighbors import average_neighbors
+from starcast.kernels.neighbors import average_neighbors, raw_predictions
 from starcast.operators.coldstart import MeanModel, mean_prediction, mean_source
 from starcast.operators.histories import Histories, Summary
 from starcast.operators.joins import fits_broadcast, lookup, prune, tiled_join
@@ -57,6 +57,11 @@ def _weighted_average(among: str = "true") -> Column:
     return rounded(F.expr(f"try_divide({total}, {mass})"), RATING_DECIMALS)
 
 
+def _raw_predictions(chosen: DataFrame) -> DataFrame:
+    n_negative = F.expr("int(count_if(weight < 0)) AS n_negative")
+    return chosen.groupBy(PAIR).agg(_weighted_average().alias("raw_prediction"), n_negative)
+
+
 def _grid_averages(chosen: DataFrame, grid: dict[str, tuple[int, float]]) -> DataFrame:
     """Each pair's average for every named (k, rho)."""
     averages = [
@@ -159,6 +164,18 @@ class ItemKnn:
             chosen = _heaviest(self._candidates(pairs, params.k).withColumn("weight", weights), PAIR, params.k)
         return chosen.select(*PAIR, "neighbor_rank", "neighbor_id", "weight", "neighbor_rating")
 
+    def _averages(self, pairs: DataFrame) -> DataFrame:
+        """One row for each pair with ``neighbors``. From histories, it is made in the task that chose them."""
+        if not isinstance(self.similarity, Histories):
+            return _raw_predictions(self.neighbors(pairs))
+        k, rho = self.params.k, self.params.rho
+        summary = Summary(
+            partial(raw_predictions, k=k, rho=rho, decimals=RATING_DECIMALS),
+            _raw_predictions,
+            "user_id long, item_id long, raw_prediction double, n_negative int",
+        )
+        return self.similarity.heaviest(pairs, k, [rho], self.params.zero_norm_weight, summary).dropDuplicates(PAIR)
+
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add a ``prediction`` to every pair, and its ``source``.
 
@@ -166,11 +183,7 @@ class ItemKnn:
         an unusable average; or a cold-start rule. Also added are the columns of ``MeanModel.describe``,
         the average itself (``raw_prediction``) and the number of negative weights in it (``n_negative``).
         """
-        averages = (
-            self.neighbors(pairs)
-            .groupBy(PAIR)
-            .agg(_weighted_average().alias("raw_prediction"), F.expr("int(count_if(weight < 0)) AS n_negative"))
-        )
+        averages = self._averages(pairs)
         source = (
             F.when(F.isnull("n_negative"), mean_source())
             .when(F.isnull("raw_prediction"), "zero_weight")

@@ -25,3 +25,20 @@ def test_a_sweep_passes_on_one_row_per_pair_with_the_same_errors(spark, odd_dir,
     packed, stored = (ItemKnn.fit(train, on_demand=mode).sweep(test, [2, 5], [1, 2.5]) for mode in (True, False))
     np.testing.assert_allclose(sorted(tuples(packed)), sorted(tuples(stored)), rtol=1e-9)
     assert 0 < sum(n_rows) <= test.count()
+
+
+@pytest.mark.parametrize("load_per_reader", [histories.LOAD_PER_READER, 4_000])
+def test_a_prediction_leaves_its_reader_as_one_row(spark, odd_dir, monkeypatch, load_per_reader):
+    monkeypatch.setattr(histories, "LOAD_PER_READER", load_per_reader)
+    train, test = (ratings_frame(spark, rows) for rows in split_rows(odd_dir))
+    heaviest, passed_on = Histories.heaviest, []
+
+    def recording(*arguments):
+        passed_on.append(heaviest(*arguments))
+        return passed_on[-1]
+
+    monkeypatch.setattr(Histories, "heaviest", recording)
+    columns = "user_id", "item_id", "source", "n_negative", "round(raw_prediction, 7)"
+    packed, stored = (ItemKnn.fit(train, on_demand=mode).predict(test).selectExpr(*columns) for mode in (True, False))
+    assert sorted(tuples(packed)) == sorted(tuples(stored))
+    assert 0 < passed_on[0].count() <= test.count()
