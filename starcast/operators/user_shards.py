@@ -30,15 +30,20 @@ from starcast.sources.storage import materialize
 # A task unpacks one block at a time. This many of them would fill what a task may hold.
 BLOCKS_IN_MEMORY = 4
 
+# A shard's vectors and sums are held once, without a block's working copies, so they may be this many times its numbers.
+# Every further shard sends its own sums for the same items in every iteration.
+SHARD_ALLOWANCE = 3
+
 # Models are fitted side by side only as far as that gives each core this many tasks. More would just take disk.
 TASKS_PER_CORE = 3
 
 
 def _count_shards(items: DataFrame, n_users: int, n_ratings: int, rank: int, n_models: int) -> int:
     """The fewest shards that fill the cores and keep each task's vectors and sums within its allowance."""
-    cores, allowance = items.sparkSession.sparkContext.defaultParallelism, regression.MAX_BLOCK_NUMBERS
+    cores = items.sparkSession.sparkContext.defaultParallelism
+    allowance = SHARD_ALLOWANCE * regression.MAX_BLOCK_NUMBERS
     least = max(min(math.ceil(cores / n_models), n_ratings // regression.MIN_BLOCK_RATINGS), 1)
-    least *= max(math.ceil(max(n_users * rank, n_ratings) / allowance / least), 1)
+    least *= max(math.ceil(max(n_users * rank / allowance, n_ratings / regression.MAX_BLOCK_NUMBERS) / least), 1)
     choices = [least << doublings for doublings in range((2 * rank).bit_length() + 1)]
     if 2 * rank * n_ratings <= least * allowance:
         return least

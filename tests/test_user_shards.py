@@ -97,3 +97,10 @@ def test_measuring_an_iteration_takes_no_pass_of_its_own(spark, odd_dir, monkeyp
     frames = (ratings_frame(spark, rows) for rows in split_rows(odd_dir))
     _, progress = als.fit_until_converged(*frames, AlsParams(iterations=4), plateau=2)
     assert (progress.count(), len(passes)) == (4, 6)
+
+
+def test_a_long_catalog_does_not_scatter_the_users_until_nothing_is_summed(spark, monkeypatch):
+    monkeypatch.setattr(regression, "MAX_BLOCK_NUMBERS", 20_000)
+    ratings, params = dense_ratings(spark, 2_000, 500, 20), AlsParams(iterations=1)
+    shards = UserShards.prepare(ratings, [params.regression()])
+    assert 0 < bytes_moved(spark, lambda: als.fit_items(shards, params)) < 25 * ratings.count()
