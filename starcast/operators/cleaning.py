@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.joins import lookup
+from starcast.operators.joins import lookup, split_hot
 from starcast.operators.ordering import number_rows
 from starcast.schema import PAIR, RATING_COLUMNS, STARS, RatingScale
 from starcast.sources.storage import Folder, materialize
@@ -19,9 +20,19 @@ def dedupe(ratings: DataFrame, scale: RatingScale = STARS) -> DataFrame:
     return usable.groupBy(PAIR).agg(F.max("rating").alias("rating"), F.count("*").alias("n_rows"))
 
 
+def _stored_by_user(rows: DataFrame, per_pair: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store an aggregate by pair with each ordinary user's rows together. Only very active users are spread out.
+
+    Later sums by user then shuffle a row per user, however many partitions there are, and not one per rating.
+    """
+    ordinary, very_active = split_hot(rows, "user_id")
+    together = per_pair(ordinary.repartition("user_id"))
+    return materialize(together if very_active is None else together.union(per_pair(very_active)))
+
+
 def rating_matrix(ratings: DataFrame, scale: RatingScale = STARS) -> DataFrame:
     """The deduplicated ratings as a stored table, ready to train on."""
-    return materialize(dedupe(ratings, scale).select(RATING_COLUMNS))
+    return _stored_by_user(ratings, lambda rows: dedupe(rows, scale).select(RATING_COLUMNS))
 
 
 def checksum(ratings: DataFrame) -> str:
@@ -42,7 +53,7 @@ def latest_pairs(ratings: DataFrame, one_in: int = 5, scale: RatingScale = STARS
 
 
 def _stacked(ratings: DataFrame, test_pairs: DataFrame) -> DataFrame:
-    """Both inputs in one table. Grouping it replaces a join, and merges copies before the only shuffle."""
+    """Both inputs in one table. Grouping it replaces a join, and merges copies in the same shuffle."""
     return ratings.selectExpr(*RATING_COLUMNS, "false AS listed").union(
         test_pairs.selectExpr(*PAIR, "double(NULL)", "true")
     )
@@ -58,11 +69,10 @@ class Holdout:
     @classmethod
     def split(cls, ratings: DataFrame, test_pairs: DataFrame, scale: RatingScale = STARS) -> Holdout:
         """Hold out the listed pairs. A listed pair that has no usable rating is in neither set."""
-        labeled = materialize(
-            _stacked(ratings.where(scale.holds()), test_pairs)
-            .groupBy(PAIR)
-            .agg(F.max("rating").alias("rating"), F.max("listed").alias("listed"))
-            .where("rating IS NOT NULL")
+        highest = F.max("rating").alias("rating"), F.max("listed").alias("listed")
+        labeled = _stored_by_user(
+            _stacked(ratings.where(scale.holds()), test_pairs),
+            lambda rows: rows.groupBy(PAIR).agg(*highest).where("rating IS NOT NULL"),
         )
         return cls(labeled.where("NOT listed").drop("listed"), labeled.where("listed").drop("listed"))
 
