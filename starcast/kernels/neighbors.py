@@ -35,26 +35,26 @@ class _Catalog:
 
 
 class _Delivery:
-    """One shard's histories, the ratings of the reader's targets in them, and the requests for those."""
+    """One shard's histories, the ratings of a range of the reader's targets in them, and the requests for those."""
 
-    def __init__(self, payload: pa.BinaryScalar, catalog: _Catalog):
+    def __init__(self, payload: pa.BinaryScalar, catalog: _Catalog, first_code: int, stop_code: int):
         counts, id_gaps, item_gaps, self.values, self.ratings, gaps, *requests = unpack(payload)
         self.items = np.cumsum(item_gaps, dtype=item_gaps.dtype)
-        self.askers, self.asker_ids, self.asked_ids = requests
-        self.asked = np.searchsorted(catalog.ids, self.asked_ids)
+        in_range = (requests[-1] >= catalog.ids[first_code]) & (requests[-1] <= catalog.ids[stop_code - 1])
+        self.askers, self.asker_ids, self.asked_ids = (column[in_range] for column in requests)
         self.catalog, self.codes = catalog, np.searchsorted(catalog.ids, np.cumsum(id_gaps)).astype(np.int32)
         self.counts, self.bounds, targets = counts, bounds_of(counts).astype(np.int32), np.cumsum(gaps, dtype=np.int32)
-        raters = (np.searchsorted(self.bounds, targets, "right") - 1).astype(np.int32)
-        order = sort_order(self.codes[self.items[targets]])
-        self.targets, self.raters = targets[order], raters[order]
-        self.target_codes = self.codes[self.items[self.targets]]
-
-    def cut_to(self, first_code: int, stop_code: int) -> _Delivery:
-        """Let go of the histories that the ``terms`` of a range of targets do not need."""
-        own = np.arange(*np.searchsorted(self.target_codes, [first_code, stop_code]))
-        users, self.raters = np.unique(self.raters[own], return_inverse=True)
+        codes = self.codes[self.items[targets]]
+        own = np.flatnonzero((codes >= first_code) & (codes < stop_code))
+        order = sort_order(codes[own])
+        raters = (np.searchsorted(self.bounds, targets[own], "right") - 1).astype(np.int32)
+        self.targets, self.raters, self.target_codes = targets[own[order]], raters[order], codes[own[order]]
+
+    def of_raters_only(self) -> _Delivery:
+        """Let go of the histories that ``terms`` does not need."""
+        users, self.raters = np.unique(self.raters, return_inverse=True)
         rows = spans(self.bounds[users], self.counts[users])
-        self.targets, self.target_codes = np.searchsorted(rows, self.targets[own]), self.target_codes[own]
+        self.targets = np.searchsorted(rows, self.targets)
         self.counts, self.bounds = self.counts[users], bounds_of(self.counts[users])
         (self.codes, self.items), self.ratings = recoded(self.codes, self.items[rows]), self.ratings[rows]
         return self
@@ -74,11 +74,10 @@ class _Delivery:
             products = np.repeat(self._units(self.targets[own], targets), sizes) * self._units(rows, codes)
             yield np.repeat(targets * self.catalog.size, sizes) + codes, products
 
-    def candidates(self, first_code: int, stop_code: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Each request for a range of targets with every other item of its user: the request, that rating, the key."""
-        asked = self.asked
-        own = np.flatnonzero((asked >= first_code) & (asked < stop_code))
-        by_target = own[sort_order(asked[own])]
+    def candidates(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Each request with every other item of its user: the request, that rating and the pair's key."""
+        asked = np.searchsorted(self.catalog.ids, self.asked_ids)
+        by_target = sort_order(asked)
         for step in steps(self.counts[self.askers[by_target]], TERMS_PER_STEP):
             users = self.askers[by_target[step]]
             rows = spans(self.bounds[users], self.counts[users])
@@ -87,8 +86,8 @@ class _Delivery:
             yield requests[other], rows[other], (asked[requests] * self.catalog.size + codes)[other]
 
 
-def _deliveries(rows: pa.Table, catalog: _Catalog) -> Iterator[_Delivery]:
-    return (_Delivery(payload, catalog) for payload in rows["payload"] if payload.is_valid)
+def _deliveries(rows: pa.Table, catalog: _Catalog, first: int, stop: int) -> Iterator[_Delivery]:
+    return (_Delivery(payload, catalog, first, stop) for payload in rows["payload"] if payload.is_valid)
 
 
 def _distinct(keys: np.ndarray) -> np.ndarray:
@@ -104,17 +103,19 @@ def _target_ranges(loads: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 def _measured_candidates(rows: pa.Table, catalog: _Catalog, first: int, stop: int) -> Iterator[tuple]:
     """The ``candidates`` of a range of targets, each lot with its delivery before and its dot products after."""
-    asked = [_distinct(keys) for sent in _deliveries(rows, catalog) for *_, keys in sent.candidates(first, stop)]
+    asked = [_distinct(keys) for sent in _deliveries(rows, catalog, first, stop) for *_, keys in sent.candidates()]
     pairs = np.concatenate(asked)
     asked.clear()
     pairs = _distinct(pairs)
     dots = np.zeros(len(pairs))
-    for delivery in _deliveries(rows, catalog):
+    for delivery in _deliveries(rows, catalog, first, stop):
         for keys, products in delivery.terms(first, stop):
-            places, found = positions_in(pairs, keys)
-            np.add.at(dots, places[found], products[found])
-    for delivery in _deliveries(rows, catalog):
-        for requests, rated, keys in delivery.candidates(first, stop):
+            # Ascending keys are found much faster.
+            order = sort_order(keys - first * catalog.size)
+            places, found = positions_in(pairs, keys[order])
+            np.add.at(dots, places[found], products[order[found]])
+    for delivery in _deliveries(rows, catalog, first, stop):
+        for requests, rated, keys in delivery.candidates():
             yield delivery, requests, rated, keys, dots[np.searchsorted(pairs, keys)]
 
 
@@ -124,8 +125,9 @@ def choose_neighbors(
     """For each request and each of ``rhos``, the ``k`` heaviest items of its user. Ties go to the lower id."""
     catalog = _Catalog(rows)
     loads = np.zeros(catalog.size, np.int64)
-    for delivery in _deliveries(rows, catalog):
-        np.add.at(loads, delivery.asked, delivery.counts[delivery.askers].astype(np.int64))
+    for delivery in _deliveries(rows, catalog, 0, catalog.size):
+        asked = np.searchsorted(catalog.ids, delivery.asked_ids)
+        np.add.at(loads, asked, delivery.counts[delivery.askers].astype(np.int64))
     for first, stop in _target_ranges(loads, CANDIDATES_PER_PASS):
         for delivery, requests, rated, keys, dots in _measured_candidates(rows, catalog, first, stop):
             similarities = round_half_away(dots, decimals).clip(-1, 1)
@@ -197,10 +199,10 @@ def _add_up(terms: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
 def _pair_sums(rows: pa.Table, catalog: _Catalog) -> Iterator[tuple[np.ndarray, ...]]:
     """``_add_up`` the terms of all targets, a few targets at a time."""
     loads = np.zeros(catalog.size, np.int64)
-    for delivery in _deliveries(rows, catalog):
+    for delivery in _deliveries(rows, catalog, 0, catalog.size):
         np.add.at(loads, delivery.target_codes, delivery.counts[delivery.raters].astype(np.int64))
     for start, end in _target_ranges(loads, TERMS_PER_PASS):
-        held = [delivery.cut_to(start, end) for delivery in _deliveries(rows, catalog)]
+        held = [delivery.of_raters_only() for delivery in _deliveries(rows, catalog, start, end)]
         for first, stop in _target_ranges(loads[start:end], TERMS_PER_STEP):
             yield _add_up(terms for delivery in held for terms in delivery.terms(start + first, start + stop))
         held.clear()

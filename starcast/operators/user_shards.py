@@ -30,7 +30,7 @@ from starcast.sources.storage import materialize
 # A task unpacks one block at a time. This many of them would fill what a task may hold.
 BLOCKS_IN_MEMORY = 4
 
-# A shard's vectors and sums are held once, without a block's working copies, so they may be this many times its numbers.
+# A shard's vectors and sums are held once, without a block's working copies, so it may have this many times as many.
 # Every further shard sends its own sums for the same items in every iteration.
 SHARD_ALLOWANCE = 3
 
