@@ -27,7 +27,7 @@ class SplitTarget(NamedTuple):
     n_parts: int
 
 
-def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     distinct, codes = np.unique(values, return_inverse=True)
     return distinct, codes.astype(np.min_scalar_type(len(distinct)))
 
@@ -40,9 +40,9 @@ def recoded(distinct: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def pack_histories(rows: pa.Table) -> Iterator[pa.RecordBatch]:
     """A shard's ratings as one row, user after user and by ascending item."""
-    user_ids, users = _coded(rows["user_id"].to_numpy())
-    item_ids, items = _coded(rows["item_id"].to_numpy())
-    values, ratings = _coded(rows["rating"].to_numpy())
+    user_ids, users = coded(rows["user_id"].to_numpy())
+    item_ids, items = coded(rows["item_id"].to_numpy())
+    values, ratings = coded(rows["rating"].to_numpy())
     order = np.lexsort((items, users))
     packed = pack(user_ids, np.bincount(users), item_ids, items[order], values, ratings[order])
     yield pa.record_batch({"shard": rows["shard"][:1].combine_chunks(), "histories": [packed]})

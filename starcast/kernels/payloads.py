@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
+from starcast.kernels.arrays import gathered
+from starcast.kernels.runs import run_heads, sort_order
+
+ROWS_PACKED_AT_ONCE = 500_000
+
 
 def pack(*arrays: np.ndarray) -> bytes:
     """Like bytes of an array's numbers are put together, so that the unused high ones compress to nothing."""
@@ -30,6 +36,21 @@ def unpack(payload: pa.BinaryScalar) -> list[np.ndarray]:
     return arrays
 
 
+def pack_groups(batches: Iterator[pa.RecordBatch], number: str) -> Iterator[pa.RecordBatch]:
+    """Rows of numbers as a few rows for each group: its ``number`` from 0, and a ``payload``."""
+    for rows in gathered(batches, ROWS_PACKED_AT_ONCE):
+        groups, columns = rows[number].to_numpy(), [column.to_numpy() for column in rows.columns]
+        order = sort_order(groups)
+        heads = run_heads(groups[order])
+        payloads = [pack(*(column[own] for column in columns)) for own in np.split(order, heads[1:])]
+        yield pa.record_batch({number: groups[order[heads]], "payload": payloads})
+
+
+def unpack_group(packed: pa.Table, names: list[str]) -> pa.Table:
+    """The rows in the payloads of ``pack_groups``."""
+    return pa.table([np.concatenate(parts) for parts in zip(*map(unpack, packed["payload"]))], names=names)
+
+
 def destinations(ids: np.ndarray, n_destinations: int) -> np.ndarray:
     """Deal 64-bit ids evenly, whatever pattern they follow."""
     mixed = ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)

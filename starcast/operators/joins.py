@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import uniform_draw
+from starcast.kernels.payloads import pack_groups, unpack_group
 from starcast.session import shuffle_partitions
 
 # A key is large beyond this many rows in a lookup, and beyond this many on either side of a many-to-many join.
@@ -170,6 +172,16 @@ def map_groups(
     return rows.repartitionById(n_groups, number).groupBy(number).applyInArrow(work, schema)
 
 
+def packed_for(rows: DataFrame, number: str, step: Callable) -> tuple[DataFrame, Callable]:
+    """Rows of numbers, packed for a shuffle by ``number``, and ``step`` made to take a group of them in that form.
+
+    Only doubles may be null, and they arrive as NaN.
+    """
+    names = rows.columns
+    packed = rows.mapInArrow(partial(pack_groups, number=number), f"{number} int, payload binary")
+    return packed, lambda group: step(unpack_group(group, names))
+
+
 def prune(table: DataFrame, keys: DataFrame) -> DataFrame:
     """Before a join with few ``keys``, drop the rows of a large table that cannot match, so they are not shuffled."""
     if fits_broadcast(table) or not fits_broadcast(keys):

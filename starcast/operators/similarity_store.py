@@ -11,34 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import as_correlation
-from starcast.operators.coraters import co_ratings
+from starcast.kernels.pair_tiles import SUM_SCHEMA
 from starcast.operators.feed import RatingTable
-from starcast.operators.joins import Lookup
+from starcast.operators.pair_tiles import cosines, updated_sums
 from starcast.schema import ITEM_PAIR, STARS, RatingScale
 from starcast.sources.storage import Folder, materialize
 from starcast.sources.versioned import KeyedTable
 
-# What one shared rater adds to each sum, given their ratings x of the item and y of the neighbor.
-TERMS = {"n_coraters": "1", "item_sum": "{x}", "neighbor_sum": "{y}", "product_sum": "{x} * {y}"}
-
 TALLY_KEY = ["item_id", "rating"]
 
-# The sum of products of deviations, arranged so that no large, inexact numbers are subtracted.
-DOT = """(
-    (n_coraters * product_sum - item_sum * neighbor_sum)
-    + (item_sum - n_coraters * item.mean) * (neighbor_sum - n_coraters * neighbor.mean)
-) / n_coraters"""
-
-
-def _term(name: str, rating: str) -> str:
-    """One of ``TERMS`` over the given rating column, and 0 unless both ratings exist."""
-    x, y = rating, f"neighbor_{rating}"
-    return f"if({x} + {y} IS NULL, 0, {TERMS[name].format(x=x, y=y)})"
-
-
-def _add_up(terms: DataFrame) -> DataFrame:
-    return terms.groupBy(ITEM_PAIR).agg(*[F.sum(name).alias(name) for name in TERMS])
-
 
 def _tally(votes: DataFrame) -> DataFrame:
     return votes.where("rating IS NOT NULL").groupBy(TALLY_KEY).agg(F.sum("count").alias("count"))
@@ -56,17 +37,15 @@ class SimilarityStore:
     """The ratings, their pair sums and their tallies. A refresh counts once its ratings, which go last, are written."""
 
     def __init__(self, folder: Folder, scale: RatingScale = STARS):
-        sums = "n_coraters long, item_sum double, neighbor_sum double, product_sum double"
-        pairs, tallies = f"item_id long, neighbor_id long, {sums}", "item_id long, rating double, count long"
         self.ratings = RatingTable(folder / "ratings", scale)
-        self.pairs = KeyedTable(folder / "pairs", pairs, ITEM_PAIR, "n_coraters > 0")
-        self.tallies = KeyedTable(folder / "tallies", tallies, TALLY_KEY, "count > 0")
+        self.pairs = KeyedTable(folder / "pairs", SUM_SCHEMA, ITEM_PAIR, "n_coraters > 0", options={"compression": "zstd"})
+        self.tallies = KeyedTable(folder / "tallies", "item_id long, rating double, count long", TALLY_KEY, "count > 0")
 
     def start_from(self, ratings: DataFrame) -> None:
         """Build the tables for raw ratings, unless an earlier run has."""
         clean = self.ratings.start_from(ratings)
-        terms = [f"{_term(name, 'rating')} AS {name}" for name in TERMS]
-        self.pairs.initialize(lambda: _add_up(co_ratings(clean, ["rating"]).selectExpr(*ITEM_PAIR, *terms)))
+        all_new = clean.selectExpr("*", "double(NULL) AS old_rating")
+        self.pairs.initialize(lambda: updated_sums(all_new, self.pairs.unmerged(before=0)))
         self.tallies.initialize(lambda: clean.groupBy(TALLY_KEY).count())
 
     def refresh(self, events: DataFrame) -> None:
@@ -75,22 +54,15 @@ class SimilarityStore:
         changes = self.ratings.changes(events, version)
         if changes.isEmpty():
             return
-        differences = [f"{_term(name, 'rating')} - {_term(name, 'old_rating')} AS {name}" for name in TERMS]
-        terms = co_ratings(self.ratings.histories(changes, version), ["rating", "old_rating"], touching="changed")
+        histories = self.ratings.histories(changes, version)
+        self.pairs.write(version, updated_sums(histories, self.pairs.unmerged(before=version)))
         votes = changes.selectExpr("item_id", "stack(2, rating, 1, old_rating, -1) AS (rating, count)")
-        updates = (self.pairs, _add_up, terms.selectExpr(*ITEM_PAIR, *differences)), (self.tallies, _tally, votes)
-        for table, add_up, rows in updates:
-            added = materialize(add_up(rows))
-            table.write(version, add_up(added.unionByName(table.read(before=version, keys=added.select(table.key)))))
+        added = materialize(_tally(votes))
+        earlier = self.tallies.read(before=version, keys=added.select(TALLY_KEY))
+        self.tallies.write(version, _tally(added.unionByName(earlier)))
         self.ratings.write(version, changes)
 
     def read(self) -> DataFrame:
         version = self.ratings.next_version()
-        pairs, items = self.pairs.read(before=version), materialize(_item_statistics(self.tallies.read(before=version)))
-        for side in ("item", "neighbor"):
-            # An item with many ratings is in many pairs, so the stored counts tell which keys are hot.
-            counts = items.selectExpr(f"item_id AS {side}_id", "count")
-            table = items.selectExpr(f"item_id AS {side}_id", f"struct(mean, norm) AS {side}")
-            pairs = Lookup.from_counts(counts, table, [f"{side}_id"]).join(pairs, table)
-        cosines = pairs.selectExpr(*ITEM_PAIR, "n_coraters", f"try_divide({DOT}, item.norm * neighbor.norm) AS cosine")
-        return cosines.select(*ITEM_PAIR, "n_coraters", as_correlation(F.col("cosine")).alias("similarity"))
+        pairs = cosines(self.pairs.unmerged(before=version), _item_statistics(self.tallies.read(before=version)))
+        return pairs.select(*ITEM_PAIR, "n_coraters", as_correlation(F.col("cosine")).alias("similarity"))

@@ -48,9 +48,9 @@ class Folder:
             file_system.createNewFile(marker)
         return (self / name).path
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write a table and return it as read back."""
-        writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **MARK_FINISHED)
+    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
+        """Write a table, with any further Parquet ``options``, and return it as read back."""
+        writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **MARK_FINISHED, **options)
         with releasing_shuffles(rows.sparkSession):
             writer.partitionBy(*partition_by).parquet(self.claim(name))
         return self.read(name, rows.schema)

@@ -7,8 +7,8 @@ stop replaces that folder, so no row is lost or doubled, and a write costs as mu
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -41,11 +41,12 @@ class Buckets:
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that is the union of its versions. ``schema`` is a DDL string."""
+    """A table that is the union of its versions. ``schema`` is a DDL string, and ``options`` are Parquet's."""
 
     folder: Folder
     schema: str
     buckets: Buckets | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def versions(self, before: float = math.inf) -> list[int]:
         numbers = (int(name.removeprefix("version=")) for name in self.folder.finished("version=*"))
@@ -59,7 +60,7 @@ class AppendTable:
         if self.buckets:
             dealt = rows.select("*", self.buckets.of_row()).hint("rebalance", "bucket")
             rows = dealt.sortWithinPartitions("bucket", self.buckets.column)
-        self.folder.write(f"version={version}", rows, partition_by=["bucket"] if self.buckets else [])
+        self.folder.write(f"version={version}", rows, partition_by=["bucket"] if self.buckets else [], **self.options)
 
     def read_versions(self, versions: Sequence[int], buckets: Collection[int] | None = None) -> DataFrame:
         """The rows of the given versions, with their ``version``. The files of other ``buckets`` are not opened."""
@@ -94,13 +95,14 @@ class KeyedTable:
         alive: str = "true",
         compact_after: int = 64,
         bucket_by: str | None = None,
+        options: Mapping[str, str] | None = None,
     ):
         self.key = key
         self.alive = alive
         self.compact_after = compact_after
         self._buckets = Buckets(folder, bucket_by) if bucket_by else None
-        self._snapshots = AppendTable(folder / "snapshots", schema, self._buckets)
-        self._changes = AppendTable(folder / "changes", schema, self._buckets)
+        self._snapshots = AppendTable(folder / "snapshots", schema, self._buckets, options or {})
+        self._changes = AppendTable(folder / "changes", schema, self._buckets, options or {})
 
     def initialize(self, build: Callable[[], DataFrame]) -> None:
         """Write the starting table, unless an earlier run has."""
@@ -122,6 +124,10 @@ class KeyedTable:
         rows = self._rows(before, None if keys is None else self._touched_by(keys), keys)
         return rows if with_deleted else rows.where(self.alive)
 
+    def unmerged(self, before: float = math.inf) -> DataFrame:
+        """The rows behind ``read``, replaced and deleted ones included. A key's highest ``version`` counts."""
+        return self._compacted(before, None).unionByName(self._changes.read_versions(self._uncompacted(before)))
+
     def _touched_by(self, rows: DataFrame) -> set[int] | None:
         """The buckets that the rows' keys lie in. None stands for all."""
         return self._buckets.touched_by(rows) if self._buckets and self._buckets.column in rows.columns else None
