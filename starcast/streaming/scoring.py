@@ -41,7 +41,7 @@ class AlsScoring(StreamJob):
 
     def write_batch(self, rows: DataFrame, version: int) -> None:
         scored = self.factors.narrowed_to(rows).score(rows).select(*rows.columns, "prediction")
-        self.answers.write(version, self.means.narrowed_to(rows).fill(scored, "als", like=rows))
+        self.answers.write(version, self.means.narrowed_to(rows).fill(scored, "als"))
 
     def result(self) -> DataFrame:
         return self.answers.read()
