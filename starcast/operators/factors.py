@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from starcast.functions.numeric import dot
-from starcast.operators.joins import lookup, lookup_each, prune
+from starcast.operators.joins import Lookup, lookup, prune
 from starcast.operators.retrieval import highest_products, nearest_by_cosine
 from starcast.sources.storage import Folder, materialize
 
@@ -55,11 +55,11 @@ class FactorModel:
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add ``user_factors``, ``item_factors`` and the unclamped ``prediction``, which is null for cold pairs."""
-        tables = {
-            "item_id": self.items.selectExpr("id AS item_id", "factors AS item_factors"),
-            "user_id": self.users.selectExpr("id AS user_id", "factors AS user_factors"),
-        }
-        return lookup_each(pairs, tables).withColumn("prediction", dot("user_factors", "item_factors", self.rank))
+        items = self.items.selectExpr("id AS item_id", "factors AS item_factors")
+        users = self.users.selectExpr("id AS user_id", "factors AS user_factors")
+        with_items = Lookup.prepare(pairs, items, "item_id").in_key_order().join(pairs, items)
+        with_both = Lookup.prepare(pairs, users, "user_id").join(with_items, users)
+        return with_both.withColumn("prediction", dot("user_factors", "item_factors", self.rank))
 
     def recommend(self, rated: DataFrame, n: int = 10, users: DataFrame | None = None) -> DataFrame:
         """Exactly the ``n`` best items outside ``rated`` for each trained user, or for those among ``users``."""

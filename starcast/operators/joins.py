@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Literal
 
@@ -121,6 +121,10 @@ class Lookup:
         hashable = size_in_bytes(table) <= shuffle_partitions(table.sparkSession) * HASHED_BYTES_PER_TASK
         return cls(keys, "shuffle_hash" if hashable else None, _hot_keys(counts, keys))
 
+    def in_key_order(self) -> Lookup:
+        """Sort rather than hash. Copies of a wide row then lie side by side, where a later shuffle compresses them."""
+        return self if self.strategy == "broadcast" else replace(self, strategy=None)
+
     def join(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
         keys = self.keys
         if self.hot_keys is not None:
