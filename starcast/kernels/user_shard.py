@@ -179,17 +179,34 @@ def _item_counts(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
     return ids, counts
 
 
+def _each_once(vectors: np.ndarray, raters: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The raters' vectors in the order of their first use.
+
+    If any is used again, a number for each use follows: 0 for a first one, and else the vector's place from 1.
+    """
+    _, firsts, codes = np.unique(raters, return_index=True, return_inverse=True)
+    is_first = firsts[codes] == np.arange(len(raters))
+    repeats = np.where(is_first, 0, np.cumsum(is_first)[firsts[codes]]).astype(np.min_scalar_type(len(firsts)))
+    return (vectors[raters],) if is_first.all() else (vectors[raters[is_first]], repeats)
+
+
+def _uses(n_vectors: int, repeats: np.ndarray | None = None) -> np.ndarray:
+    """For each use, its position among the vectors of ``_each_once``."""
+    return np.arange(n_vectors) if repeats is None else np.where(repeats, repeats, np.cumsum(repeats == 0)) - 1
+
+
 def item_terms(shard: Shard, n_readers: int, precision: str, full: bool = False) -> pa.Table:
     """What the shard's users add to each item's regression, in one payload for each ``reader`` of items.
 
     An item gets its raters' vectors and ratings, or their summed moments if those are the fewer bytes.
+    A vector is held once, and sent once to a reader, however many items need it.
     """
     rank, (ids, counts) = shard.model.rank, _item_counts(shard)
     n_moments = (rank + 1 + full) * (rank + 2 + full) // 2
     summed = counts * rank * np.dtype(precision).itemsize > 8 * n_moments
     sums, slots, n_loose = np.zeros((summed.sum(), n_moments)), np.cumsum(summed) - 1, np.where(summed, 0, counts)
-    vectors, ratings = np.empty((n_loose.sum(), rank), precision), np.empty(n_loose.sum())
-    filled_to = bounds_of(n_loose)[:-1]
+    loose_raters, ratings = np.empty(n_loose.sum(), np.int32), np.empty(n_loose.sum())
+    filled_to, kept = bounds_of(n_loose)[:-1], []
     for block, users, *_ in _solved_blocks(shard):
         users, owners, trains = users.astype(precision), _owners(block), shard.trains(block)
         places = np.searchsorted(ids, block.partner_ids)
@@ -198,7 +215,10 @@ def item_terms(shard: Shard, n_readers: int, precision: str, full: bool = False)
         rows = rows[sort_order(block.partners[rows])]
         own_counts = np.bincount(block.partners[rows], minlength=len(places))
         free = spans(filled_to[places], own_counts)
-        vectors[free], ratings[free] = users[owners[rows]], block.ratings[rows]
+        needed = np.bincount(owners[rows], minlength=len(users)) > 0
+        loose_raters[free] = (np.cumsum(needed) - 1 + sum(map(len, kept)))[owners[rows]]
+        ratings[free] = block.ratings[rows]
+        kept.append(users[needed])
         filled_to[places] += own_counts
         rows = np.flatnonzero(trains & to_sum)
         own_counts = np.bincount(block.partners[rows], minlength=len(places))
@@ -206,12 +226,14 @@ def item_terms(shard: Shard, n_readers: int, precision: str, full: bool = False)
             own = rows[positions]
             raters = users.take(owners[own], 0)
             sums[slots[places[chunk]]] += _triangles(raters, block.ratings[own], own_counts[chunk], full)
-    readers = destinations(ids, n_readers)
+    vectors, readers = np.concatenate(kept), destinations(ids, n_readers)
+    kept.clear()
     present, payloads = np.unique(readers), []
     for reader in present:
         own = readers == reader
         rows = spans(filled_to[own] - n_loose[own], n_loose[own])
-        payload = pack(ids[own], counts[own], summed[own], sums[own[summed]], vectors[rows], ratings[rows])
+        sent, *repeats = _each_once(vectors, loose_raters[rows])
+        payload = pack(ids[own], counts[own], summed[own], sums[own[summed]], sent, ratings[rows], *repeats)
         payloads.append(pa.array([payload]))
     sender = [np.full(len(present), value, np.int32) for value in (shard.index, shard.number)]
     return pa.table([*sender, present, pa.chunked_array(payloads)], names=["model", "shard", "reader", "payload"])
@@ -237,13 +259,15 @@ def solve_items(terms: pa.Table, index: int, model: Regression, only_moments: bo
     """
     rank, shards = model.rank, terms["shard"].to_numpy()
     upper, lower = np.triu_indices(rank + 1 + only_moments)
-    parts, sum_ids, sums = [], np.empty(0, np.int64), np.empty((0, len(upper)))
+    parts, n_vectors, sum_ids, sums = [], 0, np.empty(0, np.int64), np.empty((0, len(upper)))
     for row in np.argsort(shards):
-        ids, counts, summed, own_sums, vectors, ratings = unpack(terms["payload"][row])
+        ids, counts, summed, own_sums, vectors, ratings, *repeats = unpack(terms["payload"][row])
         sum_ids, sums = _added(sum_ids, sums, ids[summed], own_sums.reshape(-1, len(upper)))
-        parts.append((ids, counts, summed, vectors.reshape(-1, rank), ratings))
+        vectors = vectors.reshape(-1, rank)
+        parts.append((ids, counts, summed, vectors, n_vectors + _uses(len(vectors), *repeats), ratings))
+        n_vectors += len(vectors)
     senders = np.repeat(np.sort(shards), [len(part[0]) for part in parts])
-    all_ids, counts, summed, vectors, ratings = map(np.concatenate, zip(*parts))
+    all_ids, counts, summed, vectors, raters, ratings = map(np.concatenate, zip(*parts))
     parts.clear()
     ids, places = np.unique(all_ids, return_inverse=True)
     totals, factors = np.bincount(places, counts).astype(np.int64), np.empty((len(ids), rank))
@@ -256,7 +280,7 @@ def solve_items(terms: pa.Table, index: int, model: Regression, only_moments: bo
         own_counts = np.bincount(row_items[rows] - first, minlength=len(triangles))
         for own, positions in _by_count(row_items[rows] - first, own_counts):
             rated = rows[positions]
-            triangles[own] = _triangles(vectors[rated], ratings[rated], own_counts[own], only_moments)
+            triangles[own] = _triangles(vectors[raters[rated]], ratings[rated], own_counts[own], only_moments)
         rows = np.flatnonzero((sum_items >= first) & (sum_items < chunk.stop))
         triangles[sum_items[rows] - first] += sums[rows]
         moments = np.zeros((len(triangles), rank + 2, rank + 2))

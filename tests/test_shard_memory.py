@@ -3,10 +3,11 @@
 import numpy as np
 import pyarrow as pa
 
-from starcast.kernels.arrays import to_matrix
+from starcast.kernels.arrays import to_lists, to_matrix
 from starcast.kernels.least_squares import Regression
 from starcast.kernels.payloads import pack
-from starcast.kernels.user_shard import solve_items
+from starcast.kernels.rating_block import pack_block
+from starcast.kernels.user_shard import Shard, item_terms, solve_items
 from tests.traffic import peak_bytes
 
 
@@ -23,3 +24,24 @@ def test_a_reader_adds_up_the_moments_shard_by_shard():
     expected = np.linalg.solve(left, moments[:, :-1, -1:])[..., 0]
     np.testing.assert_allclose(to_matrix(solve_items(terms, 0, model)["factors"], model.rank), expected, atol=1e-10)
     assert peak_bytes(lambda: solve_items(terms, 0, model)) < n_shards * sums.nbytes / 2
+
+
+def test_a_shard_holds_a_users_vector_once_for_all_their_rare_items():
+    n_users, per_user, n_items, model = 1_000, 100, 20_000, Regression(10, 0.06, None)
+    # Vectors and ratings made up for the test. Every item has five raters, too few for their moments to be summed.
+    random, cells = np.random.default_rng(0), np.arange(n_users * per_user)
+    vectors, ratings, users = random.random((n_users, model.rank)), random.random(len(cells)), cells // per_user
+    plain = {"fold": 0 * cells, "reader": 0 * cells, "split": cells < 0}
+    rows = pa.table({"block": users % 10, "id": users, "partner_id": cells % n_items, "rating": ratings, **plain})
+    blocks = pa.concat_tables(pack_block(rows.filter(users % 10 == block)) for block in range(10))
+    sent = pa.table({"is_user": np.ones(n_users, bool), "id": np.arange(n_users), "factors": to_lists(vectors)})
+    shard = Shard(0, 0, model, blocks, sent)
+
+    raters = vectors[users].reshape(-1, n_items, model.rank).transpose(1, 2, 0)
+    left = raters @ raters.transpose(0, 2, 1) + model.regularization * 5 * np.eye(model.rank)
+    expected = np.linalg.solve(left, raters @ ratings.reshape(-1, n_items).T[..., None])[..., 0]
+    terms = item_terms(shard, 8, "float64")
+    items = pa.concat_tables(solve_items(terms.slice(reader, 1), 0, model) for reader in range(8)).sort_by("id")
+    np.testing.assert_allclose(to_matrix(items["factors"], model.rank), expected, atol=1e-10)
+    assert peak_bytes(lambda: item_terms(shard, 8, "float64")) < raters.nbytes
+    assert terms.nbytes < raters.nbytes / 4
