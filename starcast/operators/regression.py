@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starcast.kernels.least_squares import SOLUTION_SCHEMA, Regression, merge_moments, solve_block
 from starcast.kernels.rating_block import BLOCK_SCHEMA, Block, pack_block, unpack_block
-from starcast.operators.joins import fits_broadcast, group_in_turn, lookup
+from starcast.operators.joins import fits_broadcast, group_in_turn, lookup, packed_for
 from starcast.sources.storage import materialize
 
 # A task holds at most one partner vector per rating, so the longer the vectors, the smaller the block.
@@ -91,7 +91,8 @@ class RatingBlocks:
             "double(rating) AS rating",
             "fold" if "fold" in ratings.columns else "0 AS fold",
         )
-        blocks = group_in_turn(rows, "block", placement.n_blocks).applyInArrow(pack_block, BLOCK_SCHEMA)
+        packed, lay_out = packed_for(rows, "block", pack_block)
+        blocks = group_in_turn(packed, "block", placement.n_blocks).applyInArrow(lay_out, BLOCK_SCHEMA)
         return cls(materialize(blocks), models, placement, readers)
 
     @classmethod
